@@ -1,0 +1,6 @@
+"""The reporting period that jobs look at unless they are given another."""
+
+from datetime import datetime, timezone
+
+PERIOD_START = datetime(2024, 5, 1, tzinfo=timezone.utc)
+PERIOD_END = datetime(2024, 6, 1, tzinfo=timezone.utc)

@@ -1,0 +1,43 @@
+"""Working off a stream, batch by batch."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierflow.sources.tables import Batch
+
+Handler = Callable[[DataFrame, Batch], None]
+
+
+def drain(stream: DataFrame, folder: str, name: str, handle: Handler) -> None:
+    """Hand everything that is waiting in ``stream`` to ``handle``, then stop.
+
+    The read position is kept under ``folder``. A batch that was cut short comes again with the same rows and number,
+    so a handler that passes its ``Batch`` to every write stores each row exactly once. If nothing is waiting, the
+    handler gets an empty batch numbered before all others, which creates missing tables and changes no existing one.
+    """
+    failures: list[Exception] = []
+    handled: list[int] = []
+
+    def on_batch(rows: DataFrame, number: int) -> None:
+        handled.append(number)
+        try:
+            handle(rows, Batch(name, number))
+        except Exception as failure:
+            failures.append(failure)
+            raise
+
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{folder}/_positions/{name}")
+    try:
+        writer.trigger(availableNow=True).start().awaitTermination()
+    except StreamingQueryException:
+        if failures:
+            raise failures[0] from None
+        raise
+    if not handled:
+        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
+        handle(stream.sparkSession.range(1).select(*columns).limit(0), Batch(name, -1))
