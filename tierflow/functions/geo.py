@@ -8,16 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+AXES = ("x", "y", "z")
 
 
-def position(latitude: Column | str, longitude: Column | str) -> dict[str, Column]:
-    """``x``, ``y`` and ``z`` in km from the Earth's centre, where neither date line nor poles are special."""
+def position(latitude: Column | str, longitude: Column | str) -> Column:
+    """A struct of ``x``, ``y`` and ``z`` in km from the Earth's centre, where date line and poles are not special."""
     north, east = F.radians(latitude), F.radians(longitude)
-    return {
-        "x": F.cos(north) * F.cos(east) * EARTH_RADIUS_KM,
-        "y": F.cos(north) * F.sin(east) * EARTH_RADIUS_KM,
-        "z": F.sin(north) * EARTH_RADIUS_KM,
-    }
+    directions = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
+    return F.struct(*[(part * EARTH_RADIUS_KM).alias(axis) for axis, part in zip(AXES, directions, strict=True)])
 
 
 def chord_km(arc_km: float) -> float:
@@ -26,7 +24,7 @@ def chord_km(arc_km: float) -> float:
 
 
 def great_circle_km(a: Column, b: Column) -> Column:
-    """The distance along the surface between two positions given as structs, accurate from 0 to the antipodes."""
-    apart = sum((a[axis] - b[axis]) ** 2 for axis in "xyz")
-    together = sum((a[axis] + b[axis]) ** 2 for axis in "xyz")
+    """The distance along the surface between two positions, accurate from 0 to the antipodes."""
+    apart = sum((a[axis] - b[axis]) ** 2 for axis in AXES)
+    together = sum((a[axis] + b[axis]) ** 2 for axis in AXES)
     return F.atan2(F.sqrt(apart), F.sqrt(together)) * (2 * EARTH_RADIUS_KM)

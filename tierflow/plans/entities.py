@@ -6,7 +6,7 @@ Each is a function because column expressions need a running session.
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column
 
@@ -49,6 +49,16 @@ REGIONS = {
 }
 EARLIEST_SALE = datetime(2020, 1, 1, tzinfo=timezone.utc)
 
+# The source columns that hold a number or a time as text, and how each is read.
+READERS = {
+    "longitude": to_double,
+    "latitude": to_double,
+    "datetime": to_instant,
+    "quantity": to_int,
+    "unitprice": partial(to_decimal, precision=10),
+    "totalprice": partial(to_decimal, precision=12),
+}
+
 
 def country_of(column: Column | str) -> Column:
     """The one spelling of a country that the clean tables use."""
@@ -64,8 +74,8 @@ def _trimmed(*names: str) -> dict[str, Column]:
     return {name: blank_to_null(name) for name in names}
 
 
-def _coordinates() -> dict[str, Column]:
-    return {name: to_double(name) for name in ("longitude", "latitude")}
+def _read(name: str) -> Column:
+    return READERS[name](name)
 
 
 @cache
@@ -83,7 +93,8 @@ def suppliers() -> Entity:
             **_trimmed("continent", "city", "district"),
             "size": upper_case("size"),
             "approved": upper_case("approved"),
-            **_coordinates(),
+            "longitude": _read("longitude"),
+            "latitude": _read("latitude"),
         },
         rules=[
             rules.not_null("supplier_id"),
@@ -109,7 +120,8 @@ def franchises() -> Entity:
             **_trimmed("city", "district", "zipcode"),
             "country": country_of("country"),
             "size": upper_case("size"),
-            **_coordinates(),
+            "longitude": _read("longitude"),
+            "latitude": _read("latitude"),
             "supplier_id": to_id("supplierid"),
         },
         derived={"region": region_of("country")},
@@ -162,11 +174,11 @@ def transactions() -> Entity:
             "transaction_id": to_id("transactionid"),
             "customer_id": to_id("customerid"),
             "franchise_id": to_id("franchiseid"),
-            "txn_ts": to_instant("datetime"),
+            "txn_ts": _read("datetime"),
             "product": blank_to_null("product"),
-            "quantity": to_int("quantity"),
-            "unit_price": to_decimal("unitprice", 10),
-            "total_price": to_decimal("totalprice", 12),
+            "quantity": _read("quantity"),
+            "unit_price": _read("unitprice"),
+            "total_price": _read("totalprice"),
             "payment_method": upper_case("paymentmethod"),
             "card_last4": keep_last("cardnumber"),
         },
@@ -190,16 +202,3 @@ def transactions() -> Entity:
 def all_entities() -> list[Entity]:
     """The four entities, parents before children."""
     return [suppliers(), franchises(), customers(), transactions()]
-
-
-@cache
-def readers() -> dict[str, Column]:
-    """For each source column that holds a number or a time as text, the expression that reads it."""
-    sale = transactions().columns
-    return {
-        **_coordinates(),
-        "datetime": sale["txn_ts"],
-        "quantity": sale["quantity"],
-        "unitprice": sale["unit_price"],
-        "totalprice": sale["total_price"],
-    }
