@@ -18,6 +18,7 @@ _DATE = r"\d{4}-\d\d?-\d\d?"
 _TO_MINUTE = _DATE + r"[ T]\d\d?:\d\d?"
 _TO_SECOND = _TO_MINUTE + r":\d\d?(?:\.\d++)?"
 _OFFSET = r"(?: ?(?:Z|[+-]\d\d?(?::?\d\d)?))"
+_USUAL_TIME = r"\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def _is(text: Column, shape: str) -> Column:
@@ -58,12 +59,16 @@ def to_instant(name: str) -> Column:
     text = as_text(column)
     bare = F.btrim(text, F.lit(_WHITE_SPACE))
     spelled_out = (
-        F.when(text.rlike(rf"\A{_TO_SECOND}\z"), F.concat(text, F.lit("Z")))
-        .when(_is(text, _TO_SECOND + _OFFSET), text)
+        F.when(_is(text, _TO_SECOND + _OFFSET), text)
         .when(_is(text, _TO_SECOND), F.concat(bare, F.lit("Z")))
         .when(_is(text, _TO_MINUTE + _OFFSET), F.regexp_replace(text, _TO_MINUTE, "$0:00"))
         .when(_is(text, _TO_MINUTE), F.concat(bare, F.lit(":00Z")))
         .when(_is(text, _DATE), F.concat(bare, F.lit(" 00:00:00Z")))
     )
-    is_typed = F.typeof(column) == "timestamp"
-    return F.when(is_typed, column.try_cast("timestamp")).otherwise(spelled_out.try_cast("timestamp"))
+    # Looking up a zone costs more than all the rest, so the usual form is read without one.
+    since_epoch = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return (
+        F.when(F.typeof(column) == "timestamp", column.try_cast("timestamp"))
+        .when(text.rlike(_USUAL_TIME), F.timestamp_seconds(since_epoch.cast("bigint")))
+        .otherwise(spelled_out.try_cast("timestamp"))
+    )

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.records import as_json, record, row_hash, source_columns
+from tierflow.functions.records import as_json, named, record, row_hash, source_columns
 from tierflow.functions.times import utc_day
 from tierflow.operators.joins import lookup
 from tierflow.operators.latest import latest_per_key
@@ -77,6 +77,11 @@ class Entity:
         """The same entity for readers that ignore warnings, who are spared the lookups behind them."""
         return replace(self, warnings=()) if self.warnings else self
 
+    @cached_property
+    def typing(self) -> list[Column]:
+        """The typed columns under their names."""
+        return [column.alias(name) for name, column in self.columns.items()]
+
     @cached_property
     def verdict(self) -> dict[str, Column]:
         """The columns that say how a typed row fares under the rules and warnings."""
@@ -103,13 +108,15 @@ def typed(raw: DataFrame, entity: Entity) -> DataFrame:
     """
     delivered = source_columns(raw)
     rows = raw.select(
-        *[column.alias(name) for name, column in entity.columns.items()],
+        *entity.typing,
         "_row_hash" if "_row_hash" in raw.columns else row_hash(delivered).alias("_row_hash"),
         record(delivered, entity.sensitive).alias("_record"),
         "_source_table",
         "_ingested_at",
     )
-    return (entity.enrich(rows) if entity.enrich else rows).withColumns(dict(entity.derived))
+    if entity.enrich:
+        rows = entity.enrich(rows)
+    return rows.withColumns(dict(entity.derived)) if entity.derived else rows
 
 
 def judged(rows: DataFrame, entity: Entity, keys_of: KeysOf | None = None) -> DataFrame:
@@ -118,7 +125,7 @@ def judged(rows: DataFrame, entity: Entity, keys_of: KeysOf | None = None) -> Da
     ``keys_of`` gives the distinct keys of a parent's clean table as a single column.
     """
     for link in entity.links:
-        parents = keys_of(link.parent).toDF(link.column).withColumn(link.marker, F.lit(True))
+        parents = keys_of(link.parent).selectExpr("*", "true").toDF(link.column, link.marker)
         rows = lookup(rows, parents, link.column)
     return rows.withColumns(entity.verdict)
 
@@ -130,7 +137,7 @@ def checked(raw: DataFrame, entity: Entity, keys_of: KeysOf | None = None) -> Da
 
 def valid(checked_rows: DataFrame, entity: Entity) -> DataFrame:
     """The rows that meet every rule, in the shape of the clean table, all versions kept."""
-    return checked_rows.where("_is_valid").select(*entity.stored_columns)
+    return checked_rows.where("_is_valid").select(*map(named, entity.stored_columns))
 
 
 def current(valid_rows: DataFrame, entity: Entity) -> DataFrame:

@@ -39,10 +39,15 @@ class Rule:
     condition: Column | str
     link: Link | None = None
 
+    @cached_property
+    def outcome(self) -> Column:
+        """The condition as a column, which may be null."""
+        return F.expr(self.condition) if isinstance(self.condition, str) else self.condition
+
     @cached_property
     def passes(self) -> Column:
         """True or false, never null."""
-        return (F.expr(self.condition) if isinstance(self.condition, str) else self.condition).eqNullSafe(True)
+        return self.outcome.eqNullSafe(True)
 
 
 def not_null(*columns: str, name: str | None = None) -> Rule:
@@ -99,12 +104,12 @@ def all_pass(rules: Sequence[Rule]) -> Column:
     The ``coalesce`` keeps this one predicate. Split into its terms, each would be pushed below the typing and parse
     the same text again.
     """
-    return F.coalesce(reduce(operator.and_, (rule.passes for rule in rules), F.lit(True)), F.lit(False))
+    return F.coalesce(reduce(operator.and_, (rule.outcome for rule in rules), F.lit(True)), F.lit(False))
 
 
 def failed_names(rules: Sequence[Rule]) -> Column:
     """The names of the rules that a row fails, in declared order; empty and never null if it fails none."""
-    outcomes = [F.when(rule.passes, "").otherwise(rule.name) for rule in rules]
+    outcomes = [F.when(rule.outcome, "").otherwise(rule.name) for rule in rules]
     return F.array_remove(F.array(F.lit(""), *outcomes), "")
 
 

@@ -30,6 +30,7 @@ class Layers:
         self.location = location
         self._clock = clock
         self._sources: dict[str, DataFrame] = {}
+        self._checked: dict[Entity, DataFrame] = {}
 
     def raw(self, entity: Entity) -> DataFrame:
         """Every delivered row, unaltered, with its lineage."""
@@ -48,7 +49,9 @@ class Layers:
 
     def checked(self, entity: Entity) -> DataFrame:
         """Every raw row with its verdict against the parents as they are now."""
-        return conform.judged(self.typed(entity), entity, self.keys)
+        if entity not in self._checked:
+            self._checked[entity] = conform.judged(self.typed(entity), entity, self.keys)
+        return self._checked[entity]
 
     def valid(self, entity: Entity) -> DataFrame:
         """All valid versions of all keys."""

@@ -23,6 +23,8 @@ SQL_DEFAULTS = {
     # Split the hot key of a join even when that costs a shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Batches are cached only while they are written out, and their hashes do not compress.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Typing and hashing cost far more per byte than reading, so small inputs are worth splitting too.
     "spark.sql.files.openCostInBytes": "256k",
     # Unlike the legacy encoding, this one has the statistics that let filters skip row groups.
