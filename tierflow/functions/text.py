@@ -38,10 +38,14 @@ def keep_last(column: Column | str, characters: int = 4) -> Column:
     return F.right(as_text(column), F.lit(characters))
 
 
+def text_map(table: Mapping[str, str]) -> Column:
+    """A constant map of texts."""
+    return F.create_map(*[F.lit(text) for entry in table.items() for text in entry]).cast("map<string,string>")
+
+
 def translate(column: Column | str, table: Mapping[str, str]) -> Column:
     """The entry of ``table`` for exactly this text, or null."""
-    entries = F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))
-    return F.try_element_at(entries, as_text(column))
+    return F.try_element_at(text_map(table), as_text(column))
 
 
 def canonical_name(column: Column | str, aliases: Mapping[str, str]) -> Column:

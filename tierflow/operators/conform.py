@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.records import as_json, named, record, row_hash, source_columns
 from tierflow.functions.times import utc_day
-from tierflow.operators.joins import lookup
+from tierflow.operators.joins import mark_references
 from tierflow.operators.latest import latest_per_key
 from tierflow.operators.rules import Link, Rule, all_pass, count_outcomes, failed_names
 
@@ -64,8 +64,9 @@ class Entity:
 
     @property
     def stored_columns(self) -> list[str]:
-        """The columns of the clean table."""
-        return [*self.columns, *self.derived, "_dq_warnings", "_row_hash", "_ingested_at"]
+        """The columns of the clean table. Rows are hashed only for an entity whose sequence needs it."""
+        fingerprint = ["_row_hash"] if "_row_hash" in self.sequence else []
+        return [*self.columns, *self.derived, "_dq_warnings", *fingerprint, "_ingested_at"]
 
     @property
     def links(self) -> list[Link]:
@@ -124,10 +125,8 @@ def judged(rows: DataFrame, entity: Entity, keys_of: KeysOf | None = None) -> Da
 
     ``keys_of`` gives the distinct keys of a parent's clean table as a single column.
     """
-    for link in entity.links:
-        parents = keys_of(link.parent).selectExpr("*", "true").toDF(link.column, link.marker)
-        rows = lookup(rows, parents, link.column)
-    return rows.withColumns(entity.verdict)
+    parents = {link.column: keys_of(link.parent) for link in entity.links}
+    return mark_references(rows, parents).withColumns(entity.verdict)
 
 
 def checked(raw: DataFrame, entity: Entity, keys_of: KeysOf | None = None) -> DataFrame:
@@ -142,7 +141,11 @@ def valid(checked_rows: DataFrame, entity: Entity) -> DataFrame:
 
 def current(valid_rows: DataFrame, entity: Entity) -> DataFrame:
     """The winning version of each key."""
-    return latest_per_key(valid_rows, entity.key, entity.sequence)
+    if "_row_hash" not in entity.sequence:
+        return latest_per_key(valid_rows, entity.key, entity.sequence)
+    # The hash is most of what a report has to shuffle. As bytes it sorts the same and is half as long.
+    packed = valid_rows.withColumn("_row_hash", F.unhex("_row_hash"))
+    return latest_per_key(packed, entity.key, entity.sequence).withColumn("_row_hash", F.lower(F.hex("_row_hash")))
 
 
 def record_key(entity: Entity) -> Column:

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.session import fits_broadcast, materialize
+
 _MORE_THAN_ANY_TABLE_HAS = 2**30
 
 
@@ -30,6 +32,30 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
 
 
+def found_marker(column: str) -> str:
+    """The name of the column in which :func:`mark_references` says whether ``column`` was found."""
+    return f"_{column}_found"
+
+
+def mark_references(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Mark, as true or null, whether each column named in ``parents`` holds one of that parent's distinct keys.
+
+    Joining a parent that is too large to broadcast would shuffle all of ``rows``, once per parent. The question is then
+    turned round: only the distinct references are shuffled, and the few that are missing are stored and joined instead.
+    They too are broadcast only if their stored size allows it.
+    """
+    marked = rows
+    for column, keys in parents.items():
+        marker = found_marker(column)
+        if rows.isStreaming or fits_broadcast(keys):
+            marked = lookup(marked, keys.selectExpr("*", "true").toDF(column, marker), column)
+        else:
+            missing = materialize(rows.select(column).dropna().distinct().join(keys.toDF(column), column, "left_anti"))
+            marked = lookup(marked, missing.withColumn(marker, F.lit(False)), column)
+            marked = marked.withColumn(marker, F.when(F.isnotnull(column) & F.isnull(marker), True))
+    return marked
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, matched by column name, repeats kept."""
     return reduce(lambda left, right: left.unionByName(right), parts)

@@ -12,7 +12,9 @@ from typing import TYPE_CHECKING
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.functions.text import text_map
 from tierflow.functions.times import shifted
+from tierflow.operators.joins import found_marker
 
 if TYPE_CHECKING:
     from tierflow.operators.conform import Entity
@@ -28,7 +30,7 @@ class Link:
     @property
     def marker(self) -> str:
         """The helper column that is true where the parent was found."""
-        return f"_{self.column}_found"
+        return found_marker(self.column)
 
 
 @dataclass(frozen=True, eq=False)
@@ -119,8 +121,7 @@ def count_outcomes(rows: DataFrame, failed: Column, severities: Mapping[str, str
     ``severities`` names all rules, so that one which nothing fails is counted as well.
     """
     patterns = rows.groupBy(*by, failed.alias("_failed")).count()
-    declared = F.map_from_arrays(*(F.lit(list(side)).cast("array<string>") for side in (severities, severities.values())))
-    per_rule = patterns.select("*", F.explode(declared).alias("rule", "severity"))
+    per_rule = patterns.select("*", F.explode(text_map(severities)).alias("rule", "severity"))
     failures = F.sum(F.when(F.array_contains("_failed", F.col("rule")), F.col("count")).otherwise(0))
     return per_rule.groupBy(*by, "rule", "severity").agg(
         (F.sum("count") - failures).alias("passed_records"), failures.alias("failed_records")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import copy
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +51,11 @@ class Layers:
     def checked(self, entity: Entity) -> DataFrame:
         """Every raw row with its verdict against the parents as they are now."""
         if entity not in self._checked:
-            self._checked[entity] = conform.judged(self.typed(entity), entity, self.keys)
+            # Opening a source lists its files and reads their schemas, which need not wait for one another.
+            parents = [link.parent for link in entity.links]
+            steps = [partial(self.typed, entity), *[partial(self.keys, parent) for parent in parents]]
+            typed, *keys = concurrently(self.spark, steps)
+            self._checked[entity] = conform.judged(typed, entity, dict(zip(parents, keys, strict=True)).__getitem__)
         return self._checked[entity]
 
     def valid(self, entity: Entity) -> DataFrame:
@@ -80,15 +85,23 @@ class Layers:
         """The rows of a report."""
         return report.build(self)
 
+    def by_day(self, report: Report, summarise: Callable[[Layers], DataFrame]) -> DataFrame:
+        """The totals behind a daily ``report``. ``summarise`` must derive each ``sales_date`` from its sales alone."""
+        return summarise(self)
+
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Make columns of a clean table or report cheap to read more than once."""
         return materialize(rows)
 
     def reusing_sales(self, *columns: str) -> Layers:
         """These layers with the sales cut down to ``columns`` and cleaned only once, however often they are read."""
-        narrowed = copy.copy(self)
-        narrowed.sales = self.reusable(self.sales.select(*columns))
-        return narrowed
+        return self.with_sales(self.reusable(self.sales.select(*columns)))
+
+    def with_sales(self, sales: DataFrame) -> Layers:
+        """These layers with other clean sales, such as those of some days only."""
+        changed = copy.copy(self)
+        changed.sales = sales
+        return changed
 
     def sales_with(self, *shop_columns: str) -> DataFrame:
         """The clean sales with the current values of some columns of their shop."""

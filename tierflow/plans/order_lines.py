@@ -53,4 +53,4 @@ def conform_new_entity(spark: SparkSession, source: str, target: str | None = No
     entity = order_lines(read_source(spark, source, "orders"))
     raw = with_lineage(stream_source(spark, source, entity.source), entity.source, clock=None)
     table = Silver(spark, target or new_folder(spark, "silver")).load(raw, entity)
-    return with_list_as_text(table.read(), "_dq_warnings").drop("_row_hash", "_ingested_at")
+    return with_list_as_text(table.read(), "_dq_warnings").drop("_ingested_at")

@@ -19,7 +19,8 @@ from tierflow.plans.publishing import Report, publish
 from tierflow.plans.reports import ALL_REPORTS, REPORT_CHAINS
 from tierflow.plans.warehouse import Warehouse
 from tierflow.session import apply_defaults, concurrently, new_folder
-from tierflow.sources.landing import Clock
+from tierflow.sources.catalog import create_views
+from tierflow.sources.landing import ARRIVAL, Clock
 from tierflow.sources.tables import Batch
 
 
@@ -43,12 +44,18 @@ def update(warehouse: Warehouse, landing: Layers) -> None:
     """Run the stages of a refresh, parents before children and independent ones side by side."""
     spark = warehouse.spark
     sales = entities.transactions()
+    has_reports = any(report.table(spark, warehouse.folder).version() for report in ALL_REPORTS)
 
     def ingest(entity: Entity) -> None:
         warehouse.raw_table(entity).ingest(landing.raw_stream(entity))
 
+    def keep(entity: Entity, valid_rows: DataFrame, batch: Batch) -> None:
+        if has_reports:
+            warehouse.changed_days.note(entity, valid_rows, batch)
+        warehouse.silver.upsert(entity, valid_rows, batch)
+
     def clean(entity: Entity) -> None:
-        warehouse.silver.load(warehouse.raw_stream(entity), entity, warehouse.keys)
+        warehouse.silver.route(warehouse.raw_stream(entity), entity, warehouse.keys, partial(keep, entity))
 
     def ingest_and_clean(*in_order: Entity) -> None:
         concurrently(spark, [partial(ingest, entity) for entity in in_order])
@@ -65,14 +72,13 @@ def update(warehouse: Warehouse, landing: Layers) -> None:
     )
     clean(sales)
 
-    # Every batch of raw rows makes a new version of its clean table, so an unchanged sum means unchanged inputs.
-    inputs = sum(warehouse.silver.table(entity).version() for entity in entities.all_entities())
-    concurrently(spark, [partial(_publish_outdated, warehouse, chain, inputs) for chain in REPORT_CHAINS])
+    progress = warehouse.changed_days.progress()
+    concurrently(spark, [partial(_publish_outdated, warehouse, chain, progress) for chain in REPORT_CHAINS])
 
 
-def _publish_outdated(warehouse: Warehouse, chain: Sequence[Report], inputs: int) -> None:
+def _publish_outdated(warehouse: Warehouse, chain: Sequence[Report], progress: int) -> None:
     for report in chain:
-        batch = Batch(report.name, inputs)
+        batch = Batch(report.name, progress)
         if not report.table(warehouse.spark, warehouse.folder).has(batch):
             publish(report, report.build(warehouse), warehouse.folder, warehouse.log, batch)
 
@@ -84,11 +90,27 @@ def inventory(warehouse: Warehouse) -> DataFrame:
         rows, layer = table.read(), table.note()["layer"]
         amounts = [column for column in ("total_price", "revenue") if column in rows.columns and layer != "bronze"]
         revenue = total(amounts[0]) if amounts else F.lit(None).cast(MONEY)
-        summaries[name] = rows.agg(F.lit(layer).alias("layer"), F.count("*").alias("row_count"), revenue.alias("revenue"))
+        summaries[name] = rows.agg(F.lit(layer), F.count("*"), revenue).toDF("layer", "row_count", "revenue")
     return tagged_union("table_name", summaries)
 
 
+def _offered(warehouse: Warehouse, schema: str | None) -> DataFrame:
+    if schema:
+        create_views({**warehouse.tables(ALL_REPORTS), "expectation_log": warehouse.log.table}, schema)
+    return inventory(warehouse)
+
+
 @job
-def refresh_full(spark: SparkSession, source: str, target: str | None = None, clock: Clock = PERIOD_END) -> DataFrame:
+def refresh_full(
+    spark: SparkSession, source: str, target: str | None = None, clock: Clock = PERIOD_END, schema: str | None = None
+) -> DataFrame:
     """Rebuild all 17 tables from the sources as of ``clock``, and list what each of them holds."""
-    return inventory(refresh(spark, source, target or new_folder(spark, "warehouse"), clock, full=True))
+    return _offered(refresh(spark, source, target or new_folder(spark, "warehouse"), clock, full=True), schema)
+
+
+@job
+def refresh_incremental(
+    spark: SparkSession, source: str, target: str | None = None, clock: Clock = ARRIVAL, schema: str | None = None
+) -> DataFrame:
+    """Take the source rows that no earlier run has read through all layers, and list what each table then holds."""
+    return _offered(refresh(spark, source, target or new_folder(spark, "warehouse"), clock), schema)

@@ -39,13 +39,16 @@ def _momentum() -> list[Column]:
 def shop_days(layers: Layers) -> DataFrame:
     """Sales per shop and day. The shop's attributes are joined to the totals rather than to every sale."""
     attributes = ["franchise_name", "city", "country", "region", "size", "supplier_id"]
-    days = layers.sales.groupBy("franchise_id", _sales_date()).agg(
-        total("total_price").alias("revenue"),
-        F.count("*").alias("transactions"),
-        F.sum("quantity").alias("items_sold"),
-        F.count_distinct("customer_id").alias("customers"),
-    )
-    return lookup(days, layers.franchises, "franchise_id", "inner").select(
+
+    def summarise(part: Layers) -> DataFrame:
+        return part.sales.groupBy("franchise_id", _sales_date()).agg(
+            total("total_price").alias("revenue"),
+            F.count("*").alias("transactions"),
+            F.sum("quantity").alias("items_sold"),
+            F.count_distinct("customer_id").alias("customers"),
+        )
+
+    return lookup(layers.by_day(FRANCHISE_DAILY, summarise), layers.franchises, "franchise_id", "inner").select(
         "franchise_id",
         "sales_date",
         *attributes,
@@ -105,15 +108,16 @@ def shop_league(layers: Layers) -> DataFrame:
 
 def product_days(layers: Layers) -> DataFrame:
     """Sales per product, day and region."""
-    return (
-        layers.sales_with("region")
-        .groupBy("product", _sales_date(), "region")
-        .agg(
+
+    def summarise(part: Layers) -> DataFrame:
+        days = part.sales_with("region").groupBy("product", _sales_date(), "region")
+        return days.agg(
             F.sum("quantity").alias("units_sold"),
             total("total_price").alias("revenue"),
             F.count("*").alias("transactions"),
         )
-    )
+
+    return layers.by_day(PRODUCT_DAILY, summarise)
 
 
 def product_league(layers: Layers) -> DataFrame:
@@ -144,11 +148,12 @@ def product_league(layers: Layers) -> DataFrame:
 
 def payment_days(layers: Layers) -> DataFrame:
     """Sales per day, country of the shop and card brand."""
-    return (
-        layers.sales_with("country", "region")
-        .groupBy(_sales_date(), "country", "payment_method", "region")
-        .agg(F.count("*").alias("transactions"), total("total_price").alias("revenue"))
-    )
+
+    def summarise(part: Layers) -> DataFrame:
+        days = part.sales_with("country", "region").groupBy(_sales_date(), "country", "payment_method", "region")
+        return days.agg(F.count("*").alias("transactions"), total("total_price").alias("revenue"))
+
+    return layers.by_day(PAYMENT_DAILY, summarise)
 
 
 def supplier_totals(layers: Layers) -> DataFrame:

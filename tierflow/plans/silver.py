@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,9 @@ from tierflow.operators import conform
 from tierflow.operators.conform import Entity, KeysOf
 from tierflow.plans.publishing import ExpectationLog
 from tierflow.session import cached, concurrently
-from tierflow.sources.merge import upsert
+from tierflow.sources.merge import merge
 from tierflow.sources.tables import Batch, Table
-from tierflow.streaming.batches import drain
+from tierflow.streaming.batches import Handler, drain
 
 
 class Silver:
@@ -33,13 +33,14 @@ class Silver:
 
     def load(self, raw: DataFrame, entity: Entity, keys_of: KeysOf | None = None) -> Table:
         """Judge the waiting rows of a raw stream and upsert the valid ones into the clean table."""
-        table = self.table(entity)
-        self.route(raw, entity, keys_of, lambda rows, batch: upsert(table, rows, entity.key, entity.sequence, batch))
-        return table
+        self.route(raw, entity, keys_of, partial(self.upsert, entity))
+        return self.table(entity)
 
-    def route(
-        self, raw: DataFrame, entity: Entity, keys_of: KeysOf | None, keep: Callable[[DataFrame, Batch], None]
-    ) -> None:
+    def upsert(self, entity: Entity, valid_rows: DataFrame, batch: Batch | None = None) -> None:
+        """Merge valid rows into the clean table, where they replace only older versions of their key."""
+        merge(self.table(entity), valid_rows, entity.key, partial(conform.current, entity=entity), batch)
+
+    def route(self, raw: DataFrame, entity: Entity, keys_of: KeysOf | None, keep: Handler) -> None:
         """Judge each waiting row once: log the counts, quarantine the rejects and pass the rest to ``keep``."""
 
         def handle(rows: DataFrame, batch: Batch) -> None:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierflow.operators.conform import Entity
 from tierflow.plans import entities
 from tierflow.plans.layers import Layers
 from tierflow.plans.publishing import ExpectationLog, Report
+from tierflow.plans.restating import ChangedDays
 from tierflow.plans.silver import Silver
 from tierflow.sources.files import add_note, latest_note
+from tierflow.sources.landing import CATALOG
 from tierflow.sources.tables import RawTable, Table
 
 
@@ -31,6 +34,7 @@ class Warehouse(Layers):
         self.folder = f"{location}/{self.generation}"
         self.log = ExpectationLog(spark, location, scope=self.generation)
         self.silver = Silver(spark, self.folder, self.log)
+        self.changed_days = ChangedDays(self.silver)
 
     def make_current(self) -> None:
         """Point readers and later refreshes at this generation."""
@@ -70,6 +74,14 @@ class Warehouse(Layers):
     def report(self, report: Report) -> DataFrame:
         return report.table(self.spark, self.folder).read()
 
+    def by_day(self, report: Report, summarise: Callable[[Layers], DataFrame]) -> DataFrame:
+        published_at = report.table(self.spark, self.folder).last_batch(report.name)
+        if published_at is None:
+            return summarise(self)
+        days = self.changed_days.since(published_at)
+        restated = summarise(self.with_sales(self.sales.where(F.col("txn_date").isin(days))))
+        return restated.union(self.report(report).where(~F.col("sales_date").isin(days)).select(*restated.columns))
+
     def reusable(self, rows: DataFrame) -> DataFrame:
         return rows
 
@@ -81,7 +93,8 @@ def raw_table(spark: SparkSession, folder: str, source_name: str) -> RawTable:
 
 def open_layers(spark: SparkSession, location: str) -> Layers:
     """The stored layers if ``location`` is the target of a refresh, otherwise layers derived from its sources."""
-    return Warehouse(spark, location) if _current_generation(spark, location)["version"] else Layers(spark, location)
+    is_warehouse = not location.startswith(CATALOG) and _current_generation(spark, location)["version"]
+    return Warehouse(spark, location) if is_warehouse else Layers(spark, location)
 
 
 def _current_generation(spark: SparkSession, location: str) -> dict:

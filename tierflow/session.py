@@ -27,16 +27,18 @@ SQL_DEFAULTS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Typing and hashing cost far more per byte than reading, so small inputs are worth splitting too.
     "spark.sql.files.openCostInBytes": "256k",
-    # Unlike the legacy encoding, this one has the statistics that let filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 LAUNCH_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key from skew handling.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Unlike the legacy encoding, this one has the statistics that let filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every batch of a stream runs the same plans, so their compiled code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -83,6 +85,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner puts the size of ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block."""
@@ -95,7 +103,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together. All of them end before the first failure is raised."""
-    with ThreadPoolExecutor() as pool:
+    steps = list(steps)
+    if len(steps) < 2:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 

@@ -1,4 +1,8 @@
-"""Source tables: ``<name>.parquet`` in a landing folder, either one file or a folder to which files are added."""
+"""The tables that the sources deliver.
+
+A source is a landing folder, in which each table is the file or growing folder ``<name>.parquet``, or it is
+``catalog:<schema>`` for the append-only tables of that schema in Spark's catalog.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +10,13 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tierflow.sources.files import as_pattern, is_folder
 
 ARRIVAL = "_arrived_at"
+CATALOG = "catalog:"
 BATCH_BYTES_SETTING = "spark.tierflow.maxBytesPerBatch"
 _DEFAULT_BATCH_BYTES = 2**40
 
@@ -20,11 +26,15 @@ Clock = str | datetime | None
 
 def read_source(spark: SparkSession, source: str, name: str) -> DataFrame:
     """All rows delivered so far, with every column that any delivery had."""
+    if source.startswith(CATALOG):
+        return spark.read.table(_qualified(source, name))
     return spark.read.option("mergeSchema", True).parquet(as_pattern(f"{source}/{name}.parquet"))
 
 
 def stream_source(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The deliveries as a stream, with the schema that the source has now."""
+    if source.startswith(CATALOG):
+        return _in_batches(spark).table(_qualified(source, name))
     path = f"{source}/{name}.parquet"
     # A stream cannot watch a single file, but it can watch a pattern that matches only that file.
     watched = as_pattern(path) if is_folder(spark, path) else f"{as_pattern(source)}/{{{name}.parquet}}"
@@ -32,9 +42,8 @@ def stream_source(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Parquet files as a stream, in batches small enough that a backlog is worked off in restartable steps."""
-    limit = spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(path)
+    """Parquet files as a stream."""
+    return _in_batches(spark).schema(schema).parquet(path)
 
 
 def with_lineage(rows: DataFrame, name: str, clock: Clock = ARRIVAL) -> DataFrame:
@@ -42,6 +51,15 @@ def with_lineage(rows: DataFrame, name: str, clock: Clock = ARRIVAL) -> DataFram
     return rows.withColumns({"_source_table": F.lit(name), "_ingested_at": _reading(clock)})
 
 
+def _qualified(source: str, name: str) -> str:
+    return f"{source.removeprefix(CATALOG)}.{name}"
+
+
+def _in_batches(spark: SparkSession) -> DataStreamReader:
+    """A reader whose batches are small enough that a backlog is worked off in restartable steps."""
+    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES)))
+
+
 def _reading(clock: Clock) -> Column:
     if clock is None:
         return F.current_timestamp()

@@ -81,15 +81,19 @@ class RawTable(_Described):
         if schema.jsonValue() != note.get("schema"):
             self._succeed(note, schema)
         writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{self.path}/_position")
-        writer.trigger(availableNow=True).start(f"{self.path}/rows").awaitTermination()
+        writer.trigger(availableNow=True).start(self.files()).awaitTermination()
 
     def read(self) -> DataFrame:
         """All rows; those stored before a column appeared have null in it."""
-        return self.spark.read.schema(self._schema(self.note())).parquet(f"{self.path}/rows")
+        return self.spark.read.schema(self._schema(self.note())).parquet(self.files())
 
     def stream(self) -> DataFrame:
         """The rows as a stream for the next layer."""
-        return stream_files(self.spark, f"{self.path}/rows", self._schema(self.note()))
+        return stream_files(self.spark, self.files(), self._schema(self.note()))
+
+    def files(self) -> str:
+        """The folder of the file sink."""
+        return f"{self.path}/rows"
 
 
 class Table(_Described):
@@ -102,12 +106,20 @@ class Table(_Described):
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The current rows, or only those in some ``parts``."""
         note = self.note()
-        reader = self.spark.read.schema(self._schema(note))
-        return reader.parquet(*[as_pattern(f"{self.path}/{part}") for part in (note["parts"] if parts is None else parts)])
+        paths = [as_pattern(f"{self.path}/{part}") for part in (note["parts"] if parts is None else parts)]
+        return self.spark.read.schema(self._schema(note)).parquet(*paths)
+
+    def files(self) -> str:
+        """A pattern for the files of the current version."""
+        return as_pattern(self.path) + "/{" + ",".join(self.parts()) + "}"
+
+    def last_batch(self, writer: str) -> int | None:
+        """The number of the last batch taken from ``writer``, if any."""
+        return self.note().get("batches", {}).get(writer)
 
     def has(self, batch: Batch | None) -> bool:
         """Whether ``batch`` has been written already."""
-        last = batch and self.note().get("batches", {}).get(batch.writer)
+        last = batch and self.last_batch(batch.writer)
         return last is not None and last >= batch.number
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
