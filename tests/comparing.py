@@ -40,3 +40,13 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     for mine, theirs in zip(actual_rows, expected_rows, strict=False):
         assert all(map(_same, mine, theirs)), f"{mine} != {theirs}"
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows instead of {len(expected_rows)}"
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The values of one column, or tuples of several, sorted with nulls first. Times are given in UTC."""
+    table = rows.select(*columns or "*").toArrow()
+    found = sorted(
+        zip(*[column.to_pylist() for column in table], strict=True),
+        key=lambda row: [(value is not None, value) for value in row],
+    )
+    return [value for (value,) in found] if table.num_columns == 1 else found
