@@ -49,12 +49,12 @@ def geography_rollup(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def franchise_trade_areas(spark: SparkSession, source: str, walking_km: float = 1.0) -> DataFrame:
-    """Group shops linked by walks of at most ``walking_km`` into areas, and give each its share of the area's revenue."""
+    """Group shops linked by walks of at most ``walking_km`` into areas, each with its share of the area's revenue."""
     layers = open_layers(spark, source)
 
     def find_areas() -> DataFrame:
-        shops = layers.franchises.select(F.col("franchise_id").alias("id"), position("latitude", "longitude").alias("position"))
-        shops = layers.reusable(shops)
+        located = layers.franchises.select("franchise_id", position("latitude", "longitude")).toDF("id", "position")
+        shops = layers.reusable(located)
         return with_component(shops.select("id"), "id", proximity_edges(shops, walking_km))
 
     takings = layers.sales.groupBy(F.col("franchise_id").alias("id")).agg(F.sum("total_price").alias("revenue"))
@@ -73,12 +73,12 @@ def franchise_trade_areas(spark: SparkSession, source: str, walking_km: float =
 @job
 def payment_mix(spark: SparkSession, source: str) -> DataFrame:
     """Follow each card brand's share of a country's revenue, and the country's growth, from week to week."""
-    method = F.col("payment_method")
+    by_brand = [total("revenue", F.col("payment_method") == brand).alias(brand) for brand in CARD_BRANDS]
     weeks = (
         open_layers(spark, source)
         .report(PAYMENT_DAILY)
         .groupBy("country", week_start("sales_date").alias("week_start"))
-        .agg(total("revenue").alias("revenue"), *[total("revenue", method == brand).alias(brand) for brand in CARD_BRANDS])
+        .agg(total("revenue").alias("revenue"), *by_brand)
     )
     week_before = Window.partitionBy("country").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     leader = F.coalesce(*[F.when(F.col(brand) == F.greatest(*CARD_BRANDS), brand) for brand in sorted(CARD_BRANDS)])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierflow.functions.amounts import money, percent, total
 from tierflow.jobs import job
 from tierflow.operators.cooccurrence import recurring_pairs
+from tierflow.operators.joins import lookup
 from tierflow.operators.latest import first_per_key
 from tierflow.plans.warehouse import open_layers
 from tierflow.session import materialize
@@ -69,3 +70,21 @@ def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
     sales = open_layers(spark, source).sales.dropna(subset="customer_id")
     pairs = recurring_pairs(sales, ["customer_id", "franchise_id", "txn_date"], "product")
     return pairs.withColumnsRenamed({"a": "product_a", "b": "product_b", "together": "pair_baskets"})
+
+
+@job
+def product_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """List the product names that differ from a more common one only in case or white space.
+
+    The reports count each spelling as a product of its own, so this shows the revenue that the usual one is missing.
+    """
+    spellings = materialize(
+        open_layers(spark, source)
+        .sales.groupBy("product")
+        .agg(F.count("*").alias("transactions"), total("total_price").alias("revenue"))
+        .withColumn("letters", F.lower(F.regexp_replace("product", r"[\s\p{Z}]", "")))
+    )
+    commonest = first_per_key(spellings, ["letters"], [F.desc("transactions"), "product"])
+    usual = commonest.selectExpr("letters", "product AS usual_spelling", "transactions AS usual_transactions")
+    variants = lookup(spellings, usual, "letters", "inner").where("product <> usual_spelling")
+    return variants.select("product", "usual_spelling", "transactions", "revenue", "usual_transactions")

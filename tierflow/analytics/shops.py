@@ -21,7 +21,7 @@ from tierflow.sources.tables import Table
 
 
 def shop_periods(layers: Layers, *tracked: str) -> DataFrame:
-    """The periods in which the ``tracked`` columns of each shop held still. Within a delivery the usual winner counts."""
+    """The periods in which the ``tracked`` columns of each shop held still, from one version per delivery."""
     shops = entities.franchises().without_warnings
     versions = latest_per_key(layers.valid(shops), ["franchise_id", "_ingested_at"], ["_row_hash"])
     return validity_periods(versions, "franchise_id", "_ingested_at", tracked)

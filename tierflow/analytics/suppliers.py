@@ -36,13 +36,13 @@ def supplier_revenue_at_sale_time(spark: SparkSession, source: str) -> DataFrame
 
     then = join_as_of(takings, periods, "franchise_id", "moment", ["supplier_id"])
     now = periods.where(F.isnull("valid_to")).select("franchise_id", F.col("supplier_id").alias("current_id"))
-    credits = lookup(then.groupBy("franchise_id", "supplier_id").agg(total("revenue").alias("revenue")), now, "franchise_id")
-    credits = credits.select("revenue", F.posexplode(F.array("supplier_id", "current_id")).alias("view", "named_id"))
+    supplied = then.groupBy("franchise_id", "supplier_id").agg(total("revenue").alias("revenue"))
+    credited = lookup(supplied, now, "franchise_id").unpivot("revenue", ["supplier_id", "current_id"], "as", "named_id")
 
     known = layers.keys(entities.suppliers()).withColumn("named_id", F.col("supplier_id"))
-    at_sale_time, current = (total("revenue", F.col("view") == view) for view in (0, 1))
+    at_sale_time, current = (total("revenue", F.col("as") == role) for role in ("supplier_id", "current_id"))
     return (
-        lookup(credits, known, "named_id")
+        lookup(credited, known, "named_id")
         .groupBy(F.coalesce("supplier_id", F.lit(UNKNOWN_SUPPLIER_ID)).alias("supplier_id"))
         .agg(
             at_sale_time.alias("revenue_at_sale_time"),

@@ -12,32 +12,39 @@ from typing import get_args, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.jobs import Job, all_jobs
-from tierflow.plans.reports import ALL_REPORTS
 from tierflow.plans.warehouse import Warehouse
-from tierflow.session import build_session
+from tierflow.session import build_session, literal_rows, size_shuffles
 from tierflow.sources.catalog import create_views
-from tierflow.sources.landing import Clock
+from tierflow.sources.files import size_of
+from tierflow.sources.landing import CATALOG, Clock
 
 _HELP = {
     "source": "a landing folder, catalog:<schema>, or the target of a refresh",
     "target": "the folder that keeps the tables and read positions between runs",
     "clock": "the time of ingestion: now, an ISO time or the name of a source column",
+    "cutoff": "the ISO time that separates earlier deliveries from later ones",
     "schema": "a schema of the catalog in which to offer the tables as views",
+    "release": "also let out the quarantined sales whose shop and customer have arrived since",
 }
 
 
 def sql(spark: SparkSession, target: str, query: str) -> DataFrame:
     """Run SQL over the tables that a refresh has stored, and over its expectation_log."""
     warehouse = Warehouse(spark, target)
-    create_views({**warehouse.tables(ALL_REPORTS), "expectation_log": warehouse.log.table})
+    create_views([*warehouse.tables(), warehouse.log.table])
     return spark.sql(query)
 
 
+def unused_folders(spark: SparkSession, target: str) -> DataFrame:
+    """List the folders of a warehouse that no current table needs. Run it between refreshes; it deletes nothing."""
+    return literal_rows(spark, [{"path": path} for path in Warehouse(spark, target).unused_folders()], "path string")
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job, and ``sql``."""
+    """A parser with one command per job, and two for looking into a warehouse."""
     parser = argparse.ArgumentParser(prog="tierflow", description="Clean a shop chain's feeds and report on them.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in {**all_jobs(), "sql": sql}.items():
+    for name, job in {**all_jobs(), "sql": sql, "unused_folders": unused_folders}.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.set_defaults(job=job)
@@ -53,7 +60,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, output, shown = options.pop("job"), options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tierflow").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    spark = build_session()
+    if "source" in options and not options["source"].startswith(CATALOG):
+        size_shuffles(spark, lambda: size_of(spark, options["source"]))
+    result = job(spark, **options)
     if output:
         result.write.parquet(output)
     else:
@@ -65,11 +75,16 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         name, default, read = parameter.name, parameter.default, _reader(hints[parameter.name])
+        option, about = f"--{name.replace('_', '-')}", _HELP.get(name, "")
         if default is inspect.Parameter.empty:
-            command.add_argument(name, type=read, help=_HELP.get(name))
+            command.add_argument(name, type=read, help=about)
+        elif default is False:
+            command.add_argument(option, action="store_true", help=about)
+        elif isinstance(default, datetime):
+            # A scheduled run must not fall back on a fixed date unnoticed.
+            command.add_argument(option, type=read, required=True, help=about)
         else:
-            about = f"{_HELP.get(name, '')} (default: %(default)s)"
-            command.add_argument(f"--{name.replace('_', '-')}", type=read, default=default, help=about)
+            command.add_argument(option, type=read, default=default, help=f"{about} (default: %(default)s)")
 
 
 def _reader(hint: object) -> Callable[[str], object]:

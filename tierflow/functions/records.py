@@ -46,3 +46,13 @@ def as_json(value: Column | str) -> Column:
 def row_hash(columns: Sequence[str]) -> Column:
     """The SHA-256 of the unmasked JSON record in hex: equal for resends, and a stable tie-break between versions."""
     return F.sha2(as_json(record(columns)), 256)
+
+
+def fingerprint(raw: DataFrame) -> Column:
+    """The ``_row_hash`` of raw rows. Rows that bring one, as a masked copy of a source does, keep it."""
+    return F.col("_row_hash") if "_row_hash" in raw.columns else row_hash(source_columns(raw)).alias("_row_hash")
+
+
+def masked_copy(raw: DataFrame, sensitive: Collection[str]) -> DataFrame:
+    """Raw rows with their ``sensitive`` columns cut short, and with the fingerprint that they had before."""
+    return raw.select(*masked_columns(raw.drop("_row_hash").columns, sensitive), fingerprint(raw))

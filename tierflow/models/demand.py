@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierflow.functions.amounts import fraction
 from tierflow.jobs import job
 from tierflow.models.artifacts import report_quality, store_learned
 from tierflow.operators.joins import lookup
@@ -20,23 +21,24 @@ _SERIES = ["product", "region"]
 def forecast_week(history: DataFrame, weekly_decay: float = 0.75) -> DataFrame:
     """The ``predicted_units`` of each series for the ages 0 to 6, from ``units_sold`` at ``age_days`` of 7 and more.
 
-    A series' level is the mean of its weekly units, each week weighing ``weekly_decay`` times the next and weeks
-    without sales counting as 0. Most series are too thin to show a rhythm of their own, so the level is spread over
-    the weekdays as all series together spread theirs.
+    Most series are too thin to show a weekly rhythm of their own. So the whole chain's units are forecast for each
+    weekday, from the days on which it traded, and then shared out as the series have shared the sales so far. In both
+    steps a week weighs ``weekly_decay`` times the next.
     """
-    weeks_back = F.floor(F.col("age_days") / WEEK)
-    weighted = F.sum(F.col("units_sold") * F.pow(F.lit(weekly_decay), weeks_back - 1))
-    weekdays = history.groupBy((F.col("age_days") % WEEK).alias("age_days")).agg(weighted, F.max(weeks_back)).collect()
-
-    by_weekday = {age: units for age, units, _ in weekdays}
-    weight_of_all_weeks = sum(weekly_decay**week for week in range(max((weeks for *_, weeks in weekdays), default=1)))
-    scale = sum(by_weekday.values()) * weight_of_all_weeks or 1.0
-    shares = F.lit([by_weekday.get(age, 0.0) / scale for age in range(WEEK)])
+    weight = F.pow(F.lit(weekly_decay), F.floor(F.col("age_days") / WEEK))
+    weighted_units = F.sum(F.col("units_sold") * weight)
+    chain = history.groupBy("age_days").agg(F.sum("units_sold").alias("units_sold"))
+    weekdays = chain.groupBy((F.col("age_days") % WEEK).alias("weekday")).agg(
+        fraction(weighted_units, F.sum(weight)).alias("units")
+    )
+    chain_forecast = weekdays.select(F.map_from_entries(F.collect_list(F.struct("weekday", "units")))).scalar()
+    share = fraction("weighted_units", history.select(weighted_units).scalar())
+    predicted = F.zeroifnull(share * F.try_element_at(chain_forecast, "age_days"))
     return (
         history.groupBy(*_SERIES)
-        .agg(weighted.alias("weighted_units"))
-        .select("*", F.posexplode(shares).alias("age_days", "share"))
-        .select(*_SERIES, "age_days", (F.col("weighted_units") * F.col("share")).alias("predicted_units"))
+        .agg(weighted_units.alias("weighted_units"))
+        .withColumn("age_days", F.explode(F.lit(list(range(WEEK)))))
+        .select(*_SERIES, "age_days", predicted.alias("predicted_units"))
     )
 
 
@@ -58,7 +60,8 @@ def product_demand_forecast(spark: SparkSession, source: str, target: str | None
         )
         .withColumnRenamed("weekday", "age_days")
     )
-    compared = lookup(forecast_week(aged.where(~is_held_out)), outcomes, [*_SERIES, "age_days"], match_nulls=True).select(
+    predictions = forecast_week(aged.where(~is_held_out))
+    compared = lookup(predictions, outcomes, [*_SERIES, "age_days"], match_nulls=True).select(
         *_SERIES,
         F.date_sub(daily.select(F.max("sales_date")).scalar(), "age_days").alias("sales_date"),
         F.zeroifnull("actual_units").alias("actual_units"),
@@ -67,9 +70,9 @@ def product_demand_forecast(spark: SparkSession, source: str, target: str | None
     )
     forecast = store_learned(compared, target, "demand_forecast", "The forecast of the held-out week and its outcome")
 
-    errors = {"model": "predicted_units", "baseline": "baseline_units"}
     measures = forecast.agg(
-        *[F.sum((F.col(units) - F.col("actual_units")) ** 2).alias(f"{who}_squared_error") for who, units in errors.items()],
+        F.sum((F.col("predicted_units") - F.col("actual_units")) ** 2).alias("model_squared_error"),
+        F.sum((F.col("baseline_units") - F.col("actual_units")) ** 2).alias("baseline_squared_error"),
         F.sum("predicted_units").alias("predicted_total"),
         F.sum("actual_units").alias("actual_total"),
     )

@@ -24,7 +24,7 @@ def usual_prices(sales: DataFrame, least_sales: int = 5) -> DataFrame:
 
 
 def with_price_verdict(sales: DataFrame, usual: DataFrame, factor: int = 3) -> DataFrame:
-    """Call each sale high or low if its price is off by more than ``factor``, unknown without a usual price, else ok."""
+    """Call a price high or low if it is off by more than ``factor``, unknown without a usual price, else ok."""
     price, usual_price = F.col("unit_price"), F.col("usual_price")
     verdict = (
         F.when(usual_price.isNull(), "unknown")

@@ -40,17 +40,17 @@ def fit_probability(training: DataFrame) -> Column:
     if returned in (0, customers):
         # With one outcome or none there is nothing to tell apart; the rule of succession gives the rate.
         return F.lit((returned + 1) / (customers + 2))
-    examples = training.select(array_to_vector("features").alias("features"), F.col("returned").cast("double").alias("label"))
+    examples = training.select(array_to_vector("features"), F.col("returned").cast("double")).toDF("features", "label")
     model = LogisticRegression(regParam=1 / customers, tol=1e-4).fit(examples)
     weights = enumerate(model.coefficients.toArray().tolist())
-    odds = sum(F.col("features")[place] * weight for place, weight in weights) + model.intercept
-    return 1 / (1 + F.exp(-odds))
+    log_odds = sum(F.col("features")[place] * weight for place, weight in weights) + model.intercept
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def area_under_roc(rows: DataFrame, scores: dict[str, Column], label: str) -> DataFrame:
     """One row with the area under the ROC curve of each whole-numbered score, ties counting half."""
-    named = [F.struct(F.lit(name).alias("scorer"), score.cast("bigint").alias("score")) for name, score in scores.items()]
-    positives = with_standing(rows.select(label, F.inline(F.array(*named))), "score", ["scorer"]).where(label)
+    scored = rows.select(label, *[score.cast("bigint").alias(name) for name, score in scores.items()])
+    positives = with_standing(scored.unpivot(label, list(scores), "scorer", "score"), "score", ["scorer"]).where(label)
     count = F.count("*").cast("double")
     pairs_won = F.sum(F.col("rows_below") + F.col("rows_equal") / 2) - count * count / 2
     areas = positives.groupBy("scorer").agg(fraction(pairs_won, count * (F.max("rows_total") - count)).alias("area"))

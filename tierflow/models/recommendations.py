@@ -31,7 +31,8 @@ _EVERYONE = -1
 def taste_clusters(bought: DataFrame, tastes: int, seed: int = 0) -> DataFrame:
     """Each customer's ``taste`` and number of ``owned`` products, from distinct ``(customer_id, product)`` rows."""
     feature = F.pmod(F.xxhash64("product"), F.lit(4 * _FEATURES)).cast("int")
-    profiles = materialize(bought.groupBy("customer_id").agg(F.collect_set(feature).alias("terms"), F.count("*").alias("owned")))
+    per_customer = bought.groupBy("customer_id")
+    profiles = materialize(per_customer.agg(F.collect_set(feature).alias("terms"), F.count("*").alias("owned")))
     if profiles.isEmpty():
         return profiles.select("customer_id", "owned", F.lit(0).alias("taste"))
     counts = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_FEATURES, binary=True).transform(profiles)
@@ -45,9 +46,11 @@ def product_rankings(bought: DataFrame, members: DataFrame, tastes: int) -> Data
     """Every product's ``score`` and ``place`` in every cluster: the smoothed share of members who have bought it."""
     sizes = dict(members.groupBy("taste").count().collect())
     customers = sum(sizes.values())
-    buyers = [F.count_if(F.col("taste") == taste) for taste in range(tastes)]
     overall = F.count("*") / customers
-    rates = [(count + overall * _PRIOR_MEMBERS) / (sizes.get(taste, 0) + _PRIOR_MEMBERS) for taste, count in enumerate(buyers)]
+    rates = [
+        (F.count_if(F.col("taste") == taste) + overall * _PRIOR_MEMBERS) / (sizes.get(taste, 0) + _PRIOR_MEMBERS)
+        for taste in range(tastes)
+    ]
     scores = (
         lookup(bought, members, "customer_id", "inner")
         .groupBy("product")

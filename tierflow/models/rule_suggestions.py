@@ -29,6 +29,7 @@ _MOST_CLASSES = {"allowed_values": 15, "pattern": 5}
 # A range may leave out this share of the history at either end.
 _TAIL_SHARE = 0.002
 _LEAST_HISTORY = 20
+_PERIODS = ("history", "recent")
 
 
 def _shape(value: Column) -> Column:
@@ -105,41 +106,54 @@ def _condition() -> Column:
     )
 
 
+def _column_sizes(counts: DataFrame) -> DataFrame:
+    """All rows and the filled ones of each period, for the columns that have enough history to learn from."""
+    is_filled = F.col("class") == "filled"
+    return (
+        counts.where("rule_kind = 'not_null'")
+        .groupBy(*COLUMN)
+        .agg(
+            *[F.sum(period).alias(f"{period}_rows") for period in _PERIODS],
+            *[F.sum(F.when(is_filled, F.col(period)).otherwise(0)).alias(f"{period}_filled") for period in _PERIODS],
+        )
+        .where(F.col("history_filled") >= _LEAST_HISTORY)
+    )
+
+
+def _judged(period: str) -> Column:
+    """The rows of a period that a rule can fail."""
+    return F.when(F.col("rule_kind") == "not_null", F.col(f"{period}_rows")).otherwise(F.col(f"{period}_filled"))
+
+
+def _outcome(period: str) -> list[Column]:
+    rows, failures = F.col(f"{period}_rows"), _judged(period) - F.col(period)
+    return [rows, failures.alias(f"{period}_failures"), percent(rows - failures, rows).alias(f"{period}_pass_pct")]
+
+
 @job
 def suggest_quality_rules(
     spark: SparkSession, source: str, cutoff: datetime = PERIOD_START, least_support: float = 0.95
 ) -> DataFrame:
-    """Suggest not-null, allowed-value, pattern and range rules for review, with how they hold before and after ``cutoff``.
+    """Suggest not-null, allowed-value, pattern and range rules, with how they hold before and after ``cutoff``.
 
     Each ``condition`` is SQL over the source's columns. A rule that does clearly worse on the recent rows points to a
     change in the feed, or to a rule that is too strict.
     """
     counts = materialize(_class_counts(open_layers(spark, source), cutoff))
-    periods = ("history", "recent")
-    is_filled = F.col("class") == "filled"
-    sizes = (
-        counts.where("rule_kind = 'not_null'")
-        .groupBy(*COLUMN)
-        .agg(
-            *[F.sum(period).alias(f"{period}_rows") for period in periods],
-            *[F.sum(F.when(is_filled, F.col(period)).otherwise(0)).alias(f"{period}_filled") for period in periods],
-        )
-        .where(F.col("history_filled") >= _LEAST_HISTORY)
-    )
+    sizes = _column_sizes(counts)
     rules = (
         _accepted(lookup(counts, sizes, COLUMN, "inner"))
         .groupBy(*sizes.columns, "rule_kind")
-        .agg(F.sort_array(F.collect_list("class")).alias("classes"), *[F.sum(period).alias(period) for period in periods])
+        .agg(F.sort_array(F.collect_list("class")).alias("classes"), *[F.sum(name).alias(name) for name in _PERIODS])
+        .where(F.col("history") >= _judged("history") * least_support)
     )
-
-    kind = F.col("rule_kind")
-    judged = {p: F.when(kind == "not_null", F.col(f"{p}_rows")).otherwise(F.col(f"{p}_filled")) for p in periods}
-    is_short = F.coalesce(*[F.when(kind == name, F.size("classes") <= most) for name, most in _MOST_CLASSES.items()], F.lit(True))
-    outcome = []
-    for period in periods:
-        rows = F.col(f"{period}_rows")
-        failures = judged[period] - F.col(period)
-        outcome += [rows, failures.alias(f"{period}_failures"), percent(rows - failures, rows).alias(f"{period}_pass_pct")]
-    return rules.where(is_short & (F.col("history") >= judged["history"] * least_support)).select(
-        *COLUMN, "rule_kind", F.concat_ws("_", "column_name", kind).alias("rule"), _condition().alias("condition"), *outcome
+    for kind, most in _MOST_CLASSES.items():
+        rules = rules.where((F.col("rule_kind") != kind) | (F.size("classes") <= most))
+    return rules.select(
+        *COLUMN,
+        "rule_kind",
+        F.concat_ws("_", "column_name", "rule_kind").alias("rule"),
+        _condition().alias("condition"),
+        *_outcome("history"),
+        *_outcome("recent"),
     )

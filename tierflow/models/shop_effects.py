@@ -57,7 +57,8 @@ def fit_effects(shops: DataFrame) -> DataFrame:
         {"factor": factor, "category": category, "effect": effect}
         for (factor, category), effect in zip(_CATEGORIES, solution, strict=True)
     ]
-    return literal_rows(shops.sparkSession, solved, "factor string, category string, effect double").union(of_ingredients)
+    of_sizes_and_regions = literal_rows(shops.sparkSession, solved, "factor string, category string, effect double")
+    return of_sizes_and_regions.union(of_ingredients)
 
 
 def with_expected_revenue(shops: DataFrame, effects: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.records import as_json, named, record, row_hash, source_columns
+from tierflow.functions.records import as_json, fingerprint, named, record, source_columns
 from tierflow.functions.times import utc_day
 from tierflow.operators.joins import mark_references
 from tierflow.operators.latest import latest_per_key
@@ -102,19 +102,13 @@ class Entity:
 KeysOf = Callable[[Entity], DataFrame]
 
 
-def typed(raw: DataFrame, entity: Entity) -> DataFrame:
+def typed(raw: DataFrame, entity: Entity, carry: Sequence[str] = ()) -> DataFrame:
     """One typed and enriched row per raw row, with its hash, its lineage and its masked source ``_record``.
 
-    Raw rows that bring a ``_row_hash``, as a masked copy of a source does, keep it.
+    ``carry`` names further metadata columns to pass along.
     """
-    delivered = source_columns(raw)
-    rows = raw.select(
-        *entity.typing,
-        "_row_hash" if "_row_hash" in raw.columns else row_hash(delivered).alias("_row_hash"),
-        record(delivered, entity.sensitive).alias("_record"),
-        "_source_table",
-        "_ingested_at",
-    )
+    masked = record(source_columns(raw), entity.sensitive).alias("_record")
+    rows = raw.select(*entity.typing, fingerprint(raw), masked, "_source_table", "_ingested_at", *carry)
     if entity.enrich:
         rows = entity.enrich(rows)
     return rows.withColumns(dict(entity.derived)) if entity.derived else rows

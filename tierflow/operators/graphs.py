@@ -12,7 +12,7 @@ _STEPS_PER_PLAN = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` linked to another by the undirected edges ``(a, b)``: its ``component`` and that one's ``size``.
+    """The ``component``, and its ``size``, of each ``node`` that the undirected edges ``(a, b)`` link to another.
 
     A component is named after its smallest node. Each pass merges nodes into a neighbour chosen by a fresh hash, which
     shrinks chains and stars alike by a steady factor, so passes are logarithmic in number and ever cheaper (Bögeholz,

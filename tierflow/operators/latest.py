@@ -42,3 +42,8 @@ def then_and_now(rows: DataFrame, key: Sequence[str], sequence: Sequence[str], e
     return finalists.groupBy(*key).agg(
         F.max(F.when(F.col("_earlier"), version)).alias("before"), F.max(version).alias("after")
     )
+
+
+def changed_columns(before: str, after: str, compared: Sequence[str]) -> Column:
+    """The ``compared`` fields in which two versions of a row differ, null equal to null, as comma-separated text."""
+    return F.concat_ws(",", *[F.when(~F.equal_null(f"{before}.{name}", f"{after}.{name}"), name) for name in compared])

@@ -28,7 +28,7 @@ def similar_pairs(
     Returns both rows as the structs ``a`` and ``b``, the smaller ``key`` first, and their ``distance``. A piece is too
     common once it has ``crowd`` more texts than such a text has deletions.
     """
-    rows = materialize(rows.select(F.struct(*block, F.col(text).alias("text")).alias("item"), F.struct("*").alias("row")))
+    rows = materialize(rows.select(F.struct(*block, F.col(text).alias("text")), F.struct("*")).toDF("item", "row"))
     items = materialize(rows.groupBy("item").agg(F.ceil(F.count("*") / _ROWS_PER_SHARD).alias("shards")))
     entries = items.select(F.struct("item", "shards").alias("entry"))
 
@@ -46,7 +46,8 @@ def similar_pairs(
     shard = F.pmod(F.xxhash64(f"row.{key}"), "shards")
     members = lookup(rows, items, "item").select("item", shard.alias("shard"), "row")
     for end in ("a", "b"):
-        wanted = matches.select("*", f"{end}.item", F.explode(F.sequence(F.lit(0), F.col(f"{end}.shards") - 1)).alias("shard"))
+        every_shard = F.explode(F.sequence(F.lit(0), F.col(f"{end}.shards") - 1))
+        wanted = matches.select("*", f"{end}.item", every_shard.alias("shard"))
         joined = wanted.join(members.hint("merge"), ["item", "shard"])
         matches = joined.withColumn(end, F.col("row")).select("a", "b", "distance")
 
@@ -77,7 +78,8 @@ def _candidates(entries: DataFrame, block: Sequence[str], max_edits: int, crowd:
         max_edits,
     )
     deletions = F.pow(F.max(F.length("text")), max_edits) / math.factorial(max_edits)
-    common = materialize(own.groupBy("mark").agg((F.count("*") - deletions).alias("excess")).where(F.col("excess") > crowd))
+    holders = own.groupBy("mark").agg((F.count("*") - deletions).alias("excess"))
+    common = materialize(holders.where(F.col("excess") > crowd))
     if common.isEmpty():
         return _sharing_a_mark(own, sought)
 

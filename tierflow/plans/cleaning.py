@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +70,7 @@ def quarantine_records(spark: SparkSession, source: str, target: str | None = No
 
         drain(layers.raw_stream(entity), silver.folder, f"rejected_{entity.name}", handle)
 
-    concurrently(spark, [lambda entity=entity: set_aside(entity.without_warnings) for entity in entities.all_entities()])
+    concurrently(spark, [partial(set_aside, entity.without_warnings) for entity in entities.all_entities()])
     return with_list_as_text(silver.quarantine.read(), "dq_failed_rules")
 
 
@@ -101,7 +103,7 @@ def canonical_countries(spark: SparkSession, source: str) -> DataFrame:
         entity.name: layers.raw(entity).select(F.col("country").alias("raw_country"))
         for entity in (entities.franchises(), entities.customers())
     }
-    counted = tagged_union("entity", spellings).groupBy("entity", "raw_country").count()
+    counted = tagged_union("entity", spellings).groupBy("entity", "raw_country").agg(F.count("*").alias("row_count"))
     return counted.withColumn("country", entities.country_of("raw_country")).select(
-        "entity", "raw_country", "country", entities.region_of("country").alias("region"), F.col("count").alias("row_count")
+        "entity", "raw_country", "country", entities.region_of("country").alias("region"), "row_count"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.functions.records import as_json, masked_columns, named, record, row_hash, source_columns
+from tierflow.functions.records import as_json, fingerprint, masked_copy, named, record, source_columns
 from tierflow.functions.times import utc_day
 from tierflow.jobs import job
 from tierflow.operators.conform import Entity
@@ -70,7 +70,7 @@ def row_fingerprints(spark: SparkSession, source: str) -> DataFrame:
         return raw.select(
             named(columns[0]).try_cast("bigint").alias("record_id"),
             as_json(record(columns, entity.sensitive)).alias("raw_record"),
-            row_hash(columns).alias("_row_hash"),
+            fingerprint(raw),
             "_ingested_at",
         )
 
@@ -85,12 +85,9 @@ def raw_card_masking(spark: SparkSession, source: str, target: str | None = None
     """
     sales = entities.transactions()
     stream = stream_source(spark, source, sales.source)
-    masked = stream.select(
-        *masked_columns(stream.columns, sales.sensitive), row_hash(source_columns(stream)).alias("_row_hash")
-    )
     target = target or new_folder(spark, "masked")
     copy = RawTable(spark, f"{target}/masked_transactions", "The raw sales with card numbers cut short", "bronze")
-    copy.ingest(masked)
+    copy.ingest(masked_copy(stream, sales.sensitive))
     # Equal hashes mean equal cards, so hashes can be counted per card and added up.
     cards = (
         copy.read()

@@ -8,6 +8,7 @@ from functools import cached_property, partial
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierflow.operators import conform
 from tierflow.operators.conform import Entity, KeysOf
@@ -32,6 +33,7 @@ class Layers:
         self._clock = clock
         self._sources: dict[str, DataFrame] = {}
         self._checked: dict[Entity, DataFrame] = {}
+        self._published: dict[str, DataFrame] = {}
 
     def raw(self, entity: Entity) -> DataFrame:
         """Every delivered row, unaltered, with its lineage."""
@@ -81,9 +83,27 @@ class Layers:
         plain = [entity.without_warnings for entity in entities.all_entities()]
         return union_all(conform.rejected(self.checked(entity), entity) for entity in plain)
 
+    def row_counts(self, entity: Entity) -> DataFrame:
+        """Counts that add up to the entity's ``raw``, ``clean``, ``quarantined`` and clean but ``warned`` rows."""
+        is_valid = F.col("_is_valid")
+        is_warned = F.max_by(F.size("_dq_warnings") > 0, F.struct(*entity.sequence)) if entity.warnings else False
+        per_key = self.checked(entity).groupBy(*entity.key, is_valid)
+        return per_key.agg(F.count("*").alias("raw"), (is_valid & is_warned).alias("warned")).select(
+            "raw",
+            is_valid.cast("bigint").alias("clean"),
+            F.when(~is_valid, F.col("raw")).alias("quarantined"),
+            F.col("warned").cast("bigint"),
+        )
+
     def report(self, report: Report) -> DataFrame:
         """The rows of a report."""
-        return report.build(self)
+        return self._published[report.name] if report.name in self._published else report.build(self)
+
+    def with_report(self, report: Report, rows: DataFrame) -> Layers:
+        """These layers with the published ``rows`` of a report, so that others can build on it without redoing it."""
+        changed = copy.copy(self)
+        changed._published = {**self._published, report.name: rows}
+        return changed
 
     def by_day(self, report: Report, summarise: Callable[[Layers], DataFrame]) -> DataFrame:
         """The totals behind a daily ``report``. ``summarise`` must derive each ``sales_date`` from its sales alone."""

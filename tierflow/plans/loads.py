@@ -21,12 +21,12 @@ def merge_loads(table: Table, loads: Iterable[DataFrame], entity: Entity) -> Dat
 
     A load that has nothing newer to offer writes nothing.
     """
-    stored_rows = table.read().count() if table.version() else 0
+    stored_rows = table.read().count() if table.exists() else 0
     effects = []
     for number, load in enumerate(loads, start=1):
         with cached(preview_upsert(table, conform.current(load, entity), entity.key, entity.sequence)) as offered:
             counts = offered.select(*[F.count_if(F.col("_effect") == name).alias(name) for name in _EFFECTS]).first()
-            if counts.inserted or counts.replaced or not table.version():
+            if counts.inserted or counts.replaced or not table.exists():
                 changes = offered.where("_effect <> 'ignored'").select(*load.columns)
                 upsert(table, changes, entity.key, entity.sequence)
         stored_rows += counts.inserted

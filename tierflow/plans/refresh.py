@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,8 @@ from tierflow.plans import entities
 from tierflow.plans.layers import Layers
 from tierflow.plans.period import PERIOD_END
 from tierflow.plans.publishing import Report, publish
-from tierflow.plans.reports import ALL_REPORTS, REPORT_CHAINS
+from tierflow.plans.releasing import releasable, take_out
+from tierflow.plans.reports import ALL_REPORTS, REPORT_STAGES
 from tierflow.plans.warehouse import Warehouse
 from tierflow.session import apply_defaults, concurrently, new_folder
 from tierflow.sources.catalog import create_views
@@ -24,38 +24,41 @@ from tierflow.sources.landing import ARRIVAL, Clock
 from tierflow.sources.tables import Batch
 
 
-def refresh(spark: SparkSession, source: str, target: str, clock: Clock = None, *, full: bool = False) -> Warehouse:
-    """Bring the warehouse at ``target`` up to date with the landing folder ``source``.
+def refresh(
+    spark: SparkSession, source: str, target: str, clock: Clock = None, *, full: bool = False, release: bool = False
+) -> Warehouse:
+    """Bring the warehouse at ``target`` up to date with ``source``.
 
     Only rows that no earlier run has read are taken, and each is judged once, against the parents known in this run.
-    A run that was stopped at any point is completed by the next. With ``full``, all tables and read positions start
-    from nothing, and readers keep the old tables until the new ones are complete.
+    A run that was stopped at any point is completed by the next.
+
+    Args:
+        clock: What counts as the time of ingestion: a source column, a fixed instant or, by default, the wall clock.
+        full: Start all tables and read positions from nothing. Readers keep the old tables until the new are complete.
+        release: Also judge again the quarantined sales that lacked nothing but their shop or customer.
     """
     apply_defaults(spark)
     warehouse = Warehouse(spark, target, new_generation=full)
     if not full:
         warehouse.make_current()
-    update(warehouse, Layers(spark, source, clock))
+    load_sources(warehouse, Layers(spark, source, clock))
+    if release:
+        release_sales(warehouse)
+    publish_reports(warehouse)
     warehouse.make_current()
     return warehouse
 
 
-def update(warehouse: Warehouse, landing: Layers) -> None:
-    """Run the stages of a refresh, parents before children and independent ones side by side."""
+def load_sources(warehouse: Warehouse, landing: Layers) -> None:
+    """Ingest and clean the waiting rows, parents before children and independent entities side by side."""
     spark = warehouse.spark
     sales = entities.transactions()
-    has_reports = any(report.table(spark, warehouse.folder).version() for report in ALL_REPORTS)
 
     def ingest(entity: Entity) -> None:
         warehouse.raw_table(entity).ingest(landing.raw_stream(entity))
 
-    def keep(entity: Entity, valid_rows: DataFrame, batch: Batch) -> None:
-        if has_reports:
-            warehouse.changed_days.note(entity, valid_rows, batch)
-        warehouse.silver.upsert(entity, valid_rows, batch)
-
     def clean(entity: Entity) -> None:
-        warehouse.silver.route(warehouse.raw_stream(entity), entity, warehouse.keys, partial(keep, entity))
+        warehouse.silver.route(warehouse.raw_stream(entity), entity, warehouse.keys, partial(_keep, warehouse, entity))
 
     def ingest_and_clean(*in_order: Entity) -> None:
         concurrently(spark, [partial(ingest, entity) for entity in in_order])
@@ -72,31 +75,49 @@ def update(warehouse: Warehouse, landing: Layers) -> None:
     )
     clean(sales)
 
-    progress = warehouse.changed_days.progress()
-    concurrently(spark, [partial(_publish_outdated, warehouse, chain, progress) for chain in REPORT_CHAINS])
+
+def release_sales(warehouse: Warehouse) -> None:
+    """Move the quarantined sales whose shop and customer are known by now to the clean table."""
+    sales = entities.transactions()
+    released = releasable(warehouse.quarantine(), warehouse.raw(sales), sales, warehouse.keys)
+    if not released.isEmpty():
+        _keep(warehouse, sales, released.select(*sales.stored_columns))
+        take_out(warehouse.silver.quarantine, released)
 
 
-def _publish_outdated(warehouse: Warehouse, chain: Sequence[Report], progress: int) -> None:
-    for report in chain:
+def publish_reports(warehouse: Warehouse) -> None:
+    """Publish each report that is older than the clean tables."""
+    progress = warehouse.changed_days.progress()
+
+    def bring_up_to_date(report: Report) -> None:
         batch = Batch(report.name, progress)
-        if not report.table(warehouse.spark, warehouse.folder).has(batch):
+        if not warehouse.report_table(report).has(batch):
             publish(report, report.build(warehouse), warehouse.folder, warehouse.log, batch)
 
+    for stage in REPORT_STAGES:
+        concurrently(warehouse.spark, [partial(bring_up_to_date, report) for report in stage])
+
+
+def _keep(warehouse: Warehouse, entity: Entity, valid_rows: DataFrame, batch: Batch | None = None) -> None:
+    if any(warehouse.report_table(report).exists() for report in ALL_REPORTS):
+        warehouse.changed_days.note(entity, valid_rows, batch)
+    warehouse.silver.upsert(entity, valid_rows, batch)
+
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """Each stored table with its layer, its rows and, if it holds sales, its revenue, which is the same in all."""
     summaries = {}
-    for name, table in warehouse.tables(ALL_REPORTS).items():
-        rows, layer = table.read(), table.note()["layer"]
+    for table in warehouse.tables():
+        rows, layer = table.read(), table.manifest()["layer"]
         amounts = [column for column in ("total_price", "revenue") if column in rows.columns and layer != "bronze"]
         revenue = total(amounts[0]) if amounts else F.lit(None).cast(MONEY)
-        summaries[name] = rows.agg(F.lit(layer), F.count("*"), revenue).toDF("layer", "row_count", "revenue")
+        summaries[table.name] = rows.agg(F.lit(layer), F.count("*"), revenue).toDF("layer", "row_count", "revenue")
     return tagged_union("table_name", summaries)
 
 
 def _offered(warehouse: Warehouse, schema: str | None) -> DataFrame:
     if schema:
-        create_views({**warehouse.tables(ALL_REPORTS), "expectation_log": warehouse.log.table}, schema)
+        create_views([*warehouse.tables(), warehouse.log.table], schema)
     return inventory(warehouse)
 
 
@@ -110,7 +131,12 @@ def refresh_full(
 
 @job
 def refresh_incremental(
-    spark: SparkSession, source: str, target: str | None = None, clock: Clock = ARRIVAL, schema: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    clock: Clock = ARRIVAL,
+    schema: str | None = None,
+    release: bool = False,
 ) -> DataFrame:
     """Take the source rows that no earlier run has read through all layers, and list what each table then holds."""
-    return _offered(refresh(spark, source, target or new_folder(spark, "warehouse"), clock), schema)
+    return _offered(refresh(spark, source, target or new_folder(spark, "warehouse"), clock, release=release), schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,14 +75,15 @@ def report_expectations(spark: SparkSession, source: str, target: str | None = N
     sale_columns = ["franchise_id", "customer_id", "txn_date", "quantity", "total_price", "payment_method"]
     layers = open_layers(spark, source).reusing_sales(*sale_columns)
     log = ExpectationLog(spark, target)
-    concurrently(
-        spark,
-        [
-            lambda report=report: publish(report, report.build(layers), target, log)
-            for report in reports.ALL_REPORTS
-            if report.abort or report.monitor
-        ],
-    )
+
+    def publish_in_turn(*chain: Report) -> None:
+        available = layers
+        for report in chain:
+            publish(report, report.build(available), target, log)
+            available = available.with_report(report, report.table(spark, target).read())
+
+    chains = [(reports.FRANCHISE_DAILY, reports.FRANCHISE_PERFORMANCE), (reports.PAYMENT_DAILY, reports.DQ_ENTITIES)]
+    concurrently(spark, [partial(publish_in_turn, *chain) for chain in chains])
     return log.of_this_run().select(
         F.col("dataset").alias("report"),
         F.col("rule").alias("expectation"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.amounts import average, growth_percent, money, percent, total
-from tierflow.operators.conform import QUARANTINE, WARNING, Entity
+from tierflow.operators.conform import QUARANTINE, WARNING
 from tierflow.operators.joins import lookup, tagged_union, union_all
 from tierflow.operators.periods import period_total, with_age
 from tierflow.operators.ranking import top_bottom_band, with_standing
@@ -159,8 +159,8 @@ def payment_days(layers: Layers) -> DataFrame:
 def supplier_totals(layers: Layers) -> DataFrame:
     """Revenue per supplier. Shops without a clean supplier meet under a null key, which no real supplier can have."""
     supplied = (
-        layers.report(FRANCHISE_PERFORMANCE)
-        .groupBy(F.when(F.col("supplier_known"), F.col("supplier_id")).alias("supplier_id"))
+        shop_totals(layers, layers.report(FRANCHISE_DAILY))
+        .groupBy(F.when(F.isnotnull("supplier_name"), F.col("supplier_id")).alias("supplier_id"))
         .agg(F.count("*").alias("shops"), F.sum("revenue").alias("revenue"), F.sum("avg_daily_revenue").alias("daily"))
     )
     return layers.suppliers.join(supplied, "supplier_id", "full").select(
@@ -194,31 +194,21 @@ def rule_failures(layers: Layers) -> DataFrame:
 
 def layer_counts(layers: Layers) -> DataFrame:
     """Rows per entity and layer. What is neither clean nor quarantined was a repeat or has been replaced."""
-
-    def places(entity: Entity) -> DataFrame:
-        found = {"bronze": layers.raw(entity), "silver": layers.keys(entity)}
-        if entity.warnings:
-            found["warned"] = layers.clean(entity).where(F.size("_dq_warnings") > 0)
-        return tagged_union("place", {place: rows.select() for place, rows in found.items()})
-
-    listed = [{"entity": entity.name} for entity in entities.all_entities()]
-    rows = union_all(
-        [
-            literal_rows(layers.spark, listed, "entity string, place string"),
-            tagged_union("entity", {entity.name: places(entity) for entity in entities.all_entities()}),
-            layers.quarantine().select("entity", F.lit("quarantined").alias("place")),
-        ]
-    )
-    bronze, silver, quarantined, warned = (
-        F.count_if(F.col("place") == place) for place in ("bronze", "silver", "quarantined", "warned")
-    )
-    return rows.groupBy("entity").agg(
-        bronze.alias("bronze_records"),
-        silver.alias("silver_records"),
-        quarantined.alias("quarantined_records"),
-        (bronze - silver - quarantined).alias("duplicates_removed"),
-        warned.alias("warned_records"),
-        percent(quarantined, bronze).alias("quarantine_pct"),
+    # Listing the entities with no counts gives one without rows its line too.
+    listed = literal_rows(layers.spark, [{"entity": e.name} for e in entities.all_entities()], "entity string")
+    counts = tagged_union("entity", {entity.name: layers.row_counts(entity) for entity in entities.all_entities()})
+    raw, clean, quarantined, warned = (F.zeroifnull(F.sum(name)) for name in ("raw", "clean", "quarantined", "warned"))
+    return (
+        counts.unionByName(listed, allowMissingColumns=True)
+        .groupBy("entity")
+        .agg(
+            raw.alias("bronze_records"),
+            clean.alias("silver_records"),
+            quarantined.alias("quarantined_records"),
+            (raw - clean - quarantined).alias("duplicates_removed"),
+            warned.alias("warned_records"),
+            percent(quarantined, raw).alias("quarantine_pct"),
+        )
     )
 
 
@@ -256,12 +246,9 @@ DQ_ENTITIES = Report(
     monitor=[Rule("reconciles", "duplicates_removed >= 0")],
 )
 
-# Each report reads the one before it in its chain; the chains are independent of each other.
-REPORT_CHAINS = (
-    (FRANCHISE_DAILY, FRANCHISE_PERFORMANCE, SUPPLIER_PERFORMANCE),
-    (PRODUCT_DAILY, PRODUCT_PERFORMANCE),
-    (PAYMENT_DAILY,),
-    (DQ_RULES,),
-    (DQ_ENTITIES,),
+# The reports of the second stage read those of the first; within a stage they are independent of each other.
+REPORT_STAGES = (
+    (FRANCHISE_DAILY, PRODUCT_DAILY, PAYMENT_DAILY),
+    (FRANCHISE_PERFORMANCE, PRODUCT_PERFORMANCE, SUPPLIER_PERFORMANCE, DQ_RULES, DQ_ENTITIES),
 )
-ALL_REPORTS = tuple(report for chain in REPORT_CHAINS for report in chain)
+ALL_REPORTS = tuple(report for stage in REPORT_STAGES for report in stage)

@@ -22,15 +22,15 @@ class ChangedDays:
 
     def __init__(self, silver: Silver) -> None:
         self._silver = silver
-        self._table = Table(silver.spark, f"{silver.folder}/changed_days", "Sales days that loads have touched", "log")
+        self.table = Table(silver.spark, f"{silver.folder}/changed_days", "Sales days that loads have touched", "log")
 
     def progress(self) -> int:
         """A number that grows with every batch merged into any clean table."""
         return sum(self._silver.table(entity).version() for entity in entities.all_entities())
 
-    def note(self, entity: Entity, load: DataFrame, batch: Batch) -> None:
+    def note(self, entity: Entity, load: DataFrame, batch: Batch | None) -> None:
         """Note the days that a ``load`` of valid rows is about to change. This must precede its upsert."""
-        if self._table.has(batch) or self._silver.table(entity).has(batch):
+        if self.table.has(batch) or self._silver.table(entity).has(batch):
             return
         if entity is entities.transactions():
             self._note_sales(load, batch)
@@ -39,18 +39,18 @@ class ChangedDays:
 
     def since(self, progress: int) -> list[date]:
         """The days changed since the clean tables stood at ``progress``. The calendar bounds their number."""
-        if not self._table.version():
+        if not self.table.exists():
             return []
-        days = self._table.read().where(F.col("progress") >= progress).select("txn_date").distinct()
+        days = self.table.read().where(F.col("progress") >= progress).select("txn_date").distinct()
         return [day for (day,) in days.collect()]
 
-    def _note_sales(self, load: DataFrame, batch: Batch) -> None:
+    def _note_sales(self, load: DataFrame, batch: Batch | None) -> None:
         """A correction may move a sale, so the day of the stored version counts as well as the new one."""
         sales = entities.transactions()
         stored = stored_matches(self._silver.table(sales), load, sales.key)
         self._append(load.unionByName(stored), batch)
 
-    def _note_moved_shops(self, load: DataFrame, batch: Batch) -> None:
+    def _note_moved_shops(self, load: DataFrame, batch: Batch | None) -> None:
         """Reports group by a shop's current country and region, so a move changes every day on which it has sold."""
         shops = entities.franchises()
         offers = preview_upsert(self._silver.table(shops), conform.current(load, shops), shops.key, shops.sequence)
@@ -59,6 +59,6 @@ class ChangedDays:
                 sales = self._silver.table(entities.transactions()).read()
                 self._append(lookup(sales, moved, shops.key, "left_semi"), batch)
 
-    def _append(self, sales: DataFrame, batch: Batch) -> None:
+    def _append(self, sales: DataFrame, batch: Batch | None) -> None:
         days = sales.select("txn_date").distinct().withColumn("progress", F.lit(self.progress()).cast("bigint"))
-        self._table.append(days, batch)
+        self.table.append(days, batch)

@@ -7,7 +7,8 @@ SELECT franchise_id, franchise_name, shop.city, shop.district, country, region,
     (((2 * taken + open_days) // (2 * open_days))::BIGINT * 0.01)::DECIMAL(22, 2) AS avg_daily_revenue,
     (latest::BIGINT * 0.01)::DECIMAL(22, 2) AS revenue_last_7d,
     (previous::BIGINT * 0.01)::DECIMAL(22, 2) AS revenue_prev_7d,
-    sign(latest - previous) * ((2000 * abs(latest - previous) + previous) // nullif(2 * previous, 0)) / 10 AS growth_pct,
+    sign(latest - previous) * ((2000 * abs(latest - previous) + previous) // nullif(2 * previous, 0)) / 10
+        AS growth_pct,
     (1 + count(*) OVER () - count(*) OVER (ORDER BY taken))::INTEGER AS revenue_rank,
     CASE
         WHEN revenue_rank <= 10 THEN 'Top 10'

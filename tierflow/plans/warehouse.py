@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from tierflow.operators.conform import Entity
 from tierflow.plans import entities
 from tierflow.plans.layers import Layers
 from tierflow.plans.publishing import ExpectationLog, Report
+from tierflow.plans.reports import ALL_REPORTS
 from tierflow.plans.restating import ChangedDays
 from tierflow.plans.silver import Silver
-from tierflow.sources.files import add_note, latest_note
+from tierflow.sources.files import add_manifest, latest_manifest, names_in
 from tierflow.sources.landing import CATALOG
 from tierflow.sources.tables import RawTable, Table
 
@@ -40,21 +41,33 @@ class Warehouse(Layers):
         """Point readers and later refreshes at this generation."""
         if self._current.get("generation") != self.generation:
             self._current = {"version": self._current["version"] + 1, "generation": self.generation}
-            add_note(self.spark, f"{self.location}/_generations", self._current)
+            add_manifest(self.spark, f"{self.location}/_generations", self._current)
 
     def raw_table(self, entity: Entity) -> RawTable:
         """The raw table of ``entity``."""
         return raw_table(self.spark, self.folder, entity.source)
 
-    def tables(self, reports: Iterable[Report]) -> dict[str, Table | RawTable]:
-        """The raw and clean tables, the quarantine and ``reports``, by name."""
-        stored = [
+    def report_table(self, report: Report) -> Table:
+        """The table in which ``report`` is published."""
+        return report.table(self.spark, self.folder)
+
+    def tables(self) -> list[Table | RawTable]:
+        """The raw and clean tables, the quarantine and the reports."""
+        return [
             *map(self.raw_table, entities.all_entities()),
             *map(self.silver.table, entities.all_entities()),
             self.silver.quarantine,
-            *[report.table(self.spark, self.folder) for report in reports],
+            *map(self.report_table, ALL_REPORTS),
         ]
-        return {table.path.rpartition("/")[2]: table for table in stored}
+
+    def unused_folders(self) -> list[str]:
+        """Other generations and superseded versions of this one's tables. A running refresh's work is listed too."""
+        generations = names_in(self.spark, self.location, "generation-*")
+        unused = [f"{self.location}/{name}" for name in generations if name != self.generation]
+        for table in (*self.tables(), self.log.table, self.changed_days.table):
+            if isinstance(table, Table):
+                unused += table.unused_folders()
+        return unused
 
     def raw(self, entity: Entity) -> DataFrame:
         return self.raw_table(entity).read()
@@ -71,11 +84,18 @@ class Warehouse(Layers):
     def quarantine(self) -> DataFrame:
         return self.silver.quarantine.read()
 
+    def row_counts(self, entity: Entity) -> DataFrame:
+        rows = F.count("*")
+        raw = self.raw(entity).agg(rows.alias("raw"))
+        clean = self.clean(entity).agg(rows.alias("clean"), F.count_if(F.size("_dq_warnings") > 0).alias("warned"))
+        rejected = self.quarantine().where(F.col("entity") == entity.name).agg(rows.alias("quarantined"))
+        return raw.unionByName(clean, allowMissingColumns=True).unionByName(rejected, allowMissingColumns=True)
+
     def report(self, report: Report) -> DataFrame:
-        return report.table(self.spark, self.folder).read()
+        return self.report_table(report).read()
 
     def by_day(self, report: Report, summarise: Callable[[Layers], DataFrame]) -> DataFrame:
-        published_at = report.table(self.spark, self.folder).last_batch(report.name)
+        published_at = self.report_table(report).last_batch(report.name)
         if published_at is None:
             return summarise(self)
         days = self.changed_days.since(published_at)
@@ -98,4 +118,4 @@ def open_layers(spark: SparkSession, location: str) -> Layers:
 
 
 def _current_generation(spark: SparkSession, location: str) -> dict:
-    return latest_note(spark, f"{location}/_generations")
+    return latest_manifest(spark, f"{location}/_generations")

@@ -68,7 +68,8 @@ def franchise_quality_scorecard(spark: SparkSession, source: str) -> DataFrame:
     sales = entities.transactions()
     # The smallest struct is the rule with the most failures, and among equals the first by name.
     standings = [
-        F.struct((-F.count_if(~rule.passes)).alias("minus_rows"), F.lit(rule.name).alias("name")) for rule in sales.rules
+        F.struct((-F.count_if(~rule.passes)).alias("minus_rows"), F.lit(rule.name).alias("name"))
+        for rule in sales.rules
     ]
     feeds = (
         layers.checked(sales)

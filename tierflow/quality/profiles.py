@@ -20,7 +20,8 @@ COLUMN = ("source_table", "column_name")
 def source_cells(layers: Layers, *carried: Column | str) -> DataFrame:
     """Every value of every source column as text, with the ``carried`` columns of its row."""
     tables = {entity.source: layers.raw(entity) for entity in entities.all_entities()}
-    return tagged_union("source_table", {name: cells(raw, source_columns(raw), *carried) for name, raw in tables.items()})
+    values = {name: cells(raw, source_columns(raw), *carried) for name, raw in tables.items()}
+    return tagged_union("source_table", values)
 
 
 @job
@@ -33,15 +34,16 @@ def source_column_profile(spark: SparkSession, source: str) -> DataFrame:
         for entity in entities.all_entities()
         for name in source_columns(layers.raw(entity))
     ]
-    values = source_cells(layers).groupBy(*COLUMN, "value").count()
-    values = values.union(literal_rows(spark, listed, "source_table string, column_name string, value string, count long"))
+    columns = literal_rows(spark, listed, "source_table string, column_name string, value string, count bigint")
+    values = source_cells(layers).groupBy(*COLUMN, "value").count().union(columns)
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    value, column_name = F.col("value"), F.col("column_name")
+    value, column_name = F.col("value"), F.lower("column_name")
     has_content = F.trim(value) != ""
-    is_lost = F.coalesce(*[F.when(column_name == name, read("value").isNull()) for name, read in entities.READERS.items()])
+    readers = entities.READERS
+    is_lost = F.coalesce(*[F.when(column_name == name, read("value").isNull()) for name, read in readers.items()])
     return values.groupBy(*COLUMN).agg(
         F.sum("count").alias("row_count"),
         rows_where(value.isNull()).alias("null_rows"),
@@ -49,5 +51,5 @@ def source_column_profile(spark: SparkSession, source: str) -> DataFrame:
         rows_where(has_content & (F.trim(value) != value)).alias("padded_rows"),
         F.count(value).alias("distinct_values"),
         F.max(F.length(value)).alias("max_length"),
-        F.when(column_name.isin(*entities.READERS), rows_where(has_content & is_lost)).alias("unreadable_rows"),
+        F.when(column_name.isin(*readers), rows_where(has_content & is_lost)).alias("unreadable_rows"),
     )

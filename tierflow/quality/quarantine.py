@@ -34,13 +34,14 @@ def quarantine_rule_combinations(spark: SparkSession, source: str) -> DataFrame:
         )
         .withColumn("of_entity", F.sum("records").over(Window.partitionBy("entity")))
     )
-    share = percent("records", "of_entity").alias("share_pct")
-    return combinations.select("entity", "dq_failed_rules", "records", "distinct_keys", share, "first_seen", "last_seen")
+    return combinations.withColumn("share_pct", percent("records", "of_entity")).select(
+        "entity", "dq_failed_rules", "records", "distinct_keys", "share_pct", "first_seen", "last_seen"
+    )
 
 
 @job
 def quarantine_resolution(spark: SparkSession, source: str) -> DataFrame:
-    """Say for each rejected key whether a valid version followed (fixed), only preceded (stale) or never came (open)."""
+    """Say of each rejected key if a valid version followed (fixed), only preceded (stale) or never came (open)."""
     layers = open_layers(spark, source)
     key = ["entity", "record_key"]
     verdicts = {
@@ -117,7 +118,7 @@ def email_rule_impact(spark: SparkSession, source: str, pattern: str = LOOSE_EMA
     layers = open_layers(spark, source)
     looser = entities.customers().with_rule(matches("email_valid", "email", pattern))
     after = conform.current(layers.valid(looser), looser).select("customer_id", "email", "_row_hash")
-    now = layers.customers.select("customer_id", F.col("email").alias("email_now"), F.col("_row_hash").alias("hash_now"))
+    now = layers.customers.selectExpr("customer_id", "email AS email_now", "_row_hash AS hash_now")
     waiting = (
         layers.checked(entities.transactions())
         .where(F.col("_dq_failed_rules") == F.lit(["customer_known"]))

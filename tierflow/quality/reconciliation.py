@@ -11,7 +11,7 @@ from tierflow.functions.amounts import money, total
 from tierflow.jobs import job
 from tierflow.operators.conform import Entity
 from tierflow.operators.joins import tagged_union
-from tierflow.operators.latest import then_and_now
+from tierflow.operators.latest import changed_columns, then_and_now
 from tierflow.plans import entities
 from tierflow.plans.layers import Layers
 from tierflow.plans.period import PERIOD_START
@@ -104,10 +104,9 @@ def customer_snapshot_diff(spark: SparkSession, source: str, cutoff: datetime =
     compared = [name for name in entity.columns if name not in entity.key]
     customers = _around_cutoff(open_layers(spark, source), entity, compared, cutoff)
     is_new = F.isnull("before")
-    differing = [F.when(~F.equal_null(f"before.{name}", f"after.{name}"), name) for name in compared]
     return customers.select(
         "customer_id",
         F.when(is_new, "added").otherwise("changed").alias("change_kind"),
-        F.when(is_new, "").otherwise(F.concat_ws(",", *differing)).alias("changed_columns"),
+        F.when(is_new, "").otherwise(changed_columns("before", "after", compared)).alias("changed_columns"),
         "after._ingested_at",
     ).where("change_kind = 'added' OR changed_columns <> ''")

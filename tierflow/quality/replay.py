@@ -2,97 +2,90 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.jobs import job
-from tierflow.operators import conform
 from tierflow.operators.conform import Entity
 from tierflow.operators.joins import lookup
+from tierflow.operators.rules import Link, Rule
 from tierflow.plans import entities
 from tierflow.plans.layers import Layers
+from tierflow.plans.releasing import releasable, take_out
 from tierflow.plans.silver import Silver
 from tierflow.plans.warehouse import open_layers
-from tierflow.session import cached, concurrently, materialize, new_folder
-from tierflow.sources.merge import upsert
-from tierflow.sources.tables import Batch, Table
-from tierflow.streaming.batches import drain
-
-
-def known_since(valid_rows: DataFrame, entity: Entity) -> DataFrame:
-    """Each key with ``known_at``, the arrival of its first valid version."""
-    return valid_rows.groupBy(*entity.key).agg(F.min("_ingested_at").alias("known_at"))
-
-
-class Replay:
-    """A clean sales table and, beside it, the sales held back only because a parent was unknown when they arrived."""
-
-    def __init__(self, layers: Layers, target: str) -> None:
-        self._layers = layers
-        self._target = target
-        self._sales = entities.transactions()
-        self.clean = Silver(layers.spark, target).table(self._sales)
-        self.held = Table(layers.spark, f"{target}/held_transactions", "Sales that came before a parent", "quarantine")
-        parents = [link.parent.without_warnings for link in self._sales.links]
-        steps = [lambda parent=parent: materialize(known_since(layers.valid(parent), parent)) for parent in parents]
-        self._known = dict(zip(self._sales.links, concurrently(layers.spark, steps), strict=True))
-
-    def admit(self) -> None:
-        """Take the waiting sales that are sound in themselves: clean if their parents were known, otherwise held."""
-        sales = self._sales
-        assume_found = {link.marker: F.lit(True) for link in sales.links}
-        early_shop, early_customer = (
-            F.isnotnull(column) & ~(F.col(f"{column}_known_at") <= F.col("_ingested_at")).eqNullSafe(True)
-            for column in ("franchise_id", "customer_id")
-        )
-        waited_for = (
-            F.when(early_shop & early_customer, "both").when(early_shop, "franchise").when(early_customer, "customer")
-        )
-
-        def handle(raw: DataFrame, batch: Batch) -> None:
-            sound = conform.valid(conform.typed(raw, sales).withColumns(assume_found).withColumns(sales.verdict), sales)
-            with cached(self._with_parents(sound).select(*sound.columns, waited_for.alias("waited_for"))) as rows:
-                early = rows.dropna(subset="waited_for").withColumn("released_at", F.lit(None).cast("timestamp"))
-                self.held.append(early, batch)
-                self._upsert(rows.where(F.isnull("waited_for")), batch)
-
-        drain(self._layers.raw_stream(sales), self._target, "admission", handle)
-
-    def release(self) -> None:
-        """Upsert the held sales whose parents are known by now, then mark them as released.
-
-        They keep their original sequence, so they displace no newer version and releasing twice changes nothing.
-        """
-        held = self.held.read()
-        shop, customer = F.col("franchise_id_known_at"), F.col("customer_id_known_at")
-        ready_at = F.when(shop.isNotNull() & (F.isnull("customer_id") | customer.isNotNull()), F.greatest(shop, customer))
-        with cached(self._with_parents(held).select(*held.columns, ready_at.alias("ready_at"))) as rows:
-            ready = rows.where(F.isnull("released_at") & F.isnotnull("ready_at"))
-            if not ready.isEmpty():
-                self._upsert(ready)
-                self.held.replace(rows.withColumn("released_at", F.coalesce("released_at", "ready_at")).drop("ready_at"))
-
-    def released(self) -> DataFrame:
-        """The released rows, and whether each is now the current version of its sale."""
-        identity = [*self._sales.key, *self._sales.sequence]
-        winners = self.clean.read().select(*identity, F.lit(True).alias("is_current"))
-        return lookup(self.held.read().dropna(subset="released_at"), winners, identity).fillna({"is_current": False})
-
-    def _with_parents(self, rows: DataFrame) -> DataFrame:
-        for link, known in self._known.items():
-            rows = lookup(rows, known.toDF(link.column, f"{link.column}_known_at"), link.column)
-        return rows
-
-    def _upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        upsert(self.clean, rows.select(*self._sales.stored_columns), self._sales.key, self._sales.sequence, batch)
+from tierflow.session import concurrently, materialize, new_folder
+from tierflow.sources.merge import unseen
+from tierflow.sources.tables import Table
+
+
+def _known_since(layers: Layers, link: Link) -> DataFrame:
+    """Each key of a parent with the arrival of its first valid version, named for joining to the rows that refer."""
+    parent = link.parent.without_warnings
+    firsts = layers.valid(parent).groupBy(*parent.key).agg(F.min("_ingested_at"))
+    return materialize(firsts.toDF(link.column, f"{link.column}_known_at"))
+
+
+def _with_known_at(rows: DataFrame, known: Mapping[Link, DataFrame]) -> DataFrame:
+    for link, since in known.items():
+        rows = lookup(rows, since, link.column)
+    return rows
+
+
+def _judged_on_arrival(entity: Entity, known: Mapping[Link, DataFrame]) -> Entity:
+    """The same entity, but its optional references pass only if the parent came no later than the row."""
+    strict = replace(entity, enrich=partial(_with_known_at, known=known))
+    for rule in entity.rules:
+        if rule.link:
+            column = rule.link.column
+            strict = strict.with_rule(Rule(rule.name, f"{column} IS NULL OR {column}_known_at <= _ingested_at"))
+    return strict
+
+
+def _with_wait(released: DataFrame, known: Mapping[Link, DataFrame]) -> DataFrame:
+    """Say of released sales which parents they ``waited_for`` and from when all of them were known."""
+    waited_for = (
+        F.when(F.size("dq_failed_rules") > 1, "both")
+        .when(F.array_contains("dq_failed_rules", "franchise_known"), "franchise")
+        .otherwise("customer")
+    )
+    return _with_known_at(released, known).select(
+        "transaction_id",
+        "total_price",
+        "_row_hash",
+        "_ingested_at",
+        waited_for.alias("waited_for"),
+        F.greatest("franchise_id_known_at", "customer_id_known_at").alias("released_at"),
+    )
 
 
 @job
 def quarantine_replay(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Hold the sales that arrive before their shop or customer, release those whose parents have come, and list them."""
-    replay = Replay(open_layers(spark, source), target or new_folder(spark, "replay"))
-    replay.admit()
-    replay.release()
-    return replay.released().select(
-        "transaction_id", "total_price", "_row_hash", "_ingested_at", "waited_for", "released_at", "is_current"
-    )
+    """Quarantine sales that arrive before their shop or customer, and release those whose parents have come since.
+
+    Returns every row released so far, and whether it is now the current version of its sale. To release the sales in
+    the quarantine of a warehouse, run ``refresh_incremental`` with ``release``.
+    """
+    layers = open_layers(spark, source)
+    sales = entities.transactions()
+    identity = [*sales.key, *sales.sequence]
+    silver = Silver(spark, target or new_folder(spark, "replay"))
+    journal = Table(spark, f"{silver.folder}/released_transactions", "Sales let out of the quarantine", "log")
+    since = concurrently(spark, [partial(_known_since, layers, link) for link in sales.links])
+    known = dict(zip(sales.links, since, strict=True))
+    keys = {link.parent: rows.select(link.column) for link, rows in known.items()}
+
+    clean = silver.load(layers.raw_stream(sales), _judged_on_arrival(sales, known))
+    released = releasable(silver.quarantine.read(), layers.raw(sales), sales, keys.__getitem__)
+    journal.append(unseen(journal, _with_wait(released, known), identity))
+    if not released.isEmpty():
+        silver.upsert(sales, released.select(*sales.stored_columns))
+        take_out(silver.quarantine, released)
+
+    winners = clean.read().select(*identity, F.lit(True).alias("is_current"))
+    listed = journal.read()
+    return lookup(listed, winners, identity).select(*listed.columns, F.isnotnull("is_current").alias("is_current"))

@@ -41,6 +41,10 @@ LAUNCH_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Parquet rows grow about fourfold on their way through a shuffle.
+_INPUT_BYTES_PER_PARTITION = 64 * 2**20
+_MOST_PARTITIONS = 200_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to the jobs; ``settings`` override the defaults."""
@@ -57,6 +61,14 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+def size_shuffles(spark: SparkSession, input_bytes: Callable[[], int]) -> None:
+    """Give shuffles enough partitions for an input of this size, unless the caller has chosen their number."""
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None:
+        by_size = min(input_bytes() // _INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
+        spark.conf.set(setting, max(by_size, spark.sparkContext.defaultParallelism))
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """Name an unused folder under ``spark.checkpoint.dir``, which every executor can reach."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -2,26 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from tierflow.functions.records import quoted
 from tierflow.sources.tables import RawTable, Table
 
 
-def create_views(tables: Mapping[str, Table | RawTable], schema: str | None = None) -> None:
+def create_views(tables: Iterable[Table | RawTable], schema: str | None = None) -> None:
     """Make the current version of each table a view of the same name.
 
     Views in an existing ``schema`` are kept by the catalog, with the table's description as their comment and its layer
     as a property. Without a schema they are temporary views of this session.
     """
-    for name, table in tables.items():
+    for table in tables:
         if schema is None:
-            table.read().createOrReplaceTempView(name)
+            table.read().createOrReplaceTempView(table.name)
             continue
-        note = table.note()
+        manifest = table.manifest()
         table.spark.sql(
-            f"CREATE OR REPLACE VIEW {schema}.{quoted(name)}"
-            f" COMMENT {_literal(note['description'])} TBLPROPERTIES ('layer' = {_literal(note['layer'])})"
+            f"CREATE OR REPLACE VIEW {schema}.{quoted(table.name)}"
+            f" COMMENT {_literal(manifest['description'])} TBLPROPERTIES ('layer' = {_literal(manifest['layer'])})"
             f" AS SELECT * FROM parquet.{quoted(table.files())} WITH ('mergeSchema' = 'true')"
         )
 

@@ -34,7 +34,7 @@ def take_appends(copy: Table, skipped: Table, feed: DataFrame, batch: Batch | No
     rewriting = rewriting_commits(feed)
     merge(skipped, rewriting, [COMMIT], lambda commits: commits.distinct(), batch)
     untouched: list[str] = []
-    if copy.version():
+    if copy.exists():
         touched, untouched = split_by_keys(copy, rewriting, [COMMIT])
         feed = touched.unionByName(feed, allowMissingColumns=True)
     copy.replace(lookup(feed, skipped.read(), COMMIT, "left_anti"), batch, keep=untouched)

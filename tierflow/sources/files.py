@@ -6,10 +6,12 @@ import json
 import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -31,8 +33,14 @@ def as_pattern(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
-def latest_note(spark: SparkSession, folder: str) -> dict:
-    """The JSON note with the highest ``version`` in ``folder``; just version 0 if there is none."""
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names directly under ``folder`` that match a glob ``pattern``."""
+    file_system, location = _locate(spark, f"{as_pattern(folder)}/{pattern}")
+    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+
+
+def latest_manifest(spark: SparkSession, folder: str) -> dict:
+    """The JSON manifest with the highest ``version`` in ``folder``; just version 0 if there is none."""
     file_system, pattern = _locate(spark, f"{as_pattern(folder)}/*.json")
     found = file_system.globStatus(pattern)
     if not found:
@@ -44,14 +52,14 @@ def latest_note(spark: SparkSession, folder: str) -> dict:
         stream.close()
 
 
-def add_note(spark: SparkSession, folder: str, note: dict) -> None:
-    """Store a note under its ``version``. It appears whole or not at all, and a version can be taken only once."""
+def add_manifest(spark: SparkSession, folder: str, manifest: dict) -> None:
+    """Store a manifest under its ``version``. It appears whole or not at all, and a version is taken only once."""
     file_system, draft = _locate(spark, f"{folder}/{uuid.uuid4().hex}.draft")
-    _, final = _locate(spark, f"{folder}/{note['version']:012d}.json")
+    _, final = _locate(spark, f"{folder}/{manifest['version']:012d}.json")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(note, indent=1).encode())
+        stream.write(json.dumps(manifest, indent=1).encode())
     finally:
         stream.close()
     if file_system.exists(final) or not file_system.rename(draft, final):
-        raise RuntimeError(f"Another writer has already stored version {note['version']} in {folder}")
+        raise RuntimeError(f"Another writer has already stored version {manifest['version']} in {folder}")

@@ -1,7 +1,8 @@
 """The tables that the sources deliver.
 
 A source is a landing folder, in which each table is the file or growing folder ``<name>.parquet``, or it is
-``catalog:<schema>`` for the append-only tables of that schema in Spark's catalog.
+``catalog:<schema>`` for the append-only tables of that schema in Spark's catalog. Where a source calls a table
+something else, the setting ``spark.tierflow.table.<name>`` gives its name there.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from tierflow.sources.files import as_pattern, is_folder
 
 ARRIVAL = "_arrived_at"
 CATALOG = "catalog:"
+TABLE_NAME_SETTING = "spark.tierflow.table"
 BATCH_BYTES_SETTING = "spark.tierflow.maxBytesPerBatch"
 _DEFAULT_BATCH_BYTES = 2**40
 
@@ -26,19 +28,21 @@ Clock = str | datetime | None
 
 def read_source(spark: SparkSession, source: str, name: str) -> DataFrame:
     """All rows delivered so far, with every column that any delivery had."""
+    name = _name_at_source(spark, name)
     if source.startswith(CATALOG):
         return spark.read.table(_qualified(source, name))
-    return spark.read.option("mergeSchema", True).parquet(as_pattern(f"{source}/{name}.parquet"))
+    return _read_files(spark, f"{source}/{name}.parquet")
 
 
 def stream_source(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The deliveries as a stream, with the schema that the source has now."""
+    name = _name_at_source(spark, name)
     if source.startswith(CATALOG):
         return _in_batches(spark).table(_qualified(source, name))
     path = f"{source}/{name}.parquet"
     # A stream cannot watch a single file, but it can watch a pattern that matches only that file.
     watched = as_pattern(path) if is_folder(spark, path) else f"{as_pattern(source)}/{{{name}.parquet}}"
-    return stream_files(spark, watched, read_source(spark, source, name).schema)
+    return stream_files(spark, watched, _read_files(spark, path).schema)
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -51,6 +55,14 @@ def with_lineage(rows: DataFrame, name: str, clock: Clock = ARRIVAL) -> DataFram
     return rows.withColumns({"_source_table": F.lit(name), "_ingested_at": _reading(clock)})
 
 
+def _name_at_source(spark: SparkSession, name: str) -> str:
+    return spark.conf.get(f"{TABLE_NAME_SETTING}.{name}", name)
+
+
+def _read_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("mergeSchema", True).parquet(as_pattern(path))
+
+
 def _qualified(source: str, name: str) -> str:
     return f"{source.removeprefix(CATALOG)}.{name}"
 

@@ -11,16 +11,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tierflow.operators.joins import lookup
 from tierflow.operators.latest import compare_versions, latest_per_key
 from tierflow.session import cached
-from tierflow.sources.files import size_of
 from tierflow.sources.tables import Batch, Table
 
-SMALL_PART_SETTING = "spark.tierflow.smallPartBytes"
-_DEFAULT_SMALL_PART_BYTES = 64 * 2**20
-
 Combine = Callable[[DataFrame], DataFrame]
 
 
@@ -31,7 +28,7 @@ def merge(table: Table, rows: DataFrame, key: Sequence[str], combine: Combine, b
     """
     if table.has(batch):
         return
-    if not table.version():
+    if not table.exists():
         table.replace(combine(rows), batch)
     elif _is_small(table):
         table.replace(combine(table.read().unionByName(rows, allowMissingColumns=True)), batch)
@@ -49,9 +46,16 @@ def upsert(
     merge(table, rows, key, partial(latest_per_key, key=key, sequence=sequence), batch)
 
 
+def delete(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
+    """Make a new version of ``table`` without the rows that share a key with ``rows``."""
+    touched, untouched = (table.read(), []) if _is_small(table) else split_by_keys(table, rows, key)
+    remaining = lookup(touched, rows.select(*key).distinct(), key, "left_anti", match_nulls=True)
+    table.replace(remaining, keep=untouched)
+
+
 def preview_upsert(table: Table, winners: DataFrame, key: Sequence[str], sequence: Sequence[str]) -> DataFrame:
     """``winners``, one row per key, with the ``_effect`` of upserting each and the ``_stored`` row it meets."""
-    stored = stored_matches(table, winners, key) if table.version() else winners.limit(0)
+    stored = stored_matches(table, winners, key) if table.exists() else winners.limit(0)
     return compare_versions(winners, stored, key, sequence)
 
 
@@ -68,7 +72,7 @@ def accumulate(table: Table, changes: DataFrame, key: Sequence[str], batch: Batc
 
 def unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Those ``rows`` whose key is not in ``table``."""
-    if not table.version():
+    if not table.exists():
         return rows
     return lookup(rows, stored_matches(table, rows, key).select(*key), key, "left_anti", match_nulls=True)
 
@@ -87,7 +91,7 @@ def split_by_keys(table: Table, rows: DataFrame, key: Sequence[str]) -> tuple[Da
     hits = _matching(located, rows, key, skip_by_range=True).select("_file").distinct()
     touched = {_relative(path) for (path,) in hits.collect()}
     parts = table.parts()
-    if _is_small_part(table, parts[-1]):
+    if table.is_small(parts[-1]):
         touched.update(map(_relative, table.read(parts[-1:]).inputFiles()))
 
     opened = touched | {file.partition("/")[0] for file in touched}
@@ -96,23 +100,17 @@ def split_by_keys(table: Table, rows: DataFrame, key: Sequence[str]) -> tuple[Da
 
 
 def _matching(stored: DataFrame, rows: DataFrame, key: Sequence[str], *, skip_by_range: bool) -> DataFrame:
-    if skip_by_range:
-        # As literals, the bounds reach the scan and let it skip row groups outside the load's range of keys.
+    if skip_by_range and isinstance(rows.schema[key[0]].dataType, IntegralType):
+        # As literals, the bounds reach the scan and let it skip row groups outside the load's range of ids.
         leading = F.col(key[0])
-        lowest, highest = rows.select(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
-        bounds = [F.lit(bound).cast(rows.schema[key[0]].dataType) for bound in (lowest, highest)]
-        stored = stored.where(leading.between(*bounds) | leading.isNull())
+        lowest, highest = rows.select(F.min(leading), F.max(leading)).first()
+        stored = stored.where(leading.between(lowest, highest) | leading.isNull())
     return lookup(stored, rows.select(*key).distinct(), key, "left_semi", match_nulls=True)
 
 
 def _is_small(table: Table) -> bool:
     parts = table.parts()
-    return len(parts) == 1 and _is_small_part(table, parts[0])
-
-
-def _is_small_part(table: Table, part: str) -> bool:
-    limit = int(table.spark.conf.get(SMALL_PART_SETTING, str(_DEFAULT_SMALL_PART_BYTES)))
-    return size_of(table.spark, f"{table.path}/{part}") < limit
+    return len(parts) == 1 and table.is_small(parts[0])
 
 
 def _relative(file_path: str) -> str:

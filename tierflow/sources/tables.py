@@ -1,9 +1,9 @@
 """Parquet tables that readers never see half written.
 
 Plain Parquet cannot replace or add rows atomically. So every write goes to a new folder, and only then does a small
-JSON note under ``_versions`` say which folders make up the table. The note also carries the description, the layer,
-the schema and the last batch taken from each writer. A failed write leaves the table as it was, and a DataFrame keeps
-reading the version it was made from. One process writes to a table at a time.
+JSON manifest under ``_versions`` say which folders make up the table. The manifest also carries the description, the
+layer, the schema and the last batch taken from each writer. A failed write leaves the table as it was, and a
+DataFrame keeps reading the version it was made from. One process writes to a table at a time.
 """
 
 from __future__ import annotations
@@ -16,10 +16,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tierflow.sources.files import add_note, as_pattern, latest_note
+from tierflow.sources.files import add_manifest, as_pattern, latest_manifest, names_in, size_of
 from tierflow.sources.landing import stream_files
 
-_noting = threading.Lock()
+SMALL_PART_SETTING = "spark.tierflow.smallPartBytes"
+_DEFAULT_SMALL_PART_BYTES = 64 * 2**20
+# This many small appends in a row are rewritten as one.
+COMPACT_AFTER = 16
+
+_appending = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -31,28 +36,37 @@ class Batch:
 
 
 @dataclass(frozen=True)
-class _Described:
+class _StoredTable:
     spark: SparkSession
     path: str
     description: str = ""
     layer: str = ""
 
-    def note(self) -> dict:
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+    def manifest(self) -> dict:
         """What is stored about the current version."""
-        return latest_note(self.spark, f"{self.path}/_versions")
+        return latest_manifest(self.spark, f"{self.path}/_versions")
 
     def version(self) -> int:
-        """The number of changes so far; 0 if the table does not exist yet."""
-        return self.note()["version"]
+        """The number of changes so far."""
+        return self.manifest()["version"]
+
+    def exists(self) -> bool:
+        """Whether anything has been stored yet, if only a schema."""
+        return self.version() > 0
 
-    def _schema(self, note: dict) -> StructType:
-        if not note["version"]:
+    def _schema(self, manifest: dict) -> StructType:
+        if not manifest["version"]:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return StructType.fromJson(note["schema"])
+        return StructType.fromJson(manifest["schema"])
 
-    def _widened(self, note: dict, arriving: StructType) -> StructType:
+    def _widened(self, manifest: dict, arriving: StructType) -> StructType:
         """The stored columns in their order, with each new column after the one that precedes it on arrival."""
-        fields = list(self._schema(note)) if note["version"] else []
+        fields = list(self._schema(manifest)) if manifest["version"] else []
         place = 0
         for field in arriving:
             names = [known.name.lower() for known in fields]
@@ -65,61 +79,72 @@ class _Described:
             place += 1
         return StructType(fields)
 
-    def _succeed(self, note: dict, schema: StructType, **content: object) -> None:
-        labels = {name: getattr(self, name) or note.get(name, "") for name in ("description", "layer")}
-        successor = {"version": note["version"] + 1, **labels, **content, "schema": schema.jsonValue()}
-        add_note(self.spark, f"{self.path}/_versions", successor)
+    def _commit(self, previous: dict, schema: StructType, **content: object) -> None:
+        labels = {name: getattr(self, name) or previous.get(name, "") for name in ("description", "layer")}
+        manifest = {"version": previous["version"] + 1, **labels, **content, "schema": schema.jsonValue()}
+        add_manifest(self.spark, f"{self.path}/_versions", manifest)
 
 
-class RawTable(_Described):
+class RawTable(_StoredTable):
     """An append-only copy of a stream, kept exactly once by Spark's file sink and readable as a stream in turn."""
 
     def ingest(self, stream: DataFrame) -> None:
         """Append whatever ``stream`` has delivered since the last call, widening the table by any new column."""
-        note = self.note()
-        schema = self._widened(note, stream.schema)
-        if schema.jsonValue() != note.get("schema"):
-            self._succeed(note, schema)
+        manifest = self.manifest()
+        schema = self._widened(manifest, stream.schema)
+        if schema.jsonValue() != manifest.get("schema"):
+            self._commit(manifest, schema)
         writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{self.path}/_position")
         writer.trigger(availableNow=True).start(self.files()).awaitTermination()
 
     def read(self) -> DataFrame:
         """All rows; those stored before a column appeared have null in it."""
-        return self.spark.read.schema(self._schema(self.note())).parquet(self.files())
+        return self.spark.read.schema(self._schema(self.manifest())).parquet(self.files())
 
     def stream(self) -> DataFrame:
         """The rows as a stream for the next layer."""
-        return stream_files(self.spark, self.files(), self._schema(self.note()))
+        return stream_files(self.spark, self.files(), self._schema(self.manifest()))
 
     def files(self) -> str:
         """The folder of the file sink."""
         return f"{self.path}/rows"
 
 
-class Table(_Described):
+class Table(_StoredTable):
     """A table that batch jobs append to or replace."""
 
     def parts(self) -> list[str]:
         """The folders or single files of the current version, oldest first, relative to the table."""
-        return self.note().get("parts", [])
+        return self.manifest().get("parts", [])
+
+    def is_small(self, part: str) -> bool:
+        """Whether rewriting ``part`` is cheaper than keeping it apart."""
+        limit = int(self.spark.conf.get(SMALL_PART_SETTING, str(_DEFAULT_SMALL_PART_BYTES)))
+        return size_of(self.spark, f"{self.path}/{part}") < limit
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The current rows, or only those in some ``parts``."""
-        note = self.note()
-        paths = [as_pattern(f"{self.path}/{part}") for part in (note["parts"] if parts is None else parts)]
-        return self.spark.read.schema(self._schema(note)).parquet(*paths)
+        manifest = self.manifest()
+        reader = self.spark.read.schema(self._schema(manifest))
+        chosen = manifest["parts"] if parts is None else parts
+        return reader.parquet(*[as_pattern(f"{self.path}/{part}") for part in chosen])
 
     def files(self) -> str:
         """A pattern for the files of the current version."""
         return as_pattern(self.path) + "/{" + ",".join(self.parts()) + "}"
 
+    def unused_folders(self) -> list[str]:
+        """The folders that only earlier versions or failed writes have rows in."""
+        used = {part.partition("/")[0] for part in self.parts()}
+        return [f"{self.path}/{name}" for name in names_in(self.spark, self.path, "rows-*") if name not in used]
+
     def last_batch(self, writer: str) -> int | None:
         """The number of the last batch taken from ``writer``, if any."""
-        return self.note().get("batches", {}).get(writer)
+        return self.manifest().get("batches", {}).get(writer)
 
     def has(self, batch: Batch | None) -> bool:
         """Whether ``batch`` has been written already."""
-        last = batch and self.last_batch(batch.writer)
+        last = self.last_batch(batch.writer) if batch else None
         return last is not None and last >= batch.number
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -127,9 +152,13 @@ class Table(_Described):
         if self.has(batch):
             return
         part = self._write(rows)
-        with _noting:
-            note = self.note()
-            self._switch(note, self._widened(note, rows.schema), [*note.get("parts", []), part], batch)
+        with _appending:
+            manifest = self.manifest()
+            parts = [*manifest.get("parts", []), part]
+            self._switch(manifest, self._widened(manifest, rows.schema), parts, batch)
+            older, newest = parts[:-COMPACT_AFTER], parts[-COMPACT_AFTER:]
+            if len(newest) == COMPACT_AFTER and all(map(self.is_small, newest)):
+                self.replace(self.read(newest).hint("rebalance"), keep=older)
 
     def replace(
         self,
@@ -145,11 +174,11 @@ class Table(_Described):
         """
         if self.has(batch):
             return
-        note = self.note()
+        manifest = self.manifest()
         part = self._write(rows)
         if audit:
             audit()
-        self._switch(note, self._widened(note, rows.schema) if keep else rows.schema, [*keep, part], batch)
+        self._switch(manifest, self._widened(manifest, rows.schema) if keep else rows.schema, [*keep, part], batch)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Replace the table with ``rows`` and read them back."""
@@ -161,6 +190,6 @@ class Table(_Described):
         rows.write.parquet(f"{self.path}/{part}")
         return part
 
-    def _switch(self, note: dict, schema: StructType, parts: list[str], batch: Batch | None) -> None:
-        batches = note.get("batches", {}) | ({batch.writer: batch.number} if batch else {})
-        self._succeed(note, schema, parts=parts, batches=batches)
+    def _switch(self, previous: dict, schema: StructType, parts: list[str], batch: Batch | None) -> None:
+        batches = previous.get("batches", {}) | ({batch.writer: batch.number} if batch else {})
+        self._commit(previous, schema, parts=parts, batches=batches)

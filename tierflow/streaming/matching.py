@@ -51,7 +51,8 @@ class CustomerMatcher:
         sales = self._with_known_at(self.waiting.read())
         if complete_through is not None:
             sales = sales.where(F.least("known_at", self._deadline) <= F.lit(complete_through))
-        self.outcomes.append(self._decided(sales), self._settlement())
+        settlement = self._settlement()
+        self.outcomes.append(self._decided(sales).withColumn("_settlement", F.lit(settlement.number)), settlement)
         self._drop_settled()
 
     def _handle(self, rows: DataFrame, batch: Batch) -> None:
@@ -77,7 +78,8 @@ class CustomerMatcher:
 
     def _decided(self, sales: DataFrame) -> DataFrame:
         in_time = F.col("known_at") <= self._deadline
-        outcome = F.when(F.col("known_at") <= F.col("_ingested_at"), "known").when(in_time, "waited").otherwise("expired")
+        came_first = F.col("known_at") <= F.col("_ingested_at")
+        outcome = F.when(came_first, "known").when(in_time, "waited").otherwise("expired")
         wait = F.when(in_time, F.greatest(seconds_between("_ingested_at", "known_at"), F.lit(0)))
         return sales.select(*_SALE, outcome.alias("outcome"), wait.alias("wait_seconds"))
 
@@ -85,9 +87,11 @@ class CustomerMatcher:
         return Batch("settlement", self.waiting.version())
 
     def _drop_settled(self) -> None:
-        """Finish a settlement, also one that a stop cut short: its outcomes are the newest part of their table."""
-        if self.outcomes.has(self._settlement()):
-            settled = self.outcomes.read(self.outcomes.parts()[-1:]).select("customer_id", "_ingested_at").distinct()
+        """Finish a settlement, also one that a stop cut short after its outcomes were stored."""
+        settlement = self._settlement()
+        if self.outcomes.has(settlement):
+            decided = self.outcomes.read().where(F.col("_settlement") == settlement.number)
+            settled = decided.select("customer_id", "_ingested_at").distinct()
             self.waiting.replace(lookup(self.waiting.read(), settled, settled.columns, "left_anti").select(*_SALE))
 
 
@@ -103,4 +107,4 @@ def stream_wait_for_customer(
     matcher = CustomerMatcher(spark, target or new_folder(spark, "matching"))
     matcher.take_in(open_layers(spark, source))
     matcher.settle(complete_through)
-    return matcher.outcomes.read()
+    return matcher.outcomes.read().drop("_settlement")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.functions.amounts import total
-from tierflow.functions.records import masked_columns, row_hash, source_columns
+from tierflow.functions.records import masked_copy
 from tierflow.functions.times import utc_day
 from tierflow.jobs import job
 from tierflow.operators import conform
@@ -29,7 +29,11 @@ def drain_checked_sales(layers: Layers, target: str, name: str, handle: Handler)
     """Hand each batch of waiting sales to ``handle``, typed and judged against the clean shops and customers."""
     sales = entities.transactions()
     keys_of = layers.parent_keys(sales)
-    drain(layers.raw_stream(sales), target, name, lambda raw, batch: handle(conform.checked(raw, sales, keys_of), batch))
+
+    def check_and_handle(raw: DataFrame, batch: Batch) -> None:
+        handle(conform.checked(raw, sales, keys_of), batch)
+
+    drain(layers.raw_stream(sales), target, name, check_and_handle)
 
 
 @contextmanager
@@ -53,11 +57,12 @@ def stream_validate_and_route(spark: SparkSession, source: str, target: str | No
     accepted = Table(spark, f"{silver.folder}/valid_transactions", "Every valid version of every sale", "silver")
     silver.route(layers.raw_stream(sales), sales, layers.parent_keys(sales), accepted.append)
 
+    # A source may spell its column names in any case, which matters in JSON.
     delivered = F.from_json(F.lower("raw_record"), "totalprice string")
-    rejected = silver.quarantine.read().where(F.col("entity") == sales.name).withColumn("totalprice", delivered.totalprice)
+    rejected = silver.quarantine.read().where(F.col("entity") == sales.name)
     routes = {
         "valid": accepted.read().select("_ingested_at", F.lit("").alias("dq_failed_rules"), "total_price"),
-        "rejected": rejected.select(
+        "rejected": rejected.withColumn("totalprice", delivered["totalprice"]).select(
             "_ingested_at",
             F.array_join("dq_failed_rules", ",").alias("dq_failed_rules"),
             sales.columns["total_price"].alias("total_price"),
@@ -79,7 +84,7 @@ def stream_drop_resends(spark: SparkSession, source: str, target: str | None = N
     identity = ["transactionid", "_row_hash"]
 
     def handle(raw: DataFrame, batch: Batch) -> None:
-        rows = raw.select(*masked_columns(raw.columns, sales.sensitive), row_hash(source_columns(raw)).alias("_row_hash"))
+        rows = masked_copy(raw, sales.sensitive)
         with cached(first_per_key(rows, identity, ["_ingested_at"]).drop("position")) as different:
             table.append(unseen(table, different, identity), batch)
 

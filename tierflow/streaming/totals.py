@@ -91,7 +91,7 @@ def stream_reject_alerts(
     least_rows: int = 20,
     alert_pct: int = 25,
 ) -> DataFrame:
-    """Watch the share of rejected sales in windows that slide by the hour of arrival, and mark those above the limit."""
+    """Watch the share of rejected sales in windows that slide by the hour of arrival, and mark the bad ones."""
     target = target or new_folder(spark, "alerts")
     table = Table(spark, f"{target}/reject_alerts", "Rejected sales per sliding window of arrival", "gold")
     key = ["window_start", "window_end"]
