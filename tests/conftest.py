@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from tests.landing import SCHEMAS, Landing
 from tests.odd_rows import ODD_ROWS
 from tierflow.session import build_session
+from tierflow.sources.tables import SMALL_PART_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +55,13 @@ def many_partitions(configure: Callable[[str, object], None]) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
+@pytest.fixture
+def as_if_large(configure: Callable[[str, object], None]) -> None:
+    """Take the paths meant for large data: nothing is broadcast, and no table is small enough to rewrite whole."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(SMALL_PART_SETTING, 0)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""
@@ -70,7 +78,7 @@ def sample(data_dir: Path) -> str:
 def awkward(data_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest sample with the odd rows added."""
     landing = Landing(tmp_path_factory.mktemp("awkward"))
-    for name in (*SCHEMAS, "lineitem", "orders"):
+    for name in SCHEMAS:
         landing.add(name, pq.read_table(data_dir / "sf0.001" / f"{name}.parquet"))
     return landing.deliver(*ODD_ROWS)
 

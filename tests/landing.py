@@ -29,6 +29,16 @@ SCHEMAS = {
     )
     for table, names in _COLUMNS.items()
 }
+SCHEMAS["orders"] = pa.schema({"o_orderkey": pa.int64(), "o_orderdate": pa.timestamp("us")})
+SCHEMAS["lineitem"] = pa.schema(
+    {
+        "l_orderkey": pa.int64(),
+        "l_partkey": pa.int64(),
+        "l_linenumber": pa.int32(),
+        "l_discount": pa.float64(),
+        "l_shipdate": pa.timestamp("us"),
+    }
+)
 
 
 class SourceRow(NamedTuple):
@@ -81,6 +91,15 @@ def change(commit: int, kind: str, key: int | None, **changes: object) -> Source
     return SourceRow("transaction_changes", {"commit_id": commit, "change_type": kind, **sale(key, **changes).values})
 
 
+def order(key: int, day: str | None = "2024-04-01") -> SourceRow:
+    return SourceRow("orders", {"o_orderkey": key, "o_orderdate": day and datetime.fromisoformat(day)})
+
+
+def order_line(key: int | None, shipped: str | None = "2024-04-02", **changes: object) -> SourceRow:
+    usual = {"l_orderkey": key, "l_partkey": 1, "l_linenumber": 1, "l_discount": 0.0}
+    return SourceRow("lineitem", {**usual, "l_shipdate": shipped and datetime.fromisoformat(shipped), **changes})
+
+
 def parents() -> list[SourceRow]:
     """The supplier, shop and customer that a usual sale refers to."""
     return [supplier(1), shop(1), customer(1)]

@@ -1,6 +1,6 @@
 """Rows at the edges of what a source may deliver. All of them, the corrupted text too, are made up for the tests."""
 
-from tests.landing import change, customer, sale, shop, supplier
+from tests.landing import change, customer, order, order_line, sale, shop, supplier
 
 _LARGEST_ID = 2**63 - 1
 
@@ -74,4 +74,14 @@ ODD_ROWS = [
     change(-5, "INSERT", -4),
     change(-5, "insert", -5),
     change(-4, "upsert", -1),
+    # Order lines: an order without a date, versions without a ship date, and discounts on and beyond the limit.
+    order(-1),
+    order(-2, day=None),
+    order_line(-1, "2024-03-31"),
+    order_line(-1, None, l_partkey=9),
+    order_line(-1, l_discount=0.1),
+    order_line(-1, l_discount=float("nan")),
+    order_line(-2, l_partkey=None),
+    order_line(-3),
+    order_line(None, l_linenumber=None, l_discount=None),
 ]

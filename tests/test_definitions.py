@@ -1,8 +1,14 @@
 """Every job that SQL can state returns what its SQL says, on odd rows and on no rows."""
 
+from __future__ import annotations
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
+from tests.landing import Landing
 from tierflow.definitions import defined_names, definition
 from tierflow.jobs import all_jobs
 from tierflow.plans.cleaning import quarantine_records
@@ -12,9 +18,34 @@ DEFINED = [name for name in JOBS if name in defined_names()]
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def run_ahead(request: pytest.FixtureRequest, source: str) -> Iterator[dict[str, Future]]:
+    """Start the jobs of the selected tests a few at a time; on so few rows one job leaves most cores idle."""
+    spark = request.getfixturevalue("spark")
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(JOBS[name], spark, source) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory) -> str:
+    return Landing(tmp_path_factory.mktemp("empty")).path
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, awkward):
+    yield from run_ahead(request, awkward)
+
+
+@pytest.fixture(scope="module")
+def on_no_rows(request, empty):
+    yield from run_ahead(request, empty)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, awkward, name, capsys):
-    result = JOBS[name](spark, awkward)
+def test_job_matches_its_definition(on_odd_rows, awkward, name, capsys):
+    result = on_odd_rows[name].result()
     assert_same_rows(result, run_sql(definition(name), awkward))
     result.explain()
     plan = capsys.readouterr().out
@@ -22,12 +53,12 @@ def test_job_matches_its_definition(spark, awkward, name, capsys):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_sources(spark, landing, name):
-    result = JOBS[name](spark, landing.path)
+def test_job_copes_with_empty_sources(on_no_rows, empty, name):
+    result = on_no_rows[name].result()
     if name in DEFINED:
-        assert_same_rows(result, run_sql(definition(name), landing.path))
+        assert_same_rows(result, run_sql(definition(name), empty))
     elif name == "refresh_incremental":
-        assert_same_rows(result, run_sql(definition("refresh_full"), landing.path))
+        assert_same_rows(result, run_sql(definition("refresh_full"), empty))
     else:
         assert result.collect() == []
 

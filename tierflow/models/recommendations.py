@@ -6,13 +6,13 @@ computed per pair of customers, per pair of products or per customer and product
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.jobs import job
 from tierflow.models.artifacts import report_quality, store_learned
+from tierflow.models.clustering import fit_k_means
 from tierflow.operators.joins import lookup
 from tierflow.operators.latest import first_per_key
 from tierflow.operators.ordered import numbered
@@ -33,13 +33,14 @@ def taste_clusters(bought: DataFrame, tastes: int, seed: int = 0) -> DataFrame:
     feature = F.pmod(F.xxhash64("product"), F.lit(4 * _FEATURES)).cast("int")
     per_customer = bought.groupBy("customer_id")
     profiles = materialize(per_customer.agg(F.collect_set(feature).alias("terms"), F.count("*").alias("owned")))
+    all_alike = profiles.select("customer_id", "owned", F.lit(0).alias("taste"))
     if profiles.isEmpty():
-        return profiles.select("customer_id", "owned", F.lit(0).alias("taste"))
+        return all_alike
     counts = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_FEATURES, binary=True).transform(profiles)
     weights = IDF(inputCol="counts", outputCol="weights").fit(counts).transform(counts)
     points = Normalizer(inputCol="weights", outputCol="features").transform(weights)
-    model = KMeans(k=tastes, seed=seed, maxIter=10, predictionCol="taste").fit(points)
-    return model.transform(points).select("customer_id", "owned", "taste")
+    model = fit_k_means(points, tastes, passes=10, seed=seed)
+    return model.transform(points).selectExpr("customer_id", "owned", "prediction AS taste") if model else all_alike
 
 
 def product_rankings(bought: DataFrame, members: DataFrame, tastes: int) -> DataFrame:

@@ -39,6 +39,13 @@ def _shape(value: Column) -> Column:
     return F.replace(F.replace(outlined, F.lit("a"), F.lit(r"\p{L}+")), F.lit("9"), F.lit("[0-9]+"))
 
 
+def _as_number(value: Column) -> Column:
+    """The value as a range rule reads it, unless it is huge. The pattern only spares other text a slow failing cast."""
+    number = value.try_cast("double")
+    may_be_number = value.rlike(r"\A[\x00-\x20]*+[+-]?[0-9.]++(?:[a-zA-Z]\S*+)?[\x00-\x20]*+\z")
+    return F.when(may_be_number, F.when(F.abs(number) < 1e15, number))
+
+
 def _step(number: Column) -> Column:
     """The place value of the leading digit, at least 1."""
     return F.pow(F.lit(10.0), F.floor(F.log10(F.greatest(F.abs(number), F.lit(1.0)))))
@@ -50,7 +57,7 @@ def _class_counts(layers: Layers, cutoff: datetime) -> DataFrame:
     # Sensitive values must not end up in a rule, and ids only ever outgrow their range.
     is_open = ~name.isin([column for entity in entities.all_entities() for column in entity.sensitive])
     is_measured = is_open & ~name.endswith("id")
-    number = F.when(is_measured & value.rlike(r"\A[+-]?[0-9.]{1,15}\z"), value.try_cast("double"))
+    number = F.when(is_measured, _as_number(value))
     classes = {
         "not_null": F.when(value.isNull(), "blank").otherwise("filled"),
         "allowed_values": F.when(is_measured, F.upper(value)),

@@ -16,20 +16,25 @@ from tierflow.sources.tables import Table
 _EFFECTS = ("inserted", "replaced", "ignored")
 
 
-def merge_loads(table: Table, loads: Iterable[DataFrame], entity: Entity) -> DataFrame:
-    """Upsert each load of valid rows in turn, and count the keys that it inserted, replaced or left alone.
+def merge_load(table: Table, load: DataFrame, entity: Entity) -> dict[str, int]:
+    """Upsert a load of valid rows, and count the keys that it ``inserted``, ``replaced`` or ``ignored``.
 
-    A load that has nothing newer to offer writes nothing.
+    Only what is newer than the stored rows is merged, so a replayed load writes nothing.
     """
+    with cached(preview_upsert(table, conform.current(load, entity), entity.key, entity.sequence)) as offered:
+        counts = offered.select(*[F.count_if(F.col("_effect") == name).alias(name) for name in _EFFECTS]).first()
+        if counts.inserted or counts.replaced or not table.exists():
+            upsert(table, offered.where("_effect <> 'ignored'").select(*load.columns), entity.key, entity.sequence)
+    return counts.asDict()
+
+
+def merge_loads(table: Table, loads: Iterable[DataFrame], entity: Entity) -> DataFrame:
+    """Merge each load in turn, and list what it did and how many rows the table had afterwards."""
     stored_rows = table.read().count() if table.exists() else 0
     effects = []
     for number, load in enumerate(loads, start=1):
-        with cached(preview_upsert(table, conform.current(load, entity), entity.key, entity.sequence)) as offered:
-            counts = offered.select(*[F.count_if(F.col("_effect") == name).alias(name) for name in _EFFECTS]).first()
-            if counts.inserted or counts.replaced or not table.exists():
-                changes = offered.where("_effect <> 'ignored'").select(*load.columns)
-                upsert(table, changes, entity.key, entity.sequence)
-        stored_rows += counts.inserted
-        effects.append({"load_no": number, "offered_keys": sum(counts), **counts.asDict(), "table_rows": stored_rows})
+        counts = merge_load(table, load, entity)
+        stored_rows += counts["inserted"]
+        effects.append({"load_no": number, "offered_keys": sum(counts.values()), **counts, "table_rows": stored_rows})
     counted = ", ".join(f"{name} bigint" for name in ("offered_keys", *_EFFECTS, "table_rows"))
     return literal_rows(table.spark, effects, f"load_no int, {counted}")

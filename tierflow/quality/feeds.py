@@ -21,7 +21,7 @@ from tierflow.session import materialize
 def delivery_volume_alerts(
     spark: SparkSession, source: str, baseline_days: int = 7, factor: int = 3, least_rows: int = 10
 ) -> DataFrame:
-    """Compare the rows that each source delivered on each day with its median of the days before.
+    """Compare the rows that each source delivered on each day with the median of its last days with deliveries.
 
     Rows that never come fail no rule, so this is what shows an outage. A day is silent without any row, and low or
     high if it is off by more than ``factor``. It is unjudged if the median is below ``least_rows``, or if it is the
@@ -37,7 +37,9 @@ def delivery_volume_alerts(
         .agg(F.sequence(F.min("arrival_date"), F.max("as_of")).alias("days"))
         .select("source_table", F.explode("days").alias("arrival_date"))
     )
-    before = Window.partitionBy("source_table").orderBy("arrival_date").rowsBetween(-baseline_days, -1)
+    by_day = Window.partitionBy("source_table").orderBy("arrival_date")
+    medians = delivered.withColumn("median", F.percentile("count", 0.5).over(by_day.rowsBetween(1 - baseline_days, 0)))
+    latest_median = F.last("median", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     rows, usual = F.col("row_count"), F.col("usual_rows")
     status = (
         F.when((F.col("age_days") == 0) | (F.zeroifnull(usual) < least_rows), "unjudged")
@@ -48,9 +50,8 @@ def delivery_volume_alerts(
     )
     return (
         with_age(calendar, "arrival_date", as_of=delivered.select(F.max("arrival_date")))
-        .join(delivered, calendar.columns, "left")
-        .withColumn("row_count", F.zeroifnull("count"))
-        .withColumn("usual_rows", F.percentile(rows, 0.5).over(before))
+        .join(medians, calendar.columns, "left")
+        .withColumns({"row_count": F.zeroifnull("count"), "usual_rows": latest_median})
         .select(*calendar.columns, rows, usual, status.alias("status"))
     )
 

@@ -15,6 +15,7 @@ from tierflow.operators.joins import lookup
 from tierflow.operators.rules import Link, Rule
 from tierflow.plans import entities
 from tierflow.plans.layers import Layers
+from tierflow.plans.loads import merge_load
 from tierflow.plans.releasing import releasable, take_out
 from tierflow.plans.silver import Silver
 from tierflow.plans.warehouse import open_layers
@@ -81,9 +82,11 @@ def quarantine_replay(spark: SparkSession, source: str, target: str | None = Non
 
     clean = silver.load(layers.raw_stream(sales), _judged_on_arrival(sales, known))
     released = releasable(silver.quarantine.read(), layers.raw(sales), sales, keys.__getitem__)
-    journal.append(unseen(journal, _with_wait(released, known), identity))
+    unlogged = unseen(journal, released, identity)
+    if not journal.exists() or not unlogged.isEmpty():
+        journal.append(_with_wait(unlogged, known))
     if not released.isEmpty():
-        silver.upsert(sales, released.select(*sales.stored_columns))
+        merge_load(clean, released.select(*sales.stored_columns), sales)
         take_out(silver.quarantine, released)
 
     winners = clean.read().select(*identity, F.lit(True).alias("is_current"))

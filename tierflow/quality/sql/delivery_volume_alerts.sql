@@ -18,10 +18,11 @@ SELECT source_table, arrival_date, row_count, usual_rows,
         ELSE 'ok'
     END AS status
 FROM (
-    SELECT source_table, arrival_date, as_of, ifnull(n, 0) AS row_count,
-        median(ifnull(n, 0)) OVER (
-            PARTITION BY source_table ORDER BY arrival_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
-        ) AS usual_rows
-    FROM calendar
-    LEFT JOIN delivered USING (source_table, arrival_date)
+    SELECT today.source_table, today.arrival_date, as_of,
+        ifnull(max(n) FILTER (past.arrival_date = today.arrival_date), 0) AS row_count,
+        list_median((list(n ORDER BY past.arrival_date DESC) FILTER (past.arrival_date < today.arrival_date))[:7])
+            AS usual_rows
+    FROM calendar today
+    JOIN delivered past ON past.source_table = today.source_table AND past.arrival_date <= today.arrival_date
+    GROUP BY 1, 2, 3
 )

@@ -51,6 +51,8 @@ class CustomerMatcher:
         sales = self._with_known_at(self.waiting.read())
         if complete_through is not None:
             sales = sales.where(F.least("known_at", self._deadline) <= F.lit(complete_through))
+        if sales.isEmpty():
+            return
         settlement = self._settlement()
         self.outcomes.append(self._decided(sales).withColumn("_settlement", F.lit(settlement.number)), settlement)
         self._drop_settled()
