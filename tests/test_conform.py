@@ -101,7 +101,7 @@ def test_parents_too_large_to_broadcast_give_the_same_verdicts(spark, awkward, j
 
 def test_checking_works_on_a_stream_as_on_a_batch(spark, awkward, target):
     layers, sales = Layers(spark, awkward), entities.transactions()
-    stream = conform.valid(conform.checked(layers.raw_stream(sales), sales, layers.keys), sales)
+    stream = conform.valid(conform.checked(layers.raw_stream(sales), sales, layers.parent_keys(sales)), sales)
     writer = stream.writeStream.option("checkpointLocation", f"{target}/position").trigger(availableNow=True)
     writer.start(f"{target}/rows").awaitTermination()
     assert values(spark.read.parquet(f"{target}/rows")) == values(layers.valid(sales))

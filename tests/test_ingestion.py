@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from itertools import permutations
+from pathlib import Path
 
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql, values
-from tests.landing import SCHEMAS, Landing, change, parents, sale, utc
+from tests.landing import Landing, change, parents, sale, utc
 from tests.stopping import with_a_stop_after_every_commit
 from tierflow.definitions import definition
 from tierflow.functions.records import fingerprint
@@ -29,6 +31,13 @@ def test_a_rerun_appends_only_what_is_new(spark, landing, target):
     assert run("2024-06-03") == [*first, (utc("2024-06-03"), 1, 0, 1)]
 
 
+def test_a_file_that_was_written_long_before_its_delivery_is_not_skipped(spark, landing, target):
+    ingestion.ingest(spark, landing.deliver(sale(1)), "raw_transactions", target)
+    newest = max(Path(landing.deliver(sale(2)), "raw_transactions.parquet").iterdir())
+    os.utime(newest, (utc("2020-01-01").timestamp(),) * 2)
+    assert values(ingestion.ingest(spark, landing.path, "raw_transactions", target), "transactionid") == [1, 2]
+
+
 def test_a_new_column_widens_the_raw_table_and_changes_no_earlier_hash(spark, tmp_path, target):
     def run(delivery: str) -> list:
         spark.sql(delivery).write.mode("append").parquet(f"{tmp_path}/tills.parquet")

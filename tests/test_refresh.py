@@ -19,7 +19,7 @@ from tierflow.sources.landing import ARRIVAL, TABLE_NAME_SETTING
 
 def assert_reports_follow_from(warehouse: Warehouse, source: str) -> None:
     for report in reports.ALL_REPORTS:
-        assert_same_rows(warehouse.report(report), run_sql(definition(report.name), source))
+        assert_same_rows(warehouse.report(report).drop("_top_price"), run_sql(definition(report.name), source))
 
 
 def versions(warehouse: Warehouse) -> list[int]:
@@ -64,10 +64,11 @@ def test_jobs_give_the_same_from_the_stored_tables(spark, stocked, awkward, name
 @pytest.mark.usefixtures("as_if_large")
 def test_corrections_late_sales_and_moved_shops_restate_old_days(spark, landing, target):
     first = [sale(day, "2024-04-10", franchiseid=1 + day // 4, datetime=f"2024-04-0{day}") for day in range(1, 6)]
-    refresh(spark, landing.deliver(*parents(), shop(2), *first), target, ARRIVAL)
+    refresh(spark, landing.deliver(*parents(), shop(2), *first, sale(7, "2024-04-10", price="25")), target, ARRIVAL)
     landing.deliver(
         sale(1, "2024-05-01", datetime="2024-04-09"),
         sale(6, "2024-05-01", datetime="2024-04-02"),
+        sale(7, "2024-05-01", price="2.50"),
         shop(1, "2024-05-01", name="Renamed"),
         shop(2, "2024-05-01", country="Japan"),
     )
@@ -98,8 +99,14 @@ def test_a_run_stopped_again_and_again_ends_like_an_undisturbed_one(spark, landi
     refresh(spark, landing.deliver(*parents(), sale(1, "2024-04-03")), target, ARRIVAL)
     moved, bad = sale(1, datetime="2024-04-09"), sale(2, quantity="0")
     landing.deliver(shop(1, "2024-05-01", country="Japan"), moved, bad, bad, sale(3, datetime="2024-04-10"))
-    warehouse = with_a_stop_after_every_commit(lambda: refresh(spark, landing.path, target, ARRIVAL))
 
+    def read_and_restart() -> Warehouse:
+        visible = Warehouse(spark, target)
+        for days in (visible.sales.select("txn_date"), visible.report(reports.PAYMENT_DAILY).select("sales_date")):
+            assert [day.day for day in values(days)] in ([2], [9, 10])
+        return refresh(spark, landing.path, target, ARRIVAL)
+
+    warehouse = with_a_stop_after_every_commit(read_and_restart)
     assert_reports_follow_from(warehouse, landing.path)
     log = warehouse.log.table.read()
     assert values(log.where("rule = 'quantity_in_range'"), "passed_records", "failed_records") == [(1, 0), (2, 2)]

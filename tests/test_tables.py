@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -40,6 +42,10 @@ def upsert(table: Table, load) -> None:
     merge.upsert(table, load, key=["id"], sequence=["n"])
 
 
+def files_read(table: Table) -> set[str]:
+    return set(values(table.read(), "_metadata.file_path"))
+
+
 def test_reading_a_table_that_was_never_stored_says_so(table):
     with pytest.raises(FileNotFoundError, match="stock"):
         table.read()
@@ -108,11 +114,19 @@ def test_late_replayed_and_empty_loads_overwrite_nothing_newer(table, rows):
 def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, table, rows):
     for n in (1, 2):
         upsert(table, spark.range(800).withColumn("n", F.lit(n).cast("bigint")))
-    files = set(table.read().inputFiles())
+    before = files_read(table)
     upsert(table, rows((798, 3), (799, 3), (800, 3)))
-    assert len(files) == 8
-    assert len(files - set(table.read().inputFiles())) == 1
-    assert values(table.read()) == [(key, 2 if key < 798 else 3) for key in range(801)]
+    (superseded,) = before - files_read(table)
+    assert len(before) == 8
+    expected = [(key, 2 if key < 798 else 3) for key in range(801)]
+    assert values(spark.sql(table.as_sql())) == expected
+
+    # Made-up damage: the superseded file must not even be opened any more.
+    Path(unquote(urlparse(superseded).path)).write_text("not Parquet")
+    assert values(table.read()) == expected
+
+    upsert(table, spark.range(801).withColumn("n", F.lit(4).cast("bigint")))
+    assert list(table.parts().values()) == [[]]
 
 
 @pytest.mark.usefixtures("either_size")

@@ -14,7 +14,7 @@ from tierflow.operators.periods import with_age
 from tierflow.operators.ranking import with_standing
 from tierflow.plans import entities
 from tierflow.plans.layers import Layers
-from tierflow.plans.reports import FRANCHISE_DAILY, MOMENTUM_DAYS
+from tierflow.plans.reports import MOMENTUM_DAYS, shop_day_totals
 from tierflow.plans.warehouse import open_layers
 from tierflow.session import concurrently, materialize, new_folder
 from tierflow.sources.tables import Table
@@ -28,7 +28,7 @@ def shop_periods(layers: Layers, *tracked: str) -> DataFrame:
 
 
 def _daily_revenue(layers: Layers) -> DataFrame:
-    return layers.report(FRANCHISE_DAILY).select("franchise_id", "sales_date", "revenue")
+    return shop_day_totals(layers).select("franchise_id", "sales_date", "revenue")
 
 
 @job

@@ -14,7 +14,7 @@ from tierflow.operators.joins import lookup
 from tierflow.operators.ordered import join_as_of
 from tierflow.operators.spatial import nearest
 from tierflow.plans import entities
-from tierflow.plans.reports import FRANCHISE_DAILY, UNKNOWN_SUPPLIER_ID, shop_totals
+from tierflow.plans.reports import UNKNOWN_SUPPLIER_ID, shop_day_totals, shop_totals
 from tierflow.plans.warehouse import open_layers
 from tierflow.session import concurrently, materialize
 
@@ -57,7 +57,7 @@ def ingredient_performance(spark: SparkSession, source: str) -> DataFrame:
     """Compare the daily revenue of each main ingredient's shops with that of all shops of their size and region."""
     layers = open_layers(spark, source)
     daily = F.col("avg_daily_revenue").cast("double")
-    totals = shop_totals(layers, layers.report(FRANCHISE_DAILY))
+    totals = shop_totals(layers, shop_day_totals(layers))
     shops = materialize(totals.select("supplier_ingredient", "size", "region", "revenue", daily.alias("daily")))
     peers = shops.groupBy("size", "region").agg(F.avg("daily").alias("peer_daily"))
     return (

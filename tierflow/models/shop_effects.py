@@ -10,7 +10,7 @@ from tierflow.jobs import job
 from tierflow.models.artifacts import store_learned
 from tierflow.operators.joins import lookup
 from tierflow.plans import entities
-from tierflow.plans.reports import FRANCHISE_DAILY, shop_totals
+from tierflow.plans.reports import shop_day_totals, shop_totals
 from tierflow.plans.warehouse import open_layers
 from tierflow.session import literal_rows, materialize, new_folder
 
@@ -76,7 +76,7 @@ def with_expected_revenue(shops: DataFrame, effects: DataFrame) -> DataFrame:
 def franchise_revenue_drivers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Learn what a shop of each size, region and ingredient takes in a day, and show which shops beat that."""
     layers = open_layers(spark, source)
-    totals = shop_totals(layers, layers.report(FRANCHISE_DAILY))
+    totals = shop_totals(layers, shop_day_totals(layers))
     shops = materialize(totals.select("franchise_id", "size", "region", _INGREDIENT, "avg_daily_revenue"))
     effects = store_learned(
         fit_effects(shops.withColumn("log_revenue", F.log("avg_daily_revenue"))),

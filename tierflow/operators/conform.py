@@ -99,7 +99,8 @@ class Entity:
         return replace(self, rules=[rule if old.name == rule.name else old for old in self.rules])
 
 
-KeysOf = Callable[[Entity], DataFrame]
+# The distinct keys of each parent's clean table, as a single column.
+ParentKeys = Mapping[Entity, DataFrame]
 
 
 def typed(raw: DataFrame, entity: Entity, carry: Sequence[str] = ()) -> DataFrame:
@@ -114,18 +115,15 @@ def typed(raw: DataFrame, entity: Entity, carry: Sequence[str] = ()) -> DataFram
     return rows.withColumns(dict(entity.derived)) if entity.derived else rows
 
 
-def judged(rows: DataFrame, entity: Entity, keys_of: KeysOf | None = None) -> DataFrame:
-    """Add ``_is_valid``, ``_dq_failed_rules`` and ``_dq_warnings`` to typed rows, dropping none.
-
-    ``keys_of`` gives the distinct keys of a parent's clean table as a single column.
-    """
-    parents = {link.column: keys_of(link.parent) for link in entity.links}
-    return mark_references(rows, parents).withColumns(entity.verdict)
+def judged(rows: DataFrame, entity: Entity, parents: ParentKeys) -> DataFrame:
+    """Add ``_is_valid``, ``_dq_failed_rules`` and ``_dq_warnings`` to typed rows, dropping none."""
+    keys = {link.column: parents[link.parent] for link in entity.links}
+    return mark_references(rows, keys).withColumns(entity.verdict)
 
 
-def checked(raw: DataFrame, entity: Entity, keys_of: KeysOf | None = None) -> DataFrame:
+def checked(raw: DataFrame, entity: Entity, parents: ParentKeys) -> DataFrame:
     """Raw rows, typed and judged."""
-    return judged(typed(raw, entity), entity, keys_of)
+    return judged(typed(raw, entity), entity, parents)
 
 
 def valid(checked_rows: DataFrame, entity: Entity) -> DataFrame:

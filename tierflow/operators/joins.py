@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +57,10 @@ def mark_references(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFr
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, matched by column name, repeats kept."""
-    return reduce(lambda left, right: left.unionByName(right), parts)
+    parts = list(parts)
+    # Each union analyses all that is below it, so many parts are joined as a tree rather than as a chain.
+    half = len(parts) // 2
+    return union_all(parts[:half]).unionByName(union_all(parts[half:])) if half else parts[0]
 
 
 def tagged_union(tag: str, parts: Mapping[str, DataFrame]) -> DataFrame:

@@ -37,11 +37,8 @@ def compare_versions(offered: DataFrame, stored: DataFrame, key: Sequence[str],
 
 def then_and_now(rows: DataFrame, key: Sequence[str], sequence: Sequence[str], earlier: Column) -> DataFrame:
     """Per key, the winning row among the ``earlier`` ones as ``before`` (null if none) and among all as ``after``."""
-    finalists = latest_per_key(rows.withColumn("_earlier", earlier), [*key, "_earlier"], sequence)
     version = F.struct(*sequence, *[name for name in rows.columns if name not in (*key, *sequence)])
-    return finalists.groupBy(*key).agg(
-        F.max(F.when(F.col("_earlier"), version)).alias("before"), F.max(version).alias("after")
-    )
+    return rows.groupBy(*key).agg(F.max(F.when(earlier, version)).alias("before"), F.max(version).alias("after"))
 
 
 def changed_columns(before: str, after: str, compared: Sequence[str]) -> Column:

@@ -15,8 +15,8 @@ from tierflow.plans import entities
 from tierflow.plans.silver import Silver
 from tierflow.plans.warehouse import open_layers
 from tierflow.session import concurrently, new_folder
+from tierflow.sources.batches import drain
 from tierflow.sources.tables import Batch
-from tierflow.streaming.batches import drain
 
 
 def with_list_as_text(rows: DataFrame, column: str) -> DataFrame:
@@ -62,10 +62,10 @@ def quarantine_records(spark: SparkSession, source: str, target: str | None = No
     silver = Silver(spark, target or new_folder(spark, "quarantine"))
 
     def set_aside(entity: Entity) -> None:
-        keys_of = layers.parent_keys(entity)
+        parents = layers.parent_keys(entity)
 
         def handle(rows: DataFrame, batch: Batch) -> None:
-            rejects = conform.rejected(conform.checked(rows, entity, keys_of), entity)
+            rejects = conform.rejected(conform.checked(rows, entity, parents), entity)
             silver.quarantine.append(rejects.hint("rebalance"), batch)
 
         drain(layers.raw_stream(entity), silver.folder, f"rejected_{entity.name}", handle)

@@ -9,14 +9,14 @@ from tierflow.functions.records import as_json, fingerprint, masked_copy, named,
 from tierflow.functions.times import utc_day
 from tierflow.jobs import job
 from tierflow.operators.conform import Entity
-from tierflow.operators.joins import tagged_union, union_all
+from tierflow.operators.joins import union_all
 from tierflow.plans import entities
 from tierflow.plans.warehouse import open_layers, raw_table
 from tierflow.session import concurrently, new_folder
 from tierflow.sources import change_feed
+from tierflow.sources.batches import drain
 from tierflow.sources.landing import ARRIVAL, Clock, read_source, stream_source, with_lineage
 from tierflow.sources.tables import RawTable, Table
-from tierflow.streaming.batches import drain
 
 SALES_FEED = "transaction_changes"
 _SALE_KEY = "transactionid"
@@ -74,7 +74,7 @@ def row_fingerprints(spark: SparkSession, source: str) -> DataFrame:
             "_ingested_at",
         )
 
-    return tagged_union("entity", {entity.name: fingerprints(entity) for entity in entities.all_entities()})
+    return layers.per_entity(fingerprints)
 
 
 @job

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.operators import conform
-from tierflow.operators.conform import Entity, KeysOf
-from tierflow.operators.joins import lookup, union_all
+from tierflow.operators.conform import Entity, ParentKeys
+from tierflow.operators.joins import lookup, tagged_union
 from tierflow.plans import entities
 from tierflow.session import concurrently, materialize
 from tierflow.sources.landing import ARRIVAL, Clock, read_source, stream_source, with_lineage
@@ -33,7 +33,6 @@ class Layers:
         self._clock = clock
         self._sources: dict[str, DataFrame] = {}
         self._checked: dict[Entity, DataFrame] = {}
-        self._published: dict[str, DataFrame] = {}
 
     def raw(self, entity: Entity) -> DataFrame:
         """Every delivered row, unaltered, with its lineage."""
@@ -57,7 +56,7 @@ class Layers:
             parents = [link.parent for link in entity.links]
             steps = [partial(self.typed, entity), *[partial(self.keys, parent) for parent in parents]]
             typed, *keys = concurrently(self.spark, steps)
-            self._checked[entity] = conform.judged(typed, entity, dict(zip(parents, keys, strict=True)).__getitem__)
+            self._checked[entity] = conform.judged(typed, entity, dict(zip(parents, keys, strict=True)))
         return self._checked[entity]
 
     def valid(self, entity: Entity) -> DataFrame:
@@ -72,16 +71,23 @@ class Layers:
         """The keys of the clean rows. Which version wins does not matter for them, so no row is hashed."""
         return self.valid(entity.without_warnings).select(*entity.key).distinct()
 
-    def parent_keys(self, entity: Entity) -> KeysOf:
+    def parent_keys(self, entity: Entity) -> ParentKeys:
         """The keys of the parents of ``entity``, fixed now so that all batches of a run see the same."""
         parents = [link.parent for link in entity.links]
         fixed = concurrently(self.spark, [lambda parent=parent: self.reusable(self.keys(parent)) for parent in parents])
-        return dict(zip(parents, fixed, strict=True)).__getitem__
+        return dict(zip(parents, fixed, strict=True))
+
+    def per_entity(self, query: Callable[[Entity], DataFrame]) -> DataFrame:
+        """The rows that ``query`` gives for each of the four entities, with its name in a first column ``entity``."""
+        listed = {entity.name: entity for entity in entities.all_entities()}
+        # Each source is opened once, before the queries that share it are put together side by side.
+        concurrently(self.spark, [partial(self.raw, entity) for entity in listed.values()])
+        results = concurrently(self.spark, [partial(query, entity) for entity in listed.values()])
+        return tagged_union("entity", dict(zip(listed, results, strict=True)))
 
     def quarantine(self) -> DataFrame:
         """The rejected rows of all entities."""
-        plain = [entity.without_warnings for entity in entities.all_entities()]
-        return union_all(conform.rejected(self.checked(entity), entity) for entity in plain)
+        return self.per_entity(lambda each: conform.rejected(self.checked(each.without_warnings), each).drop("entity"))
 
     def row_counts(self, entity: Entity) -> DataFrame:
         """Counts that add up to the entity's ``raw``, ``clean``, ``quarantined`` and clean but ``warned`` rows."""
@@ -97,13 +103,7 @@ class Layers:
 
     def report(self, report: Report) -> DataFrame:
         """The rows of a report."""
-        return self._published[report.name] if report.name in self._published else report.build(self)
-
-    def with_report(self, report: Report, rows: DataFrame) -> Layers:
-        """These layers with the published ``rows`` of a report, so that others can build on it without redoing it."""
-        changed = copy.copy(self)
-        changed._published = {**self._published, report.name: rows}
-        return changed
+        return report.build(self)
 
     def by_day(self, report: Report, summarise: Callable[[Layers], DataFrame]) -> DataFrame:
         """The totals behind a daily ``report``. ``summarise`` must derive each ``sales_date`` from its sales alone."""

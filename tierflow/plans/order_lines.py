@@ -52,5 +52,5 @@ def conform_new_entity(spark: SparkSession, source: str, target: str | None = No
     """Clean the order lines with the same checking, quarantine, log and upsert as the built-in entities."""
     entity = order_lines(read_source(spark, source, "orders"))
     raw = with_lineage(stream_source(spark, source, entity.source), entity.source, clock=None)
-    table = Silver(spark, target or new_folder(spark, "silver")).load(raw, entity)
+    table = Silver(spark, target or new_folder(spark, "silver")).load(raw, entity, parents={})
     return with_list_as_text(table.read(), "_dq_warnings").drop("_ingested_at")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierflow.functions.amounts import MONEY, total
 from tierflow.jobs import job
 from tierflow.operators.conform import Entity
-from tierflow.operators.joins import tagged_union
+from tierflow.operators.joins import union_all
 from tierflow.plans import entities
 from tierflow.plans.layers import Layers
 from tierflow.plans.period import PERIOD_END
@@ -21,7 +21,7 @@ from tierflow.plans.warehouse import Warehouse
 from tierflow.session import apply_defaults, concurrently, new_folder
 from tierflow.sources.catalog import create_views
 from tierflow.sources.landing import ARRIVAL, Clock
-from tierflow.sources.tables import Batch
+from tierflow.sources.tables import Batch, RawTable, Table
 
 
 def refresh(
@@ -30,7 +30,7 @@ def refresh(
     """Bring the warehouse at ``target`` up to date with ``source``.
 
     Only rows that no earlier run has read are taken, and each is judged once, against the parents known in this run.
-    A run that was stopped at any point is completed by the next.
+    A run that was stopped at any point is completed by the next; a stopped rebuild changes nothing.
 
     Args:
         clock: What counts as the time of ingestion: a source column, a fixed instant or, by default, the wall clock.
@@ -58,7 +58,8 @@ def load_sources(warehouse: Warehouse, landing: Layers) -> None:
         warehouse.raw_table(entity).ingest(landing.raw_stream(entity))
 
     def clean(entity: Entity) -> None:
-        warehouse.silver.route(warehouse.raw_stream(entity), entity, warehouse.keys, partial(_keep, warehouse, entity))
+        keep = partial(_keep, warehouse, entity)
+        warehouse.silver.route(warehouse.raw_stream(entity), entity, warehouse.parent_keys(entity), keep)
 
     def ingest_and_clean(*in_order: Entity) -> None:
         concurrently(spark, [partial(ingest, entity) for entity in in_order])
@@ -79,7 +80,7 @@ def load_sources(warehouse: Warehouse, landing: Layers) -> None:
 def release_sales(warehouse: Warehouse) -> None:
     """Move the quarantined sales whose shop and customer are known by now to the clean table."""
     sales = entities.transactions()
-    released = releasable(warehouse.quarantine(), warehouse.raw(sales), sales, warehouse.keys)
+    released = releasable(warehouse.quarantine(), warehouse.raw(sales), sales, warehouse.parent_keys(sales))
     if not released.isEmpty():
         _keep(warehouse, sales, released.select(*sales.stored_columns))
         take_out(warehouse.silver.quarantine, released)
@@ -106,13 +107,18 @@ def _keep(warehouse: Warehouse, entity: Entity, valid_rows: DataFrame, batch: Ba
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """Each stored table with its layer, its rows and, if it holds sales, its revenue, which is the same in all."""
-    summaries = {}
-    for table in warehouse.tables():
+
+    def summary(table: Table | RawTable) -> DataFrame:
         rows, layer = table.read(), table.manifest()["layer"]
         amounts = [column for column in ("total_price", "revenue") if column in rows.columns and layer != "bronze"]
-        revenue = total(amounts[0]) if amounts else F.lit(None).cast(MONEY)
-        summaries[table.name] = rows.agg(F.lit(layer), F.count("*"), revenue).toDF("layer", "row_count", "revenue")
-    return tagged_union("table_name", summaries)
+        return rows.agg(
+            F.lit(table.name).alias("table_name"),
+            F.lit(layer).alias("layer"),
+            F.count("*").alias("row_count"),
+            (total(amounts[0]) if amounts else F.lit(None).cast(MONEY)).alias("revenue"),
+        )
+
+    return union_all(concurrently(warehouse.spark, [partial(summary, table) for table in warehouse.tables()]))
 
 
 def _offered(warehouse: Warehouse, schema: str | None) -> DataFrame:

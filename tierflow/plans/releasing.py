@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.records import as_json, fingerprint, named, record, source_columns
 from tierflow.operators import conform
-from tierflow.operators.conform import Entity, KeysOf
+from tierflow.operators.conform import Entity, ParentKeys
 from tierflow.operators.joins import lookup
 from tierflow.operators.latest import latest_per_key
 from tierflow.session import materialize
@@ -22,13 +22,13 @@ from tierflow.sources.tables import Table
 _DELIVERED = ("_ingested_at", "_source_table", "raw_record")
 
 
-def releasable(rejected: DataFrame, raw: DataFrame, entity: Entity, keys_of: KeysOf) -> DataFrame:
+def releasable(rejected: DataFrame, raw: DataFrame, entity: Entity, parents: ParentKeys) -> DataFrame:
     """The rows that were rejected only for unknown parents and are valid now.
 
     They have the columns of the clean table and the ``dq_failed_rules`` for which they were held. Their time of
     ingestion and their hash are the original ones, so an upsert of them displaces no newer version.
     """
-    ready = materialize(_valid_by_now(rejected, raw, entity, keys_of))
+    ready = materialize(_valid_by_now(rejected, raw, entity, parents))
     # The quarantine has only masked records, so the hashes are taken from the raw rows ingested since the first.
     recent = raw.where(F.col("_ingested_at") >= ready.select(F.min("_ingested_at")).scalar())
     masked = as_json(record(source_columns(raw), entity.sensitive)).alias("raw_record")
@@ -41,7 +41,7 @@ def take_out(quarantine: Table, released: DataFrame) -> None:
     delete(quarantine, released, _DELIVERED)
 
 
-def _valid_by_now(rejected: DataFrame, raw: DataFrame, entity: Entity, keys_of: KeysOf) -> DataFrame:
+def _valid_by_now(rejected: DataFrame, raw: DataFrame, entity: Entity, parents: ParentKeys) -> DataFrame:
     """The different quarantined rows that pass every rule against the current parents, typed but without a hash."""
     lookups = F.lit([rule.name for rule in entity.rules if rule.link])
     fails_lookups_only = F.size(F.array_except("dq_failed_rules", lookups)) == 0
@@ -53,5 +53,5 @@ def _valid_by_now(rejected: DataFrame, raw: DataFrame, entity: Entity, keys_of:
         "_ingested_at",
         F.struct("raw_record", "dq_failed_rules").alias("_held"),
     )
-    judged = conform.judged(conform.typed(records, entity, carry=["_held"]), entity, keys_of)
+    judged = conform.judged(conform.typed(records, entity, carry=["_held"]), entity, parents)
     return judged.where("_is_valid").select(*entity.stored_columns, "_source_table", "_held.*").drop("_row_hash")

@@ -35,7 +35,7 @@ def franchise_performance(spark: SparkSession, source: str, target: str | None =
 @job
 def product_daily(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish what each product sold per day and region; shops outside all regions form a group of their own."""
-    return _published(reports.PRODUCT_DAILY, spark, source, target)
+    return _published(reports.PRODUCT_DAILY, spark, source, target).drop("_top_price")
 
 
 @job
@@ -76,14 +76,11 @@ def report_expectations(spark: SparkSession, source: str, target: str | None = N
     layers = open_layers(spark, source).reusing_sales(*sale_columns)
     log = ExpectationLog(spark, target)
 
-    def publish_in_turn(*chain: Report) -> None:
-        available = layers
-        for report in chain:
-            publish(report, report.build(available), target, log)
-            available = available.with_report(report, report.table(spark, target).read())
+    def build_and_publish(report: Report) -> None:
+        publish(report, report.build(layers), target, log)
 
-    chains = [(reports.FRANCHISE_DAILY, reports.FRANCHISE_PERFORMANCE), (reports.PAYMENT_DAILY, reports.DQ_ENTITIES)]
-    concurrently(spark, [partial(publish_in_turn, *chain) for chain in chains])
+    checked = [report for report in reports.ALL_REPORTS if report.abort or report.monitor]
+    concurrently(spark, [partial(build_and_publish, report) for report in checked])
     return log.of_this_run().select(
         F.col("dataset").alias("report"),
         F.col("rule").alias("expectation"),

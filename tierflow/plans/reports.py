@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.amounts import average, growth_percent, money, percent, total
 from tierflow.operators.conform import QUARANTINE, WARNING
-from tierflow.operators.joins import lookup, tagged_union, union_all
+from tierflow.operators.joins import lookup, union_all
 from tierflow.operators.periods import period_total, with_age
 from tierflow.operators.ranking import top_bottom_band, with_standing
 from tierflow.operators.rules import Rule
@@ -36,9 +36,8 @@ def _momentum() -> list[Column]:
     ]
 
 
-def shop_days(layers: Layers) -> DataFrame:
-    """Sales per shop and day. The shop's attributes are joined to the totals rather than to every sale."""
-    attributes = ["franchise_name", "city", "country", "region", "size", "supplier_id"]
+def shop_day_totals(layers: Layers) -> DataFrame:
+    """Revenue, sales, items and customers per shop and day."""
 
     def summarise(part: Layers) -> DataFrame:
         return part.sales.groupBy("franchise_id", _sales_date()).agg(
@@ -48,7 +47,13 @@ def shop_days(layers: Layers) -> DataFrame:
             F.count_distinct("customer_id").alias("customers"),
         )
 
-    return lookup(layers.by_day(FRANCHISE_DAILY, summarise), layers.franchises, "franchise_id", "inner").select(
+    return layers.by_day(FRANCHISE_DAILY, summarise)
+
+
+def shop_days(layers: Layers) -> DataFrame:
+    """The daily totals with the shop's current attributes, which are joined to the totals rather than to each sale."""
+    attributes = ["franchise_name", "city", "country", "region", "size", "supplier_id"]
+    return lookup(shop_day_totals(layers), layers.franchises, "franchise_id", "inner").select(
         "franchise_id",
         "sales_date",
         *attributes,
@@ -71,10 +76,9 @@ def shop_totals(layers: Layers, days: DataFrame, *extra: Column) -> DataFrame:
 
 def shop_league(layers: Layers) -> DataFrame:
     """The league table of the shops that have sold anything."""
-    daily = layers.report(FRANCHISE_DAILY).select("franchise_id", "sales_date", "revenue", "transactions", "items_sold")
     shops = shop_totals(
         layers,
-        with_age(layers.reusable(daily), "sales_date"),
+        with_age(layers.reusable(shop_day_totals(layers).drop("customers")), "sales_date"),
         F.sum("transactions").alias("transactions"),
         F.sum("items_sold").alias("items_sold"),
         F.max("as_of").alias("as_of"),
@@ -107,7 +111,7 @@ def shop_league(layers: Layers) -> DataFrame:
 
 
 def product_days(layers: Layers) -> DataFrame:
-    """Sales per product, day and region."""
+    """Sales per product, day and region. The ``_top_price`` beside them spares the league a pass over all sales."""
 
     def summarise(part: Layers) -> DataFrame:
         days = part.sales_with("region").groupBy("product", _sales_date(), "region")
@@ -115,6 +119,7 @@ def product_days(layers: Layers) -> DataFrame:
             F.sum("quantity").alias("units_sold"),
             total("total_price").alias("revenue"),
             F.count("*").alias("transactions"),
+            F.max("unit_price").alias("_top_price"),
         )
 
     return layers.by_day(PRODUCT_DAILY, summarise)
@@ -122,20 +127,18 @@ def product_days(layers: Layers) -> DataFrame:
 
 def product_league(layers: Layers) -> DataFrame:
     """The league table of the products. Ties for the best region go to the first by name, null last."""
-    layers = layers.reusing_sales("franchise_id", "product", "txn_date", "quantity", "unit_price", "total_price")
     summed = ["units_sold", "revenue", "transactions"]
     regions = (
-        with_age(layers.report(PRODUCT_DAILY), "sales_date", as_of=layers.sales.select(F.max("txn_date")))
+        with_age(layers.reusable(layers.report(PRODUCT_DAILY)), "sales_date")
         .groupBy("product", "region")
-        .agg(*[F.sum(name).alias(name) for name in summed], *_momentum())
+        .agg(*[F.sum(name).alias(name) for name in summed], *_momentum(), F.max("_top_price").alias("price"))
     )
     products = regions.groupBy("product").agg(
         *[F.sum(name).alias(name) for name in (*summed, "revenue_last_7d", "revenue_prev_7d")],
+        F.max("price").alias("list_price"),
         F.min_by("region", F.struct(-F.col("revenue"), F.isnull("region"), "region")).alias("best_region"),
     )
-    list_prices = layers.sales.groupBy("product").agg(F.max("unit_price").alias("list_price"))
-    priced = products.withColumn("revenue", money("revenue")).join(list_prices, "product")
-    return with_standing(materialize(priced), "revenue").select(
+    return with_standing(materialize(products.withColumn("revenue", money("revenue"))), "revenue").select(
         "product",
         "list_price",
         *summed,
@@ -159,7 +162,7 @@ def payment_days(layers: Layers) -> DataFrame:
 def supplier_totals(layers: Layers) -> DataFrame:
     """Revenue per supplier. Shops without a clean supplier meet under a null key, which no real supplier can have."""
     supplied = (
-        shop_totals(layers, layers.report(FRANCHISE_DAILY))
+        shop_totals(layers, shop_day_totals(layers))
         .groupBy(F.when(F.isnotnull("supplier_name"), F.col("supplier_id")).alias("supplier_id"))
         .agg(F.count("*").alias("shops"), F.sum("revenue").alias("revenue"), F.sum("avg_daily_revenue").alias("daily"))
     )
@@ -196,10 +199,10 @@ def layer_counts(layers: Layers) -> DataFrame:
     """Rows per entity and layer. What is neither clean nor quarantined was a repeat or has been replaced."""
     # Listing the entities with no counts gives one without rows its line too.
     listed = literal_rows(layers.spark, [{"entity": e.name} for e in entities.all_entities()], "entity string")
-    counts = tagged_union("entity", {entity.name: layers.row_counts(entity) for entity in entities.all_entities()})
     raw, clean, quarantined, warned = (F.zeroifnull(F.sum(name)) for name in ("raw", "clean", "quarantined", "warned"))
     return (
-        counts.unionByName(listed, allowMissingColumns=True)
+        layers.per_entity(layers.row_counts)
+        .unionByName(listed, allowMissingColumns=True)
         .groupBy("entity")
         .agg(
             raw.alias("bronze_records"),

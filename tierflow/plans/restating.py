@@ -39,7 +39,7 @@ class ChangedDays:
 
     def since(self, progress: int) -> list[date]:
         """The days changed since the clean tables stood at ``progress``. The calendar bounds their number."""
-        if not self.table.exists():
+        if progress == self.progress() or not self.table.exists():
             return []
         days = self.table.read().where(F.col("progress") >= progress).select("txn_date").distinct()
         return [day for (day,) in days.collect()]

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.operators import conform
-from tierflow.operators.conform import Entity, KeysOf
+from tierflow.operators.conform import Entity, ParentKeys
 from tierflow.plans.publishing import ExpectationLog
 from tierflow.session import cached, concurrently
+from tierflow.sources.batches import Handler, drain
 from tierflow.sources.merge import merge
 from tierflow.sources.tables import Batch, Table
-from tierflow.streaming.batches import Handler, drain
 
 
 class Silver:
@@ -31,20 +31,20 @@ class Silver:
         """The clean table of ``entity``."""
         return Table(self.spark, f"{self.folder}/clean_{entity.name}", entity.description, "silver")
 
-    def load(self, raw: DataFrame, entity: Entity, keys_of: KeysOf | None = None) -> Table:
+    def load(self, raw: DataFrame, entity: Entity, parents: ParentKeys) -> Table:
         """Judge the waiting rows of a raw stream and upsert the valid ones into the clean table."""
-        self.route(raw, entity, keys_of, partial(self.upsert, entity))
+        self.route(raw, entity, parents, partial(self.upsert, entity))
         return self.table(entity)
 
     def upsert(self, entity: Entity, valid_rows: DataFrame, batch: Batch | None = None) -> None:
         """Merge valid rows into the clean table, where they replace only older versions of their key."""
         merge(self.table(entity), valid_rows, entity.key, partial(conform.current, entity=entity), batch)
 
-    def route(self, raw: DataFrame, entity: Entity, keys_of: KeysOf | None, keep: Handler) -> None:
+    def route(self, raw: DataFrame, entity: Entity, parents: ParentKeys, keep: Handler) -> None:
         """Judge each waiting row once: log the counts, quarantine the rejects and pass the rest to ``keep``."""
 
         def handle(rows: DataFrame, batch: Batch) -> None:
-            checked = conform.checked(rows, entity, keys_of)
+            checked = conform.checked(rows, entity, parents)
             with cached(checked.withColumn("_record", F.when(~F.col("_is_valid"), F.col("_record")))) as verdicts:
                 counts = conform.daily_outcomes(verdicts, entity)
                 self.log.record(counts.withColumn("dataset", F.lit(entity.name)), batch)

@@ -87,7 +87,8 @@ class Warehouse(Layers):
     def row_counts(self, entity: Entity) -> DataFrame:
         rows = F.count("*")
         raw = self.raw(entity).agg(rows.alias("raw"))
-        clean = self.clean(entity).agg(rows.alias("clean"), F.count_if(F.size("_dq_warnings") > 0).alias("warned"))
+        is_warned = F.size("_dq_warnings") > 0 if entity.warnings else F.lit(False)
+        clean = self.clean(entity).agg(rows.alias("clean"), F.count_if(is_warned).alias("warned"))
         rejected = self.quarantine().where(F.col("entity") == entity.name).agg(rows.alias("quarantined"))
         return raw.unionByName(clean, allowMissingColumns=True).unionByName(rejected, allowMissingColumns=True)
 
@@ -99,6 +100,8 @@ class Warehouse(Layers):
         if published_at is None:
             return summarise(self)
         days = self.changed_days.since(published_at)
+        if not days:
+            return self.report(report).select(*summarise(self).columns)
         restated = summarise(self.with_sales(self.sales.where(F.col("txn_date").isin(days))))
         return restated.union(self.report(report).where(~F.col("sales_date").isin(days)).select(*restated.columns))
 

@@ -11,7 +11,7 @@ from tierflow.functions.amounts import fraction, percent
 from tierflow.functions.times import DAY, seconds_between
 from tierflow.jobs import job
 from tierflow.operators import conform
-from tierflow.operators.joins import lookup, tagged_union
+from tierflow.operators.joins import lookup
 from tierflow.operators.profiling import frequent_values
 from tierflow.operators.ranking import distribution, quantile
 from tierflow.plans import entities
@@ -22,8 +22,7 @@ from tierflow.session import new_folder
 
 
 def _daily_outcomes(layers: Layers) -> DataFrame:
-    counts = {e.name: conform.daily_outcomes(layers.checked(e), e) for e in entities.all_entities()}
-    return tagged_union("entity", counts)
+    return layers.per_entity(lambda entity: conform.daily_outcomes(layers.checked(entity), entity))
 
 
 @job

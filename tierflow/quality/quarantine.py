@@ -44,13 +44,12 @@ def quarantine_resolution(spark: SparkSession, source: str) -> DataFrame:
     """Say of each rejected key if a valid version followed (fixed), only preceded (stale) or never came (open)."""
     layers = open_layers(spark, source)
     key = ["entity", "record_key"]
-    verdicts = {
-        entity.name: layers.checked(entity.without_warnings).select(
-            conform.record_key(entity).alias("record_key"), "_ingested_at", "_is_valid"
-        )
-        for entity in entities.all_entities()
-    }
-    rows = materialize(tagged_union("entity", verdicts).dropna(subset="record_key"))
+
+    def verdicts(entity: Entity) -> DataFrame:
+        checked = layers.checked(entity.without_warnings)
+        return checked.select(conform.record_key(entity).alias("record_key"), "_ingested_at", "_is_valid")
+
+    rows = materialize(layers.per_entity(verdicts).dropna(subset="record_key"))
     rejections = (
         rows.where(~F.col("_is_valid"))
         .groupBy(*key)

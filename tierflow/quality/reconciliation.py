@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tierflow.functions.amounts import money, total
 from tierflow.jobs import job
 from tierflow.operators.conform import Entity
-from tierflow.operators.joins import tagged_union
 from tierflow.operators.latest import changed_columns, then_and_now
 from tierflow.plans import entities
 from tierflow.plans.layers import Layers
@@ -47,7 +46,7 @@ def duplicate_breakdown(spark: SparkSession, source: str) -> DataFrame:
             (all_versions - F.count("*")).alias("conflicts"),
         )
 
-    return tagged_union("entity", {entity.name: breakdown(entity) for entity in entities.all_entities()})
+    return layers.per_entity(breakdown)
 
 
 @job

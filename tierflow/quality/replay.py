@@ -78,10 +78,10 @@ def quarantine_replay(spark: SparkSession, source: str, target: str | None = Non
     journal = Table(spark, f"{silver.folder}/released_transactions", "Sales let out of the quarantine", "log")
     since = concurrently(spark, [partial(_known_since, layers, link) for link in sales.links])
     known = dict(zip(sales.links, since, strict=True))
-    keys = {link.parent: rows.select(link.column) for link, rows in known.items()}
+    parents = {link.parent: rows.select(link.column) for link, rows in known.items()}
 
-    clean = silver.load(layers.raw_stream(sales), _judged_on_arrival(sales, known))
-    released = releasable(silver.quarantine.read(), layers.raw(sales), sales, keys.__getitem__)
+    clean = silver.load(layers.raw_stream(sales), _judged_on_arrival(sales, known), parents)
+    released = releasable(silver.quarantine.read(), layers.raw(sales), sales, parents)
     unlogged = unseen(journal, released, identity)
     if not journal.exists() or not unlogged.isEmpty():
         journal.append(_with_wait(unlogged, known))

@@ -22,7 +22,7 @@ def create_views(tables: Iterable[Table | RawTable], schema: str | None = None)
         table.spark.sql(
             f"CREATE OR REPLACE VIEW {schema}.{quoted(table.name)}"
             f" COMMENT {_literal(manifest['description'])} TBLPROPERTIES ('layer' = {_literal(manifest['layer'])})"
-            f" AS SELECT * FROM parquet.{quoted(table.files())} WITH ('mergeSchema' = 'true')"
+            f" AS {table.as_sql()}"
         )
 
 

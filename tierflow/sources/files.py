@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -33,18 +34,28 @@ def as_pattern(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    """The status of everything directly under ``folder`` that matches a glob ``pattern``, sorted by name."""
+    file_system, location = _locate(spark, f"{as_pattern(folder)}/{pattern}")
+    return file_system.globStatus(location) or ()
+
+
 def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names directly under ``folder`` that match a glob ``pattern``."""
-    file_system, location = _locate(spark, f"{as_pattern(folder)}/{pattern}")
-    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+    return [status.getPath().getName() for status in _matches(spark, folder, pattern)]
+
+
+def count_in(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many such names there are, without fetching them one by one."""
+    return len(_matches(spark, folder, pattern))
 
 
 def latest_manifest(spark: SparkSession, folder: str) -> dict:
     """The JSON manifest with the highest ``version`` in ``folder``; just version 0 if there is none."""
-    file_system, pattern = _locate(spark, f"{as_pattern(folder)}/*.json")
-    found = file_system.globStatus(pattern)
+    found = _matches(spark, folder, "*.json")
     if not found:
         return {"version": 0}
+    file_system, _ = _locate(spark, folder)
     stream = file_system.open(found[len(found) - 1].getPath())
     try:
         return json.loads(stream.readAllBytes())

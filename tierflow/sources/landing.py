@@ -38,7 +38,8 @@ def stream_source(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The deliveries as a stream, with the schema that the source has now."""
     name = _name_at_source(spark, name)
     if source.startswith(CATALOG):
-        return _in_batches(spark).table(_qualified(source, name))
+        # Delta Lake tables then pass over commits that rewrite rows; file tables ignore the option.
+        return _in_batches(spark).option("skipChangeCommits", True).table(_qualified(source, name))
     path = f"{source}/{name}.parquet"
     # A stream cannot watch a single file, but it can watch a pattern that matches only that file.
     watched = as_pattern(path) if is_folder(spark, path) else f"{as_pattern(source)}/{{{name}.parquet}}"
@@ -69,7 +70,9 @@ def _qualified(source: str, name: str) -> str:
 
 def _in_batches(spark: SparkSession) -> DataStreamReader:
     """A reader whose batches are small enough that a backlog is worked off in restartable steps."""
-    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES)))
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
+    # By default Spark would silently pass over a new file that was last modified a week before the others.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 def _reading(clock: Clock) -> Column:

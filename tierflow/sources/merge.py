@@ -1,7 +1,7 @@
-"""Merging rows into a keyed table at a cost that follows the load rather than the table.
+"""Merging rows into a keyed table without rewriting all of it.
 
 A semi join over the key columns finds the files that hold any of the load's keys. Only those are combined with the
-load and written anew, sorted into key ranges so that the next load touches few files too.
+load and written anew, sorted into key ranges so that a next load of neighbouring keys touches few files.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegralType
 from tierflow.operators.joins import lookup
 from tierflow.operators.latest import compare_versions, latest_per_key
 from tierflow.session import cached
-from tierflow.sources.tables import Batch, Table
+from tierflow.sources.tables import Batch, Parts, Table
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -48,7 +48,7 @@ def upsert(
 
 def delete(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Make a new version of ``table`` without the rows that share a key with ``rows``."""
-    touched, untouched = (table.read(), []) if _is_small(table) else split_by_keys(table, rows, key)
+    touched, untouched = split_by_keys(table, rows, key)
     remaining = lookup(touched, rows.select(*key).distinct(), key, "left_anti", match_nulls=True)
     table.replace(remaining, keep=untouched)
 
@@ -82,21 +82,13 @@ def stored_matches(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFra
     return _matching(table.read(), rows, key, skip_by_range=not _is_small(table))
 
 
-def split_by_keys(table: Table, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """All rows of the files that hold a key of ``rows``, and the parts that make up the rest of the table.
-
-    A small newest part counts as touched, so that a run of small loads does not leave a trail of small files.
-    """
+def split_by_keys(table: Table, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Parts]:
+    """All rows of the files that hold a key of ``rows``, and the parts that make up the rest of the table."""
+    if _is_small(table):
+        return table.read(), {}
     located = table.read().select(*key, F.col("_metadata.file_path").alias("_file"))
     hits = _matching(located, rows, key, skip_by_range=True).select("_file").distinct()
-    touched = {_relative(path) for (path,) in hits.collect()}
-    parts = table.parts()
-    if table.is_small(parts[-1]):
-        touched.update(map(_relative, table.read(parts[-1:]).inputFiles()))
-
-    opened = touched | {file.partition("/")[0] for file in touched}
-    neighbours = set(map(_relative, table.read([part for part in parts if part in opened]).inputFiles()))
-    return table.read(sorted(touched)), sorted(neighbours - touched) + [part for part in parts if part not in opened]
+    return table.split(path for (path,) in hits.collect())
 
 
 def _matching(stored: DataFrame, rows: DataFrame, key: Sequence[str], *, skip_by_range: bool) -> DataFrame:
@@ -109,9 +101,5 @@ def _matching(stored: DataFrame, rows: DataFrame, key: Sequence[str], *, skip_by
 
 
 def _is_small(table: Table) -> bool:
-    parts = table.parts()
-    return len(parts) == 1 and table.is_small(parts[0])
-
-
-def _relative(file_path: str) -> str:
-    return "/".join(file_path.split("/")[-2:])
+    first, *others = table.parts()
+    return not others and table.is_small(first)

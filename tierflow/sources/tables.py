@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tierflow.sources.files import add_manifest, as_pattern, latest_manifest, names_in, size_of
+from tierflow.functions.records import quoted
+from tierflow.sources.files import add_manifest, as_pattern, count_in, latest_manifest, names_in, size_of
 from tierflow.sources.landing import stream_files
 
 SMALL_PART_SETTING = "spark.tierflow.smallPartBytes"
@@ -24,6 +25,9 @@ _DEFAULT_SMALL_PART_BYTES = 64 * 2**20
 # This many small appends in a row are rewritten as one.
 COMPACT_AFTER = 16
 
+# The folders of a version, oldest first, each with the names of its files that a later merge has superseded.
+Parts = dict[str, list[str]]
+
 _appending = threading.Lock()
 
 
@@ -95,48 +99,71 @@ class RawTable(_StoredTable):
         if schema.jsonValue() != manifest.get("schema"):
             self._commit(manifest, schema)
         writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{self.path}/_position")
-        writer.trigger(availableNow=True).start(self.files()).awaitTermination()
+        writer.trigger(availableNow=True).start(self._sink).awaitTermination()
 
     def read(self) -> DataFrame:
         """All rows; those stored before a column appeared have null in it."""
-        return self.spark.read.schema(self._schema(self.manifest())).parquet(self.files())
+        return self.spark.read.schema(self._schema(self.manifest())).parquet(self._sink)
 
     def stream(self) -> DataFrame:
         """The rows as a stream for the next layer."""
-        return stream_files(self.spark, self.files(), self._schema(self.manifest()))
+        return stream_files(self.spark, self._sink, self._schema(self.manifest()))
+
+    def as_sql(self) -> str:
+        """A query for the rows that needs nothing but Spark."""
+        return _select_from(self._sink, schemas_may_differ=self.version() > 1)
 
-    def files(self) -> str:
-        """The folder of the file sink."""
+    @property
+    def _sink(self) -> str:
         return f"{self.path}/rows"
 
 
 class Table(_StoredTable):
     """A table that batch jobs append to or replace."""
 
-    def parts(self) -> list[str]:
-        """The folders or single files of the current version, oldest first, relative to the table."""
-        return self.manifest().get("parts", [])
+    def parts(self) -> Parts:
+        """What the current version consists of."""
+        return self.manifest().get("parts", {})
 
-    def is_small(self, part: str) -> bool:
-        """Whether rewriting ``part`` is cheaper than keeping it apart."""
+    def is_small(self, folder: str) -> bool:
+        """Whether rewriting the part in ``folder`` is cheaper than keeping it apart."""
         limit = int(self.spark.conf.get(SMALL_PART_SETTING, str(_DEFAULT_SMALL_PART_BYTES)))
-        return size_of(self.spark, f"{self.path}/{part}") < limit
+        return size_of(self.spark, f"{self.path}/{folder}") < limit
 
-    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
-        """The current rows, or only those in some ``parts``."""
-        manifest = self.manifest()
-        reader = self.spark.read.schema(self._schema(manifest))
-        chosen = manifest["parts"] if parts is None else parts
-        return reader.parquet(*[as_pattern(f"{self.path}/{part}") for part in chosen])
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._read(self.parts())
+
+    def as_sql(self) -> str:
+        """A query for the current rows that needs nothing but Spark."""
+        parts = self.parts()
+        folders = as_pattern(self.path) + "/{" + ",".join(parts) + "}"
+        return f"{_select_from(folders, schemas_may_differ=len(parts) > 1)} WHERE NOT {_in_files(parts)}"
 
-    def files(self) -> str:
-        """A pattern for the files of the current version."""
-        return as_pattern(self.path) + "/{" + ",".join(self.parts()) + "}"
+    def split(self, file_paths: Iterable[str]) -> tuple[DataFrame, Parts]:
+        """The rows of some files, to be rewritten, and the parts that make up the rest of the table.
+
+        A small newest part is handed out as well, so that a run of small merges leaves no trail of small files.
+        """
+        rest = self.parts()
+        chosen: Parts = {}
+        for path in file_paths:
+            *_, folder, name = path.split("/")
+            chosen.setdefault(folder, []).append(name)
+        *_, newest = rest
+        if self.is_small(newest):
+            chosen[newest] = sorted(set(names_in(self.spark, f"{self.path}/{newest}", "*.parquet")) - set(rest[newest]))
+
+        for folder, names in chosen.items():
+            rest[folder] += names
+            if len(rest[folder]) == count_in(self.spark, f"{self.path}/{folder}", "*.parquet"):
+                del rest[folder]
+        return self._scan(chosen).where(_in_files(chosen)), rest
 
     def unused_folders(self) -> list[str]:
         """The folders that only earlier versions or failed writes have rows in."""
-        used = {part.partition("/")[0] for part in self.parts()}
-        return [f"{self.path}/{name}" for name in names_in(self.spark, self.path, "rows-*") if name not in used]
+        parts = self.parts()
+        return [f"{self.path}/{name}" for name in names_in(self.spark, self.path, "rows-*") if name not in parts]
 
     def last_batch(self, writer: str) -> int | None:
         """The number of the last batch taken from ``writer``, if any."""
@@ -151,21 +178,18 @@ class Table(_StoredTable):
         """Add ``rows``, which may have new columns. Threads may append side by side."""
         if self.has(batch):
             return
-        part = self._write(rows)
+        written = self._write(rows)
         with _appending:
             manifest = self.manifest()
-            parts = [*manifest.get("parts", []), part]
-            self._switch(manifest, self._widened(manifest, rows.schema), parts, batch)
-            older, newest = parts[:-COMPACT_AFTER], parts[-COMPACT_AFTER:]
-            if len(newest) == COMPACT_AFTER and all(map(self.is_small, newest)):
-                self.replace(self.read(newest).hint("rebalance"), keep=older)
+            self._switch(manifest, self._widened(manifest, rows.schema), manifest.get("parts", {}) | written, batch)
+            self._compact()
 
     def replace(
         self,
         rows: DataFrame,
         batch: Batch | None = None,
         *,
-        keep: Sequence[str] = (),
+        keep: Parts | None = None,
         audit: Callable[[], None] | None = None,
     ) -> None:
         """Put ``rows`` in place of everything but the parts to ``keep``.
@@ -175,21 +199,48 @@ class Table(_StoredTable):
         if self.has(batch):
             return
         manifest = self.manifest()
-        part = self._write(rows)
+        written = self._write(rows)
         if audit:
             audit()
-        self._switch(manifest, self._widened(manifest, rows.schema) if keep else rows.schema, [*keep, part], batch)
+        if keep:
+            self._switch(manifest, self._widened(manifest, rows.schema), keep | written, batch)
+        else:
+            self._switch(manifest, rows.schema, written, batch)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Replace the table with ``rows`` and read them back."""
         self.replace(rows)
         return self.read()
 
-    def _write(self, rows: DataFrame) -> str:
-        part = f"rows-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{part}")
-        return part
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema(self.manifest()))
+        return reader.parquet(*[as_pattern(f"{self.path}/{folder}") for folder in folders])
 
-    def _switch(self, previous: dict, schema: StructType, parts: list[str], batch: Batch | None) -> None:
+    def _read(self, parts: Parts) -> DataFrame:
+        rows = self._scan(parts)
+        return rows.where(f"NOT {_in_files(parts)}") if any(parts.values()) else rows
+
+    def _write(self, rows: DataFrame) -> Parts:
+        folder = f"rows-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        return {folder: []}
+
+    def _switch(self, previous: dict, schema: StructType, parts: Parts, batch: Batch | None) -> None:
         batches = previous.get("batches", {}) | ({batch.writer: batch.number} if batch else {})
         self._commit(previous, schema, parts=parts, batches=batches)
+
+    def _compact(self) -> None:
+        parts = list(self.parts().items())
+        older, newest = dict(parts[:-COMPACT_AFTER]), dict(parts[-COMPACT_AFTER:])
+        if len(newest) == COMPACT_AFTER and all(map(self.is_small, newest)):
+            self.replace(self._read(newest).hint("rebalance"), keep=older)
+
+
+def _select_from(files: str, *, schemas_may_differ: bool) -> str:
+    return f"SELECT * FROM parquet.{quoted(files)} WITH ('mergeSchema' = '{schemas_may_differ}')"
+
+
+def _in_files(files: Parts) -> str:
+    """A condition that holds for the rows of the named files. Spark applies it to the listing, before any is opened."""
+    names = ", ".join(f"'{name}'" for names in files.values() for name in names)
+    return f"_metadata.file_name IN ({names})" if names else "false"

@@ -15,9 +15,9 @@ from tierflow.plans import entities
 from tierflow.plans.layers import Layers
 from tierflow.plans.warehouse import open_layers
 from tierflow.session import cached, concurrently, new_folder
+from tierflow.sources.batches import drain
 from tierflow.sources.merge import merge
 from tierflow.sources.tables import Batch, Table
-from tierflow.streaming.batches import drain
 
 _SALE = ("transaction_id", "customer_id", "_row_hash", "_ingested_at")
 
@@ -42,7 +42,7 @@ class CustomerMatcher:
         self._drop_settled()
         sales, customers = entities.transactions(), entities.customers()
         sold = conform.typed(layers.raw_stream(sales), sales).dropna(subset="customer_id").select(*_SALE)
-        signed_up = conform.checked(layers.raw_stream(customers), customers).where("_is_valid")
+        signed_up = conform.checked(layers.raw_stream(customers), customers, parents={}).where("_is_valid")
         both = sold.unionByName(signed_up.select("customer_id", "_ingested_at"), allowMissingColumns=True)
         drain(both, self._target, "matching", self._handle)
 

@@ -20,18 +20,18 @@ from tierflow.plans.layers import Layers
 from tierflow.plans.silver import Silver
 from tierflow.plans.warehouse import open_layers
 from tierflow.session import cached, new_folder
+from tierflow.sources.batches import Handler, drain
 from tierflow.sources.merge import merge, unseen
 from tierflow.sources.tables import Batch, Table
-from tierflow.streaming.batches import Handler, drain
 
 
 def drain_checked_sales(layers: Layers, target: str, name: str, handle: Handler) -> None:
     """Hand each batch of waiting sales to ``handle``, typed and judged against the clean shops and customers."""
     sales = entities.transactions()
-    keys_of = layers.parent_keys(sales)
+    parents = layers.parent_keys(sales)
 
     def check_and_handle(raw: DataFrame, batch: Batch) -> None:
-        handle(conform.checked(raw, sales, keys_of), batch)
+        handle(conform.checked(raw, sales, parents), batch)
 
     drain(layers.raw_stream(sales), target, name, check_and_handle)
 
