@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql, values
 from tests.landing import CARD, customer, parents, sale, shop, supplier
+from tests.stopping import Stopped, stopping_after
 from tierflow.definitions import definition
 from tierflow.operators import conform, rules
 from tierflow.operators.rules import Rule
 from tierflow.plans import cleaning, entities
 from tierflow.plans.layers import Layers
 from tierflow.plans.silver import Silver
+from tierflow.sources.landing import BATCH_BYTES_SETTING
 
 
 @pytest.mark.usefixtures("spark")
@@ -93,6 +95,21 @@ def test_a_bad_update_is_quarantined_and_leaves_the_good_version(spark, landing,
     assert counts == [(1, 0, 1)] * 10 + [(2, 0, 1)] * 10 + [(3, 0, 2)] * 9 + [(3, 2, 0)]
 
 
+@pytest.mark.parametrize("commits", [12, 13], ids=["before the last merge", "after it"])
+def test_a_backlog_of_many_batches_costs_two_merges_even_if_stopped(spark, landing, target, configure, commits):
+    configure(BATCH_BYTES_SETTING, 1)
+    for day in (2, 3, 1):
+        landing.deliver(supplier(0, f"2024-04-0{day}", name=f"Mill {day}"), supplier(day))
+    with stopping_after(commits), pytest.raises(Stopped):
+        cleaning.clean_suppliers(spark, landing.path, target)
+
+    clean = cleaning.clean_suppliers(spark, landing.path, target)
+    assert values(clean, "supplier_id", "supplier_name") == [(0, "Mill 3"), (1, "Mill"), (2, "Mill"), (3, "Mill")]
+    silver = Silver(spark, target)
+    assert silver.table(entities.suppliers()).version() == 2
+    assert silver.backlog(entities.suppliers()).read().isEmpty()
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("job", [cleaning.checked_transactions, cleaning.clean_franchises])
 def test_parents_too_large_to_broadcast_give_the_same_verdicts(spark, awkward, job):

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, run_sql, values
 from tests.landing import CARD, customer, parents, sale, shop, supplier
 from tierflow.definitions import definition
-from tierflow.models.demand import product_demand_forecast
+from tierflow.models.demand import product_demand_forecast, product_demand_outlook
 from tierflow.models.price_limits import learned_price_limits
-from tierflow.models.propensity import customer_return_propensity
+from tierflow.models.propensity import customer_return_outlook, customer_return_propensity
 from tierflow.models.recommendations import product_recommendations
 from tierflow.models.rule_suggestions import suggest_quality_rules
 from tierflow.models.segments import FEATURES, customer_segments, with_segment
@@ -131,6 +131,20 @@ def test_held_out_sales_do_not_move_a_prediction(spark, landing, model, outcome)
     assert_same_rows(model(spark, landing.deliver(*rush)).drop(*outcome), before)
 
 
+@pytest.mark.parametrize(
+    ("outlook", "back_test", "end_of_horizon"),
+    [
+        (product_demand_outlook, product_demand_forecast, "2024-06-06"),
+        (customer_return_outlook, customer_return_propensity, "2024-06-13"),
+    ],
+)
+def test_an_outlook_is_what_the_back_test_later_judges(spark, landing, outlook, back_test, end_of_horizon):
+    predicted = outlook(spark, landing.deliver(*regular_trade())).drop("recency_days").toArrow()
+    later = landing.deliver(sale(-1, end_of_horizon, datetime=end_of_horizon))
+    assert predicted.num_rows
+    assert_same_rows(back_test(spark, later).select(*predicted.column_names), predicted)
+
+
 def test_segments_are_tight_and_the_stored_model_assigns_the_same(spark, sample, target, clean_sales):
     result = customer_segments(spark, sample, target)
     customers = result.toPandas().set_index("customer_id")

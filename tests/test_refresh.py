@@ -14,7 +14,7 @@ from tierflow.jobs import all_jobs
 from tierflow.plans import entities, reports
 from tierflow.plans.refresh import refresh, refresh_incremental
 from tierflow.plans.warehouse import Warehouse
-from tierflow.sources.landing import ARRIVAL, TABLE_NAME_SETTING
+from tierflow.sources.landing import ARRIVAL, BATCH_BYTES_SETTING, TABLE_NAME_SETTING
 
 
 def assert_reports_follow_from(warehouse: Warehouse, source: str) -> None:
@@ -62,16 +62,12 @@ def test_jobs_give_the_same_from_the_stored_tables(spark, stocked, awkward, name
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_corrections_late_sales_and_moved_shops_restate_old_days(spark, landing, target):
+def test_corrections_late_sales_and_moved_shops_restate_old_days(spark, landing, target, configure):
     first = [sale(day, "2024-04-10", franchiseid=1 + day // 4, datetime=f"2024-04-0{day}") for day in range(1, 6)]
     refresh(spark, landing.deliver(*parents(), shop(2), *first, sale(7, "2024-04-10", price="25")), target, ARRIVAL)
-    landing.deliver(
-        sale(1, "2024-05-01", datetime="2024-04-09"),
-        sale(6, "2024-05-01", datetime="2024-04-02"),
-        sale(7, "2024-05-01", price="2.50"),
-        shop(1, "2024-05-01", name="Renamed"),
-        shop(2, "2024-05-01", country="Japan"),
-    )
+    configure(BATCH_BYTES_SETTING, 1)
+    landing.deliver(sale(6, "2024-05-01"), sale(7, "2024-05-01", price="2.50"), shop(1, "2024-05-01", name="Renamed"))
+    landing.deliver(sale(1, "2024-05-01", datetime="2024-04-09"), shop(2, "2024-05-01", country="Japan"))
     warehouse = refresh(spark, landing.path, target, ARRIVAL)
     assert_reports_follow_from(warehouse, landing.path)
     assert sorted(warehouse.changed_days.since(0)) == [date(2024, 4, day) for day in (1, 2, 4, 5, 9)]

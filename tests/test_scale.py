@@ -14,6 +14,8 @@ from tierflow.operators.ordered import with_previous
 from tierflow.operators.ranking import with_standing
 from tierflow.plans import entities
 from tierflow.plans.layers import Layers
+from tierflow.sources.batches import drain
+from tierflow.sources.landing import stream_source
 
 ROWS = 120_000
 
@@ -51,6 +53,14 @@ def test_a_hot_key_is_split_even_against_a_table_just_grouped_by_it(skewed):
     assert_spread_over_tasks(lookup(skewed, skewed.groupBy("key").count(), "key"))
 
 
+def test_a_hot_key_is_split_within_the_batch_of_a_stream_too(spark, skewed, tmp_path, target):
+    def handle(rows: DataFrame, _) -> None:
+        assert_spread_over_tasks(lookup(rows, rows.groupBy("key").count(), "key"))
+
+    skewed.write.parquet(f"{tmp_path}/events.parquet")
+    drain(stream_source(spark, str(tmp_path), "events"), target, "events", handle)
+
+
 def test_ranking_does_not_gather_tied_rows(skewed):
     assert_spread_over_tasks(with_standing(skewed, "key"))
 

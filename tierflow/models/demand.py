@@ -42,12 +42,25 @@ def forecast_week(history: DataFrame, weekly_decay: float = 0.75) -> DataFrame:
     )
 
 
+def _daily_units(spark: SparkSession, source: str) -> DataFrame:
+    layers = open_layers(spark, source)
+    return layers.reusable(layers.report(PRODUCT_DAILY).select(*_SERIES, "sales_date", "units_sold"))
+
+
+@job
+def product_demand_outlook(spark: SparkSession, source: str) -> DataFrame:
+    """Forecast the seven days after the latest sale from all sales so far, for planning the baking."""
+    daily = _daily_units(spark, source)
+    week_ahead = daily.select(F.date_add(F.max("sales_date"), WEEK))
+    day = F.date_sub(week_ahead.scalar(), "age_days").alias("sales_date")
+    return forecast_week(with_age(daily, "sales_date", as_of=week_ahead)).select(*_SERIES, day, "predicted_units")
+
+
 @job
 def product_demand_forecast(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Forecast the latest week from the days before it, beside what was sold and what sold a week earlier."""
     target = target or new_folder(spark, "demand")
-    layers = open_layers(spark, source)
-    daily = layers.reusable(layers.report(PRODUCT_DAILY).select(*_SERIES, "sales_date", "units_sold"))
+    daily = _daily_units(spark, source)
     aged = with_age(daily, "sales_date")
     is_held_out = F.col("age_days") < WEEK
 

@@ -57,14 +57,29 @@ def area_under_roc(rows: DataFrame, scores: dict[str, Column], label: str) -> Da
     return areas.agg(*[F.max(F.when(F.col("scorer") == name, F.col("area"))).alias(name) for name in scores])
 
 
+def _customer_days(spark: SparkSession, source: str) -> DataFrame:
+    """Each customer's sales per day, aged from the latest sale to anyone, guests included."""
+    sales = open_layers(spark, source).sales
+    daily = materialize(sales.groupBy("customer_id", "txn_date").agg(F.count("*").alias("sales")))
+    return with_age(daily, "txn_date").dropna(subset="customer_id")
+
+
+@job
+def customer_return_outlook(spark: SparkSession, source: str, horizon_days: int = 14) -> DataFrame:
+    """Give every customer their chance of buying in the coming ``horizon_days``, to choose whom to win back."""
+    days = _customer_days(spark, source)
+    probability = fit_probability(materialize(customers_before(days, horizon_days, horizon_days)))
+    return customers_before(days, 0, horizon_days).select(
+        "customer_id", "prior_transactions", "recency_days", probability.alias("return_probability")
+    )
+
+
 @job
 def customer_return_propensity(
     spark: SparkSession, source: str, target: str | None = None, horizon_days: int = 14
 ) -> DataFrame:
     """Predict who buys in the latest ``horizon_days``, having learned from who returned in the period before."""
-    sales = open_layers(spark, source).sales
-    daily = materialize(sales.groupBy("customer_id", "txn_date").agg(F.count("*").alias("sales")))
-    days = with_age(daily, "txn_date").dropna(subset="customer_id")
+    days = _customer_days(spark, source)
     probability, held_out = concurrently(
         spark,
         [

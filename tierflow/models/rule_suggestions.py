@@ -54,21 +54,22 @@ def _step(number: Column) -> Column:
 def _class_counts(layers: Layers, cutoff: datetime) -> DataFrame:
     """``history`` and ``recent`` rows per column, ``rule_kind`` and ``class``."""
     value, name = F.col("value"), F.lower("column_name")
-    # Sensitive values must not end up in a rule, and ids only ever outgrow their range.
-    is_open = ~name.isin([column for entity in entities.all_entities() for column in entity.sensitive])
-    is_measured = is_open & ~name.endswith("id")
+    # Of an id only its presence matters, so all ids count as one value. Sensitive values must not end up in a rule.
+    is_id = name.endswith("id")
+    counted_value = F.when(is_id & (F.trim(value) != ""), "id").otherwise(blank_to_null(value))
+    is_measured = ~is_id & ~name.isin([column for entity in entities.all_entities() for column in entity.sensitive])
     number = F.when(is_measured, _as_number(value))
     classes = {
         "not_null": F.when(value.isNull(), "blank").otherwise("filled"),
         "allowed_values": F.when(is_measured, F.upper(value)),
-        "pattern": _shape(value),
+        "pattern": F.when(~is_id, _shape(value)),
         "range": (F.floor(number / _step(number)) * _step(number)).cast("bigint").cast("string"),
     }
     sorted_into = F.map_from_arrays(F.lit(list(classes)), F.array(*classes.values()))
     is_history = F.col("_ingested_at") < F.lit(cutoff)
     return (
         source_cells(layers, "_ingested_at")
-        .groupBy(*COLUMN, blank_to_null("value").alias("value"))
+        .groupBy(*COLUMN, counted_value.alias("value"))
         .agg(F.count_if(is_history).alias("history"), F.count_if(~is_history).alias("recent"))
         .select(*COLUMN, "history", "recent", F.explode(sorted_into).alias("rule_kind", "class"))
         .dropna(subset="class")

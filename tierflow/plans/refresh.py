@@ -58,8 +58,8 @@ def load_sources(warehouse: Warehouse, landing: Layers) -> None:
         warehouse.raw_table(entity).ingest(landing.raw_stream(entity))
 
     def clean(entity: Entity) -> None:
-        keep = partial(_keep, warehouse, entity)
-        warehouse.silver.route(warehouse.raw_stream(entity), entity, warehouse.parent_keys(entity), keep)
+        upsert = partial(_upsert, warehouse, entity)
+        warehouse.silver.load(warehouse.raw_stream(entity), entity, warehouse.parent_keys(entity), upsert)
 
     def ingest_and_clean(*in_order: Entity) -> None:
         concurrently(spark, [partial(ingest, entity) for entity in in_order])
@@ -82,7 +82,7 @@ def release_sales(warehouse: Warehouse) -> None:
     sales = entities.transactions()
     released = releasable(warehouse.quarantine(), warehouse.raw(sales), sales, warehouse.parent_keys(sales))
     if not released.isEmpty():
-        _keep(warehouse, sales, released.select(*sales.stored_columns))
+        _upsert(warehouse, sales, released.select(*sales.stored_columns))
         take_out(warehouse.silver.quarantine, released)
 
 
@@ -99,7 +99,8 @@ def publish_reports(warehouse: Warehouse) -> None:
         concurrently(warehouse.spark, [partial(bring_up_to_date, report) for report in stage])
 
 
-def _keep(warehouse: Warehouse, entity: Entity, valid_rows: DataFrame, batch: Batch | None = None) -> None:
+def _upsert(warehouse: Warehouse, entity: Entity, valid_rows: DataFrame, batch: Batch | None = None) -> None:
+    """Merge valid rows, having noted which days of the published reports that changes."""
     if any(warehouse.report_table(report).exists() for report in ALL_REPORTS):
         warehouse.changed_days.note(entity, valid_rows, batch)
     warehouse.silver.upsert(entity, valid_rows, batch)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +32,23 @@ class Silver:
         """The clean table of ``entity``."""
         return Table(self.spark, f"{self.folder}/clean_{entity.name}", entity.description, "silver")
 
-    def load(self, raw: DataFrame, entity: Entity, parents: ParentKeys) -> Table:
-        """Judge the waiting rows of a raw stream and upsert the valid ones into the clean table."""
-        self.route(raw, entity, parents, partial(self.upsert, entity))
+    def backlog(self, entity: Entity) -> Table:
+        """Where valid rows wait for the end of a run that has many batches."""
+        return Table(self.spark, f"{self.folder}/backlog_{entity.name}", "Valid rows that are not merged yet", "silver")
+
+    def load(self, raw: DataFrame, entity: Entity, parents: ParentKeys, upsert: Handler | None = None) -> Table:
+        """Judge the waiting rows of a raw stream and merge the valid ones into the clean table.
+
+        A merge rewrites files, so only the first batch is merged at once. The others are collected and merged
+        together. ``upsert`` stands in for :meth:`upsert` where a caller has more to do for each merge.
+        """
+        upsert = upsert or partial(self.upsert, entity)
+        backlog = self.backlog(entity)
+        destinations = chain([upsert], repeat(backlog.append))
+        self.route(raw, entity, parents, lambda valid_rows, batch: next(destinations)(valid_rows, batch))
+        if backlog.parts():
+            upsert(backlog.read(), Batch(backlog.name, backlog.version()))
+            backlog.clear()
         return self.table(entity)
 
     def upsert(self, entity: Entity, valid_rows: DataFrame, batch: Batch | None = None) -> None:

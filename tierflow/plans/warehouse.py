@@ -64,7 +64,8 @@ class Warehouse(Layers):
         """Other generations and superseded versions of this one's tables. A running refresh's work is listed too."""
         generations = names_in(self.spark, self.location, "generation-*")
         unused = [f"{self.location}/{name}" for name in generations if name != self.generation]
-        for table in (*self.tables(), self.log.table, self.changed_days.table):
+        backlogs = map(self.silver.backlog, entities.all_entities())
+        for table in (*self.tables(), *backlogs, self.log.table, self.changed_days.table):
             if isinstance(table, Table):
                 unused += table.unused_folders()
         return unused

@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegralType
 
 from tierflow.operators.joins import lookup
 from tierflow.operators.latest import compare_versions, latest_per_key
-from tierflow.session import cached
+from tierflow.session import materialize
 from tierflow.sources.tables import Batch, Parts, Table
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -33,10 +33,10 @@ def merge(table: Table, rows: DataFrame, key: Sequence[str], combine: Combine, b
     elif _is_small(table):
         table.replace(combine(table.read().unionByName(rows, allowMissingColumns=True)), batch)
     else:
-        with cached(combine(rows)) as load:
-            touched, untouched = split_by_keys(table, load, key)
-            together = touched.unionByName(load, allowMissingColumns=True).repartitionByRange(*key)
-            table.replace(combine(together).sortWithinPartitions(*key), batch, keep=untouched)
+        load = materialize(combine(rows))
+        touched, untouched = split_by_keys(table, load, key)
+        together = touched.unionByName(load, allowMissingColumns=True).repartitionByRange(*key)
+        table.replace(combine(together).sortWithinPartitions(*key), batch, keep=untouched)
 
 
 def upsert(

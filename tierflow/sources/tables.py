@@ -207,6 +207,11 @@ class Table(_StoredTable):
         else:
             self._switch(manifest, rows.schema, written, batch)
 
+    def clear(self) -> None:
+        """Make a new version without rows."""
+        manifest = self.manifest()
+        self._switch(manifest, self._schema(manifest), {}, None)
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Replace the table with ``rows`` and read them back."""
         self.replace(rows)
