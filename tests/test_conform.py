@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql, values
-from tests.landing import CARD, customer, parents, sale, shop, supplier
+from tests.landing import CARD, customer, parents, sale, shop, supplier, utc
 from tests.stopping import Stopped, stopping_after
 from tierflow.definitions import definition
+from tierflow.functions.parsing import to_id, to_int
 from tierflow.operators import conform, rules
 from tierflow.operators.rules import Rule
 from tierflow.plans import cleaning, entities
@@ -51,6 +53,23 @@ def test_rules_see_the_enrichment_but_the_clean_table_does_not(spark, landing):
     assert "_letters" not in clean.columns
 
 
+def test_a_new_entity_can_refer_to_a_built_in_one(spark, landing, target):
+    ovens = conform.Entity(
+        name="ovens",
+        source="raw_ovens",
+        key=["oven_id"],
+        columns={"oven_id": to_id("id"), "franchise_id": to_id("shop"), "decks": to_int("decks")},
+        rules=[rules.not_null("oven_id"), rules.known("shop_known", "franchise_id", entities.franchises())],
+        warnings=[Rule("few_decks", "decks <= 6")],
+    )
+    delivered = {"id": [1, 2, 3], "shop": [1, 1, 9], "decks": ["2", "7", "2"], "_arrived_at": [utc("2024-05-01")] * 3}
+    landing.add(ovens.source, pa.table(delivered))
+    layers, silver = Layers(spark, landing.deliver(shop(1))), Silver(spark, target)
+    clean = silver.load(layers.raw_stream(ovens), ovens, layers.parent_keys(ovens)).read()
+    assert values(clean, "oven_id", "_dq_warnings") == [(1, []), (2, ["few_decks"])]
+    assert values(silver.quarantine.read(), "entity", "record_key") == [("ovens", "3")]
+
+
 def test_each_sale_lists_the_rules_it_fails_in_declared_order(spark, landing):
     cases = [
         ({}, ""),

@@ -116,6 +116,14 @@ def test_recommendations_run_out_with_the_range(spark, landing):
     assert values(product_recommendations(spark, source), "customer_id", "position", "product") == [(2, 1, "bun")]
 
 
+def test_a_customer_who_has_nearly_everything_is_offered_the_rest(spark, landing):
+    nearly_everything = [sale(key, product=f"Bun {key}") for key in range(300)]
+    rest = [sale(key, customerid=2, product=f"Tart {key}") for key in (301, 302)]
+    source = landing.deliver(*parents(), customer(2), *nearly_everything, *rest, sale(400, datetime="2024-05-01"))
+    offers = product_recommendations(spark, source).where("customer_id = 1")
+    assert values(offers, "position", "product") == [(1, "Tart 301"), (2, "Tart 302")]
+
+
 @pytest.mark.parametrize(
     ("model", "outcome"),
     [

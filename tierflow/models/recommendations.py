@@ -26,6 +26,8 @@ _FEATURES = 2048
 _PRIOR_MEMBERS = 10
 # The cluster of everyone, whose ranking is plain popularity.
 _EVERYONE = -1
+# A ranking is gone through in stretches, so that a customer who has bought nearly everything is spread over tasks.
+_PLACES_PER_STRETCH = 128
 
 
 def taste_clusters(bought: DataFrame, tastes: int, seed: int = 0) -> DataFrame:
@@ -63,7 +65,12 @@ def product_rankings(bought: DataFrame, members: DataFrame, tastes: int) -> Data
 
 def best_unbought(members: DataFrame, rankings: DataFrame, bought: DataFrame, count: int) -> DataFrame:
     """The ``count`` best products of its cluster that each member lacks; they lie within ``owned + count`` places."""
-    places = members.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + count)))
+    first, last = F.col("first"), F.col("owned") + count
+    places = (
+        members.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_STRETCH))))
+        .repartition("customer_id", "first")
+        .withColumn("place", F.explode(F.sequence(first, F.least(first + _PLACES_PER_STRETCH - 1, last))))
+    )
     offers = lookup(places, rankings, ["taste", "place"], "inner").join(bought, ["customer_id", "product"], "left_anti")
     return first_per_key(offers, ["customer_id", "taste"], ["place"], count)
 
@@ -89,7 +96,9 @@ def product_recommendations(
     rankings = store_learned(
         product_rankings(bought, members, tastes), target, "taste_rankings", "The products ranked for each taste"
     )
-    with_baseline = members.unionByName(members.withColumn("taste", F.lit(_EVERYONE)))
+    # The baseline serves only for counting hits, which a customer who did not come back cannot have.
+    returning = members.join(later.select("customer_id").distinct(), "customer_id", "left_semi")
+    with_baseline = members.unionByName(returning.withColumn("taste", F.lit(_EVERYONE)))
     offers = materialize(best_unbought(with_baseline, rankings, bought, count))
 
     is_baseline = F.col("taste") == _EVERYONE

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from itertools import chain, repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +43,16 @@ class Silver:
         """
         upsert = upsert or partial(self.upsert, entity)
         backlog = self.backlog(entity)
-        destinations = chain([upsert], repeat(backlog.append))
-        self.route(raw, entity, parents, lambda valid_rows, batch: next(destinations)(valid_rows, batch))
+        handled: list[Batch] = []
+
+        def keep(valid_rows: DataFrame, batch: Batch) -> None:
+            if handled:
+                backlog.append(valid_rows, batch)
+            else:
+                upsert(valid_rows, batch)
+            handled.append(batch)
+
+        self.route(raw, entity, parents, keep)
         if backlog.parts():
             upsert(backlog.read(), Batch(backlog.name, backlog.version()))
             backlog.clear()

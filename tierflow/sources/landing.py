@@ -38,7 +38,7 @@ def stream_source(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The deliveries as a stream, with the schema that the source has now."""
     name = _name_at_source(spark, name)
     if source.startswith(CATALOG):
-        # Delta Lake tables then pass over commits that rewrite rows; file tables ignore the option.
+        # A table format that knows the option passes over commits that rewrite rows; file tables ignore it.
         return _in_batches(spark).option("skipChangeCommits", True).table(_qualified(source, name))
     path = f"{source}/{name}.parquet"
     # A stream cannot watch a single file, but it can watch a pattern that matches only that file.
