@@ -8,17 +8,17 @@ from tierflow.analytics.products import product_spelling_variants
 from tierflow.quality.feeds import delivery_volume_alerts, sale_corrections, suspected_double_charges
 
 
-def test_a_day_without_deliveries_is_reported(spark, landing):
-    volumes = [12, 12, 12, 0, 3, 4, 37, 1]
+def test_odd_days_are_reported_but_not_those_after_the_initial_load(spark, landing):
+    volumes = [500, 12, 12, 12, 0, 3, 4, 37, 1]
     source = landing.deliver(*[sale(1, f"2024-05-0{day}") for day, rows in enumerate(volumes, 1) for _ in range(rows)])
     days = values(delivery_volume_alerts(spark, source), "arrival_date", "row_count", "status")
     assert [rows for _, rows, _ in days] == volumes
-    assert [status for *_, status in days] == ["unjudged", "ok", "ok", "silent", "low", "ok", "high", "unjudged"]
+    assert [status for *_, status in days] == ["unjudged"] * 3 + ["ok", "silent", "low", "ok", "high", "unjudged"]
 
 
 def test_a_long_outage_does_not_become_the_norm(spark, landing):
-    source = landing.deliver(*[sale(1, "2024-05-01")] * 12, sale(2, "2024-05-22"))
-    assert values(delivery_volume_alerts(spark, source), "status") == ["silent"] * 20 + ["unjudged"] * 2
+    source = landing.deliver(*[sale(1, f"2024-05-0{day}") for day in (1, 2, 3)] * 12, sale(2, "2024-05-24"))
+    assert values(delivery_volume_alerts(spark, source), "status") == ["silent"] * 20 + ["unjudged"] * 4
 
 
 def test_a_retry_under_a_new_id_is_suspect_but_a_resend_or_another_card_is_not(spark, landing):

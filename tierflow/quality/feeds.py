@@ -16,6 +16,9 @@ from tierflow.plans import entities
 from tierflow.plans.warehouse import open_layers
 from tierflow.session import materialize
 
+# A source starts with its whole history, and it takes two ordinary days to outvote that one.
+_DAYS_FOR_A_MEDIAN = 3
+
 
 @job
 def delivery_volume_alerts(
@@ -24,8 +27,8 @@ def delivery_volume_alerts(
     """Compare the rows that each source delivered on each day with the median of its last days with deliveries.
 
     Rows that never come fail no rule, so this is what shows an outage. A day is silent without any row, and low or
-    high if it is off by more than ``factor``. It is unjudged if the median is below ``least_rows``, or if it is the
-    latest day, on which deliveries may still come.
+    high if it is off by more than ``factor``. It is unjudged while there is no median yet, if the median is below
+    ``least_rows``, or if it is the latest day, on which deliveries may still come.
     """
     layers = open_layers(spark, source)
     day = [F.col("_source_table").alias("source_table"), utc_day("_ingested_at").alias("arrival_date")]
@@ -38,7 +41,8 @@ def delivery_volume_alerts(
         .select("source_table", F.explode("days").alias("arrival_date"))
     )
     by_day = Window.partitionBy("source_table").orderBy("arrival_date")
-    medians = delivered.withColumn("median", F.percentile("count", 0.5).over(by_day.rowsBetween(1 - baseline_days, 0)))
+    median = F.percentile("count", 0.5).over(by_day.rowsBetween(1 - baseline_days, 0))
+    medians = delivered.withColumn("median", F.when(F.row_number().over(by_day) >= _DAYS_FOR_A_MEDIAN, median))
     latest_median = F.last("median", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     rows, usual = F.col("row_count"), F.col("usual_rows")
     status = (

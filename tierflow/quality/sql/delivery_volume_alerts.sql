@@ -20,8 +20,8 @@ SELECT source_table, arrival_date, row_count, usual_rows,
 FROM (
     SELECT today.source_table, today.arrival_date, as_of,
         ifnull(max(n) FILTER (past.arrival_date = today.arrival_date), 0) AS row_count,
-        list_median((list(n ORDER BY past.arrival_date DESC) FILTER (past.arrival_date < today.arrival_date))[:7])
-            AS usual_rows
+        list(n ORDER BY past.arrival_date DESC) FILTER (past.arrival_date < today.arrival_date) AS earlier,
+        CASE WHEN len(earlier) >= 3 THEN list_median(earlier[:7]) END AS usual_rows
     FROM calendar today
     JOIN delivered past ON past.source_table = today.source_table AND past.arrival_date <= today.arrival_date
     GROUP BY 1, 2, 3
