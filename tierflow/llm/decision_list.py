@@ -7,7 +7,7 @@ information gain, and pruned on the other third (Cohen, "Fast effective rule ind
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -56,19 +56,24 @@ class DecisionList:
 
 
 def learn_decision_list(
-    statistics: Sequence[str], values: np.ndarray, wanted: np.ndarray, min_precision: float = 0.8
+    statistics: Sequence[str], values: np.ndarray, wanted: np.ndarray, min_precision: float = 0.8, margin: float = 0
 ) -> DecisionList:
     """Rules that match the ``wanted`` rows of ``values``, which has one column per name in ``statistics``.
 
     Learning ends with the first rule whose precision on the rows still uncovered, counted with one more hit and one
     more miss, is under ``min_precision``. Without examples of both kinds the list is empty.
+
+    Thresholds are chosen as if the unwanted rows lay ``margin`` of their standard deviations nearer to them. That
+    favours rules which stay clear of unwanted rows that the sample happens to lack.
     """
+    spreads = values[~wanted].std(axis=0) if not wanted.all() else np.zeros(len(statistics))
+    margins = dict(zip(statistics, margin * spreads))
     examples = np.rec.fromarrays([*values.T, wanted], names=[*statistics, "_wanted"])
     rules: list[Rule] = []
     while examples["_wanted"].any():
         by_class = examples[np.argsort(~examples["_wanted"], kind="stable")]
         for_pruning = np.arange(len(by_class)) % 3 == 2
-        rule = _pruned(_grown(by_class[~for_pruning], statistics), by_class[for_pruning])
+        rule = _pruned(_grown(by_class[~for_pruning], margins), by_class[for_pruning])
         covered = _covers(rule, examples)
         if not rule or (examples["_wanted"][covered].sum() + 1) / (covered.sum() + 2) < min_precision:
             break
@@ -81,11 +86,11 @@ def _covers(rule: Rule, examples: np.ndarray) -> np.ndarray:
     return reduce(operator.and_, (part.holds(examples[part.statistic]) for part in rule), np.ones(len(examples), bool))
 
 
-def _grown(examples: np.ndarray, statistics: Sequence[str]) -> Rule:
+def _grown(examples: np.ndarray, margins: Mapping[str, float]) -> Rule:
     """Add the condition that gains most until only wanted examples are covered or nothing gains."""
     rule: Rule = ()
     while not examples["_wanted"].all():
-        found = [_best_threshold(examples, name, comparison) for name in statistics for comparison in _COMPARISONS]
+        found = [_best_threshold(examples, name, side, margins[name]) for name in margins for side in _COMPARISONS]
         if not any(found):
             break
         *_, condition = max(filter(None, found), key=lambda candidate: candidate[:2])
@@ -94,9 +99,12 @@ def _grown(examples: np.ndarray, statistics: Sequence[str]) -> Rule:
     return rule
 
 
-def _best_threshold(examples: np.ndarray, statistic: str, comparison: str) -> tuple[float, float, Condition] | None:
+def _best_threshold(
+    examples: np.ndarray, statistic: str, comparison: str, margin: float
+) -> tuple[float, float, Condition] | None:
     """The gain, the relative gap around the threshold, which settles ties, and the condition."""
-    levels, level = np.unique(examples[statistic], return_inverse=True)
+    nearer = np.where(examples["_wanted"], 0, margin if comparison == ">" else -margin)
+    levels, level = np.unique(examples[statistic] + nearer, return_inverse=True)
     n_wanted, n_all = examples["_wanted"].sum(), len(examples)
     hits, covered = np.bincount(level, examples["_wanted"]).cumsum()[:-1], np.bincount(level).cumsum()[:-1]
     if comparison == ">":

@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 
 from tierflow.llm import arrays
 from tierflow.llm.frames import text_of, text_udf, with_fields
+from tierflow.operators.latest import first_per_key
 
 HASH_BITS = 16
 
-# The shares of these kinds of bytes are statistics, next to five about words and lines.
-_BYTE_KINDS = (bytes(range(65, 91)), b"0123456789", b"#*$%&|<>", b".,;:", b"!?")
-_N_STATISTICS = len(_BYTE_KINDS) + 5
+# The statistics are shares, which mean the same in a text of any length: of these kinds of bytes, of the words that
+# recur within so many words, and of the bytes that start a word.
+_BYTE_KINDS = (bytes(range(65, 91)), b"0123456789", b"#*$%&|<>", b".,;:", b"!?", b"\n")
+_RECURRENCE_REACHES = (1, 8, 64)
+_N_STATISTICS = len(_BYTE_KINDS) + len(_RECURRENCE_REACHES) + 1
 _FEATURES = "struct<slots: array<int>, values: array<float>, statistics: array<float>>"
-_BATCH_SIZE = 64
 
 
 class SparseRows(NamedTuple):
@@ -68,50 +70,62 @@ class FactorisationMachine:
         return (1 + np.tanh(log_odds / 2)) / 2, terms[1:], sums[1:]
 
 
+@dataclass(frozen=True)
+class Training:
+    """AdaGrad on the logistic loss, for ``rank`` factors per feature. The penalties are on squares."""
+
+    rank: int = 4
+    steps: int = 400
+    batch_size: int = 64
+    learning_rate: float = 2.0
+    weight_penalty: float = 1e-5
+    factor_penalty: float = 2e-2
+    seed: int = 0
+
+    def fit(self, features: pa.StructArray, labels: np.ndarray) -> FactorisationMachine:
+        """The model for these examples. Without any, every score is 0.5."""
+        parameters = np.zeros((1 + self.rank, 2**HASH_BITS + _N_STATISTICS), np.float32)
+        if not len(labels):
+            return FactorisationMachine(np.zeros(1), parameters, np.zeros(_N_STATISTICS), np.ones(_N_STATISTICS))
+        random = np.random.default_rng(self.seed)
+        parameters[1:] = random.normal(0, 0.02, parameters[1:].shape)
+        statistics = features.field("statistics").flatten().to_numpy().reshape(-1, _N_STATISTICS).astype(float)
+        bias = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)])
+        model = FactorisationMachine(bias, parameters, statistics.mean(axis=0), statistics.std(axis=0) + 0.01)
+
+        penalties = np.array([[self.weight_penalty]] + [[self.factor_penalty]] * self.rank)
+        squared_gradients = np.full_like(parameters, 1e-2)
+        for _ in range(self.steps):
+            batch = random.integers(len(labels), size=self.batch_size)
+            slots, gradient, bias_gradient = _gradient(model, model.rows(features.take(batch)), labels[batch])
+            gradient += penalties * parameters[:, slots]
+            squared_gradients[:, slots] += np.square(gradient)
+            parameters[:, slots] -= self.learning_rate * gradient / np.sqrt(squared_gradients[:, slots])
+            bias -= self.learning_rate * bias_gradient
+        return model
+
+
 def fit_quality_classifier(
     examples: DataFrame,
     metadata: Sequence[Column | str] = (),
     max_examples: int = 10_000,
-    *,
-    rank: int = 4,
-    steps: int = 400,
-    learning_rate: float = 0.3,
-    penalty: float = 1e-3,
-    seed: int = 0,
+    training: Training = Training(),
     label: str = "quality",
     text: str = "text",
 ) -> FactorisationMachine:
-    """Fit a model with ``rank`` factors to at most ``max_examples`` rows, drawn by a hash of their text.
+    """Fit a model to at most ``max_examples`` rows, drawn by a hash of their content.
 
-    Executors turn the whole texts into features; ``steps`` AdaGrad steps on the logistic loss follow, with an L2
-    ``penalty`` on the hashed features. Rows with a null label are left out. Without examples every score is 0.5.
+    Executors turn the whole texts into features, and only those of the drawn rows are gathered. Rows with a null label
+    are left out, and repeated rows count once. Without examples every score is 0.5.
     """
     columns = text_of(text).alias("text"), _tags(metadata).alias("tags"), F.col(label).cast("double").alias("label")
     labelled = examples.select(*columns).dropna().withColumn("draw", F.xxhash64("text", "tags", "label"))
-    last_draw = labelled.select("draw").orderBy("draw").limit(max_examples).agg(F.max("draw")).first()[0]
-    describe = text_udf(_features, _FEATURES)
-    drawn = labelled.where(F.col("draw") <= F.lit(last_draw)).dropDuplicates(["draw"])
-    sample = drawn.select("draw", "label", describe("text", "tags").alias("features")).toArrow().sort_by("draw")
-    features, labels = sample["features"].combine_chunks(), sample["label"].to_numpy()
-
-    parameters = np.zeros((1 + rank, 2**HASH_BITS + _N_STATISTICS), np.float32)
-    if not len(labels):
-        return FactorisationMachine(np.zeros(1), parameters, np.zeros(_N_STATISTICS), np.ones(_N_STATISTICS))
-    random = np.random.default_rng(seed)
-    parameters[1:] = random.normal(0, 0.02, parameters[1:].shape)
-    statistics = features.field("statistics").flatten().to_numpy().reshape(-1, _N_STATISTICS).astype(float)
-    bias = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)])
-    model = FactorisationMachine(bias, parameters, statistics.mean(axis=0), statistics.std(axis=0) + 0.01)
-
-    squared_gradients = np.full_like(parameters, 1e-3)
-    for _ in range(steps):
-        batch = random.integers(len(labels), size=_BATCH_SIZE)
-        slots, gradient, bias_gradient = _gradient(model, model.rows(features.take(batch)), labels[batch])
-        gradient += penalty * parameters[:, slots] * (slots < 2**HASH_BITS)
-        squared_gradients[:, slots] += np.square(gradient)
-        parameters[:, slots] -= learning_rate * gradient / np.sqrt(squared_gradients[:, slots])
-        bias -= learning_rate * bias_gradient
-    return model
+    last_draw = labelled.select("draw").distinct().orderBy("draw").limit(max_examples).agg(F.max("draw")).first()[0]
+    described = labelled.where(F.col("draw") <= F.lit(last_draw)).select(
+        "draw", "label", text_udf(_features, _FEATURES)("text", "tags").alias("features")
+    )
+    sample = first_per_key(described, ["draw"], ["label"]).toArrow().sort_by("draw")
+    return training.fit(sample["features"].combine_chunks(), sample["label"].to_numpy())
 
 
 def score_quality(
@@ -156,11 +170,14 @@ def _features(texts: pa.Array, tags: pa.Array) -> pa.StructArray:
     data, offsets = arrays.flat_bytes(texts)
     starts, ends, word_offsets = arrays.word_bounds(data, offsets)
     n_texts, n_words, text_of_word = len(texts), np.diff(word_offsets), arrays.owners(word_offsets)
-    per_word = 1 / np.maximum(n_words, 1)
-
-    word_keys = text_of_word << HASH_BITS | arrays.word_hashes(data, starts, ends).view(np.int64) % 2**HASH_BITS
-    keys, counts = np.unique(word_keys, return_counts=True)
-    values = np.sqrt(counts * per_word[keys >> HASH_BITS])
+    n_all, per_word = len(starts), 1 / np.maximum(n_words, 1)
+
+    slots = arrays.word_hashes(data, starts, ends).view(np.int64) % 2**HASH_BITS
+    word_keys, place = np.divmod(np.sort((text_of_word << HASH_BITS | slots) * n_all + np.arange(n_all)), max(n_all, 1))
+    runs = arrays.run_offsets(word_keys)
+    keys = word_keys[runs[:-1]]
+    values = np.sqrt(np.diff(runs) * per_word[keys >> HASH_BITS])
+    since_last = np.where(np.diff(word_keys, prepend=-1) == 0, np.diff(place, prepend=0), np.inf)
     tag_slots = tags.flatten().to_numpy() % 2**HASH_BITS
     tag_keys = np.sort(np.repeat(np.arange(n_texts), pc.list_value_length(tags).to_numpy()) << HASH_BITS | tag_slots)
 
@@ -168,16 +185,9 @@ def _features(texts: pa.Array, tags: pa.Array) -> pa.StructArray:
         table = bytes(byte in kind for byte in range(256))
         return np.diff(np.searchsorted(np.flatnonzero(np.frombuffer(data.tobytes().translate(table), bool)), offsets))
 
-    statistics = np.column_stack(
-        [
-            *(np.sqrt(count_of(kind) / np.maximum(np.diff(offsets), 1)) for kind in _BYTE_KINDS),
-            np.log1p(n_words),
-            np.log1p(n_words / (count_of(b"\n") + 1)),
-            np.log1p(np.bincount(text_of_word, ends - starts, n_texts) * per_word),
-            np.bincount(keys >> HASH_BITS, minlength=n_texts) * per_word,
-            np.bincount(text_of_word[1:], word_keys[1:] == word_keys[:-1], n_texts) * per_word,
-        ]
-    )
+    of_bytes = [count / np.maximum(np.diff(offsets), 1) for count in (*map(count_of, _BYTE_KINDS), n_words)]
+    of_words = [np.bincount(text_of_word, since_last <= reach, n_texts) * per_word for reach in _RECURRENCE_REACHES]
+    statistics = np.sqrt(np.column_stack(of_bytes + of_words))
 
     places = np.searchsorted(keys, tag_keys)
     keys, values = np.insert(keys, places, tag_keys), np.insert(values, places, 1)

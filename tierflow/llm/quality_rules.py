@@ -18,6 +18,8 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = "#*$%&|<>"
+# A learned threshold should lie this many standard deviations beyond the good examples.
+SAFETY_MARGIN = 2.0
 
 _SPACES = " \t\n\x0b\x0c\r"
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -82,7 +84,7 @@ def learn_quality_rules(
     measured = with_statistics(labelled).where(~_base_failed()).select(F.xxhash64("text").alias("draw"), "label", *RATIOS)
     drawn = measured.orderBy("draw", "label").limit(max_examples).drop("draw").collect()
     values = np.array(drawn, float).reshape(-1, 1 + len(RATIOS))
-    return learn_decision_list(list(RATIOS), values[:, 1:], values[:, 0] == 0)
+    return learn_decision_list(list(RATIOS), values[:, 1:], values[:, 0] == 0, margin=SAFETY_MARGIN)
 
 
 def judge_quality(documents: DataFrame, rules: DecisionList, text: str = "text") -> DataFrame:
