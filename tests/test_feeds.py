@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tests.comparing import values
-from tests.landing import parents, sale
+from tests.landing import customer, parents, sale
 from tierflow.analytics.products import product_spelling_variants
 from tierflow.quality.feeds import delivery_volume_alerts, sale_corrections, suspected_double_charges
 
@@ -31,6 +31,12 @@ def test_a_retry_under_a_new_id_is_suspect_but_a_resend_or_another_card_is_not(s
     assert values(suspects, "transaction_id", "earlier_transaction_id", "seconds_apart") == [(2, 1, 60)]
 
 
+def test_two_customers_whose_cards_end_alike_are_not_suspect_but_two_guests_are(spark, landing):
+    named = [sale(1, cardnumber="0000222233334444"), sale(2, customerid=2, cardnumber="0000888877774444")]
+    source = landing.deliver(*parents(), customer(2), *named, *[sale(key, customerid=None) for key in (3, 4)])
+    assert values(suspected_double_charges(spark, source), "transaction_id") == [4]
+
+
 def test_only_lasting_changes_to_cleaned_columns_count_as_corrections(spark, landing):
     source = landing.deliver(
         *parents(),

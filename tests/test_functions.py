@@ -43,6 +43,7 @@ def test_only_plain_spaces_are_trimmed(check):
 
 def test_words_start_after_spaces_only(check):
     check(text.title_case("v"), {" mary-ann  O'NEIL": "Mary-ann  O'neil", "ÉVA ö": "Éva Ö", "a\tb": "A\tb"})
+    check(text.title_case("v"), {"ǆon": "Ǆon", " ": None})
 
 
 def test_masking_keeps_the_last_characters_as_they_are(check):
@@ -63,6 +64,7 @@ def test_whole_numbers(check):
 @pytest.mark.usefixtures("either_sql_mode")
 def test_prices(check):
     readable = {"1.005": "1.01", "-1.005": "-1.01", "2.5e1": "25", ".5": "0.5", "99999999.994": "99999999.99"}
+    readable |= dict.fromkeys(["1e-10000", "0e50", "-7e-99999999999999"], "0") | {"5e-3": "0.01"}
     unreadable = ["99999999.995", "1e999999999", "4,50", "$4.50", "NaN", "１２", None]
     expected = {price: Decimal(value) for price, value in readable.items()} | dict.fromkeys(unreadable)
     check(parsing.to_decimal("v", precision=10), expected)

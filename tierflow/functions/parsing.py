@@ -13,7 +13,8 @@ from tierflow.functions.text import as_text
 
 _WHITE_SPACE = " \t\n\x0b\f\r"
 _INTEGER = r"[+-]?\d++"
-_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?"
+_PLAIN_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
+_NUMBER = _PLAIN_NUMBER + r"(?:[eE][+-]?\d++)?"
 _DATE = r"\d{4}-\d\d?-\d\d?"
 _TO_MINUTE = _DATE + r"[ T]\d\d?:\d\d?"
 _TO_SECOND = _TO_MINUTE + r":\d\d?(?:\.\d++)?"
@@ -42,7 +43,11 @@ def to_int(column: Column | str) -> Column:
 
 def to_decimal(column: Column | str, precision: int, scale: int = 2) -> Column:
     """A decimal number, exponent allowed, with halves rounded away from zero."""
-    return _read(column, _NUMBER, f"decimal({precision},{scale})")
+    text, data_type = as_text(column), f"decimal({precision},{scale})"
+    # Casting would spell out a huge exponent digit by digit, so the magnitude is looked at as a double first.
+    size = F.abs(text.try_cast("double"))
+    bounded = F.when(size < 10.0 ** -(scale + 1), "0").when(size < 10.0**precision, text)
+    return F.when(_is(text, _PLAIN_NUMBER), text).when(_is(text, _NUMBER), bounded).try_cast(data_type)
 
 
 def to_double(column: Column | str) -> Column:

@@ -30,7 +30,10 @@ def lower_case(column: Column | str) -> Column:
 
 def title_case(column: Column | str) -> Column:
     """Trimmed text with one capital at the start of each space-separated word, for names."""
-    return F.initcap(blank_to_null(column))
+    # For some letters, such as the digraph ǆ, the title case of `initcap` is not the capital.
+    words = F.split(lower_case(column), " ")
+    capitalised = F.transform(words, lambda word: F.concat(F.upper(word.substr(1, 1)), F.substr(word, F.lit(2))))
+    return F.array_join(capitalised, " ")
 
 
 def keep_last(column: Column | str, characters: int = 4) -> Column:

@@ -16,6 +16,7 @@ from tierflow.session import new_folder
 
 WEEK = 7
 _SERIES = ["product", "region"]
+_LAST_RESORT = 1e-9
 
 
 def forecast_week(history: DataFrame, weekly_decay: float = 0.75) -> DataFrame:
@@ -23,9 +24,11 @@ def forecast_week(history: DataFrame, weekly_decay: float = 0.75) -> DataFrame:
 
     Most series are too thin to show a weekly rhythm of their own. So the whole chain's units are forecast for each
     weekday, from the days on which it traded, and then shared out as the series have shared the sales so far. In both
-    steps a week weighs ``weekly_decay`` times the next.
+    steps a week weighs ``weekly_decay`` times the next. The latest day may not be over, so it counts only where
+    there is no other to go by.
     """
     weight = F.pow(F.lit(weekly_decay), F.floor(F.col("age_days") / WEEK))
+    weight = F.when(F.col("age_days") == WEEK, _LAST_RESORT).otherwise(weight)
     weighted_units = F.sum(F.col("units_sold") * weight)
     chain = history.groupBy("age_days").agg(F.sum("units_sold").alias("units_sold"))
     weekdays = chain.groupBy((F.col("age_days") % WEEK).alias("weekday")).agg(

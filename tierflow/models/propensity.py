@@ -19,17 +19,22 @@ from tierflow.session import concurrently, materialize, new_folder
 def customers_before(days: DataFrame, cut: int, horizon: int) -> DataFrame:
     """Each customer as they looked ``cut`` days ago, and whether they ``returned`` in the ``horizon`` days after.
 
-    ``days`` has a customer's ``sales`` per ``age_days``. The features look back two horizons at most, so that they mean
-    the same at the cut used for training as at the later one, which has more history behind it.
+    ``days`` has a customer's ``sales`` per ``age_days``. The features are the time since the last visit, the visits in
+    the last two horizons, and all visits and sales per day of the history observed. As rates, these mean the same at
+    the cut used for training as at the later one, which has more history behind it.
     """
     since = F.col("age_days") - cut
     recency = F.min(F.when(since >= 0, since))
     visits = [F.log1p(F.count_if(since.between(0, periods * horizon - 1))) for periods in (1, 2)]
-    customers = days.groupBy("customer_id").agg(
-        F.sum(F.when(since >= 0, F.col("sales"))).alias("prior_transactions"),
+    sales = F.sum(F.when(since >= 0, F.col("sales")))
+    horizons_observed = (F.max("oldest_age") - cut + 1) / horizon
+    rates = [F.log1p(F.try_divide(count, horizons_observed)) for count in (F.count_if(since >= 0), sales)]
+    dated = days.withColumn("oldest_age", days.select(F.max("age_days")).scalar())
+    customers = dated.groupBy("customer_id").agg(
+        sales.alias("prior_transactions"),
         F.bool_or(since.between(-horizon, -1)).alias("returned"),
         recency.alias("recency_days"),
-        F.array(F.least(recency / horizon, F.lit(2.0)), *visits).alias("features"),
+        F.array(F.log1p(recency / horizon), *visits, *rates).alias("features"),
     )
     return customers.dropna(subset="prior_transactions")
 

@@ -6,7 +6,7 @@ computed per pair of customers, per pair of products or per customer and product
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +20,6 @@ from tierflow.operators.periods import with_age
 from tierflow.plans.warehouse import open_layers
 from tierflow.session import materialize, new_folder
 
-# Products are hashed into this many features, which bounds a customer's vector however much they buy.
-_FEATURES = 2048
 # A cluster's purchase rates are drawn towards those of all customers as if it had this many average members more.
 _PRIOR_MEMBERS = 10
 # The cluster of everyone, whose ranking is plain popularity.
@@ -30,19 +28,26 @@ _EVERYONE = -1
 _PLACES_PER_STRETCH = 128
 
 
-def taste_clusters(bought: DataFrame, tastes: int, seed: int = 0) -> DataFrame:
-    """Each customer's ``taste`` and number of ``owned`` products, from distinct ``(customer_id, product)`` rows."""
-    feature = F.pmod(F.xxhash64("product"), F.lit(4 * _FEATURES)).cast("int")
-    per_customer = bought.groupBy("customer_id")
-    profiles = materialize(per_customer.agg(F.collect_set(feature).alias("terms"), F.count("*").alias("owned")))
-    all_alike = profiles.select("customer_id", "owned", F.lit(0).alias("taste"))
-    if profiles.isEmpty():
-        return all_alike
-    counts = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_FEATURES, binary=True).transform(profiles)
+def purchase_vectors(bought: DataFrame) -> DataFrame:
+    """Per customer the number of ``owned`` products and unit ``features``, in which rare products weigh more.
+
+    Every product has a place of its own, so a vector and a cluster's centre are at most as long as the range.
+    """
+    products = bought.groupBy("customer_id").agg(F.collect_set("product").alias("products"))
+    profiles = materialize(products.withColumn("owned", F.size("products").cast("bigint")))
+    names = sorted(name for (name,) in bought.select("product").distinct().collect())
+    counts = CountVectorizerModel.from_vocabulary(names, "products", "counts").transform(profiles)
     weights = IDF(inputCol="counts", outputCol="weights").fit(counts).transform(counts)
-    points = Normalizer(inputCol="weights", outputCol="features").transform(weights)
-    model = fit_k_means(points, tastes, passes=10, seed=seed)
-    return model.transform(points).selectExpr("customer_id", "owned", "prediction AS taste") if model else all_alike
+    return Normalizer(inputCol="weights", outputCol="features").transform(weights)
+
+
+def taste_clusters(bought: DataFrame, tastes: int, max_passes: int, seed: int = 0) -> DataFrame:
+    """Each customer's ``taste`` and number of ``owned`` products, from distinct ``(customer_id, product)`` rows."""
+    if not bought.isEmpty():
+        points = purchase_vectors(bought)
+        if model := fit_k_means(points, tastes, max_passes, seed):
+            return model.transform(points).selectExpr("customer_id", "owned", "prediction AS taste")
+    return bought.groupBy("customer_id").agg(F.count("*").alias("owned"), F.lit(0).alias("taste"))
 
 
 def product_rankings(bought: DataFrame, members: DataFrame, tastes: int) -> DataFrame:
@@ -83,8 +88,12 @@ def product_recommendations(
     count: int = 5,
     tastes: int = 16,
     held_out_days: int = 7,
+    max_passes: int = 100,
 ) -> DataFrame:
-    """Recommend each customer products that are new to them, and count the hits on the held-out latest days."""
+    """Recommend each customer products that are new to them, and count the hits on the held-out latest days.
+
+    Clustering runs until its centres settle, but for ``max_passes`` at most.
+    """
     target = target or new_folder(spark, "recommendations")
     spans = open_layers(spark, source).sales.groupBy("customer_id", "product")
     spans = materialize(spans.agg(F.min("txn_date").alias("first_day"), F.max("txn_date").alias("last_day")))
@@ -92,7 +101,7 @@ def product_recommendations(
     bought = purchases.where(F.datediff("as_of", "first_day") >= held_out_days).select("customer_id", "product")
     later = purchases.where(F.col("age_days") < held_out_days)
 
-    members = materialize(taste_clusters(bought, tastes))
+    members = materialize(taste_clusters(bought, tastes, max_passes))
     rankings = store_learned(
         product_rankings(bought, members, tastes), target, "taste_rankings", "The products ranked for each taste"
     )

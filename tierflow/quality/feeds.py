@@ -62,11 +62,12 @@ def delivery_volume_alerts(
 
 @job
 def suspected_double_charges(spark: SparkSession, source: str, within_seconds: int = 60) -> DataFrame:
-    """List the sales that repeat another's shop, card, product and amount within seconds, but under a new id.
+    """List the sales that repeat another's shop, customer, card, product and amount within seconds under a new id.
 
     A till that retries with a fresh id gets past the deduplication by id. Each suspect names the sale just before it.
+    Only the last four digits of a card are stored, so two guests, who have no customer id, match on those alone.
     """
-    alike = ["franchise_id", "payment_method", "card_last4", "product", "quantity", "total_price"]
+    alike = ["franchise_id", "customer_id", "payment_method", "card_last4", "product", "quantity", "total_price"]
     order = ["txn_ts", "transaction_id"]
     by_card = open_layers(spark, source).sales.where(F.trim("card_last4") != "")
     charges = by_card.select(F.struct(*alike).alias("charge"), *order, F.struct(*order).alias("sale"))

@@ -4,7 +4,7 @@ SELECT transaction_id, lag(transaction_id) OVER alike AS earlier_transaction_id,
 FROM clean_transactions
 WHERE trim(card_last4, ' ') <> ''
 WINDOW alike AS (
-    PARTITION BY franchise_id, payment_method, card_last4, product, quantity, total_price
+    PARTITION BY franchise_id, customer_id, payment_method, card_last4, product, quantity, total_price
     ORDER BY txn_ts, transaction_id
 )
 QUALIFY seconds_apart <= 60
