@@ -50,3 +50,11 @@ def values(rows: DataFrame, *columns: str) -> list:
         key=lambda row: [(value is not None, value) for value in row],
     )
     return [value for (value,) in found] if table.num_columns == 1 else found
+
+
+def files_scanned(rows: DataFrame) -> set[str]:
+    """The files that the plan of ``rows`` is left with after pruning partitions."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    listings = [scan.selectedPartitions().toPartitionArray() for scan in scans if "parquet" in scan.nodeName()]
+    return {file.urlEncodedPath() for listing in listings for file in listing}

@@ -8,12 +8,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.landing import SCHEMAS, Landing
 from tests.odd_rows import ODD_ROWS
 from tierflow.session import build_session
-from tierflow.sources.tables import SMALL_PART_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -57,9 +56,20 @@ def many_partitions(configure: Callable[[str, object], None]) -> None:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Take the paths meant for large data: nothing is broadcast, and no table is small enough to rewrite whole."""
+    """Take the paths meant for large data, where nothing is broadcast."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure(SMALL_PART_SETTING, 0)
+
+
+@pytest.fixture
+def plan_of(capsys: pytest.CaptureFixture, configure: Callable[[str, object], None]) -> Callable[[DataFrame], str]:
+    """The physical plan of a DataFrame as text."""
+    configure("spark.sql.maxMetadataStringLength", 1000)
+
+    def plan_of(rows: DataFrame) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return plan_of
 
 
 @pytest.fixture(scope="session")

@@ -20,6 +20,7 @@ _COLUMNS = {
     "raw_customers": "customerid first_name last_name email_address phone_number address city state country continent"
     " postal_zip_code gender",
     "raw_transactions": f"{_SALE} note",
+    "raw_shipments": "shipmentid franchiseid supplierid datetime ingredient quantity totalprice",
     "transaction_changes": f"commit_id change_type {_SALE} note",
 }
 SCHEMAS = {
@@ -87,6 +88,11 @@ def sale(key: int | None, arrived: str = "2024-05-31", price: str | None = "2.50
     return _row("raw_transactions", usual, arrived, changes)
 
 
+def shipment(key: int | None, arrived: str = "2024-04-02", **changes: object) -> SourceRow:
+    usual = {"shipmentid": key, "franchiseid": 1, "supplierid": 1, "quantity": "4", "totalprice": "84.00"}
+    return _row("raw_shipments", usual, arrived, changes)
+
+
 def change(commit: int, kind: str, key: int | None, **changes: object) -> SourceRow:
     return SourceRow("transaction_changes", {"commit_id": commit, "change_type": kind, **sale(key, **changes).values})
 

@@ -30,8 +30,9 @@ def test_the_clock_is_the_wall_clock_an_instant_or_a_column(text, clock):
 
 def test_a_fixed_date_is_never_assumed(capsys):
     with pytest.raises(SystemExit):
-        parse("refresh_full in")
-    assert "required: --clock" in capsys.readouterr().err
+        parse("late_sales_restatement in")
+    assert "required: --cutoff" in capsys.readouterr().err
+    assert parse("refresh_full in").clock is None
 
 
 def test_the_help_and_the_readme_list_every_job():

@@ -9,11 +9,12 @@ import pytest
 
 from tests.comparing import assert_same_rows, run_sql
 from tests.landing import Landing
+from tierflow import may_2024
 from tierflow.definitions import defined_names, definition
 from tierflow.jobs import all_jobs
 from tierflow.plans.cleaning import quarantine_records
 
-JOBS = all_jobs()
+JOBS = {name: getattr(may_2024, name, job) for name, job in all_jobs().items()}
 DEFINED = [name for name in JOBS if name in defined_names()]
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 

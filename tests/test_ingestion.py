@@ -15,7 +15,7 @@ from tierflow.definitions import definition
 from tierflow.functions.records import fingerprint
 from tierflow.plans import cleaning, entities, ingestion
 from tierflow.sources.landing import read_source
-from tierflow.sources.tables import RawTable
+from tierflow.sources.tables import Table
 
 
 def test_a_rerun_appends_only_what_is_new(spark, landing, target):
@@ -75,7 +75,7 @@ def test_commits_may_come_in_any_order_and_twice(spark, landing, target, order):
 
 def test_the_clean_sales_can_be_rebuilt_from_the_masked_copy(spark, awkward, tmp_path, target):
     ingestion.raw_card_masking(spark, awkward, target)
-    masked = RawTable(spark, f"{target}/masked_transactions").read()
+    masked = Table(spark, f"{target}/masked_transactions").read()
     assert masked.where("length(cardnumber) > 4").isEmpty()
 
     copy = Landing(tmp_path / "copy")

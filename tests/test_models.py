@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, run_sql, values
-from tests.landing import CARD, customer, parents, sale, shop, supplier
+from tests.landing import CARD, customer, parents, sale, shop, supplier, utc
 from tierflow.definitions import definition
+from tierflow.may_2024 import MONTH_START
 from tierflow.models.demand import product_demand_forecast, product_demand_outlook
 from tierflow.models.price_limits import learned_price_limits
 from tierflow.models.propensity import customer_return_outlook, customer_return_propensity
-from tierflow.models.recommendations import product_recommendations
+from tierflow.models.recommendations import product_recommendations, purchase_vectors
 from tierflow.models.rule_suggestions import suggest_quality_rules
 from tierflow.models.segments import FEATURES, customer_segments, with_segment
 from tierflow.models.shop_effects import franchise_revenue_drivers
-from tierflow.plans.period import PERIOD_START
 from tierflow.sources.landing import read_source
 from tierflow.sources.tables import Table
 
@@ -204,20 +205,55 @@ def test_price_limits_are_strict_and_learned_from_earlier_loads_only(spark, land
     history = [sale(-key, "2024-04-03", price) for key, price in enumerate(["1", "2", "3", "4", "5", "6"], start=1)]
     judged = [sale(key, price=price) for key, price in enumerate(["0.99", "1.00", "9.00", "9.01"], start=1)]
     source = landing.deliver(*parents(), *history, *judged, sale(5, product="bun"))
-    verdicts = values(learned_price_limits(spark, source, target), "transaction_id", "verdict")
+    verdicts = values(learned_price_limits(spark, source, MONTH_START, target), "transaction_id", "verdict")
     assert verdicts == [(1, "low"), (2, "ok"), (3, "ok"), (4, "high"), (5, "unknown")]
     assert values(stored(spark, target, "usual_prices")) == [("Bun", 3)]
 
 
 def test_suggested_rules_fail_as_many_rows_as_they_say(spark, awkward):
-    suggestions = suggest_quality_rules(spark, awkward).toPandas()
+    suggestions = suggest_quality_rules(spark, awkward, MONTH_START).toPandas()
     assert set(suggestions.rule_kind) == {"not_null", "range", "allowed_values", "pattern"}
     assert not suggestions.condition.str.contains(CARD).any()
     conditions = suggestions[suggestions.source_table == "raw_transactions"].set_index("rule").condition
     assert conditions["paymentmethod_allowed_values"].endswith("IN ('AMEX', 'MASTERCARD', 'VISA')")
 
-    is_history = F.col("_arrived_at") < F.lit(PERIOD_START)
+    is_history = F.col("_arrived_at") < F.lit(MONTH_START)
     for table, rules in suggestions.groupby("source_table"):
         failures = F.array(*[F.count_if(~F.expr(condition).eqNullSafe(True)) for condition in rules.condition])
         found = dict(read_source(spark, awkward, table).groupBy(is_history).agg(failures).collect())
         assert found == {True: list(rules.history_failures), False: list(rules.recent_failures)}
+
+
+def test_long_lists_of_usual_values_are_suggested_too(spark, sample):
+    countries = suggest_quality_rules(spark, sample, MONTH_START).where("rule = 'country_allowed_values'")
+    assert values(countries, "source_table") == ["raw_customers", "raw_franchises"]
+
+
+def test_few_and_huge_values_give_a_rule_with_its_support_whatever_the_column_is_called(spark, landing):
+    delivery = {"supplierid": [1, 2], "paid": ["2.5e20", "3.5e20"], "_arrived_at": [utc("2024-04-01")] * 2}
+    landing.add("raw_suppliers", pa.table(delivery))
+    ranges = suggest_quality_rules(spark, landing.path, MONTH_START).where("rule_kind = 'range'")
+    ((rule, support, condition),) = values(ranges, "rule", "supporting_rows", "condition")
+    assert (rule, support) == ("paid_range", 2)
+    assert values(spark.sql("SELECT explode(array('1e20', '3e20', '5e20')) AS paid").where(condition)) == ["3e20"]
+
+
+def test_lapsed_customers_are_told_apart_by_their_history(spark, sample):
+    outlook = customer_return_outlook(spark, sample).toPandas()
+    lapsed = outlook[outlook.recency_days >= 28]
+    histories = lapsed.drop_duplicates(["recency_days", "prior_transactions"])
+    assert histories.return_probability.nunique() == len(histories) > 100
+    assert lapsed.return_probability.corr(lapsed.prior_transactions) > 0
+
+
+def test_five_thousand_products_keep_a_feature_each(spark):
+    bought = spark.range(5000).selectExpr("id AS customer_id", "concat('Bun ', id) AS product")
+    features = [row.features for row in purchase_vectors(bought).select("features").collect()]
+    assert sorted(place for vector in features for place in vector.indices) == list(range(5000))
+
+
+def test_an_unfinished_latest_day_does_not_lower_the_outlook(spark, landing):
+    whole_days = [str(day) for day in pd.date_range("2024-04-01", "2024-04-18") for _ in range(10)]
+    sales = [sale(key, datetime=day) for key, day in enumerate([*whole_days, "2024-04-19 08:00"])]
+    outlook = product_demand_outlook(spark, landing.deliver(*parents(), *sales))
+    assert values(outlook, "predicted_units") == pytest.approx([10] * 7)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
 
-from tests.comparing import assert_same_rows, run_sql, values
+from tests.comparing import assert_same_rows, files_scanned, run_sql, values
 from tests.landing import CARD, customer, parents, sale, shop, supplier, utc
 from tests.stopping import Stopped, stopping_after, with_a_stop_after_every_commit
 from tierflow.definitions import definition
 from tierflow.jobs import all_jobs
-from tierflow.plans import entities, reports
-from tierflow.plans.refresh import refresh, refresh_incremental
+from tierflow.plans import cleaning, entities, report_jobs, reports
+from tierflow.plans.refresh import refresh, refresh_full, refresh_incremental
+from tierflow.plans.restating import restated, restatement_since
 from tierflow.plans.warehouse import Warehouse
 from tierflow.sources.landing import ARRIVAL, BATCH_BYTES_SETTING, TABLE_NAME_SETTING
 
@@ -62,15 +64,22 @@ def test_jobs_give_the_same_from_the_stored_tables(spark, stocked, awkward, name
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_corrections_late_sales_and_moved_shops_restate_old_days(spark, landing, target, configure):
+def test_corrections_late_sales_and_moved_shops_restate_old_days(spark, landing, target, configure, plan_of):
     first = [sale(day, "2024-04-10", franchiseid=1 + day // 4, datetime=f"2024-04-0{day}") for day in range(1, 6)]
-    refresh(spark, landing.deliver(*parents(), shop(2), *first, sale(7, "2024-04-10", price="25")), target, ARRIVAL)
+    source = landing.deliver(*parents(), shop(2), *first, sale(7, "2024-04-10", price="25"))
+    inputs = refresh(spark, source, target, ARRIVAL).report_table(reports.PAYMENT_DAILY).manifest()["notes"]
     configure(BATCH_BYTES_SETTING, 1)
     landing.deliver(sale(6, "2024-05-01"), sale(7, "2024-05-01", price="2.50"), shop(1, "2024-05-01", name="Renamed"))
     landing.deliver(sale(1, "2024-05-01", datetime="2024-04-09"), shop(2, "2024-05-01", country="Japan"))
     warehouse = refresh(spark, landing.path, target, ARRIVAL)
     assert_reports_follow_from(warehouse, landing.path)
-    assert sorted(warehouse.changed_days.since(0)) == [date(2024, 4, day) for day in (1, 2, 4, 5, 9)]
+    restatement = restatement_since(warehouse, inputs)
+    assert restatement.days == [date(2024, 4, day) for day in (1, 2, 4, 5, 9)]
+    written = warehouse.report_table(reports.PAYMENT_DAILY).changes(since=1).rows
+    assert values(written, "sales_date") == restatement.days[1:]
+    rows, _ = restated(warehouse, reports.PAYMENT_DAILY, restatement)
+    assert re.search(r"PartitionFilters: \[txn_date\S+ IN", plan_of(rows))
+    assert not [file for file in files_scanned(rows) if "2024-04-03" in file]
 
 
 def test_a_late_parent_releases_nothing_until_asked_to(spark, landing, target):
@@ -127,7 +136,6 @@ def test_a_rebuild_replaces_everything_but_only_when_it_is_complete(spark, landi
 def test_typed_catalog_tables_under_other_names_in_and_views_out(spark, landing, target, configure):
     landing.deliver(*parents())
     spark.sql("CREATE SCHEMA tills")
-    spark.sql("CREATE SCHEMA chain")
     for entity in entities.all_entities():
         configure(f"{TABLE_NAME_SETTING}.{entity.source}", f"daily_{entity.name}")
     for entity in entities.all_entities()[:-1]:
@@ -144,3 +152,23 @@ def test_typed_catalog_tables_under_other_names_in_and_views_out(spark, landing,
     assert values(spark.table("chain.raw_transactions"), "Quantity") == [2]
     assert spark.catalog.getTable("chain.dq_rules").description == reports.DQ_RULES.description
     assert spark.sql("SHOW TBLPROPERTIES chain.clean_customers ('layer')").first().value == "silver"
+
+    spark.sql(
+        "INSERT INTO tills.daily_transactions"
+        " VALUES (1, 1, 1, TIMESTAMP '2026-01-02 03:00:00Z', 'Bun', 2, 4, 8, 'amex', 1),"
+        " (2, 1, 1, NULL, '', 0, 0, 0, '', 1)"
+    )
+    refresh_incremental(spark, "catalog:tills", target, clock=None)
+    assert values(spark.table("chain.payment_daily")) == [(date(2026, 1, 2), "Germany", "AMEX", "Europe", 1, 8)]
+    assert values(spark.table("chain.quarantine_records"), "_source_table") == ["tills.daily_transactions"]
+
+
+def test_single_jobs_take_a_clock_and_no_job_assumes_a_year(spark, landing, tmp_path):
+    landing.deliver(*parents(), sale(1, datetime="2026-01-02"))
+    source = f"{tmp_path}/without_arrivals"
+    for entity in entities.all_entities():
+        delivered = spark.read.parquet(f"{landing.path}/{entity.source}.parquet")
+        delivered.drop(ARRIVAL).write.parquet(f"{source}/{entity.source}.parquet")
+    assert values(cleaning.clean_transactions(spark, source, clock=utc("2026-01-01")), "transaction_id") == [1]
+    assert values(report_jobs.payment_daily(spark, source, clock=utc("2025-12-31"))) == []
+    assert values(refresh_full(spark, source).where("table_name = 'payment_daily'"), "revenue") == [2.5]

@@ -79,7 +79,8 @@ def test_idle_suppliers_stay_and_unknown_ones_are_pooled(spark, landing):
 def test_a_monitored_failure_is_published_but_a_broken_key_is_not(spark, target):
     def offer(rows: str) -> None:
         days = spark.sql(f"SELECT *, DATE '2024-05-01' AS sales_date FROM VALUES {rows} AS days(franchise_id, revenue)")
-        publish(reports.FRANCHISE_DAILY, days, target, ExpectationLog(spark, target))
+        table = reports.FRANCHISE_DAILY.table(spark, target)
+        publish(reports.FRANCHISE_DAILY, days, table, ExpectationLog(spark, target))
 
     offer("(1, -5), (2, NULL), (3, 5)")
     with pytest.raises(CheckFailed, match=r"pk_not_null \(1 rows\)"):

@@ -14,6 +14,7 @@ from tierflow.operators.ordered import with_previous
 from tierflow.operators.ranking import with_standing
 from tierflow.plans import entities
 from tierflow.plans.layers import Layers
+from tierflow.quality.reconciliation import revenue_bridge
 from tierflow.sources.batches import drain
 from tierflow.sources.landing import stream_source
 
@@ -32,17 +33,6 @@ def skewed(spark, configure) -> DataFrame:
     return spark.range(ROWS, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("time"))
 
 
-@pytest.fixture
-def plan_of(capsys, configure):
-    configure("spark.sql.maxMetadataStringLength", 1000)
-
-    def plan_of(rows: DataFrame) -> str:
-        rows.explain()
-        return capsys.readouterr().out
-
-    return plan_of
-
-
 def assert_spread_over_tasks(rows: DataFrame) -> None:
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
     assert len(tasks) == ROWS
@@ -86,6 +76,10 @@ def test_cleaning_reads_hashes_and_shuffles_the_sales_once(spark, sample, plan_o
     assert [plan.count(step) for step in steps] == [1, 1, 1]
 
 
+def test_the_revenue_bridge_reads_and_judges_the_sales_once(spark, sample, plan_of):
+    assert plan_of(revenue_bridge(spark, sample)).count("raw_transactions.parquet") == 1
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_nothing_is_broadcast_beyond_the_threshold(spark, sample, plan_of):
     assert "Broadcast" not in plan_of(Layers(spark, sample).sales_with("region"))

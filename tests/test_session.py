@@ -7,7 +7,9 @@ from unittest import mock
 
 import pytest
 
+from tierflow.plans.cleaning import typed_transactions
 from tierflow.session import apply_defaults, concurrently, materialize, new_folder, size_shuffles
+from tierflow.sources.landing import source_bytes
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -30,11 +32,20 @@ def test_settings_of_the_caller_win(spark, configure):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_shuffles_grow_with_the_input(spark, configure):
+def test_shuffles_follow_the_input_of_each_job(spark, configure, landing):
     configure("spark.sql.shuffle.partitions", 8)
+    configure("spark.tierflow.sizedPartitions", 0)
     spark.conf.unset("spark.sql.shuffle.partitions")
     size_shuffles(spark, lambda: 2**40)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "16384"
+    typed_transactions(spark, landing.path)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
+
+
+def test_a_catalog_source_has_a_size_too(spark):
+    spark.sql("CREATE SCHEMA sized")
+    spark.range(1000).write.saveAsTable("sized.sales_customers")
+    assert source_bytes(spark, "catalog:sized") == source_bytes(spark, "catalog:sized.sales_*") > 1000
 
 
 def test_no_step_is_still_running_when_a_failure_is_raised(spark):

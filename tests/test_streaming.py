@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import assert_same_rows, run_sql, values
+from tests.comparing import assert_same_rows, files_scanned, run_sql, values
 from tests.landing import Landing, customer, parents, sale, shop, utc
 from tests.stopping import with_a_stop_after_every_commit
 from tierflow.definitions import definition
+from tierflow.sources import merge
 from tierflow.sources.landing import BATCH_BYTES_SETTING
+from tierflow.sources.tables import IDS_PER_BLOCK
 from tierflow.streaming import sales, totals
 from tierflow.streaming.matching import stream_wait_for_customer
 
@@ -82,3 +85,34 @@ def test_a_late_sale_joins_two_visits_and_a_resend_adds_nothing(spark, landing,
     landing.deliver(*parents())
     assert run("09:00:00", "10:00:00", "10:30:01") == [1, 1, 1]
     assert run("09:30:00", "10:00:00") == [1, 3]
+
+
+def test_a_sale_extends_a_visit_that_began_days_before(spark, landing, target):
+    marathon = [sale(n, datetime=str(utc("2024-04-02") + timedelta(minutes=30 * n))) for n in range(201)]
+    totals.stream_customer_visits(spark, landing.deliver(*parents(), *marathon[:-1]), target)
+    assert values(totals.stream_customer_visits(spark, landing.deliver(marathon[-1]), target), "sale_rows") == [201]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        sales.stream_drop_resends,
+        totals.stream_hourly_sales,
+        totals.stream_customer_visits,
+        totals.stream_franchise_daily,
+    ],
+)
+def test_new_sales_and_one_very_old_resend_read_two_blocks_of_the_history(spark, landing, target, monkeypatch, job):
+    history = [sale(block * IDS_PER_BLOCK, datetime=f"2024-04-{1 + 5 * block}") for block in range(6)]
+    job(spark, landing.deliver(*parents(), *history), target)
+    stored_matches, scanned = merge.stored_matches, set()
+
+    def watched(*arguments):
+        matches = stored_matches(*arguments)
+        scanned.update(files_scanned(matches))
+        return matches
+
+    monkeypatch.setattr(merge, "stored_matches", watched)
+    job(spark, landing.deliver(history[0], sale(5 * IDS_PER_BLOCK + 1, datetime="2024-04-26")), target)
+    assert set(re.findall(r"_id_block=(\d+)", str(scanned))) == {"0", "5"}
+    assert set(re.findall(r"=(2024-[\d-]+)", str(scanned))) <= {"2024-04-26"}

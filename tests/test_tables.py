@@ -1,20 +1,20 @@
-"""Stored tables: whole versions only, each batch once, and merges that leave most files alone."""
+"""Stored tables: whole versions only, each batch once, and merges that write only what they change."""
 
 from __future__ import annotations
 
 from functools import partial
 from pathlib import Path
-from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.comparing import values
+from tests.comparing import files_scanned, values
 from tierflow.session import concurrently
 from tierflow.sources import merge
 from tierflow.sources.files import add_manifest
-from tierflow.sources.tables import COMPACT_AFTER, Batch, Table
+from tierflow.sources.tables import IDS_PER_BLOCK, Batch, Table, by_id_block, by_value
 
 
 @pytest.fixture
@@ -42,8 +42,8 @@ def upsert(table: Table, load) -> None:
     merge.upsert(table, load, key=["id"], sequence=["n"])
 
 
-def files_read(table: Table) -> set[str]:
-    return set(values(table.read(), "_metadata.file_path"))
+def rows_on_disk(table: Table) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in Path(table.path, "rows").rglob("*.parquet"))
 
 
 def test_reading_a_table_that_was_never_stored_says_so(table):
@@ -68,10 +68,10 @@ def test_a_failed_write_changes_nothing(spark, table, rows):
 
 def test_only_superseded_folders_are_listed_as_unused(table, rows):
     table.replace(rows((1, 1)))
-    (first,) = table.parts()
+    (first,) = Path(table.path).glob("rows/*")
     table.replace(rows((2, 2)))
     table.append(rows((3, 3)))
-    assert table.unused_folders() == [f"{table.path}/{first}"]
+    assert table.unused_folders() == [str(first)]
 
 
 def test_a_version_is_taken_only_once(spark, target):
@@ -86,11 +86,12 @@ def test_each_batch_of_each_writer_is_appended_once(table, rows):
     assert values(table.read(), "n") == [0, 2, 3]
 
 
-def test_small_appends_from_many_threads_are_all_kept_and_compacted(spark, table, rows):
-    loads = range(COMPACT_AFTER + 2)
+def test_small_appends_from_many_threads_are_all_kept_and_can_be_folded(spark, table, rows):
+    loads = range(18)
     concurrently(spark, [partial(table.append, rows((n, n)), Batch(f"writer {n}", 0)) for n in loads])
     assert values(table.read(), "id") == list(loads)
-    assert len(table.parts()) == 3
+    table.fold()
+    assert values(table.read(), "id") == list(loads) and len(table.read().inputFiles()) == 1
     assert all(table.has(Batch(f"writer {n}", 0)) for n in loads)
 
 
@@ -111,22 +112,41 @@ def test_late_replayed_and_empty_loads_overwrite_nothing_newer(table, rows):
 
 
 @pytest.mark.usefixtures("as_if_large", "many_partitions")
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, table, rows):
-    for n in (1, 2):
-        upsert(table, spark.range(800).withColumn("n", F.lit(n).cast("bigint")))
-    before = files_read(table)
-    upsert(table, rows((798, 3), (799, 3), (800, 3)))
-    (superseded,) = before - files_read(table)
-    assert len(before) == 8
-    expected = [(key, 2 if key < 798 else 3) for key in range(801)]
-    assert values(spark.sql(table.as_sql())) == expected
-
-    # Made-up damage: the superseded file must not even be opened any more.
-    Path(unquote(urlparse(superseded).path)).write_text("not Parquet")
+def test_a_load_of_scattered_corrections_writes_only_its_winners(spark, table):
+    upsert(table, spark.range(20_000).selectExpr("id", "1L AS n"))
+    upsert(table, spark.range(0, 22_000, 110).selectExpr("id", "if(id < 1100, 0L, 2L) AS n"))
+    assert rows_on_disk(table) == 20_000 + 190
+    expected = sorted((dict.fromkeys(range(20_000), 1) | dict.fromkeys(range(1100, 22_000, 110), 2)).items())
+    assert values(table.read()) == values(spark.sql(table.as_sql())) == expected
+
+    table.fold()
+    assert values(table.read()) == expected and len(table.unused_folders()) == 3
+    # Made-up damage: what has been folded must not even be opened any more.
+    for file in (file for folder in table.unused_folders() for file in Path(folder).glob("*.parquet")):
+        file.write_text("not Parquet")
     assert values(table.read()) == expected
 
-    upsert(table, spark.range(801).withColumn("n", F.lit(4).cast("bigint")))
-    assert list(table.parts().values()) == [[]]
+
+def test_a_row_may_move_between_partitions_and_a_lookup_reads_its_blocks_only(spark, table, rows):
+    laid_out = Table(spark, table.path, partitions=[by_value("n"), by_id_block("id")])
+    upsert(laid_out, rows((1, 1)).limit(0))
+    assert values(table.read()) == values(spark.sql(table.as_sql())) == []
+
+    upsert(table, rows((None, None), *[(block * IDS_PER_BLOCK, 1) for block in range(-1, 4)]))
+    upsert(table, rows((None, 2), (0, 2)))
+    expected = [(None, 2), *[(block * IDS_PER_BLOCK, 1 + (block == 0)) for block in range(-1, 4)]]
+    assert values(table.read()) == values(spark.sql(table.as_sql())) == expected
+    scanned = files_scanned(merge.stored_matches(table, rows((3 * IDS_PER_BLOCK, 0)), ["id"]))
+    assert ["_id_block=3" in file for file in scanned if "/rows/" in file] == [True]
+
+
+def test_changes_are_what_came_since_a_version_unless_the_table_was_replaced(table, rows):
+    upsert(table, rows((1, 1), (2, 1)))
+    upsert(table, rows((1, 0), (2, 2), (3, 1)))
+    gained, (lost,) = table.changes(since=1)
+    assert (values(gained), values(lost), values(table.read(version=1))) == ([(2, 2), (3, 1)], [2], [(1, 1), (2, 1)])
+    table.fold()
+    assert table.changes(since=2) is None and values(table.changes(since=3).rows) == []
 
 
 @pytest.mark.usefixtures("either_size")
@@ -140,5 +160,5 @@ def test_totals_that_return_to_zero_disappear(table, rows):
 def test_finding_unseen_keys_and_deleting_keys_take_null_as_a_key(table, rows):
     table.append(rows((1, 1), (1, 2), (2, 1), (None, 1)))
     assert values(merge.unseen(table, rows((1, 0), (3, 0), (3, 0), (None, 0)), ["id"]), "id") == [3, 3]
-    merge.delete(table, rows((1, 0), (None, 0), (9, 0)), ["id"])
+    table.append(table.read().limit(0), outdating=[rows((1, 0), (None, 0), (9, 0)).select("id")])
     assert values(table.read()) == [(2, 1)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
 from typing import get_args, get_type_hints
 
@@ -13,17 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.jobs import Job, all_jobs
 from tierflow.plans.warehouse import Warehouse
-from tierflow.session import build_session, literal_rows, size_shuffles
+from tierflow.session import build_session, literal_rows
 from tierflow.sources.catalog import create_views
-from tierflow.sources.files import size_of
-from tierflow.sources.landing import CATALOG, Clock
+from tierflow.sources.landing import Clock
 
+_ABOUT = "Clean a shop chain's feeds and report on them."
 _HELP = {
     "source": "a landing folder, catalog:<schema>, or the target of a refresh",
     "target": "the folder that keeps the tables and read positions between runs",
     "clock": "the time of ingestion: now, an ISO time or the name of a source column",
     "cutoff": "the ISO time that separates earlier deliveries from later ones",
-    "schema": "a schema of the catalog in which to offer the tables as views",
+    "schema": "a schema of the catalog in which to offer the tables as views, now and after every later run",
+    "also": "further entities to refresh from now on, comma-separated: shipments",
+    "ids": "a Parquet table with a column customer_id",
+    "lapsed_since": "an ISO day; customers without a sale since then are erased",
+    "condition": "SQL over the entity's typed columns",
     "release": "also let out the quarantined sales whose shop and customer have arrived since",
 }
 
@@ -40,13 +44,13 @@ def unused_folders(spark: SparkSession, target: str) -> DataFrame:
     return literal_rows(spark, [{"path": path} for path in Warehouse(spark, target).unused_folders()], "path string")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job, and two for looking into a warehouse."""
-    parser = argparse.ArgumentParser(prog="tierflow", description="Clean a shop chain's feeds and report on them.")
+def build_parser(jobs: Mapping[str, Job] | None = None, about: str = _ABOUT) -> argparse.ArgumentParser:
+    """A parser with one command per job. By default these are the library's, and two for looking into a warehouse."""
+    parser = argparse.ArgumentParser(prog="tierflow", description=about)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in {**all_jobs(), "sql": sql, "unused_folders": unused_folders}.items():
-        about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
+    for name, job in (jobs or {**all_jobs(), "sql": sql, "unused_folders": unused_folders}).items():
+        purpose = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=purpose.partition("\n")[0], description=purpose)
         command.set_defaults(job=job)
         _add_parameters(command, job)
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
@@ -54,16 +58,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None, about: str = _ABOUT) -> None:
     """Run one job, and show or store its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs, about).parse_args(arguments))
     job, output, shown = options.pop("job"), options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tierflow").setLevel(logging.INFO)
-    spark = build_session()
-    if "source" in options and not options["source"].startswith(CATALOG):
-        size_shuffles(spark, lambda: size_of(spark, options["source"]))
-    result = job(spark, **options)
+    result = job(build_session(), **options)
     if output:
         result.write.parquet(output)
     else:
@@ -76,13 +77,12 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in parameters:
         name, default, read = parameter.name, parameter.default, _reader(hints[parameter.name])
         option, about = f"--{name.replace('_', '-')}", _HELP.get(name, "")
-        if default is inspect.Parameter.empty:
+        if default is inspect.Parameter.empty and hints[name] is datetime:
+            command.add_argument(option, type=read, required=True, help=about)
+        elif default is inspect.Parameter.empty:
             command.add_argument(name, type=read, help=about)
         elif default is False:
             command.add_argument(option, action="store_true", help=about)
-        elif isinstance(default, datetime):
-            # A scheduled run must not fall back on a fixed date unnoticed.
-            command.add_argument(option, type=read, required=True, help=about)
         else:
             command.add_argument(option, type=read, default=default, help=f"{about} (default: %(default)s)")
 

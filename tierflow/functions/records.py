@@ -50,7 +50,8 @@ def row_hash(columns: Sequence[str]) -> Column:
 
 def fingerprint(raw: DataFrame) -> Column:
     """The ``_row_hash`` of raw rows. Rows that bring one, as a masked copy of a source does, keep it."""
-    return F.col("_row_hash") if "_row_hash" in raw.columns else row_hash(source_columns(raw)).alias("_row_hash")
+    own = row_hash(source_columns(raw))
+    return (F.coalesce("_row_hash", own) if "_row_hash" in raw.columns else own).alias("_row_hash")
 
 
 def masked_copy(raw: DataFrame, sensitive: Collection[str]) -> DataFrame:

@@ -14,7 +14,8 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierflow.session import apply_defaults
+from tierflow.session import apply_defaults, size_shuffles
+from tierflow.sources.landing import source_bytes
 
 Job = Callable[..., DataFrame]
 
@@ -24,12 +25,13 @@ _jobs: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer ``function`` on the command line and give its session the library's default settings."""
+    """Offer ``function`` on the command line and size its shuffles by its source, unless the caller has done so."""
 
     @wraps(function)
-    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+    def run(spark: SparkSession, source: str, *args, **kwargs) -> DataFrame:
         apply_defaults(spark)
-        return function(spark, *args, **kwargs)
+        size_shuffles(spark, lambda: source_bytes(spark, source))
+        return function(spark, source, *args, **kwargs)
 
     _jobs[function.__name__] = run
     return run

@@ -12,7 +12,6 @@ from tierflow.jobs import job
 from tierflow.models.artifacts import store_learned
 from tierflow.operators.joins import lookup
 from tierflow.operators.ranking import distribution, quantile
-from tierflow.plans.period import PERIOD_START
 from tierflow.plans.warehouse import open_layers
 from tierflow.session import new_folder
 
@@ -36,9 +35,7 @@ def with_price_verdict(sales: DataFrame, usual: DataFrame, factor: int = 3) -> D
 
 
 @job
-def learned_price_limits(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: datetime = PERIOD_START
-) -> DataFrame:
+def learned_price_limits(spark: SparkSession, source: str, cutoff: datetime, target: str | None = None) -> DataFrame:
     """Learn each product's usual price from the sales ingested before ``cutoff``, and judge the later ones by it."""
     sales = open_layers(spark, source).reusing_sales("transaction_id", "product", "unit_price", "_ingested_at").sales
     is_earlier = F.col("_ingested_at") < F.lit(cutoff)

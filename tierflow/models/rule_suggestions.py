@@ -7,6 +7,7 @@ nearly all of that history. The rows since the cutoff then show how it would hav
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,19 +17,15 @@ from tierflow.functions.amounts import percent
 from tierflow.functions.text import blank_to_null
 from tierflow.jobs import job
 from tierflow.operators.joins import lookup, union_all
-from tierflow.plans import entities
 from tierflow.plans.layers import Layers
-from tierflow.plans.period import PERIOD_START
 from tierflow.plans.warehouse import open_layers
 from tierflow.quality.profiles import COLUMN, source_cells
 from tierflow.session import materialize
 
 # A value or shape is usual from this share of a column's history on, which leaves at most 100 of them.
 _USUAL_SHARE = 0.01
-_MOST_CLASSES = {"allowed_values": 15, "pattern": 5}
 # A range may leave out this share of the history at either end.
 _TAIL_SHARE = 0.002
-_LEAST_HISTORY = 20
 _PERIODS = ("history", "recent")
 
 
@@ -40,10 +37,10 @@ def _shape(value: Column) -> Column:
 
 
 def _as_number(value: Column) -> Column:
-    """The value as a range rule reads it, unless it is huge. The pattern only spares other text a slow failing cast."""
+    """The value as a range rule reads it, if it is finite. The pattern only spares other text a slow failing cast."""
     number = value.try_cast("double")
     may_be_number = value.rlike(r"\A[\x00-\x20]*+[+-]?[0-9.]++(?:[a-zA-Z]\S*+)?[\x00-\x20]*+\z")
-    return F.when(may_be_number, F.when(F.abs(number) < 1e15, number))
+    return F.when(may_be_number, F.when(F.abs(number) < math.inf, number))
 
 
 def _step(number: Column) -> Column:
@@ -53,17 +50,21 @@ def _step(number: Column) -> Column:
 
 def _class_counts(layers: Layers, cutoff: datetime) -> DataFrame:
     """``history`` and ``recent`` rows per column, ``rule_kind`` and ``class``."""
-    value, name = F.col("value"), F.lower("column_name")
+
+    def declared_as(kind: str) -> Column:
+        listed = [f"{entity.source}.{name.lower()}" for entity in layers.entities for name in getattr(entity, kind)]
+        return F.concat_ws(".", "source_table", F.lower("column_name")).isin(listed)
+
     # Of an id only its presence matters, so all ids count as one value. Sensitive values must not end up in a rule.
-    is_id = name.endswith("id")
+    value, is_id = F.col("value"), declared_as("ids")
     counted_value = F.when(is_id & (F.trim(value) != ""), "id").otherwise(blank_to_null(value))
-    is_measured = ~is_id & ~name.isin([column for entity in entities.all_entities() for column in entity.sensitive])
+    is_measured = ~is_id & ~declared_as("sensitive")
     number = F.when(is_measured, _as_number(value))
     classes = {
         "not_null": F.when(value.isNull(), "blank").otherwise("filled"),
         "allowed_values": F.when(is_measured, F.upper(value)),
         "pattern": F.when(~is_id, _shape(value)),
-        "range": (F.floor(number / _step(number)) * _step(number)).cast("bigint").cast("string"),
+        "range": (F.floor(number / _step(number)) * _step(number)).cast("string"),
     }
     sorted_into = F.map_from_arrays(F.lit(list(classes)), F.array(*classes.values()))
     is_history = F.col("_ingested_at") < F.lit(cutoff)
@@ -82,11 +83,11 @@ def _accepted(counts: DataFrame) -> DataFrame:
     """The classes that each kind of rule would accept."""
     kind = F.col("rule_kind")
     listed = counts.where(
-        (kind.isin(*_MOST_CLASSES) & (F.col("history") >= F.col("history_filled") * _USUAL_SHARE))
+        (kind.isin("allowed_values", "pattern") & (F.col("history") >= F.col("history_filled") * _USUAL_SHARE))
         | ((kind == "not_null") & (F.col("class") == "filled"))
     )
-    # A column has a few hundred range classes at most.
-    ascending = Window.partitionBy(*COLUMN).orderBy(F.col("class").try_cast("bigint"))
+    # There are only some thousands of leading digits and magnitudes.
+    ascending = Window.partitionBy(*COLUMN).orderBy(F.col("class").try_cast("double"))
     up_to = F.sum("history").over(ascending.rowsBetween(Window.unboundedPreceding, 0))
     from_on = F.sum("history").over(ascending.rowsBetween(0, Window.unboundedFollowing))
     ranged = counts.where(kind == "range").withColumn("depth", F.least(up_to, from_on))
@@ -99,10 +100,14 @@ def _condition() -> Column:
     def literal(text: Column) -> Column:
         return F.format_string("'%s'", F.regexp_replace(text, r"['\\]", r"\\$0"))
 
+    def numeral(number: Column) -> Column:
+        whole = F.when(F.abs(number) < 2**53, number.try_cast("bigint").cast("string"))
+        return F.coalesce(whole, F.format_string("double('%s')", number))
+
     text = F.format_string("nullif(trim(string(`%s`)), '')", F.regexp_replace("column_name", "`", "``"))
-    bounds = F.transform("classes", lambda bound: bound.try_cast("bigint"))
-    beyond = F.array_max(bounds) + _step(F.array_max(bounds) + 0.5).cast("bigint")
-    in_range = "%1$s IS NULL OR try_cast(%1$s AS double) >= %2$d AND try_cast(%1$s AS double) < %3$d"
+    bounds = F.transform("classes", lambda bound: bound.try_cast("double"))
+    beyond = F.array_max(bounds) + _step(F.array_max(bounds) + 0.5)
+    in_range = "%1$s IS NULL OR try_cast(%1$s AS double) >= %2$s AND try_cast(%1$s AS double) < %3$s"
     values = F.array_join(F.transform("classes", literal), ", ")
     shapes = literal(F.format_string(r"\A(?:%s)\z", F.array_join("classes", "|")))
     kind = F.col("rule_kind")
@@ -110,12 +115,12 @@ def _condition() -> Column:
         F.when(kind == "not_null", F.format_string("%s IS NOT NULL", text))
         .when(kind == "allowed_values", F.format_string("%1$s IS NULL OR upper(%1$s) IN (%2$s)", text, values))
         .when(kind == "pattern", F.format_string("%1$s IS NULL OR %1$s RLIKE %2$s", text, shapes))
-        .otherwise(F.format_string(in_range, text, F.array_min(bounds), beyond))
+        .otherwise(F.format_string(in_range, text, numeral(F.array_min(bounds)), numeral(beyond)))
     )
 
 
 def _column_sizes(counts: DataFrame) -> DataFrame:
-    """All rows and the filled ones of each period, for the columns that have enough history to learn from."""
+    """All rows and the filled ones of each period, for the columns that have any history to learn from."""
     is_filled = F.col("class") == "filled"
     return (
         counts.where("rule_kind = 'not_null'")
@@ -124,7 +129,7 @@ def _column_sizes(counts: DataFrame) -> DataFrame:
             *[F.sum(period).alias(f"{period}_rows") for period in _PERIODS],
             *[F.sum(F.when(is_filled, F.col(period)).otherwise(0)).alias(f"{period}_filled") for period in _PERIODS],
         )
-        .where(F.col("history_filled") >= _LEAST_HISTORY)
+        .where(F.col("history_filled") > 0)
     )
 
 
@@ -139,13 +144,12 @@ def _outcome(period: str) -> list[Column]:
 
 
 @job
-def suggest_quality_rules(
-    spark: SparkSession, source: str, cutoff: datetime = PERIOD_START, least_support: float = 0.95
-) -> DataFrame:
+def suggest_quality_rules(spark: SparkSession, source: str, cutoff: datetime, least_support: float = 0.95) -> DataFrame:
     """Suggest not-null, allowed-value, pattern and range rules, with how they hold before and after ``cutoff``.
 
     Each ``condition`` is SQL over the source's columns. A rule that does clearly worse on the recent rows points to a
-    change in the feed, or to a rule that is too strict.
+    change in the feed, or to a rule that is too strict. ``supporting_rows`` says how many values a rule was learned
+    from, so that one which rests on a handful can be told apart.
     """
     counts = materialize(_class_counts(open_layers(spark, source), cutoff))
     sizes = _column_sizes(counts)
@@ -155,13 +159,12 @@ def suggest_quality_rules(
         .agg(F.sort_array(F.collect_list("class")).alias("classes"), *[F.sum(name).alias(name) for name in _PERIODS])
         .where(F.col("history") >= _judged("history") * least_support)
     )
-    for kind, most in _MOST_CLASSES.items():
-        rules = rules.where((F.col("rule_kind") != kind) | (F.size("classes") <= most))
     return rules.select(
         *COLUMN,
         "rule_kind",
         F.concat_ws("_", "column_name", "rule_kind").alias("rule"),
         _condition().alias("condition"),
+        F.col("history").alias("supporting_rows"),
         *_outcome("history"),
         *_outcome("recent"),
     )

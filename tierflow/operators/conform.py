@@ -22,6 +22,9 @@ from tierflow.operators.rules import Link, Rule, all_pass, count_outcomes, faile
 QUARANTINE = "quarantine"
 WARNING = "warning"
 
+# What a checked row has beyond the columns of the clean table, and the quarantine is made from.
+VERDICT = ("_source_table", "_is_valid", "_dq_failed_rules", "_raw_record", "_judged_at")
+
 
 @dataclass(frozen=True, eq=False)
 class Entity:
@@ -37,6 +40,8 @@ class Entity:
         enrich: Runs on the typed rows. What it adds is visible to ``derived`` and the rules but is not stored.
         derived: Further stored columns, as expressions over the typed and enriched ones.
         sensitive: Source columns of which the quarantine may show only the last four characters.
+        ids: Source columns that name this or another record rather than measure anything.
+        day: For events, the stored column with their day. Their key should be a number that grows with time.
         sequence: Among the valid versions of a key, the greatest in these columns wins.
         description: Stored with the clean table.
     """
@@ -50,6 +55,8 @@ class Entity:
     enrich: Callable[[DataFrame], DataFrame] | None = None
     derived: Mapping[str, Column] = field(default_factory=dict)
     sensitive: Sequence[str] = ()
+    ids: Sequence[str] = ()
+    day: str | None = None
     sequence: Sequence[str] = ("_ingested_at", "_row_hash")
     description: str = ""
 
@@ -116,9 +123,10 @@ def typed(raw: DataFrame, entity: Entity, carry: Sequence[str] = ()) -> DataFram
 
 
 def judged(rows: DataFrame, entity: Entity, parents: ParentKeys) -> DataFrame:
-    """Add ``_is_valid``, ``_dq_failed_rules`` and ``_dq_warnings`` to typed rows, dropping none."""
+    """Add ``_dq_warnings`` and the ``VERDICT`` to typed rows, dropping none. Only rejects get a ``_raw_record``."""
     keys = {link.column: parents[link.parent] for link in entity.links}
-    return mark_references(rows, keys).withColumns(entity.verdict)
+    evidence = {"_raw_record": F.when(~F.col("_is_valid"), as_json("_record")), "_judged_at": F.current_timestamp()}
+    return mark_references(rows, keys).withColumns(entity.verdict).withColumns(evidence)
 
 
 def checked(raw: DataFrame, entity: Entity, parents: ParentKeys) -> DataFrame:
@@ -146,16 +154,17 @@ def record_key(entity: Entity) -> Column:
     return F.concat(*parts[1:])
 
 
-def rejected(checked_rows: DataFrame, entity: Entity) -> DataFrame:
-    """The rows that fail a rule, in the shape that the quarantine has for all entities."""
+def rejected(checked_rows: DataFrame, entity: Entity, carry: Sequence[str] = ()) -> DataFrame:
+    """The rows that fail a rule, in the shape that the quarantine has for all entities, plus ``carry``."""
     return checked_rows.where(~F.col("_is_valid")).select(
         F.lit(entity.name).alias("entity"),
         record_key(entity).alias("record_key"),
         F.col("_dq_failed_rules").alias("dq_failed_rules"),
-        as_json("_record").alias("raw_record"),
+        F.col("_raw_record").alias("raw_record"),
         "_source_table",
         "_ingested_at",
-        F.current_timestamp().alias("quarantined_at"),
+        F.col("_judged_at").alias("quarantined_at"),
+        *carry,
     )
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierflow.operators.joins import lookup
+
 
 def first_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int = 1, position: str = "position"
@@ -29,7 +31,7 @@ def compare_versions(offered: DataFrame, stored: DataFrame, key: Sequence[str],
 
     Adds ``_stored``, the stored row as a struct or null, and ``_effect``: inserted, replaced or ignored.
     """
-    both = offered.join(stored.select(*key, F.struct("*").alias("_stored")), list(key), "left")
+    both = lookup(offered, stored.select(*key, F.struct("*").alias("_stored")), key, match_nulls=True)
     is_newer = F.struct(*sequence) > F.struct(*[f"_stored.{name}" for name in sequence])
     effect = F.when(F.isnull("_stored"), "inserted").when(is_newer, "replaced").otherwise("ignored")
     return both.withColumn("_effect", effect)

@@ -16,6 +16,7 @@ from tierflow.plans.silver import Silver
 from tierflow.plans.warehouse import open_layers
 from tierflow.session import concurrently, new_folder
 from tierflow.sources.batches import drain
+from tierflow.sources.landing import ARRIVAL, Clock
 from tierflow.sources.tables import Batch
 
 
@@ -24,41 +25,45 @@ def with_list_as_text(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.array_join(column, ","))
 
 
-def _cleaned(entity: Entity, spark: SparkSession, source: str, target: str | None) -> DataFrame:
-    layers = open_layers(spark, source)
+def _cleaned(entity: Entity, spark: SparkSession, source: str, target: str | None, clock: Clock) -> DataFrame:
+    layers = open_layers(spark, source, clock)
     silver = Silver(spark, target or new_folder(spark, "silver"))
     table = silver.load(layers.raw_stream(entity), entity, layers.parent_keys(entity))
     return with_list_as_text(table.read(), "_dq_warnings")
 
 
 @job
-def clean_suppliers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def clean_suppliers(spark: SparkSession, source: str, target: str | None = None, clock: Clock = ARRIVAL) -> DataFrame:
     """Keep the latest valid version of each supplier, quarantining bad rows and logging the rule counts."""
-    return _cleaned(entities.suppliers(), spark, source, target)
+    return _cleaned(entities.suppliers(), spark, source, target, clock)
 
 
 @job
-def clean_franchises(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def clean_franchises(spark: SparkSession, source: str, target: str | None = None, clock: Clock = ARRIVAL) -> DataFrame:
     """Keep the latest valid version of each shop, with its region and a warning if its supplier is unknown."""
-    return _cleaned(entities.franchises(), spark, source, target)
+    return _cleaned(entities.franchises(), spark, source, target, clock)
 
 
 @job
-def clean_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def clean_customers(spark: SparkSession, source: str, target: str | None = None, clock: Clock = ARRIVAL) -> DataFrame:
     """Keep the latest valid version of each customer, with names, email and country normalised."""
-    return _cleaned(entities.customers(), spark, source, target)
+    return _cleaned(entities.customers(), spark, source, target, clock)
 
 
 @job
-def clean_transactions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def clean_transactions(
+    spark: SparkSession, source: str, target: str | None = None, clock: Clock = ARRIVAL
+) -> DataFrame:
     """Keep the latest valid version of each sale whose shop and customer are clean, with its card masked."""
-    return _cleaned(entities.transactions(), spark, source, target)
+    return _cleaned(entities.transactions(), spark, source, target, clock)
 
 
 @job
-def quarantine_records(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def quarantine_records(
+    spark: SparkSession, source: str, target: str | None = None, clock: Clock = ARRIVAL
+) -> DataFrame:
     """Append the newly rejected rows of all entities to one table, with the rules they fail and their raw record."""
-    layers = open_layers(spark, source)
+    layers = open_layers(spark, source, clock)
     silver = Silver(spark, target or new_folder(spark, "quarantine"))
 
     def set_aside(entity: Entity) -> None:
@@ -75,17 +80,17 @@ def quarantine_records(spark: SparkSession, source: str, target: str | None = No
 
 
 @job
-def typed_transactions(spark: SparkSession, source: str) -> DataFrame:
+def typed_transactions(spark: SparkSession, source: str, clock: Clock = ARRIVAL) -> DataFrame:
     """Read every raw sale into typed columns; what cannot be read becomes null."""
-    return open_layers(spark, source).typed(entities.transactions()).select(
+    return open_layers(spark, source, clock).typed(entities.transactions()).select(
         *[name for name in entities.transactions().stored_columns if name != "_dq_warnings"]
     )
 
 
 @job
-def checked_transactions(spark: SparkSession, source: str) -> DataFrame:
+def checked_transactions(spark: SparkSession, source: str, clock: Clock = ARRIVAL) -> DataFrame:
     """Give every raw sale its verdict and the list of rules that it fails."""
-    checked = open_layers(spark, source).checked(entities.transactions())
+    checked = open_layers(spark, source, clock).checked(entities.transactions())
     return checked.select(
         "transaction_id",
         "_row_hash",
@@ -96,9 +101,9 @@ def checked_transactions(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def canonical_countries(spark: SparkSession, source: str) -> DataFrame:
+def canonical_countries(spark: SparkSession, source: str, clock: Clock = ARRIVAL) -> DataFrame:
     """Show which country and region each delivered spelling becomes, to spot spellings that need an alias."""
-    layers = open_layers(spark, source)
+    layers = open_layers(spark, source, clock)
     spellings = {
         entity.name: layers.raw(entity).select(F.col("country").alias("raw_country"))
         for entity in (entities.franchises(), entities.customers())

@@ -86,6 +86,7 @@ def suppliers() -> Entity:
         source="raw_suppliers",
         description="The current version of each supplier and the main ingredient it delivers",
         key=["supplier_id"],
+        ids=["supplierid"],
         columns={
             "supplier_id": to_id("supplierid"),
             "supplier_name": blank_to_null("name"),
@@ -114,6 +115,7 @@ def franchises() -> Entity:
         source="raw_franchises",
         description="The current version of each shop, with its sales region",
         key=["franchise_id"],
+        ids=["franchiseid", "supplierid"],
         columns={
             "franchise_id": to_id("franchiseid"),
             "franchise_name": blank_to_null("name"),
@@ -144,6 +146,7 @@ def customers() -> Entity:
         source="raw_customers",
         description="The current version of each customer",
         key=["customer_id"],
+        ids=["customerid"],
         columns={
             "customer_id": to_id("customerid"),
             "first_name": title_case("first_name"),
@@ -170,6 +173,8 @@ def transactions() -> Entity:
         source="raw_transactions",
         description="The current version of each till sale of one product, in US dollars",
         key=["transaction_id"],
+        ids=["transactionid", "customerid", "franchiseid"],
+        day="txn_date",
         columns={
             "transaction_id": to_id("transactionid"),
             "customer_id": to_id("customerid"),
@@ -199,6 +204,37 @@ def transactions() -> Entity:
     )
 
 
+@cache
+def shipments() -> Entity:
+    """Deliveries of an ingredient from a supplier to a shop, for warehouses that ask for them."""
+    return Entity(
+        name="shipments",
+        source="raw_shipments",
+        description="The current version of each shipment of an ingredient to a shop, with its cost in US dollars",
+        key=["shipment_id"],
+        ids=["shipmentid", "franchiseid", "supplierid"],
+        columns={
+            "shipment_id": to_id("shipmentid"),
+            "franchise_id": to_id("franchiseid"),
+            "supplier_id": to_id("supplierid"),
+            "quantity": _read("quantity"),
+            "total_price": _read("totalprice"),
+        },
+        rules=[
+            rules.not_null("shipment_id"),
+            rules.known("franchise_known", "franchise_id", franchises()),
+            rules.positive("quantity_positive", "quantity"),
+            rules.positive("total_price_positive", "total_price"),
+        ],
+        warnings=[rules.known("supplier_known", "supplier_id", suppliers())],
+    )
+
+
+def optional_entities() -> dict[str, Entity]:
+    """The further entities that a warehouse can take on by name."""
+    return {entity.name: entity for entity in [shipments()]}
+
+
 def all_entities() -> list[Entity]:
     """The four entities, parents before children."""
     return [suppliers(), franchises(), customers(), transactions()]

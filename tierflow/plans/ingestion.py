@@ -14,9 +14,9 @@ from tierflow.plans import entities
 from tierflow.plans.warehouse import open_layers, raw_table
 from tierflow.session import concurrently, new_folder
 from tierflow.sources import change_feed
-from tierflow.sources.batches import drain
-from tierflow.sources.landing import ARRIVAL, Clock, read_source, stream_source, with_lineage
-from tierflow.sources.tables import RawTable, Table
+from tierflow.sources.batches import drain, ingest_stream
+from tierflow.sources.landing import ARRIVAL, Clock, name_at_source, read_source, stream_source, with_lineage
+from tierflow.sources.tables import Table, by_id_block
 
 SALES_FEED = "transaction_changes"
 _SALE_KEY = "transactionid"
@@ -35,7 +35,7 @@ _SHOWN_SALE_COLUMNS = (
 def ingest(spark: SparkSession, source: str, name: str, target: str, clock: Clock = ARRIVAL) -> DataFrame:
     """Append the rows that the source table ``name`` has gained to its raw table, and return that table."""
     table = raw_table(spark, target, name)
-    table.ingest(with_lineage(stream_source(spark, source, name), name, clock))
+    ingest_stream(table, with_lineage(stream_source(spark, source, name), name_at_source(spark, source, name), clock))
     return table.read()
 
 
@@ -86,8 +86,8 @@ def raw_card_masking(spark: SparkSession, source: str, target: str | None = None
     sales = entities.transactions()
     stream = stream_source(spark, source, sales.source)
     target = target or new_folder(spark, "masked")
-    copy = RawTable(spark, f"{target}/masked_transactions", "The raw sales with card numbers cut short", "bronze")
-    copy.ingest(masked_copy(stream, sales.sensitive))
+    copy = Table(spark, f"{target}/masked_transactions", "The raw sales with card numbers cut short", "bronze")
+    ingest_stream(copy, masked_copy(stream, sales.sensitive))
     # Equal hashes mean equal cards, so hashes can be counted per card and added up.
     cards = (
         copy.read()
@@ -109,7 +109,7 @@ def ingest_appends_only(spark: SparkSession, source: str, target: str | None = N
     target = target or new_folder(spark, "appends")
     copy = Table(spark, f"{target}/{SALES_FEED}", "The purely appending commits of the sales feed", "bronze")
     skipped = Table(spark, f"{target}/skipped_commits", "Commits of the sales feed that rewrite rows", "bronze")
-    feed = with_lineage(stream_source(spark, source, SALES_FEED), SALES_FEED)
+    feed = with_lineage(stream_source(spark, source, SALES_FEED), name_at_source(spark, source, SALES_FEED))
     drain(feed, target, "appends", lambda rows, batch: change_feed.take_appends(copy, skipped, rows, batch))
     return copy.read().select(change_feed.COMMIT, _SALE_KEY, *_SHOWN_SALE_COLUMNS, "_source_table", "_ingested_at")
 
@@ -118,7 +118,8 @@ def ingest_appends_only(spark: SparkSession, source: str, target: str | None = N
 def apply_change_feed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Follow the inserts, updates and deletes of the sales feed in a table of its current rows."""
     target = target or new_folder(spark, "changes")
-    table = Table(spark, f"{target}/current_transactions", "The last change to each sale of the feed", "bronze")
+    about = "The last change to each sale of the feed"
+    table = Table(spark, f"{target}/current_transactions", about, "bronze", [by_id_block(_SALE_KEY)])
     feed = stream_source(spark, source, SALES_FEED)
     drain(feed, target, "changes", lambda rows, batch: change_feed.apply_changes(table, rows, _SALE_KEY, batch))
     return change_feed.current_rows(table).select(_SALE_KEY, change_feed.COMMIT, *_SHOWN_SALE_COLUMNS, "_row_hash")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 from typing import TYPE_CHECKING
 
@@ -14,8 +14,9 @@ from tierflow.operators import conform
 from tierflow.operators.conform import Entity, ParentKeys
 from tierflow.operators.joins import lookup, tagged_union
 from tierflow.plans import entities
+from tierflow.plans.entities import all_entities
 from tierflow.session import concurrently, materialize
-from tierflow.sources.landing import ARRIVAL, Clock, read_source, stream_source, with_lineage
+from tierflow.sources.landing import ARRIVAL, Clock, name_at_source, read_source, stream_source, with_lineage
 
 if TYPE_CHECKING:
     from tierflow.plans.publishing import Report
@@ -27,9 +28,12 @@ class Layers:
     :class:`~tierflow.plans.warehouse.Warehouse` offers the same from stored tables, so jobs run on either.
     """
 
-    def __init__(self, spark: SparkSession, location: str, clock: Clock = ARRIVAL) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, clock: Clock = ARRIVAL, entities: Sequence[Entity] | None = None
+    ) -> None:
         self.spark = spark
         self.location = location
+        self.entities = list(entities or all_entities())
         self._clock = clock
         self._sources: dict[str, DataFrame] = {}
         self._checked: dict[Entity, DataFrame] = {}
@@ -38,19 +42,23 @@ class Layers:
         """Every delivered row, unaltered, with its lineage."""
         if entity.source not in self._sources:
             rows = read_source(self.spark, self.location, entity.source)
-            self._sources[entity.source] = with_lineage(rows, entity.source, self._clock)
+            self._sources[entity.source] = self._with_lineage(rows, entity)
         return self._sources[entity.source]
 
     def raw_stream(self, entity: Entity) -> DataFrame:
         """The raw rows as a stream."""
-        return with_lineage(stream_source(self.spark, self.location, entity.source), entity.source, self._clock)
+        return self._with_lineage(stream_source(self.spark, self.location, entity.source), entity)
 
     def typed(self, entity: Entity) -> DataFrame:
         """Every raw row, typed but not judged."""
         return conform.typed(self.raw(entity), entity)
 
     def checked(self, entity: Entity) -> DataFrame:
-        """Every raw row with its verdict against the parents as they are now."""
+        """Every raw row with its verdict."""
+        return self.checked_now(entity)
+
+    def checked_now(self, entity: Entity) -> DataFrame:
+        """Every raw row judged by the rules of ``entity`` against the parents as they are now, whatever is stored."""
         if entity not in self._checked:
             # Opening a source lists its files and reads their schemas, which need not wait for one another.
             parents = [link.parent for link in entity.links]
@@ -78,10 +86,9 @@ class Layers:
         return dict(zip(parents, fixed, strict=True))
 
     def per_entity(self, query: Callable[[Entity], DataFrame]) -> DataFrame:
-        """The rows that ``query`` gives for each of the four entities, with its name in a first column ``entity``."""
-        listed = {entity.name: entity for entity in entities.all_entities()}
-        # Each source is opened once, before the queries that share it are put together side by side.
-        concurrently(self.spark, [partial(self.raw, entity) for entity in listed.values()])
+        """The rows that ``query`` gives for each entity, with its name in a first column ``entity``."""
+        listed = {entity.name: entity for entity in self.entities}
+        self._open_sources()
         results = concurrently(self.spark, [partial(query, entity) for entity in listed.values()])
         return tagged_union("entity", dict(zip(listed, results, strict=True)))
 
@@ -105,9 +112,9 @@ class Layers:
         """The rows of a report."""
         return report.build(self)
 
-    def by_day(self, report: Report, summarise: Callable[[Layers], DataFrame]) -> DataFrame:
-        """The totals behind a daily ``report``. ``summarise`` must derive each ``sales_date`` from its sales alone."""
-        return summarise(self)
+    def part_of(self, report: Report, columns: Sequence[str], compute: Callable[[Layers], DataFrame]) -> DataFrame:
+        """Some ``columns`` of a report, which ``compute`` gives more cheaply than building all of it would."""
+        return compute(self)
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Make columns of a clean table or report cheap to read more than once."""
@@ -146,3 +153,10 @@ class Layers:
     def suppliers(self) -> DataFrame:
         """The clean suppliers."""
         return self.clean(entities.suppliers())
+
+    def _with_lineage(self, rows: DataFrame, entity: Entity) -> DataFrame:
+        return with_lineage(rows, name_at_source(self.spark, self.location, entity.source), self._clock)
+
+    def _open_sources(self) -> None:
+        """Open each source once, before the queries that share it are put together side by side."""
+        concurrently(self.spark, [partial(self.raw, entity) for entity in self.entities])

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tierflow.operators import conform
 from tierflow.operators.conform import Entity
-from tierflow.session import cached, literal_rows
-from tierflow.sources.merge import preview_upsert, upsert
+from tierflow.session import literal_rows, materialize
+from tierflow.sources.merge import apply_upsert, preview_upsert
 from tierflow.sources.tables import Table
 
 _EFFECTS = ("inserted", "replaced", "ignored")
@@ -21,10 +21,10 @@ def merge_load(table: Table, load: DataFrame, entity: Entity) -> dict[str, int]:
 
     Only what is newer than the stored rows is merged, so a replayed load writes nothing.
     """
-    with cached(preview_upsert(table, conform.current(load, entity), entity.key, entity.sequence)) as offered:
-        counts = offered.select(*[F.count_if(F.col("_effect") == name).alias(name) for name in _EFFECTS]).first()
-        if counts.inserted or counts.replaced or not table.exists():
-            upsert(table, offered.where("_effect <> 'ignored'").select(*load.columns), entity.key, entity.sequence)
+    offered = materialize(preview_upsert(table, conform.current(load, entity), entity.key, entity.sequence))
+    counts = offered.select(*[F.count_if(F.col("_effect") == name).alias(name) for name in _EFFECTS]).first()
+    if counts.inserted or counts.replaced or not table.exists():
+        apply_upsert(table, offered, entity.key)
     return counts.asDict()
 
 

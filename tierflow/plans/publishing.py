@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +13,13 @@ from pyspark.sql import functions as F
 from tierflow.operators.rules import Rule
 from tierflow.plans.layers import Layers
 from tierflow.session import literal_rows
-from tierflow.sources.tables import Batch, Table
+from tierflow.sources.tables import Batch, Partition, Table
 
 ABORT = "abort"
 MONITOR = "monitor"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Report:
     """A query over the layers, with the checks that ``abort`` its refresh and those that only ``monitor`` it."""
 
@@ -28,9 +29,9 @@ class Report:
     abort: Sequence[Rule] = ()
     monitor: Sequence[Rule] = ()
 
-    def table(self, spark: SparkSession, folder: str) -> Table:
+    def table(self, spark: SparkSession, folder: str, partitions: Sequence[Partition] = ()) -> Table:
         """Where the report is stored under ``folder``."""
-        return Table(spark, f"{folder}/{self.name}", self.description, "gold")
+        return Table(spark, f"{folder}/{self.name}", self.description, "gold", partitions)
 
 
 @dataclass(frozen=True)
@@ -77,25 +78,38 @@ class ExpectationLog:
         )
         self.table.append(entries, batch and Batch(f"{self._scope}/{batch.writer}", batch.number))
 
+    def last_batch(self, writer: str) -> int | None:
+        """The number of the last batch that ``writer`` has logged within the scope, if any."""
+        return self.table.last_batch(f"{self._scope}/{writer}")
+
     def of_this_run(self) -> DataFrame:
         """The stored entries of this run."""
         return self.table.read().where(F.col("run_id") == self.run_id)
 
 
 def publish(
-    report: Report, rows: DataFrame, folder: str, log: ExpectationLog, batch: Batch | None = None
+    report: Report,
+    rows: DataFrame,
+    table: Table,
+    log: ExpectationLog,
+    batch: Batch | None = None,
+    outdating: Sequence[DataFrame] | None = None,
+    notes: Mapping[str, object] | None = None,
 ) -> list[Outcome]:
     """Store ``rows`` as the new version of ``report`` and log its checks, which are counted during the write.
 
+    With ``outdating``, the rows replace only the stored ones that have those keys, and only they are checked. The
+    counts of a ``batch`` are logged once, however often it is tried.
+
     Raises:
         CheckFailed: A row fails an aborting check. The previous version stays in place.
     """
     spark = rows.sparkSession
-    table = report.table(spark, folder)
+    write = partial(table.append, outdating=outdating) if outdating else table.replace
     checks = [(rule, ABORT) for rule in report.abort] + [(rule, MONITOR) for rule in report.monitor]
     outcomes: list[Outcome] = []
     if not checks:
-        table.replace(rows, batch)
+        write(rows, notes=notes)
         return outcomes
 
     seen = Observation()
@@ -112,5 +126,5 @@ def publish(
         if broken:
             raise CheckFailed(f"{report.name} was not published: it fails {', '.join(broken)}", outcomes)
 
-    table.replace(rows.observe(seen, F.count("*").alias("rows"), failures.alias("failures")), batch, audit=audit)
+    write(rows.observe(seen, F.count("*").alias("rows"), failures.alias("failures")), audit=audit, notes=notes)
     return outcomes

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import Future
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +13,27 @@ from tierflow.functions.amounts import MONEY, total
 from tierflow.jobs import job
 from tierflow.operators.conform import Entity
 from tierflow.operators.joins import union_all
-from tierflow.plans import entities
+from tierflow.plans.entities import all_entities, optional_entities
 from tierflow.plans.layers import Layers
-from tierflow.plans.period import PERIOD_END
-from tierflow.plans.publishing import Report, publish
-from tierflow.plans.releasing import releasable, take_out
-from tierflow.plans.reports import ALL_REPORTS, REPORT_STAGES
-from tierflow.plans.warehouse import Warehouse
+from tierflow.plans.restating import publish_reports
+from tierflow.plans.silver import RUN
+from tierflow.plans.warehouse import Warehouse, is_warehouse
 from tierflow.session import apply_defaults, concurrently, new_folder
-from tierflow.sources.catalog import create_views
+from tierflow.sources.batches import ingest_stream
 from tierflow.sources.landing import ARRIVAL, Clock
-from tierflow.sources.tables import Batch, RawTable, Table
+from tierflow.sources.tables import Batch, Table
 
 
 def refresh(
-    spark: SparkSession, source: str, target: str, clock: Clock = None, *, full: bool = False, release: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    clock: Clock = None,
+    *,
+    full: bool = False,
+    release: bool = False,
+    entities: Sequence[Entity] | None = None,
+    schema: str | None = None,
 ) -> Warehouse:
     """Bring the warehouse at ``target`` up to date with ``source``.
 
@@ -35,86 +43,79 @@ def refresh(
     Args:
         clock: What counts as the time of ingestion: a source column, a fixed instant or, by default, the wall clock.
         full: Start all tables and read positions from nothing. Readers keep the old tables until the new are complete.
-        release: Also judge again the quarantined sales that lacked nothing but their shop or customer.
+        release: Also let out the quarantined rows that lacked nothing but parents which are known by now.
+        entities: What to refresh, parents first; by default the chain's four. A new one is ingested from its start.
+        schema: A schema of the catalog in which the tables are offered by name, after this and every later run.
     """
     apply_defaults(spark)
-    warehouse = Warehouse(spark, target, new_generation=full)
+    warehouse = Warehouse(spark, target, entities, new_generation=full)
     if not full:
         warehouse.make_current()
     load_sources(warehouse, Layers(spark, source, clock))
     if release:
-        release_sales(warehouse)
+        release_held_rows(warehouse)
     publish_reports(warehouse)
-    warehouse.make_current()
+    warehouse.complete_run(schema)
     return warehouse
 
 
 def load_sources(warehouse: Warehouse, landing: Layers) -> None:
-    """Ingest and clean the waiting rows, parents before children and independent entities side by side."""
-    spark = warehouse.spark
-    sales = entities.transactions()
-
-    def ingest(entity: Entity) -> None:
-        warehouse.raw_table(entity).ingest(landing.raw_stream(entity))
-
-    def clean(entity: Entity) -> None:
-        upsert = partial(_upsert, warehouse, entity)
-        warehouse.silver.load(warehouse.raw_stream(entity), entity, warehouse.parent_keys(entity), upsert)
-
-    def ingest_and_clean(*in_order: Entity) -> None:
-        concurrently(spark, [partial(ingest, entity) for entity in in_order])
-        for entity in in_order:
-            clean(entity)
-
-    concurrently(
-        spark,
-        [
-            partial(ingest_and_clean, entities.suppliers(), entities.franchises()),
-            partial(ingest_and_clean, entities.customers()),
-            partial(ingest, sales),
-        ],
-    )
-    clean(sales)
-
-
-def release_sales(warehouse: Warehouse) -> None:
-    """Move the quarantined sales whose shop and customer are known by now to the clean table."""
-    sales = entities.transactions()
-    released = releasable(warehouse.quarantine(), warehouse.raw(sales), sales, warehouse.parent_keys(sales))
-    if not released.isEmpty():
-        _upsert(warehouse, sales, released.select(*sales.stored_columns))
-        take_out(warehouse.silver.quarantine, released)
-
-
-def publish_reports(warehouse: Warehouse) -> None:
-    """Publish each report that is older than the clean tables."""
-    progress = warehouse.changed_days.progress()
-
-    def bring_up_to_date(report: Report) -> None:
-        batch = Batch(report.name, progress)
-        if not warehouse.report_table(report).has(batch):
-            publish(report, report.build(warehouse), warehouse.folder, warehouse.log, batch)
-
-    for stage in REPORT_STAGES:
-        concurrently(warehouse.spark, [partial(bring_up_to_date, report) for report in stage])
-
-
-def _upsert(warehouse: Warehouse, entity: Entity, valid_rows: DataFrame, batch: Batch | None = None) -> None:
-    """Merge valid rows, having noted which days of the published reports that changes."""
-    if any(warehouse.report_table(report).exists() for report in ALL_REPORTS):
-        warehouse.changed_days.note(entity, valid_rows, batch)
-    warehouse.silver.upsert(entity, valid_rows, batch)
+    """Ingest, judge and clean the waiting rows. Entities run side by side, waiting only for parents' verdicts."""
+    judged: dict[str, Future] = {}
+    for entity in warehouse.entities:
+        if missing := [link.parent.name for link in entity.links if link.parent.name not in judged]:
+            raise ValueError(f"{entity.name} must come after {', '.join(missing)}")
+        judged[entity.name] = Future()
+
+    def load(entity: Entity) -> None:
+        try:
+            arriving = landing.raw_stream(entity).withColumn(RUN, F.lit(warehouse.runs + 1))
+            ingest_stream(warehouse.raw_table(entity), arriving)
+            for link in entity.links:
+                judged[link.parent.name].result()
+            judge_new_rows(warehouse, entity)
+        except BaseException as failure:
+            judged[entity.name].set_exception(failure)
+            raise
+        judged[entity.name].set_result(None)
+        warehouse.silver.catch_up(entity)
+
+    concurrently(warehouse.spark, [partial(load, entity) for entity in warehouse.entities])
+
+
+def judge_new_rows(warehouse: Warehouse, entity: Entity) -> None:
+    """Judge, one load at a time, the raw rows that have no verdict yet."""
+    raw = warehouse.raw_table(entity)
+    for done in range(warehouse.silver.verdicts(entity).last_batch(raw.name) or 0, raw.version()):
+        # An erasure replaces the raw table but brings no new rows.
+        if changes := raw.changes(done, done + 1):
+            warehouse.silver.judge(changes.rows, entity, warehouse.parent_keys(entity), Batch(raw.name, done + 1))
+
+
+def release_held_rows(warehouse: Warehouse) -> None:
+    """Move the quarantined rows whose parents are known by now to the clean tables, and count them."""
+    for entity in warehouse.entities:
+        if any(rule.link for rule in entity.rules):
+            ready = warehouse.silver.releasable(entity, warehouse.parent_keys(entity))
+            warehouse.released_rows += warehouse.silver.release(entity, ready)
+
+
+def warehouse_for(spark: SparkSession, source: str) -> Warehouse:
+    """The warehouse at ``source`` or, to try a job out on plain sources, a new one built from them in a single run."""
+    if not is_warehouse(spark, source):
+        source = refresh(spark, source, new_folder(spark, "warehouse"), ARRIVAL).location
+    return Warehouse(spark, source)
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
-    """Each stored table with its layer, its rows and, if it holds sales, its revenue, which is the same in all."""
+    """Each stored table with its layer, its rows and, if it holds amounts, their sum."""
 
-    def summary(table: Table | RawTable) -> DataFrame:
-        rows, layer = table.read(), table.manifest()["layer"]
-        amounts = [column for column in ("total_price", "revenue") if column in rows.columns and layer != "bronze"]
+    def summary(table: Table) -> DataFrame:
+        rows = table.read()
+        amounts = [name for name in ("total_price", "revenue") if name in rows.columns and table.layer != "bronze"]
         return rows.agg(
             F.lit(table.name).alias("table_name"),
-            F.lit(layer).alias("layer"),
+            F.lit(table.layer).alias("layer"),
             F.count("*").alias("row_count"),
             (total(amounts[0]) if amounts else F.lit(None).cast(MONEY)).alias("revenue"),
         )
@@ -122,18 +123,22 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     return union_all(concurrently(warehouse.spark, [partial(summary, table) for table in warehouse.tables()]))
 
 
-def _offered(warehouse: Warehouse, schema: str | None) -> DataFrame:
-    if schema:
-        create_views([*warehouse.tables(), warehouse.log.table], schema)
-    return inventory(warehouse)
+def _with_optional(names: str | None) -> list[Entity] | None:
+    return all_entities() + [optional_entities()[name] for name in names.split(",")] if names else None
 
 
 @job
 def refresh_full(
-    spark: SparkSession, source: str, target: str | None = None, clock: Clock = PERIOD_END, schema: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    clock: Clock = None,
+    schema: str | None = None,
+    also: str | None = None,
 ) -> DataFrame:
     """Rebuild all 17 tables from the sources as of ``clock``, and list what each of them holds."""
-    return _offered(refresh(spark, source, target or new_folder(spark, "warehouse"), clock, full=True), schema)
+    target = target or new_folder(spark, "warehouse")
+    return inventory(refresh(spark, source, target, clock, full=True, entities=_with_optional(also), schema=schema))
 
 
 @job
@@ -144,6 +149,8 @@ def refresh_incremental(
     clock: Clock = ARRIVAL,
     schema: str | None = None,
     release: bool = False,
+    also: str | None = None,
 ) -> DataFrame:
     """Take the source rows that no earlier run has read through all layers, and list what each table then holds."""
-    return _offered(refresh(spark, source, target or new_folder(spark, "warehouse"), clock, release=release), schema)
+    target, entities = target or new_folder(spark, "warehouse"), _with_optional(also)
+    return inventory(refresh(spark, source, target, clock, release=release, entities=entities, schema=schema))

@@ -12,72 +12,82 @@ from tierflow.plans import reports
 from tierflow.plans.publishing import ExpectationLog, Report, publish
 from tierflow.plans.warehouse import open_layers
 from tierflow.session import concurrently, new_folder
+from tierflow.sources.landing import ARRIVAL, Clock
 
 
-def _published(report: Report, spark: SparkSession, source: str, target: str | None) -> DataFrame:
+def _published(report: Report, spark: SparkSession, source: str, target: str | None, clock: Clock) -> DataFrame:
     target = target or new_folder(spark, report.name)
-    publish(report, report.build(open_layers(spark, source)), target, ExpectationLog(spark, target))
-    return report.table(spark, target).read()
+    table = report.table(spark, target)
+    publish(report, report.build(open_layers(spark, source, clock)), table, ExpectationLog(spark, target))
+    return table.read()
 
 
 @job
-def franchise_daily(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def franchise_daily(spark: SparkSession, source: str, target: str | None = None, clock: Clock = ARRIVAL) -> DataFrame:
     """Publish each shop's revenue, sales, items, distinct customers and average basket per UTC day."""
-    return _published(reports.FRANCHISE_DAILY, spark, source, target)
+    return _published(reports.FRANCHISE_DAILY, spark, source, target, clock)
 
 
 @job
-def franchise_performance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def franchise_performance(
+    spark: SparkSession, source: str, target: str | None = None, clock: Clock = ARRIVAL
+) -> DataFrame:
     """Publish the shops' league table, with growth of the last seven days over the seven before."""
-    return _published(reports.FRANCHISE_PERFORMANCE, spark, source, target)
+    return _published(reports.FRANCHISE_PERFORMANCE, spark, source, target, clock)
 
 
 @job
-def product_daily(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def product_daily(spark: SparkSession, source: str, target: str | None = None, clock: Clock = ARRIVAL) -> DataFrame:
     """Publish what each product sold per day and region; shops outside all regions form a group of their own."""
-    return _published(reports.PRODUCT_DAILY, spark, source, target).drop("_top_price")
+    return _published(reports.PRODUCT_DAILY, spark, source, target, clock).drop("_top_price")
 
 
 @job
-def product_performance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def product_performance(
+    spark: SparkSession, source: str, target: str | None = None, clock: Clock = ARRIVAL
+) -> DataFrame:
     """Publish the products' league table, taking the highest unit price ever charged as the list price."""
-    return _published(reports.PRODUCT_PERFORMANCE, spark, source, target)
+    return _published(reports.PRODUCT_PERFORMANCE, spark, source, target, clock)
 
 
 @job
-def payment_daily(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def payment_daily(spark: SparkSession, source: str, target: str | None = None, clock: Clock = ARRIVAL) -> DataFrame:
     """Publish what was paid with each card brand per day and country of the shop."""
-    return _published(reports.PAYMENT_DAILY, spark, source, target)
+    return _published(reports.PAYMENT_DAILY, spark, source, target, clock)
 
 
 @job
-def supplier_performance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def supplier_performance(
+    spark: SparkSession, source: str, target: str | None = None, clock: Clock = ARRIVAL
+) -> DataFrame:
     """Publish the revenue of each supplier's shops; idle suppliers stay, and unknown ones share the id -1."""
-    return _published(reports.SUPPLIER_PERFORMANCE, spark, source, target)
+    return _published(reports.SUPPLIER_PERFORMANCE, spark, source, target, clock)
 
 
 @job
-def dq_rules(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dq_rules(spark: SparkSession, source: str, target: str | None = None, clock: Clock = ARRIVAL) -> DataFrame:
     """Publish how many quarantined rows fail each rule and how many clean rows carry each warning."""
-    return _published(reports.DQ_RULES, spark, source, target)
+    return _published(reports.DQ_RULES, spark, source, target, clock)
 
 
 @job
-def dq_entities(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dq_entities(spark: SparkSession, source: str, target: str | None = None, clock: Clock = ARRIVAL) -> DataFrame:
     """Publish how each entity's raw rows divide into clean, quarantined and duplicate ones."""
-    return _published(reports.DQ_ENTITIES, spark, source, target)
+    return _published(reports.DQ_ENTITIES, spark, source, target, clock)
 
 
 @job
-def report_expectations(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def report_expectations(
+    spark: SparkSession, source: str, target: str | None = None, clock: Clock = ARRIVAL
+) -> DataFrame:
     """Publish the reports that have checks, and return the pass and fail counts that this run logged."""
     target = target or new_folder(spark, "report_expectations")
     sale_columns = ["franchise_id", "customer_id", "txn_date", "quantity", "total_price", "payment_method"]
-    layers = open_layers(spark, source).reusing_sales(*sale_columns)
+    layers = open_layers(spark, source, clock).reusing_sales(*sale_columns)
     log = ExpectationLog(spark, target)
 
     def build_and_publish(report: Report) -> None:
-        publish(report, report.build(layers), target, log)
+        publish(report, report.build(layers), report.table(spark, target), log)
 
     checked = [report for report in reports.ALL_REPORTS if report.abort or report.monitor]
     concurrently(spark, [partial(build_and_publish, report) for report in checked])

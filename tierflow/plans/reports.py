@@ -23,6 +23,9 @@ MOMENTUM_DAYS = 7
 BAND_SIZE = 10
 UNKNOWN_SUPPLIER_ID = -1
 UNKNOWN_SUPPLIER_NAME = "Unknown supplier"
+SHOP_ATTRIBUTES = ("franchise_name", "city", "country", "region", "size", "supplier_id")
+
+_SHOP_DAY_MEASURES = ("revenue", "transactions", "items_sold", "customers")
 
 
 def _sales_date() -> Column:
@@ -36,33 +39,30 @@ def _momentum() -> list[Column]:
     ]
 
 
+def _shop_day_sums(layers: Layers) -> DataFrame:
+    return layers.sales.groupBy("franchise_id", _sales_date()).agg(
+        total("total_price").alias("revenue"),
+        F.count("*").alias("transactions"),
+        F.sum("quantity").alias("items_sold"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+
+
 def shop_day_totals(layers: Layers) -> DataFrame:
     """Revenue, sales, items and customers per shop and day."""
+    return layers.part_of(FRANCHISE_DAILY, ["franchise_id", "sales_date", *_SHOP_DAY_MEASURES], _shop_day_sums)
 
-    def summarise(part: Layers) -> DataFrame:
-        return part.sales.groupBy("franchise_id", _sales_date()).agg(
-            total("total_price").alias("revenue"),
-            F.count("*").alias("transactions"),
-            F.sum("quantity").alias("items_sold"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
 
-    return layers.by_day(FRANCHISE_DAILY, summarise)
+def with_shop_attributes(layers: Layers, days: DataFrame) -> DataFrame:
+    """Daily totals with the shop's current attributes, which are joined to the totals rather than to each sale."""
+    basket = average("revenue", "transactions").alias("avg_basket")
+    labelled = lookup(days, layers.franchises, "franchise_id", "inner")
+    return labelled.select("franchise_id", "sales_date", *SHOP_ATTRIBUTES, *_SHOP_DAY_MEASURES, basket)
 
 
 def shop_days(layers: Layers) -> DataFrame:
-    """The daily totals with the shop's current attributes, which are joined to the totals rather than to each sale."""
-    attributes = ["franchise_name", "city", "country", "region", "size", "supplier_id"]
-    return lookup(shop_day_totals(layers), layers.franchises, "franchise_id", "inner").select(
-        "franchise_id",
-        "sales_date",
-        *attributes,
-        "revenue",
-        "transactions",
-        "items_sold",
-        "customers",
-        average("revenue", "transactions").alias("avg_basket"),
-    )
+    """Sales per shop and day."""
+    return with_shop_attributes(layers, _shop_day_sums(layers))
 
 
 def shop_totals(layers: Layers, days: DataFrame, *extra: Column) -> DataFrame:
@@ -112,17 +112,13 @@ def shop_league(layers: Layers) -> DataFrame:
 
 def product_days(layers: Layers) -> DataFrame:
     """Sales per product, day and region. The ``_top_price`` beside them spares the league a pass over all sales."""
-
-    def summarise(part: Layers) -> DataFrame:
-        days = part.sales_with("region").groupBy("product", _sales_date(), "region")
-        return days.agg(
-            F.sum("quantity").alias("units_sold"),
-            total("total_price").alias("revenue"),
-            F.count("*").alias("transactions"),
-            F.max("unit_price").alias("_top_price"),
-        )
-
-    return layers.by_day(PRODUCT_DAILY, summarise)
+    days = layers.sales_with("region").groupBy("product", _sales_date(), "region")
+    return days.agg(
+        F.sum("quantity").alias("units_sold"),
+        total("total_price").alias("revenue"),
+        F.count("*").alias("transactions"),
+        F.max("unit_price").alias("_top_price"),
+    )
 
 
 def product_league(layers: Layers) -> DataFrame:
@@ -151,12 +147,8 @@ def product_league(layers: Layers) -> DataFrame:
 
 def payment_days(layers: Layers) -> DataFrame:
     """Sales per day, country of the shop and card brand."""
-
-    def summarise(part: Layers) -> DataFrame:
-        days = part.sales_with("country", "region").groupBy(_sales_date(), "country", "payment_method", "region")
-        return days.agg(F.count("*").alias("transactions"), total("total_price").alias("revenue"))
-
-    return layers.by_day(PAYMENT_DAILY, summarise)
+    days = layers.sales_with("country", "region").groupBy(_sales_date(), "country", "payment_method", "region")
+    return days.agg(F.count("*").alias("transactions"), total("total_price").alias("revenue"))
 
 
 def supplier_totals(layers: Layers) -> DataFrame:
@@ -184,7 +176,7 @@ def rule_failures(layers: Layers) -> DataFrame:
     flagged = [layers.quarantine().select("entity", "dq_failed_rules", F.lit(QUARANTINE))]
     flagged += [
         layers.clean(entity).select(F.lit(entity.name), "_dq_warnings", F.lit(WARNING))
-        for entity in entities.all_entities()
+        for entity in layers.entities
         if entity.warnings
     ]
     return (
@@ -198,7 +190,7 @@ def rule_failures(layers: Layers) -> DataFrame:
 def layer_counts(layers: Layers) -> DataFrame:
     """Rows per entity and layer. What is neither clean nor quarantined was a repeat or has been replaced."""
     # Listing the entities with no counts gives one without rows its line too.
-    listed = literal_rows(layers.spark, [{"entity": e.name} for e in entities.all_entities()], "entity string")
+    listed = literal_rows(layers.spark, [{"entity": e.name} for e in layers.entities], "entity string")
     raw, clean, quarantined, warned = (F.zeroifnull(F.sum(name)) for name in ("raw", "clean", "quarantined", "warned"))
     return (
         layers.per_entity(layers.row_counts)
@@ -249,9 +241,11 @@ DQ_ENTITIES = Report(
     monitor=[Rule("reconciles", "duplicates_removed >= 0")],
 )
 
-# The reports of the second stage read those of the first; within a stage they are independent of each other.
-REPORT_STAGES = (
-    (FRANCHISE_DAILY, PRODUCT_DAILY, PAYMENT_DAILY),
-    (FRANCHISE_PERFORMANCE, PRODUCT_PERFORMANCE, SUPPLIER_PERFORMANCE, DQ_RULES, DQ_ENTITIES),
-)
-ALL_REPORTS = tuple(report for stage in REPORT_STAGES for report in stage)
+# A row of a daily report follows from the sales of its own day and the shops alone.
+DAILY_REPORTS = (FRANCHISE_DAILY, PRODUCT_DAILY, PAYMENT_DAILY)
+BUILT_ON = {
+    FRANCHISE_DAILY.name: (FRANCHISE_PERFORMANCE, SUPPLIER_PERFORMANCE),
+    PRODUCT_DAILY.name: (PRODUCT_PERFORMANCE,),
+}
+QUALITY_REPORTS = (DQ_RULES, DQ_ENTITIES)
+ALL_REPORTS = (*DAILY_REPORTS, *(report for later in BUILT_ON.values() for report in later), *QUALITY_REPORTS)

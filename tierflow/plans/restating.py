@@ -1,64 +1,91 @@
-"""Which sales days a load changes, so that a refresh recomputes those days of the daily reports and no others."""
+"""Bringing a warehouse's reports up to date. The daily ones are recomputed and written for the changed days only."""
 
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.operators import conform
-from tierflow.operators.conform import Entity
-from tierflow.operators.joins import lookup
-from tierflow.plans import entities
-from tierflow.plans.silver import Silver
-from tierflow.session import cached
-from tierflow.sources.merge import preview_upsert, stored_matches
-from tierflow.sources.tables import Batch, Table
-
-
-class ChangedDays:
-    """The days that loads have touched, each noted with the :meth:`progress` of the clean tables before the load."""
-
-    def __init__(self, silver: Silver) -> None:
-        self._silver = silver
-        self.table = Table(silver.spark, f"{silver.folder}/changed_days", "Sales days that loads have touched", "log")
-
-    def progress(self) -> int:
-        """A number that grows with every batch merged into any clean table."""
-        return sum(self._silver.table(entity).version() for entity in entities.all_entities())
-
-    def note(self, entity: Entity, load: DataFrame, batch: Batch | None) -> None:
-        """Note the days that a ``load`` of valid rows is about to change. This must precede its upsert."""
-        if self.table.has(batch) or self._silver.table(entity).has(batch):
-            return
-        if entity is entities.transactions():
-            self._note_sales(load, batch)
-        elif entity is entities.franchises():
-            self._note_moved_shops(load, batch)
-
-    def since(self, progress: int) -> list[date]:
-        """The days changed since the clean tables stood at ``progress``. The calendar bounds their number."""
-        if progress == self.progress() or not self.table.exists():
-            return []
-        days = self.table.read().where(F.col("progress") >= progress).select("txn_date").distinct()
-        return [day for (day,) in days.collect()]
-
-    def _note_sales(self, load: DataFrame, batch: Batch | None) -> None:
-        """A correction may move a sale, so the day of the stored version counts as well as the new one."""
-        sales = entities.transactions()
-        stored = stored_matches(self._silver.table(sales), load, sales.key)
-        self._append(load.unionByName(stored), batch)
-
-    def _note_moved_shops(self, load: DataFrame, batch: Batch | None) -> None:
-        """Reports group by a shop's current country and region, so a move changes every day on which it has sold."""
-        shops = entities.franchises()
-        offers = preview_upsert(self._silver.table(shops), conform.current(load, shops), shops.key, shops.sequence)
-        with cached(offers.where("_effect = 'replaced' AND country <> _stored.country").select(*shops.key)) as moved:
-            if moved.count():
-                sales = self._silver.table(entities.transactions()).read()
-                self._append(lookup(sales, moved, shops.key, "left_semi"), batch)
-
-    def _append(self, sales: DataFrame, batch: Batch | None) -> None:
-        days = sales.select("txn_date").distinct().withColumn("progress", F.lit(self.progress()).cast("bigint"))
-        self.table.append(days, batch)
+from tierflow.operators.joins import lookup, union_all
+from tierflow.plans import entities, reports
+from tierflow.plans.publishing import Report, publish
+from tierflow.plans.warehouse import Warehouse
+from tierflow.session import concurrently, literal_rows
+from tierflow.sources.tables import Batch
+
+# The versions of the tables that a report was made from, by their names.
+Inputs = dict[str, int]
+
+
+class Restatement(NamedTuple):
+    """The ``days`` whose totals have changed, and the ids of ``shops`` whose attributes have, if any."""
+
+    days: list[date]
+    shops: DataFrame | None
+
+
+def publish_reports(warehouse: Warehouse) -> None:
+    """Publish each report that is older than the clean tables or the quarantine."""
+    spark, silver = warehouse.spark, warehouse.silver
+    inputs = {table.name: table.version() for table in (*map(silver.table, warehouse.entities), silver.quarantine)}
+    made_from = {report.name: warehouse.report_table(report).manifest().get("notes") for report in reports.ALL_REPORTS}
+
+    def bring_up_to_date(report: Report, restatement: Restatement | None = None) -> None:
+        if made_from[report.name] != inputs:
+            rows, outdating = restated(warehouse, report, restatement)
+            batch = Batch(report.name, sum(inputs.values()))
+            publish(report, rows, warehouse.report_table(report), warehouse.log, batch, outdating, notes=inputs)
+        concurrently(spark, [partial(bring_up_to_date, later) for later in reports.BUILT_ON.get(report.name, ())])
+
+    def sales_reports() -> None:
+        # The daily reports stand at the same inputs unless a run was stopped between them.
+        starts = {report.name: tuple((made_from[report.name] or {}).items()) for report in reports.DAILY_REPORTS}
+        changed = {start: restatement_since(warehouse, dict(start)) for start in set(starts.values()) if start}
+        steps = [partial(bring_up_to_date, each, changed.get(starts[each.name])) for each in reports.DAILY_REPORTS]
+        concurrently(spark, steps)
+
+    concurrently(spark, [sales_reports, *[partial(bring_up_to_date, report) for report in reports.QUALITY_REPORTS]])
+
+
+def restatement_since(warehouse: Warehouse, inputs: Inputs) -> Restatement | None:
+    """What has changed since the clean tables stood at ``inputs``; None if the reports have to be made anew."""
+    sales, shops = map(warehouse.silver.table, (entities.transactions(), entities.franchises()))
+    dated, altered = [], None
+    if sales.version() != inputs[sales.name]:
+        if not (changes := sales.changes(inputs[sales.name])):
+            return None
+        # A correction may move a sale, so the day of the replaced version counts as well as the new one.
+        dated += [rows.select(F.col("txn_date").alias("sales_date")) for rows in (changes.rows, *changes.outdated)]
+    if shops.version() != inputs[shops.name]:
+        if not (changes := shops.changes(inputs[shops.name])):
+            return None
+        shown = F.struct(*reports.SHOP_ATTRIBUTES)
+        before = shops.read(version=inputs[shops.name]).select("franchise_id", shown.alias("before"))
+        altered = changes.rows.join(before, "franchise_id").where(shown != F.col("before"))
+        # Reports group by a shop's current country and region, so a move changes every day on which it has sold.
+        moved = altered.where("country <> before.country").select("franchise_id")
+        if not (shop_days := warehouse.report_table(reports.FRANCHISE_DAILY)).exists():
+            return None
+        dated.append(lookup(shop_days.read(), moved, "franchise_id", "left_semi").select("sales_date"))
+    # The calendar bounds the number of days.
+    days = sorted(day for (day,) in union_all(dated).distinct().collect()) if dated else []
+    return Restatement(days, None if altered is None else altered.select("franchise_id"))
+
+
+def restated(
+    warehouse: Warehouse, report: Report, restatement: Restatement | None
+) -> tuple[DataFrame, list[DataFrame] | None]:
+    """The new rows of a report and the keys of the stored rows that they replace; without a restatement, all of it."""
+    if restatement is None:
+        return report.build(warehouse), None
+    days, shops = restatement
+    rows = report.build(warehouse.with_sales(warehouse.sales.where(F.col("txn_date").isin(days))))
+    outdating = [literal_rows(warehouse.spark, [{"sales_date": str(day)} for day in days], "sales_date date")]
+    if report is reports.FRANCHISE_DAILY and shops is not None:
+        other_days = reports.shop_day_totals(warehouse).where(~F.col("sales_date").isin(days))
+        relabelled = reports.with_shop_attributes(warehouse, lookup(other_days, shops, "franchise_id", "left_semi"))
+        return rows.unionByName(relabelled), [*outdating, shops]
+    return rows, outdating

@@ -1,23 +1,36 @@
-"""Keeping the clean tables and the quarantine up to date from streams of raw rows."""
+"""Judging each raw row once, and keeping the clean tables, the quarantine and the log up to date with the verdicts.
+
+The stored verdicts are the record of truth. The other three follow from them and remember the version that they have
+seen, so :meth:`Silver.catch_up` completes whatever a stopped run has left undone.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierflow.functions.records import named
 from tierflow.operators import conform
 from tierflow.operators.conform import Entity, ParentKeys
+from tierflow.operators.joins import mark_references
+from tierflow.operators.rules import all_pass
 from tierflow.plans.publishing import ExpectationLog
-from tierflow.session import cached, concurrently
-from tierflow.sources.batches import Handler, drain
-from tierflow.sources.merge import merge
-from tierflow.sources.tables import Batch, Table
+from tierflow.session import concurrently, literal_rows, materialize
+from tierflow.sources.batches import drain
+from tierflow.sources.merge import upsert
+from tierflow.sources.tables import Batch, Changes, Table, by_id_block, by_value
+
+# The number of the refresh that found a raw row. Verdicts keep it where the raw rows have it.
+RUN = "_run_no"
+
+# What singles out a rejected row and its exact repeats, in the verdicts and in the quarantine alike.
+_REJECT = ("_ingested_at", "_judged_in", "_record_hash")
 
 
 class Silver:
-    """The clean tables and their shared quarantine under one folder."""
+    """The verdicts, the clean tables and their shared quarantine under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str, log: ExpectationLog | None = None) -> None:
         self.spark = spark
@@ -28,54 +41,90 @@ class Silver:
         )
 
     def table(self, entity: Entity) -> Table:
-        """The clean table of ``entity``."""
-        return Table(self.spark, f"{self.folder}/clean_{entity.name}", entity.description, "silver")
-
-    def backlog(self, entity: Entity) -> Table:
-        """Where valid rows wait for the end of a run that has many batches."""
-        return Table(self.spark, f"{self.folder}/backlog_{entity.name}", "Valid rows that are not merged yet", "silver")
-
-    def load(self, raw: DataFrame, entity: Entity, parents: ParentKeys, upsert: Handler | None = None) -> Table:
-        """Judge the waiting rows of a raw stream and merge the valid ones into the clean table.
-
-        A merge rewrites files, so only the first batch is merged at once. The others are collected and merged
-        together. ``upsert`` stands in for :meth:`upsert` where a caller has more to do for each merge.
-        """
-        upsert = upsert or partial(self.upsert, entity)
-        backlog = self.backlog(entity)
-        handled: list[Batch] = []
-
-        def keep(valid_rows: DataFrame, batch: Batch) -> None:
-            if handled:
-                backlog.append(valid_rows, batch)
-            else:
-                upsert(valid_rows, batch)
-            handled.append(batch)
-
-        self.route(raw, entity, parents, keep)
-        if backlog.parts():
-            upsert(backlog.read(), Batch(backlog.name, backlog.version()))
-            backlog.clear()
+        """The clean table of ``entity``. Events are laid out by day, for the reports, and by id, for the upserts."""
+        partitions = [by_value(entity.day), by_id_block(entity.key[0])] if entity.day else []
+        return Table(self.spark, f"{self.folder}/clean_{entity.name}", entity.description, "silver", partitions)
+
+    def verdicts(self, entity: Entity) -> Table:
+        """Every raw row of ``entity``, typed, with its verdict and the version of this table that it was judged in."""
+        about = f"Every row of {entity.source}, typed and judged"
+        return Table(self.spark, f"{self.folder}/checked_{entity.name}", about, "silver", [by_value("_is_valid")])
+
+    def load(self, raw: DataFrame, entity: Entity, parents: ParentKeys) -> Table:
+        """Judge the waiting rows of a raw stream, pass them on and return the clean table."""
+        drain(raw, self.folder, entity.name, lambda rows, batch: self.judge(rows, entity, parents, batch))
+        self.catch_up(entity)
         return self.table(entity)
 
-    def upsert(self, entity: Entity, valid_rows: DataFrame, batch: Batch | None = None) -> None:
-        """Merge valid rows into the clean table, where they replace only older versions of their key."""
-        merge(self.table(entity), valid_rows, entity.key, partial(conform.current, entity=entity), batch)
-
-    def route(self, raw: DataFrame, entity: Entity, parents: ParentKeys, keep: Handler) -> None:
-        """Judge each waiting row once: log the counts, quarantine the rejects and pass the rest to ``keep``."""
-
-        def handle(rows: DataFrame, batch: Batch) -> None:
-            checked = conform.checked(rows, entity, parents)
-            with cached(checked.withColumn("_record", F.when(~F.col("_is_valid"), F.col("_record")))) as verdicts:
-                counts = conform.daily_outcomes(verdicts, entity)
-                self.log.record(counts.withColumn("dataset", F.lit(entity.name)), batch)
-                concurrently(
-                    self.spark,
-                    [
-                        lambda: self.quarantine.append(conform.rejected(verdicts, entity).hint("rebalance"), batch),
-                        lambda: keep(conform.valid(verdicts, entity), batch),
-                    ],
-                )
-
-        drain(raw, self.folder, entity.name, handle)
+    def judge(self, raw: DataFrame, entity: Entity, parents: ParentKeys, batch: Batch) -> None:
+        """Store the verdicts on new raw rows."""
+        self.verdicts(entity).append(self._judged(raw, entity, parents), batch)
+
+    def judge_anew(self, raw: DataFrame, entity: Entity, parents: ParentKeys) -> None:
+        """Put the verdicts on ``raw`` in place of all earlier ones."""
+        self.verdicts(entity).replace(self._judged(raw, entity, parents))
+
+    def releasable(self, entity: Entity, parents: ParentKeys) -> DataFrame:
+        """The verdicts of the rows that were rejected only for unknown parents and whose parents are known by now."""
+        lookups = [rule for rule in entity.rules if rule.link]
+        fails_lookups_only = F.size(F.array_except("_dq_failed_rules", F.lit([rule.name for rule in lookups]))) == 0
+        held = self.verdicts(entity).read(~F.col("_is_valid")).where(fails_lookups_only)
+        marked = mark_references(held, {rule.link.column: parents[rule.link.parent] for rule in lookups})
+        return marked.where(all_pass(lookups)).select(*map(named, held.columns))
+
+    def release(self, entity: Entity, releasable: DataFrame) -> int:
+        """Declare :meth:`releasable` rows valid, and count them. They displace no newer version."""
+        self.catch_up(entity)
+        held = materialize(releasable)
+        if count := held.count():
+            valid = held.withColumns({"_is_valid": F.lit(True), "_dq_failed_rules": F.slice("_dq_failed_rules", 1, 0)})
+            self.verdicts(entity).append(valid, outdating=[held.select(*entity.key, *_REJECT).distinct()])
+            self.catch_up(entity)
+        return count
+
+    def catch_up(self, entity: Entity) -> None:
+        """Hand the log, the quarantine and the clean table the verdicts that each has not seen yet."""
+        verdicts = self.verdicts(entity)
+        batch = Batch(verdicts.name, verdicts.version())
+        followers = {
+            self._update_log: self.log.last_batch(batch.writer) or 0,
+            self._update_quarantine: self.quarantine.last_batch(batch.writer) or 0,
+            self._update_clean: self.table(entity).last_batch(batch.writer) or 0,
+        }
+        news = {seen: verdicts.changes(seen) for seen in set(followers.values()) if seen < batch.number}
+        steps = [partial(update, entity, news[seen], batch) for update, seen in followers.items() if seen in news]
+        concurrently(self.spark, steps)
+
+    def _judged(self, raw: DataFrame, entity: Entity, parents: ParentKeys) -> DataFrame:
+        run = [RUN] if RUN in raw.columns else []
+        checked = conform.judged(conform.typed(raw, entity, carry=run), entity, parents)
+        judged_in = F.lit(self.verdicts(entity).version() + 1).alias("_judged_in")
+        return checked.select(*map(named, [*entity.stored_columns, *conform.VERDICT, *run]), judged_in, record_hash())
+
+    def _update_log(self, entity: Entity, changes: Changes | None, batch: Batch) -> None:
+        rows = changes.rows if changes else self.verdicts(entity).read()
+        uncounted = rows.where(F.col("_judged_in") > (self.log.last_batch(batch.writer) or 0))
+        self.log.record(conform.daily_outcomes(uncounted, entity).withColumn("dataset", F.lit(entity.name)), batch)
+
+    def _update_quarantine(self, entity: Entity, changes: Changes | None, batch: Batch) -> None:
+        rows, gone = changes.rows if changes else self.verdicts(entity).read(), []
+        if changes is None:
+            gone = [literal_rows(self.spark, [{"entity": entity.name}], "entity string")]
+        elif changes.outdated:
+            key = F.lit(entity.name).alias("entity"), conform.record_key(entity).alias("record_key"), *_REJECT
+            gone = [released.select(*key) for released in changes.outdated]
+        rejects = conform.rejected(rows, entity, carry=_REJECT[1:])
+        self.quarantine.append(rejects.hint("rebalance"), batch, outdating=gone)
+
+    def _update_clean(self, entity: Entity, changes: Changes | None, batch: Batch) -> None:
+        table = self.table(entity)
+        valid = conform.valid(changes.rows if changes else self.verdicts(entity).read(), entity)
+        if changes and table.exists():
+            upsert(table, valid, entity.key, entity.sequence, batch)
+        else:
+            table.replace(conform.current(valid, entity), batch)
+
+
+def record_hash() -> Column:
+    """A short stand-in for the raw record of a rejected row."""
+    return F.when(F.isnotnull("_raw_record"), F.xxhash64("_raw_record")).alias("_record_hash")

@@ -32,12 +32,11 @@ def try_publishing_takings(typed_sales: DataFrame, target: str) -> DataFrame:
     The row has the counts of both checks, whether the report was ``published``, and what readers see afterwards.
     """
     spark = typed_sales.sparkSession
-    rows = takings(typed_sales)
+    rows, table = takings(typed_sales), PROVISIONAL_TAKINGS.table(spark, target)
     try:
-        key, revenue = publish(PROVISIONAL_TAKINGS, rows, target, ExpectationLog(spark, target))
+        key, revenue = publish(PROVISIONAL_TAKINGS, rows, table, ExpectationLog(spark, target))
     except CheckFailed as failure:
         key, revenue = failure.outcomes
-    table = PROVISIONAL_TAKINGS.table(spark, target)
     visible = table.read() if table.exists() else rows.limit(0)
     return visible.agg(
         F.lit(key.passed_records + key.failed_records).cast("bigint").alias("candidate_rows"),

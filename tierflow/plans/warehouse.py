@@ -3,59 +3,106 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.operators.conform import Entity
-from tierflow.plans import entities
+from tierflow.operators.rules import Rule
+from tierflow.plans.entities import all_entities, optional_entities
 from tierflow.plans.layers import Layers
 from tierflow.plans.publishing import ExpectationLog, Report
-from tierflow.plans.reports import ALL_REPORTS
-from tierflow.plans.restating import ChangedDays
+from tierflow.plans.reports import ALL_REPORTS, DAILY_REPORTS
 from tierflow.plans.silver import Silver
-from tierflow.sources.files import add_manifest, latest_manifest, names_in
-from tierflow.sources.landing import CATALOG
-from tierflow.sources.tables import RawTable, Table
+from tierflow.sources.catalog import create_views
+from tierflow.sources.files import add_manifest, names_in, read_manifest
+from tierflow.sources.landing import ARRIVAL, CATALOG, Clock
+from tierflow.sources.tables import Table, by_value
 
 
 class Warehouse(Layers):
     """The layers, read from what a refresh has stored.
 
     Tables and read positions belong to a generation. A rebuild fills a new generation beside the current one and
-    switches over when it is complete, so it deletes nothing and a failed rebuild changes nothing for readers.
+    switches over when it is complete, so it deletes nothing and a failed rebuild changes nothing for readers. The
+    warehouse also remembers its completed runs, the schema that offers its tables, the rules that it has adopted and
+    the optional entities that it has taken on. Entities declared elsewhere must be passed each time.
     """
 
-    def __init__(self, spark: SparkSession, location: str, *, new_generation: bool = False) -> None:
-        super().__init__(spark, location)
-        self._current = _current_generation(spark, location)
-        existing = None if new_generation else self._current.get("generation")
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        entities: Sequence[Entity] | None = None,
+        *,
+        new_generation: bool = False,
+    ) -> None:
+        self._state = {"entities": [], "rules": {}, "runs": {}} | _stored_state(spark, location)
+        taken_on = [entity for name, entity in optional_entities().items() if name in self._state["entities"]]
+        declared = entities or all_entities() + taken_on
+        super().__init__(spark, location, entities=list(map(self._with_adopted_rules, declared)))
+        existing = None if new_generation else self._state.get("generation")
         self.generation = existing or f"generation-{uuid.uuid4().hex}"
         self.folder = f"{location}/{self.generation}"
         self.log = ExpectationLog(spark, location, scope=self.generation)
         self.silver = Silver(spark, self.folder, self.log)
-        self.changed_days = ChangedDays(self.silver)
+        self.released_rows = 0
+
+    @property
+    def runs(self) -> int:
+        """How many refreshes of this generation are complete."""
+        return self._state["runs"].get(self.generation, 0)
+
+    def entity(self, name: str) -> Entity:
+        """The entity of this name, with the rules that the warehouse has adopted."""
+        for entity in self.entities:
+            if entity.name == name:
+                return entity
+        raise ValueError(f"There is no entity {name}")
 
     def make_current(self) -> None:
         """Point readers and later refreshes at this generation."""
-        if self._current.get("generation") != self.generation:
-            self._current = {"version": self._current["version"] + 1, "generation": self.generation}
-            add_manifest(self.spark, f"{self.location}/_generations", self._current)
-
-    def raw_table(self, entity: Entity) -> RawTable:
+        self._remember(generation=self.generation)
+
+    def complete_run(self, schema: str | None = None) -> None:
+        """Count a refresh as done and offer its result. A ``schema`` is remembered for all later runs."""
+        self._remember(
+            generation=self.generation,
+            runs={self.generation: self.runs + 1},
+            entities=[entity.name for entity in self.entities],
+            schema=schema or self._state.get("schema"),
+        )
+        self.offer_in_catalog()
+
+    def offer_in_catalog(self) -> None:
+        """Point the names in the remembered schema, if there is one, at the current version of each table."""
+        if schema := self._state.get("schema"):
+            create_views([*self.tables(), self.log.table], schema)
+
+    def adopt_rule(self, entity: str, rule: str, condition: str) -> None:
+        """From now on, judge ``entity`` by the SQL ``condition`` in place of its declared ``rule``."""
+        changed = self.entity(entity).with_rule(Rule(rule, condition))
+        # Analysing the condition first keeps a misspelt one from being remembered.
+        self.checked_now(changed)
+        adopted = self._state["rules"]
+        self._remember(rules=adopted | {entity: adopted.get(entity, {}) | {rule: condition}})
+        self.entities = list(map(self._with_adopted_rules, self.entities))
+
+    def raw_table(self, entity: Entity) -> Table:
         """The raw table of ``entity``."""
         return raw_table(self.spark, self.folder, entity.source)
 
     def report_table(self, report: Report) -> Table:
-        """The table in which ``report`` is published."""
-        return report.table(self.spark, self.folder)
+        """The table in which ``report`` is published. A daily report has a folder per day."""
+        return report.table(self.spark, self.folder, [by_value("sales_date")] if report in DAILY_REPORTS else [])
 
-    def tables(self) -> list[Table | RawTable]:
+    def tables(self) -> list[Table]:
         """The raw and clean tables, the quarantine and the reports."""
         return [
-            *map(self.raw_table, entities.all_entities()),
-            *map(self.silver.table, entities.all_entities()),
+            *map(self.raw_table, self.entities),
+            *map(self.silver.table, self.entities),
             self.silver.quarantine,
             *map(self.report_table, ALL_REPORTS),
         ]
@@ -64,10 +111,8 @@ class Warehouse(Layers):
         """Other generations and superseded versions of this one's tables. A running refresh's work is listed too."""
         generations = names_in(self.spark, self.location, "generation-*")
         unused = [f"{self.location}/{name}" for name in generations if name != self.generation]
-        backlogs = map(self.silver.backlog, entities.all_entities())
-        for table in (*self.tables(), *backlogs, self.log.table, self.changed_days.table):
-            if isinstance(table, Table):
-                unused += table.unused_folders()
+        for table in (*self.tables(), *map(self.silver.verdicts, self.entities), self.log.table):
+            unused += table.unused_folders()
         return unused
 
     def raw(self, entity: Entity) -> DataFrame:
@@ -76,12 +121,13 @@ class Warehouse(Layers):
     def raw_stream(self, entity: Entity) -> DataFrame:
         return self.raw_table(entity).stream()
 
+    def checked(self, entity: Entity) -> DataFrame:
+        """Every raw row with the verdict that it got when a run found it, or that a release has given it since."""
+        return self.silver.verdicts(entity).read()
+
     def clean(self, entity: Entity) -> DataFrame:
         return self.silver.table(entity).read()
 
-    def keys(self, entity: Entity) -> DataFrame:
-        return self.clean(entity).select(*entity.key)
-
     def quarantine(self) -> DataFrame:
         return self.silver.quarantine.read()
 
@@ -96,30 +142,39 @@ class Warehouse(Layers):
     def report(self, report: Report) -> DataFrame:
         return self.report_table(report).read()
 
-    def by_day(self, report: Report, summarise: Callable[[Layers], DataFrame]) -> DataFrame:
-        published_at = self.report_table(report).last_batch(report.name)
-        if published_at is None:
-            return summarise(self)
-        days = self.changed_days.since(published_at)
-        if not days:
-            return self.report(report).select(*summarise(self).columns)
-        restated = summarise(self.with_sales(self.sales.where(F.col("txn_date").isin(days))))
-        return restated.union(self.report(report).where(~F.col("sales_date").isin(days)).select(*restated.columns))
+    def part_of(self, report: Report, columns: Sequence[str], compute: Callable[[Layers], DataFrame]) -> DataFrame:
+        return self.report(report).select(*columns)
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _open_sources(self) -> None:
+        """Stored tables bring their schema along, so there is nothing to open ahead."""
 
-def raw_table(spark: SparkSession, folder: str, source_name: str) -> RawTable:
+    def _with_adopted_rules(self, entity: Entity) -> Entity:
+        adopted = self._state["rules"].get(entity.name, {})
+        return reduce(Entity.with_rule, (Rule(name, condition) for name, condition in adopted.items()), entity)
+
+    def _remember(self, **changes: object) -> None:
+        if any(self._state.get(name) != value for name, value in changes.items()):
+            self._state |= {"version": self._state["version"] + 1, **changes}
+            add_manifest(self.spark, f"{self.location}/_state", self._state)
+
+
+def raw_table(spark: SparkSession, folder: str, source_name: str) -> Table:
     """The raw copy of a source under ``folder``."""
-    return RawTable(spark, f"{folder}/{source_name}", f"Every row delivered by {source_name}, with lineage", "bronze")
+    return Table(spark, f"{folder}/{source_name}", f"Every row delivered by {source_name}, with lineage", "bronze")
+
+
+def is_warehouse(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is the target of a refresh."""
+    return not location.startswith(CATALOG) and _stored_state(spark, location)["version"] > 0
 
 
-def open_layers(spark: SparkSession, location: str) -> Layers:
-    """The stored layers if ``location`` is the target of a refresh, otherwise layers derived from its sources."""
-    is_warehouse = not location.startswith(CATALOG) and _current_generation(spark, location)["version"]
-    return Warehouse(spark, location) if is_warehouse else Layers(spark, location)
+def open_layers(spark: SparkSession, location: str, clock: Clock = ARRIVAL) -> Layers:
+    """The stored layers of a warehouse, or else layers derived from the sources at ``location`` as of ``clock``."""
+    return Warehouse(spark, location) if is_warehouse(spark, location) else Layers(spark, location, clock)
 
 
-def _current_generation(spark: SparkSession, location: str) -> dict:
-    return latest_manifest(spark, f"{location}/_generations")
+def _stored_state(spark: SparkSession, location: str) -> dict:
+    return read_manifest(spark, f"{location}/_state")

@@ -66,10 +66,8 @@ def franchise_quality_scorecard(spark: SparkSession, source: str) -> DataFrame:
     layers = open_layers(spark, source)
     sales = entities.transactions()
     # The smallest struct is the rule with the most failures, and among equals the first by name.
-    standings = [
-        F.struct((-F.count_if(~rule.passes)).alias("minus_rows"), F.lit(rule.name).alias("name"))
-        for rule in sales.rules
-    ]
+    failures = {rule.name: F.count_if(F.array_contains("_dq_failed_rules", rule.name)) for rule in sales.rules}
+    standings = [F.struct((-rows).alias("minus_rows"), F.lit(name).alias("name")) for name, rows in failures.items()]
     feeds = (
         layers.checked(sales)
         .groupBy("franchise_id")

@@ -45,19 +45,16 @@ def quarantine_resolution(spark: SparkSession, source: str) -> DataFrame:
     layers = open_layers(spark, source)
     key = ["entity", "record_key"]
 
-    def verdicts(entity: Entity) -> DataFrame:
-        checked = layers.checked(entity.without_warnings)
-        return checked.select(conform.record_key(entity).alias("record_key"), "_ingested_at", "_is_valid")
+    def valid_versions(entity: Entity) -> DataFrame:
+        valid = layers.valid(entity.without_warnings)
+        return valid.select(conform.record_key(entity).alias("record_key"), "_ingested_at")
 
-    rows = materialize(layers.per_entity(verdicts).dropna(subset="record_key"))
-    rejections = (
-        rows.where(~F.col("_is_valid"))
-        .groupBy(*key)
-        .agg(F.count("*").alias("rejected_rows"), F.max("_ingested_at").alias("last_rejected_at"))
-    )
+    per_key = layers.quarantine().dropna(subset="record_key").groupBy(*key)
+    measures = F.count("*").alias("rejected_rows"), F.max("_ingested_at").alias("last_rejected_at")
+    rejections = materialize(per_key.agg(*measures))
     since = F.when(F.col("_ingested_at") >= F.col("last_rejected_at"), F.col("_ingested_at"))
     accepted = (
-        lookup(rows.where("_is_valid"), rejections, key, "inner")
+        lookup(layers.per_entity(valid_versions), rejections, key, "inner")
         .groupBy(*key)
         .agg(F.min(since).alias("fixed_at"))
         .withColumn("status", F.when(F.isnull("fixed_at"), "stale").otherwise("fixed"))
@@ -116,7 +113,8 @@ def email_rule_impact(spark: SparkSession, source: str, pattern: str = LOOSE_EMA
     """Preview a looser email pattern: the customers it would admit or change and the sales that would be released."""
     layers = open_layers(spark, source)
     looser = entities.customers().with_rule(matches("email_valid", "email", pattern))
-    after = conform.current(layers.valid(looser), looser).select("customer_id", "email", "_row_hash")
+    admitted = conform.valid(layers.checked_now(looser), looser)
+    after = conform.current(admitted, looser).select("customer_id", "email", "_row_hash")
     now = layers.customers.selectExpr("customer_id", "email AS email_now", "_row_hash AS hash_now")
     waiting = (
         layers.checked(entities.transactions())

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierflow.functions.amounts import money, total
 from tierflow.jobs import job
 from tierflow.operators.conform import Entity
+from tierflow.operators.joins import lookup
 from tierflow.operators.latest import changed_columns, then_and_now
 from tierflow.plans import entities
 from tierflow.plans.layers import Layers
-from tierflow.plans.period import PERIOD_START
+from tierflow.plans.refresh import warehouse_for
+from tierflow.plans.silver import RUN
 from tierflow.plans.warehouse import open_layers
 
 
@@ -52,31 +54,63 @@ def duplicate_breakdown(spark: SparkSession, source: str) -> DataFrame:
 @job
 def revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
     """Lead from each day's delivered amount to its published revenue through quarantined and superseded amounts."""
-    layers = open_layers(spark, source)
-    day = F.col("txn_date").alias("sales_date")
-    delivered = (
-        layers.checked(entities.transactions())
-        .groupBy(day)
+    sales = entities.transactions()
+    # Valid rows are summed per sale and day, so that the same pass shows on which of its days a sale's winner lies.
+    sale = F.when(F.col("_is_valid"), F.col("transaction_id")).alias("sale")
+    parts = (
+        open_layers(spark, source)
+        .checked(sales)
+        .groupBy(sale, F.col("txn_date").alias("sales_date"))
         .agg(
-            total("total_price").alias("raw_amount"),
-            total("total_price", ~F.col("_is_valid")).alias("quarantined_amount"),
+            F.sum("total_price").alias("amount"),
             F.count_if(F.isnull("total_price")).alias("unpriced_rows"),
+            F.max(F.struct("_ingested_at", F.unhex("_row_hash"), "total_price")).alias("latest"),
         )
+        .withColumn("winner", F.max("latest").over(Window.partitionBy("sale")))
     )
-    published = layers.sales.groupBy(day).agg(total("total_price").alias("clean_amount"))
-    clean = money("clean_amount")
-    return delivered.join(published, "sales_date", "left").select(
-        "sales_date",
-        "raw_amount",
-        "quarantined_amount",
-        money(F.col("raw_amount") - F.col("quarantined_amount") - clean).alias("superseded_amount"),
+    is_valid = F.isnotnull("sale")
+    clean = total("winner.total_price", is_valid & (F.col("latest") == F.col("winner")))
+    return parts.groupBy("sales_date").agg(
+        total("amount").alias("raw_amount"),
+        total("amount", ~is_valid).alias("quarantined_amount"),
+        money(total("amount", is_valid) - clean).alias("superseded_amount"),
         clean.alias("clean_amount"),
-        "unpriced_rows",
+        F.sum("unpriced_rows").alias("unpriced_rows"),
     )
 
 
 @job
-def late_sales_restatement(spark: SparkSession, source: str, cutoff: datetime = PERIOD_START) -> DataFrame:
+def raw_row_fates(spark: SparkSession, source: str) -> DataFrame:
+    """Trace each different raw row of a warehouse to its stored verdict: current, resent, replaced or quarantined."""
+    warehouse = warehouse_for(spark, source)
+
+    def fates(entity: Entity) -> DataFrame:
+        first_verdict = F.min(F.struct(RUN, F.array_join("_dq_failed_rules", ",").alias("failed")))
+        versions = warehouse.checked(entity).groupBy(*entity.key, "_row_hash", "_ingested_at")
+        rows = versions.agg(F.count("*").alias("copies"), first_verdict.alias("verdict"))
+        winners = warehouse.clean(entity).select(*entity.key, F.struct("_row_hash", "_ingested_at").alias("winner"))
+        fate = (
+            F.when(F.col("verdict.failed") != "", "quarantined")
+            .when(F.struct("_row_hash", "_ingested_at") == F.col("winner"), "current")
+            .when(F.col("_row_hash") == F.col("winner._row_hash"), "resent")
+            .otherwise("replaced")
+        )
+        return lookup(rows, winners, entity.key).select(
+            F.col(entity.key[0]).alias("record_id"),
+            "_row_hash",
+            "_ingested_at",
+            "copies",
+            F.col("verdict")[RUN].alias("run_no"),
+            F.col("verdict.failed").alias("dq_failed_rules"),
+            fate.alias("fate"),
+            F.col("winner._row_hash").alias("current_hash"),
+        )
+
+    return warehouse.per_entity(fates)
+
+
+@job
+def late_sales_restatement(spark: SparkSession, source: str, cutoff: datetime) -> DataFrame:
     """Show the shop days before ``cutoff`` whose figures late or corrected sales have changed since then."""
     columns = ["franchise_id", "txn_date", "total_price"]
     sales = _around_cutoff(open_layers(spark, source), entities.transactions(), columns, cutoff)
@@ -97,7 +131,7 @@ def late_sales_restatement(spark: SparkSession, source: str, cutoff: datetime =
 
 
 @job
-def customer_snapshot_diff(spark: SparkSession, source: str, cutoff: datetime = PERIOD_START) -> DataFrame:
+def customer_snapshot_diff(spark: SparkSession, source: str, cutoff: datetime) -> DataFrame:
     """List the customers added or changed since ``cutoff`` and the columns that differ, for downstream copies."""
     entity = entities.customers()
     compared = [name for name in entity.columns if name not in entity.key]

@@ -15,8 +15,6 @@ from tierflow.operators.joins import lookup
 from tierflow.operators.rules import Link, Rule
 from tierflow.plans import entities
 from tierflow.plans.layers import Layers
-from tierflow.plans.loads import merge_load
-from tierflow.plans.releasing import releasable, take_out
 from tierflow.plans.silver import Silver
 from tierflow.plans.warehouse import open_layers
 from tierflow.session import concurrently, materialize, new_folder
@@ -50,8 +48,8 @@ def _judged_on_arrival(entity: Entity, known: Mapping[Link, DataFrame]) -> Entit
 def _with_wait(released: DataFrame, known: Mapping[Link, DataFrame]) -> DataFrame:
     """Say of released sales which parents they ``waited_for`` and from when all of them were known."""
     waited_for = (
-        F.when(F.size("dq_failed_rules") > 1, "both")
-        .when(F.array_contains("dq_failed_rules", "franchise_known"), "franchise")
+        F.when(F.size("_dq_failed_rules") > 1, "both")
+        .when(F.array_contains("_dq_failed_rules", "franchise_known"), "franchise")
         .otherwise("customer")
     )
     return _with_known_at(released, known).select(
@@ -81,13 +79,11 @@ def quarantine_replay(spark: SparkSession, source: str, target: str | None = Non
     parents = {link.parent: rows.select(link.column) for link, rows in known.items()}
 
     clean = silver.load(layers.raw_stream(sales), _judged_on_arrival(sales, known), parents)
-    released = releasable(silver.quarantine.read(), layers.raw(sales), sales, parents)
+    released = materialize(silver.releasable(sales, parents))
     unlogged = unseen(journal, released, identity)
     if not journal.exists() or not unlogged.isEmpty():
         journal.append(_with_wait(unlogged, known))
-    if not released.isEmpty():
-        merge_load(clean, released.select(*sales.stored_columns), sales)
-        take_out(silver.quarantine, released)
+    silver.release(sales, released)
 
     winners = clean.read().select(*identity, F.lit(True).alias("is_current"))
     listed = journal.read()

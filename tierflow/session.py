@@ -19,18 +19,18 @@ from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
+# All that the plans depend on, and so all that a job fills in on a session of the caller's.
 SQL_DEFAULTS = {
     # Split the hot key of a join even when that costs a shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Batches are cached only while they are written out, and their hashes do not compress.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    # Typing and hashing cost far more per byte than reading, so small inputs are worth splitting too.
-    "spark.sql.files.openCostInBytes": "256k",
 }
 
 LAUNCH_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Typing and hashing cost far more per byte than reading, so small inputs are worth splitting too.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Listing a few months of day folders is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key from skew handling.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Unlike the legacy encoding, this one has the statistics that let filters skip row groups.
@@ -44,6 +44,7 @@ LAUNCH_DEFAULTS = {
 # Parquet rows grow about fourfold on their way through a shuffle.
 _INPUT_BYTES_PER_PARTITION = 64 * 2**20
 _MOST_PARTITIONS = 200_000
+_SIZED_PARTITIONS = "spark.tierflow.sizedPartitions"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -64,9 +65,10 @@ def apply_defaults(spark: SparkSession) -> None:
 def size_shuffles(spark: SparkSession, input_bytes: Callable[[], int]) -> None:
     """Give shuffles enough partitions for an input of this size, unless the caller has chosen their number."""
     setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None) is None:
+    if spark.conf.get(setting, None) in (None, spark.conf.get(_SIZED_PARTITIONS, None)):
         by_size = min(input_bytes() // _INPUT_BYTES_PER_PARTITION, _MOST_PARTITIONS)
-        spark.conf.set(setting, max(by_size, spark.sparkContext.defaultParallelism))
+        for name in (setting, _SIZED_PARTITIONS):
+            spark.conf.set(name, max(by_size, spark.sparkContext.defaultParallelism))
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -97,10 +99,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the planner takes ``rows`` to have."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner puts the size of ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 @contextmanager
@@ -119,16 +125,6 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the actions inside the block."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together. All of them end before the first failure is raised."""
     steps = list(steps)

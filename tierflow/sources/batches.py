@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.sources.tables import Batch
+from tierflow.sources.tables import Batch, Table
 
 Handler = Callable[[DataFrame, Batch], None]
 
@@ -41,3 +41,8 @@ def drain(stream: DataFrame, folder: str, name: str, handle: Handler) -> None:
     if not handled:
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
         handle(stream.sparkSession.range(1).select(*columns).limit(0), Batch(name, -1))
+
+
+def ingest_stream(table: Table, stream: DataFrame) -> None:
+    """Append whatever ``stream`` has delivered since the last call, widening the table by any new column."""
+    drain(stream, table.path, "source", table.append)

@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from functools import partial
 
 from tierflow.functions.records import quoted
-from tierflow.sources.tables import RawTable, Table
+from tierflow.session import concurrently
+from tierflow.sources.tables import Table, sql_text
 
 
-def create_views(tables: Iterable[Table | RawTable], schema: str | None = None) -> None:
+def create_views(tables: Sequence[Table], schema: str | None = None) -> None:
     """Make the current version of each table a view of the same name.
 
-    Views in an existing ``schema`` are kept by the catalog, with the table's description as their comment and its layer
-    as a property. Without a schema they are temporary views of this session.
+    Views in a ``schema`` are kept by the catalog, with the table's description as their comment and its layer as a
+    property. Without a schema they are temporary views of this session.
     """
-    for table in tables:
+    spark = tables[0].spark
+
+    def create(table: Table) -> None:
         if schema is None:
             table.read().createOrReplaceTempView(table.name)
-            continue
+            return
         manifest = table.manifest()
-        table.spark.sql(
+        spark.sql(
             f"CREATE OR REPLACE VIEW {schema}.{quoted(table.name)}"
-            f" COMMENT {_literal(manifest['description'])} TBLPROPERTIES ('layer' = {_literal(manifest['layer'])})"
+            f" COMMENT {sql_text(manifest['description'])} TBLPROPERTIES ('layer' = {sql_text(manifest['layer'])})"
             f" AS {table.as_sql()}"
         )
 
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if schema and not spark.catalog.databaseExists(schema):
+        spark.sql(f"CREATE SCHEMA {schema}")
+    concurrently(spark, [partial(create, table) for table in tables])

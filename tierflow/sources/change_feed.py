@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.records import row_hash, source_columns
 from tierflow.operators.joins import lookup
-from tierflow.sources.merge import merge, split_by_keys, upsert
+from tierflow.session import materialize
+from tierflow.sources.merge import stored_matches, unseen, upsert
 from tierflow.sources.tables import Batch, Table
 
 COMMIT = "commit_id"
@@ -31,13 +32,10 @@ def take_appends(copy: Table, skipped: Table, feed: DataFrame, batch: Batch | No
     """
     if copy.has(batch):
         return
-    rewriting = rewriting_commits(feed)
-    merge(skipped, rewriting, [COMMIT], lambda commits: commits.distinct(), batch)
-    untouched: list[str] = []
-    if copy.exists():
-        touched, untouched = split_by_keys(copy, rewriting, [COMMIT])
-        feed = touched.unionByName(feed, allowMissingColumns=True)
-    copy.replace(lookup(feed, skipped.read(), COMMIT, "left_anti"), batch, keep=untouched)
+    rewriting = materialize(rewriting_commits(feed))
+    skipped.append(unseen(skipped, rewriting, [COMMIT]), batch)
+    appended = lookup(feed, stored_matches(skipped, feed, [COMMIT]), COMMIT, "left_anti")
+    copy.append(appended, batch, outdating=[rewriting] if copy.exists() else [])
 
 
 def apply_changes(table: Table, feed: DataFrame, key: str, batch: Batch | None = None) -> None:

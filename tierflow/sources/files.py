@@ -45,14 +45,14 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in _matches(spark, folder, pattern)]
 
 
-def count_in(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many such names there are, without fetching them one by one."""
-    return len(_matches(spark, folder, pattern))
+def has_any(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether there is such a name."""
+    return len(_matches(spark, folder, pattern)) > 0
 
 
-def latest_manifest(spark: SparkSession, folder: str) -> dict:
-    """The JSON manifest with the highest ``version`` in ``folder``; just version 0 if there is none."""
-    found = _matches(spark, folder, "*.json")
+def read_manifest(spark: SparkSession, folder: str, version: int | None = None) -> dict:
+    """The JSON manifest of a ``version`` in ``folder``, by default the highest; just version 0 if there is none."""
+    found = _matches(spark, folder, "*.json" if version is None else f"{version:012d}.json")
     if not found:
         return {"version": 0}
     file_system, _ = _locate(spark, folder)

@@ -1,8 +1,9 @@
 """The tables that the sources deliver.
 
 A source is a landing folder, in which each table is the file or growing folder ``<name>.parquet``, or it is
-``catalog:<schema>`` for the append-only tables of that schema in Spark's catalog. Where a source calls a table
-something else, the setting ``spark.tierflow.table.<name>`` gives its name there.
+``catalog:<schema>`` for the append-only tables of that schema in Spark's catalog. In ``catalog:<schema>.sales_*`` the
+tables have another prefix in place of ``raw_``. Where a source calls a table something else altogether, the setting
+``spark.tierflow.table.<name>`` gives its name there.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tierflow.sources.files import as_pattern, is_folder
+from tierflow.session import estimated_bytes
+from tierflow.sources.files import as_pattern, is_folder, size_of
 
 ARRIVAL = "_arrived_at"
 CATALOG = "catalog:"
@@ -28,18 +30,18 @@ Clock = str | datetime | None
 
 def read_source(spark: SparkSession, source: str, name: str) -> DataFrame:
     """All rows delivered so far, with every column that any delivery had."""
-    name = _name_at_source(spark, name)
+    name = name_at_source(spark, source, name)
     if source.startswith(CATALOG):
-        return spark.read.table(_qualified(source, name))
+        return spark.read.table(name)
     return _read_files(spark, f"{source}/{name}.parquet")
 
 
 def stream_source(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The deliveries as a stream, with the schema that the source has now."""
-    name = _name_at_source(spark, name)
+    name = name_at_source(spark, source, name)
     if source.startswith(CATALOG):
         # A table format that knows the option passes over commits that rewrite rows; file tables ignore it.
-        return _in_batches(spark).option("skipChangeCommits", True).table(_qualified(source, name))
+        return _in_batches(spark).option("skipChangeCommits", True).table(name)
     path = f"{source}/{name}.parquet"
     # A stream cannot watch a single file, but it can watch a pattern that matches only that file.
     watched = as_pattern(path) if is_folder(spark, path) else f"{as_pattern(source)}/{{{name}.parquet}}"
@@ -56,16 +58,28 @@ def with_lineage(rows: DataFrame, name: str, clock: Clock = ARRIVAL) -> DataFram
     return rows.withColumns({"_source_table": F.lit(name), "_ingested_at": _reading(clock)})
 
 
-def _name_at_source(spark: SparkSession, name: str) -> str:
-    return spark.conf.get(f"{TABLE_NAME_SETTING}.{name}", name)
+def name_at_source(spark: SparkSession, source: str, name: str) -> str:
+    """What ``source`` calls the table ``name``; in a catalog, with its schema."""
+    schema, pattern = source.removeprefix(CATALOG), name
+    if source.startswith(CATALOG) and "*" in source:
+        schema, _, pattern = schema.rpartition(".")
+    own = spark.conf.get(f"{TABLE_NAME_SETTING}.{name}", pattern.replace("*", name.removeprefix("raw_")))
+    return f"{schema}.{own}" if source.startswith(CATALOG) else own
 
 
-def _read_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("mergeSchema", True).parquet(as_pattern(path))
+def source_bytes(spark: SparkSession, source: str) -> int:
+    """The size of all that ``source`` holds: a folder's files, or the tables of a schema as the catalog knows them."""
+    if not source.startswith(CATALOG):
+        return size_of(spark, source)
+    schema = name_at_source(spark, source, "any").rpartition(".")[0]
+    tables = spark.sql(f"SHOW TABLES IN {schema}").where("NOT isTemporary").collect()
+    sizes = (estimated_bytes(spark.table(f"{schema}.`{table.tableName}`")) for table in tables)
+    # A table without statistics is given the largest long as its size.
+    return sum(size for size in sizes if size < 2**63 - 1)
 
 
-def _qualified(source: str, name: str) -> str:
-    return f"{source.removeprefix(CATALOG)}.{name}"
+def _read_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("mergeSchema", True).parquet(as_pattern(path))
 
 
 def _in_batches(spark: SparkSession) -> DataStreamReader:

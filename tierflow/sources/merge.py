@@ -1,56 +1,34 @@
-"""Merging rows into a keyed table without rewriting all of it.
-
-A semi join over the key columns finds the files that hold any of the load's keys. Only those are combined with the
-load and written anew, sorted into key ranges so that a next load of neighbouring keys touches few files.
-"""
+"""Merging rows into a keyed table. A load writes only the rows that it changes and the keys that they replace."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from tierflow.operators.joins import lookup
 from tierflow.operators.latest import compare_versions, latest_per_key
 from tierflow.session import materialize
-from tierflow.sources.tables import Batch, Parts, Table
+from tierflow.sources.tables import Batch, Table
 
 Combine = Callable[[DataFrame], DataFrame]
 
 
-def merge(table: Table, rows: DataFrame, key: Sequence[str], combine: Combine, batch: Batch | None = None) -> None:
-    """Fold ``rows`` into ``table``.
+def upsert(
+    table: Table, rows: DataFrame, key: Sequence[str], sequence: Sequence[str], batch: Batch | None = None
+) -> None:
+    """Keep the whole row with the greatest ``sequence`` per key, so late or replayed loads overwrite nothing newer.
 
-    ``combine`` reduces the rows of each key, stored and new alike. Applied to its own output it must change nothing.
+    ``rows`` is read more than once, so it should be stored or cheap.
     """
     if table.has(batch):
         return
-    if not table.exists():
-        table.replace(combine(rows), batch)
-    elif _is_small(table):
-        table.replace(combine(table.read().unionByName(rows, allowMissingColumns=True)), batch)
+    winners = latest_per_key(rows, key, sequence)
+    if table.exists():
+        apply_upsert(table, compare_versions(winners, stored_matches(table, rows, key), key, sequence), key, batch)
     else:
-        load = materialize(combine(rows))
-        touched, untouched = split_by_keys(table, load, key)
-        together = touched.unionByName(load, allowMissingColumns=True).repartitionByRange(*key)
-        table.replace(combine(together).sortWithinPartitions(*key), batch, keep=untouched)
-
-
-def upsert(
-    table: Table, rows: DataFrame, key: Sequence[str], sequence: Sequence[str], batch: Batch | None = None
-) -> None:
-    """Keep the whole row with the greatest ``sequence`` per key, so late or replayed loads overwrite nothing newer."""
-    merge(table, rows, key, partial(latest_per_key, key=key, sequence=sequence), batch)
-
-
-def delete(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Make a new version of ``table`` without the rows that share a key with ``rows``."""
-    touched, untouched = split_by_keys(table, rows, key)
-    remaining = lookup(touched, rows.select(*key).distinct(), key, "left_anti", match_nulls=True)
-    table.replace(remaining, keep=untouched)
+        table.append(winners, batch)
 
 
 def preview_upsert(table: Table, winners: DataFrame, key: Sequence[str], sequence: Sequence[str]) -> DataFrame:
@@ -59,6 +37,41 @@ def preview_upsert(table: Table, winners: DataFrame, key: Sequence[str], sequenc
     return compare_versions(winners, stored, key, sequence)
 
 
+def apply_upsert(table: Table, preview: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
+    """Store what a :func:`preview_upsert` has found. A replaced row is named by its key and its partition."""
+    manifest = table.manifest()
+    identity = dict.fromkeys([*key, *(column for _, column, _ in manifest["partitions"])])
+    replaced = preview.where("_effect = 'replaced'").select(*[F.col("_stored")[name].alias(name) for name in identity])
+    winners = preview.where("_effect <> 'ignored'").drop("_effect", "_stored")
+    table.append(winners, batch, outdating=[replaced] if manifest["version"] else [])
+
+
+def merge(
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    combine: Combine,
+    batch: Batch | None = None,
+    *,
+    among: Column | None = None,
+    identity: Sequence[str] | None = None,
+) -> None:
+    """Fold ``rows`` into the stored rows of their keys, or into those of them ``among`` which a change is possible.
+
+    ``combine`` reduces the rows of each key, stored and new alike; applied to its own output it must change nothing.
+    If it leaves several rows per key, ``identity`` names the columns that tell them apart.
+    """
+    if table.has(batch):
+        return
+    if not table.exists():
+        table.append(combine(rows), batch)
+        return
+    load = materialize(combine(rows))
+    stored = materialize(stored_matches(table, load, key, among))
+    merged = combine(stored.unionByName(load, allowMissingColumns=True))
+    table.append(merged, batch, outdating=[stored.select(*identity or key)])
+
+
 def accumulate(table: Table, changes: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
     """Add signed ``changes`` to the running totals of their key, and drop keys whose totals are all back at zero."""
     measures = [field for field in changes.schema if field.name not in key]
@@ -77,29 +90,17 @@ def unseen(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return lookup(rows, stored_matches(table, rows, key).select(*key), key, "left_anti", match_nulls=True)
 
 
-def stored_matches(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows that share a key with ``rows``, null equal to null."""
-    return _matching(table.read(), rows, key, skip_by_range=not _is_small(table))
-
-
-def split_by_keys(table: Table, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Parts]:
-    """All rows of the files that hold a key of ``rows``, and the parts that make up the rest of the table."""
-    if _is_small(table):
-        return table.read(), {}
-    located = table.read().select(*key, F.col("_metadata.file_path").alias("_file"))
-    hits = _matching(located, rows, key, skip_by_range=True).select("_file").distinct()
-    return table.split(path for (path,) in hits.collect())
-
-
-def _matching(stored: DataFrame, rows: DataFrame, key: Sequence[str], *, skip_by_range: bool) -> DataFrame:
-    if skip_by_range and isinstance(rows.schema[key[0]].dataType, IntegralType):
-        # As literals, the bounds reach the scan and let it skip row groups outside the load's range of ids.
-        leading = F.col(key[0])
-        lowest, highest = rows.select(F.min(leading), F.max(leading)).first()
-        stored = stored.where(leading.between(lowest, highest) | leading.isNull())
-    return lookup(stored, rows.select(*key).distinct(), key, "left_semi", match_nulls=True)
+def stored_matches(table: Table, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> DataFrame:
+    """The stored rows that share a key with ``rows``, null equal to null. Only the keys' partitions are read."""
+    wanted = F.lit(True) if among is None else among
+    for name, column, expression in table.manifest()["partitions"]:
+        if column in key:
+            wanted &= in_partitions(name, rows.selectExpr(expression))
+    return lookup(table.read(wanted), rows.select(*key).distinct(), key, "left_semi", match_nulls=True)
 
 
-def _is_small(table: Table) -> bool:
-    first, *others = table.parts()
-    return not others and table.is_small(first)
+def in_partitions(name: str, values: DataFrame) -> Column:
+    """Whether the partition column ``name`` has one of ``values``, which are no more than a table has folders."""
+    listed = [value for (value,) in values.distinct().collect()]
+    is_listed = F.col(name).isin([value for value in listed if value is not None])
+    return is_listed | F.isnull(name) if None in listed else is_listed

@@ -1,59 +1,93 @@
 """Parquet tables that readers never see half written.
 
-Plain Parquet cannot replace or add rows atomically. So every write goes to a new folder, and only then does a small
-JSON manifest under ``_versions`` say which folders make up the table. The manifest also carries the description, the
-layer, the schema and the last batch taken from each writer. A failed write leaves the table as it was, and a
+Plain Parquet cannot replace or add rows atomically. So every write goes to a new folder, a *load*, and only then does a
+small JSON manifest under ``_versions`` say which loads make up the table. The manifest also carries the description,
+the layer, the schema and the last batch taken from each writer. A failed write leaves the table as it was, and a
 DataFrame keeps reading the version it was made from. One process writes to a table at a time.
+
+Stored rows are never rewritten to change a few of them. A load lists the keys that it outdates, and reading is an anti
+join of the earlier rows with those keys. :meth:`Table.fold` makes one load of the result.
 """
 
 from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierflow.functions.records import quoted
-from tierflow.sources.files import add_manifest, as_pattern, count_in, latest_manifest, names_in, size_of
+from tierflow.functions.records import named, quoted
+from tierflow.session import concurrently
+from tierflow.sources.files import add_manifest, as_pattern, has_any, names_in, read_manifest
 from tierflow.sources.landing import stream_files
 
-SMALL_PART_SETTING = "spark.tierflow.smallPartBytes"
-_DEFAULT_SMALL_PART_BYTES = 64 * 2**20
-# This many small appends in a row are rewritten as one.
-COMPACT_AFTER = 16
-
-# The folders of a version, oldest first, each with the names of its files that a later merge has superseded.
-Parts = dict[str, list[str]]
+IDS_PER_BLOCK = 2**24
+# Blocks of ids share this many folders in turn, however far apart the ids lie.
+_BLOCK_FOLDERS = 1024
+_LOAD = "_load"
 
-_appending = threading.Lock()
+# Held only while a manifest is read and its successor stored.
+_committing = threading.Lock()
 
 
-@dataclass(frozen=True)
-class Batch:
+class Batch(NamedTuple):
     """A numbered piece of work. A table takes each number from a writer once, so a retry does no harm."""
 
     writer: str
     number: int
 
 
+class Partition(NamedTuple):
+    """A level of folders, called ``name``, by an SQL ``expression`` over one ``column``."""
+
+    name: str
+    column: str
+    expression: str
+
+
+class Changes(NamedTuple):
+    """The ``rows`` that a table has gained, and the keys of those that it has lost, one DataFrame per kind of key."""
+
+    rows: DataFrame
+    outdated: list[DataFrame]
+
+
+def by_value(column: str) -> Partition:
+    """A folder for each value of a column that has few, such as a day."""
+    return Partition(column, column, quoted(column))
+
+
+def by_id_block(column: str) -> Partition:
+    """A folder for each block of neighbouring ids, so that looking up some ids reads their blocks only."""
+    block = f"try_cast({quoted(column)} AS bigint) div {IDS_PER_BLOCK}"
+    return Partition("_id_block", column, f"int(pmod({block}, {_BLOCK_FOLDERS}))")
+
+
 @dataclass(frozen=True)
-class _StoredTable:
+class Table:
+    """A table at ``path``. The labels and ``partitions`` are stored with it, so readers need only the path."""
+
     spark: SparkSession
     path: str
     description: str = ""
     layer: str = ""
+    partitions: Sequence[Partition] = ()
 
     @property
     def name(self) -> str:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
-    def manifest(self) -> dict:
-        """What is stored about the current version."""
-        return latest_manifest(self.spark, f"{self.path}/_versions")
+    def manifest(self, version: int | None = None) -> dict:
+        """What is stored about a version, by default the current one."""
+        unwritten = {"loads": {}, "batches": {}, "partitions": self.partitions}
+        return unwritten | read_manifest(self.spark, f"{self.path}/_versions", version)
 
     def version(self) -> int:
         """The number of changes so far."""
@@ -63,189 +97,202 @@ class _StoredTable:
         """Whether anything has been stored yet, if only a schema."""
         return self.version() > 0
 
-    def _schema(self, manifest: dict) -> StructType:
-        if not manifest["version"]:
-            raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return StructType.fromJson(manifest["schema"])
-
-    def _widened(self, manifest: dict, arriving: StructType) -> StructType:
-        """The stored columns in their order, with each new column after the one that precedes it on arrival."""
-        fields = list(self._schema(manifest)) if manifest["version"] else []
-        place = 0
-        for field in arriving:
-            names = [known.name.lower() for known in fields]
-            if field.name.lower() not in names:
-                fields.insert(place, field)
-            else:
-                place = names.index(field.name.lower())
-                if fields[place].dataType.simpleString() != field.dataType.simpleString():
-                    raise ValueError(f"{self.path} holds {fields[place].simpleString()}, not {field.simpleString()}")
-            place += 1
-        return StructType(fields)
-
-    def _commit(self, previous: dict, schema: StructType, **content: object) -> None:
-        labels = {name: getattr(self, name) or previous.get(name, "") for name in ("description", "layer")}
-        manifest = {"version": previous["version"] + 1, **labels, **content, "schema": schema.jsonValue()}
-        add_manifest(self.spark, f"{self.path}/_versions", manifest)
-
+    def last_batch(self, writer: str) -> int | None:
+        """The number of the last batch taken from ``writer``, if any."""
+        return self.manifest()["batches"].get(writer)
 
-class RawTable(_StoredTable):
-    """An append-only copy of a stream, kept exactly once by Spark's file sink and readable as a stream in turn."""
+    def has(self, batch: Batch | None) -> bool:
+        """Whether ``batch`` has been written already."""
+        last = self.last_batch(batch.writer) if batch else None
+        return last is not None and last >= batch.number
 
-    def ingest(self, stream: DataFrame) -> None:
-        """Append whatever ``stream`` has delivered since the last call, widening the table by any new column."""
-        manifest = self.manifest()
-        schema = self._widened(manifest, stream.schema)
-        if schema.jsonValue() != manifest.get("schema"):
-            self._commit(manifest, schema)
-        writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{self.path}/_position")
-        writer.trigger(availableNow=True).start(self._sink).awaitTermination()
+    def read(self, where: Column | None = None, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the current one. ``where`` may also test the names of partitions."""
+        manifest = self.manifest(version)
+        return self._changes(manifest, manifest["loads"], where).rows
 
-    def read(self) -> DataFrame:
-        """All rows; those stored before a column appeared have null in it."""
-        return self.spark.read.schema(self._schema(self.manifest())).parquet(self._sink)
+    def changes(self, since: int, until: int | None = None) -> Changes | None:
+        """What happened between two versions; None if the table was replaced in between."""
+        earlier, manifest = self.manifest(since)["loads"], self.manifest(until)
+        if earlier.keys() - manifest["loads"].keys():
+            return None
+        return self._changes(manifest, {name: load for name, load in manifest["loads"].items() if name not in earlier})
 
     def stream(self) -> DataFrame:
-        """The rows as a stream for the next layer."""
-        return stream_files(self.spark, self._sink, self._schema(self.manifest()))
-
-    def as_sql(self) -> str:
-        """A query for the rows that needs nothing but Spark."""
-        return _select_from(self._sink, schemas_may_differ=self.version() > 1)
-
-    @property
-    def _sink(self) -> str:
-        return f"{self.path}/rows"
-
-
-class Table(_StoredTable):
-    """A table that batch jobs append to or replace."""
-
-    def parts(self) -> Parts:
-        """What the current version consists of."""
-        return self.manifest().get("parts", {})
-
-    def is_small(self, folder: str) -> bool:
-        """Whether rewriting the part in ``folder`` is cheaper than keeping it apart."""
-        limit = int(self.spark.conf.get(SMALL_PART_SETTING, str(_DEFAULT_SMALL_PART_BYTES)))
-        return size_of(self.spark, f"{self.path}/{folder}") < limit
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._read(self.parts())
+        """The loads so far as a stream. It suits a table without partitions that is only ever appended to."""
+        manifest = self.manifest()
+        return stream_files(self.spark, self._pattern("rows", list(manifest["loads"])), self._schema(manifest))
 
     def as_sql(self) -> str:
         """A query for the current rows that needs nothing but Spark."""
-        parts = self.parts()
-        folders = as_pattern(self.path) + "/{" + ",".join(parts) + "}"
-        return f"{_select_from(folders, schemas_may_differ=len(parts) > 1)} WHERE NOT {_in_files(parts)}"
-
-    def split(self, file_paths: Iterable[str]) -> tuple[DataFrame, Parts]:
-        """The rows of some files, to be rewritten, and the parts that make up the rest of the table.
-
-        A small newest part is handed out as well, so that a run of small merges leaves no trail of small files.
-        """
-        rest = self.parts()
-        chosen: Parts = {}
-        for path in file_paths:
-            *_, folder, name = path.split("/")
-            chosen.setdefault(folder, []).append(name)
-        *_, newest = rest
-        if self.is_small(newest):
-            chosen[newest] = sorted(set(names_in(self.spark, f"{self.path}/{newest}", "*.parquet")) - set(rest[newest]))
-
-        for folder, names in chosen.items():
-            rest[folder] += names
-            if len(rest[folder]) == count_in(self.spark, f"{self.path}/{folder}", "*.parquet"):
-                del rest[folder]
-        return self._scan(chosen).where(_in_files(chosen)), rest
+        manifest = self.manifest()
+        filled = [name for name, load in manifest["loads"].items() if load["has_files"]]
+        columns = ", ".join(
+            f"CAST({quoted(field.name) if filled else 'NULL'} AS {field.dataType.simpleString()}) {quoted(field.name)}"
+            for field in self._schema(manifest)
+        )
+        if not filled:
+            return f"SELECT {columns} WHERE false"
+        query = f"SELECT {columns} FROM {self._files_in_sql('rows', filled)} AS stored"
+        for place, (key, names) in enumerate(_loads_by_key(manifest["loads"]).items()):
+            same = "".join(f" AND stored.{quoted(column)} <=> keys{place}.{quoted(column)}" for column in key)
+            keys = f"{self._files_in_sql(_key_folder(key), names)} AS keys{place}"
+            query += f" ANTI JOIN {keys} ON stored.{_LOAD} < keys{place}.{_LOAD}{same}"
+        return query
 
     def unused_folders(self) -> list[str]:
         """The folders that only earlier versions or failed writes have rows in."""
-        parts = self.parts()
-        return [f"{self.path}/{name}" for name in names_in(self.spark, self.path, "rows-*") if name not in parts]
+        used = {f"{_LOAD}={name}" for name in self.manifest()["loads"]}
+        areas = (f"{self.path}/{name}" for name in names_in(self.spark, self.path, "{rows,outdated-*}"))
+        return [f"{area}/{name}" for area in areas for name in names_in(self.spark, area, "*=*") if name not in used]
 
-    def last_batch(self, writer: str) -> int | None:
-        """The number of the last batch taken from ``writer``, if any."""
-        return self.manifest().get("batches", {}).get(writer)
-
-    def has(self, batch: Batch | None) -> bool:
-        """Whether ``batch`` has been written already."""
-        last = self.last_batch(batch.writer) if batch else None
-        return last is not None and last >= batch.number
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add ``rows``, which may have new columns. Threads may append side by side."""
-        if self.has(batch):
-            return
-        written = self._write(rows)
-        with _appending:
-            manifest = self.manifest()
-            self._switch(manifest, self._widened(manifest, rows.schema), manifest.get("parts", {}) | written, batch)
-            self._compact()
-
-    def replace(
+    def append(
         self,
         rows: DataFrame,
         batch: Batch | None = None,
         *,
-        keep: Parts | None = None,
+        outdating: Sequence[DataFrame] = (),
         audit: Callable[[], None] | None = None,
+        notes: Mapping[str, object] | None = None,
     ) -> None:
-        """Put ``rows`` in place of everything but the parts to ``keep``.
+        """Add ``rows``, which may have new columns. Threads may append side by side.
 
-        ``audit`` runs when the rows are written but not yet visible; if it raises, they never will be.
+        Stored rows that equal a row of one of ``outdating`` in all its columns, null equal to null, go in the same
+        step. ``audit`` runs when all is written but not yet visible; if it raises, it never will be. ``notes`` go into
+        the manifest of the new version.
         """
-        if self.has(batch):
-            return
-        manifest = self.manifest()
-        written = self._write(rows)
-        if audit:
-            audit()
-        if keep:
-            self._switch(manifest, self._widened(manifest, rows.schema), keep | written, batch)
-        else:
-            self._switch(manifest, rows.schema, written, batch)
+        self._write(rows, batch, outdating, audit, notes, replacing=False)
 
-    def clear(self) -> None:
-        """Make a new version without rows."""
-        manifest = self.manifest()
-        self._switch(manifest, self._schema(manifest), {}, None)
+    def replace(
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        *,
+        audit: Callable[[], None] | None = None,
+        notes: Mapping[str, object] | None = None,
+    ) -> None:
+        """Put ``rows`` in place of everything; the options are those of :meth:`append`."""
+        self._write(rows, batch, (), audit, notes, replacing=True)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Replace the table with ``rows`` and read them back."""
         self.replace(rows)
         return self.read()
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema(self.manifest()))
-        return reader.parquet(*[as_pattern(f"{self.path}/{folder}") for folder in folders])
-
-    def _read(self, parts: Parts) -> DataFrame:
-        rows = self._scan(parts)
-        return rows.where(f"NOT {_in_files(parts)}") if any(parts.values()) else rows
-
-    def _write(self, rows: DataFrame) -> Parts:
-        folder = f"rows-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        return {folder: []}
-
-    def _switch(self, previous: dict, schema: StructType, parts: Parts, batch: Batch | None) -> None:
-        batches = previous.get("batches", {}) | ({batch.writer: batch.number} if batch else {})
-        self._commit(previous, schema, parts=parts, batches=batches)
-
-    def _compact(self) -> None:
-        parts = list(self.parts().items())
-        older, newest = dict(parts[:-COMPACT_AFTER]), dict(parts[-COMPACT_AFTER:])
-        if len(newest) == COMPACT_AFTER and all(map(self.is_small, newest)):
-            self.replace(self._read(newest).hint("rebalance"), keep=older)
+    def fold(self) -> None:
+        """Store the current rows as a single load, which readers need no join and fewer files for."""
+        if len((manifest := self.manifest())["loads"]) > 1:
+            rows = self.read()
+            self.replace(rows if manifest["partitions"] else rows.hint("rebalance"), notes=manifest["notes"])
 
+    def _schema(self, manifest: dict) -> StructType:
+        if not manifest["version"]:
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        return StructType.fromJson(manifest["schema"])
 
-def _select_from(files: str, *, schemas_may_differ: bool) -> str:
-    return f"SELECT * FROM parquet.{quoted(files)} WITH ('mergeSchema' = '{schemas_may_differ}')"
+    def _widened(self, manifest: dict, arriving: StructType) -> StructType:
+        """The stored columns in their order, with each new column after the one that precedes it on arrival."""
+        fields = list(self._schema(manifest)) if manifest["version"] else []
+        place = 0
+        for field in arriving:
+            names = [known.name.lower() for known in fields]
+            if field.name.lower() not in names:
+                fields.insert(place, field)
+            else:
+                place = names.index(field.name.lower())
+                if fields[place].dataType.simpleString() != field.dataType.simpleString():
+                    raise ValueError(f"{self.path} holds {fields[place].simpleString()}, not {field.simpleString()}")
+            place += 1
+        return StructType(fields)
 
+    def _changes(self, manifest: dict, loads: dict[str, dict], where: Column | None = None) -> Changes:
+        schema = self._schema(manifest)
+        with_folders = StructType(list(schema))
+        for name, *_ in manifest["partitions"]:
+            if name not in schema.names:
+                with_folders.add(name, "integer")
+        rows = self._scan("rows", [name for name, load in loads.items() if load["has_files"]], with_folders)
+        rows, outdated = rows if where is None else rows.where(where), []
+        for key, names in _loads_by_key(loads).items():
+            keys = self._scan(_key_folder(key), names, rows.select(*map(named, key)).schema)
+            same = [rows[quoted(column)].eqNullSafe(keys[quoted(column)]) for column in key]
+            rows = rows.join(keys, [*same, rows[_LOAD] < keys[_LOAD]], "left_anti")
+            outdated.append(keys.drop(_LOAD))
+        return Changes(rows.select(*map(named, schema.names)), outdated)
+
+    def _scan(self, area: str, loads: Sequence[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(StructType(list(schema)).add(_LOAD, "string"))
+        if not loads:
+            return reader.parquet()
+        return reader.option("basePath", f"{self.path}/{area}").parquet(self._pattern(area, loads))
+
+    def _files_in_sql(self, area: str, loads: Sequence[str]) -> str:
+        options = f"'basePath' = {sql_text(f'{self.path}/{area}')}, 'mergeSchema' = '{len(loads) > 1}'"
+        return f"parquet.{quoted(self._pattern(area, loads))} WITH ({options})"
+
+    def _pattern(self, area: str, loads: Sequence[str]) -> str:
+        return as_pattern(f"{self.path}/{area}/{_LOAD}=") + "{" + ",".join(loads) + "}"
+
+    def _write(
+        self,
+        rows: DataFrame,
+        batch: Batch | None,
+        outdating: Sequence[DataFrame],
+        audit: Callable[[], None] | None,
+        notes: Mapping[str, object] | None,
+        *,
+        replacing: bool,
+    ) -> None:
+        if self.has(batch):
+            return
+        manifest = self.manifest()
+        # Names sort in the order of writing, which is how a key outdates earlier rows only.
+        name, partitions = f"v{manifest['version'] + 1:012d}-{uuid.uuid4().hex}", manifest["partitions"]
+        folder = f"{self.path}/rows/{_LOAD}={name}"
+        writes = [partial(_write_partitioned, rows, partitions, folder)]
+        writes += [partial(k.write.parquet, f"{self.path}/{_key_folder(k.columns)}/{_LOAD}={name}") for k in outdating]
+        concurrently(self.spark, writes)
+        has_files = not partitions or has_any(self.spark, folder, "*=*")
+        load = {name: {"has_files": has_files, "outdates": [keys.columns for keys in outdating]}}
+        if audit:
+            audit()
 
-def _in_files(files: Parts) -> str:
-    """A condition that holds for the rows of the named files. Spark applies it to the listing, before any is opened."""
-    names = ", ".join(f"'{name}'" for names in files.values() for name in names)
-    return f"_metadata.file_name IN ({names})" if names else "false"
+        with _committing:
+            previous = self.manifest()
+            manifest = {
+                "version": previous["version"] + 1,
+                **{label: getattr(self, label) or previous.get(label, "") for label in ("description", "layer")},
+                "loads": load if replacing else previous["loads"] | load,
+                "batches": previous["batches"] | dict([batch] if batch else []),
+                "notes": notes or {},
+                "partitions": partitions,
+                "schema": (rows.schema if replacing else self._widened(previous, rows.schema)).jsonValue(),
+            }
+            add_manifest(self.spark, f"{self.path}/_versions", manifest)
+
+
+def sql_text(text: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _write_partitioned(rows: DataFrame, partitions: Sequence[Partition], folder: str) -> None:
+    if derived := {name: F.expr(expression) for name, column, expression in partitions if name != column}:
+        rows = rows.withColumns(derived)
+    names, types = [name for name, *_ in partitions], dict(rows.dtypes)
+    # Without a shuffle every task would write a file into every folder, which only a flag's two folders can bear.
+    if any(types[name] != "boolean" for name in names):
+        rows = rows.hint("rebalance", *names)
+    rows.write.partitionBy(*names).parquet(folder)
+
+
+def _key_folder(key: Sequence[str]) -> str:
+    return "-".join(["outdated", *key])
+
+
+def _loads_by_key(loads: dict[str, dict]) -> dict[tuple[str, ...], list[str]]:
+    by_key: dict[tuple[str, ...], list[str]] = {}
+    for name, load in loads.items():
+        for key in load["outdates"]:
+            by_key.setdefault(tuple(key), []).append(name)
+    return by_key

@@ -14,7 +14,7 @@ from tierflow.operators.joins import lookup
 from tierflow.plans import entities
 from tierflow.plans.layers import Layers
 from tierflow.plans.warehouse import open_layers
-from tierflow.session import cached, concurrently, new_folder
+from tierflow.session import concurrently, materialize, new_folder
 from tierflow.sources.batches import drain
 from tierflow.sources.merge import merge
 from tierflow.sources.tables import Batch, Table
@@ -61,19 +61,18 @@ class CustomerMatcher:
         def earliest(known: DataFrame) -> DataFrame:
             return known.groupBy("customer_id").agg(F.min("known_at").alias("known_at"))
 
-        is_sale = F.isnotnull("_row_hash")
-        with cached(rows):
-            arrivals = rows.where(~is_sale).select("customer_id", F.col("_ingested_at").alias("known_at"))
-            merge(self.customers, arrivals, ["customer_id"], earliest, batch)
-            sales = self._decided(self._with_known_at(rows.where(is_sale)))
-            is_certain = F.col("outcome") == "known"
-            concurrently(
-                self._spark,
-                [
-                    lambda: self.outcomes.append(sales.where(is_certain), batch),
-                    lambda: self.waiting.append(sales.where(~is_certain).select(*_SALE), batch),
-                ],
-            )
+        rows, is_sale = materialize(rows), F.isnotnull("_row_hash")
+        arrivals = rows.where(~is_sale).select("customer_id", F.col("_ingested_at").alias("known_at"))
+        merge(self.customers, arrivals, ["customer_id"], earliest, batch)
+        sales = self._decided(self._with_known_at(rows.where(is_sale)))
+        is_certain = F.col("outcome") == "known"
+        concurrently(
+            self._spark,
+            [
+                lambda: self.outcomes.append(sales.where(is_certain), batch),
+                lambda: self.waiting.append(sales.where(~is_certain).select(*_SALE), batch),
+            ],
+        )
 
     def _with_known_at(self, sales: DataFrame) -> DataFrame:
         return lookup(sales, self.customers.read(), "customer_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,14 @@ from tierflow.operators import conform
 from tierflow.operators.joins import tagged_union
 from tierflow.operators.latest import first_per_key
 from tierflow.plans import entities
+from tierflow.plans.cleaning import with_list_as_text
 from tierflow.plans.layers import Layers
-from tierflow.plans.silver import Silver
+from tierflow.plans.publishing import ExpectationLog
 from tierflow.plans.warehouse import open_layers
-from tierflow.session import cached, new_folder
+from tierflow.session import concurrently, materialize, new_folder
 from tierflow.sources.batches import Handler, drain
 from tierflow.sources.merge import merge, unseen
-from tierflow.sources.tables import Batch, Table
+from tierflow.sources.tables import Batch, Table, by_id_block
 
 
 def drain_checked_sales(layers: Layers, target: str, name: str, handle: Handler) -> None:
@@ -40,36 +42,47 @@ def drain_checked_sales(layers: Layers, target: str, name: str, handle: Handler)
 def first_sightings(seen: Table, sales: DataFrame, batch: Batch) -> Iterator[DataFrame]:
     """The different rows of ``sales`` that no earlier batch had. They count as seen once the block has stored its work.
 
-    The id is part of the hash; it is kept as well so that a batch is compared only with its own range of ids.
+    The id is part of the hash; it is kept as well so that a batch is compared only with its own blocks of ids.
     """
     identity = ["transaction_id", "_row_hash"]
-    with cached(sales.distinct()) as different, cached(unseen(seen, different, identity)) as fresh:
-        yield fresh
-        seen.append(fresh.select(*identity).sortWithinPartitions("transaction_id"), batch)
+    fresh = materialize(sales.withColumn("_row_hash", F.unhex("_row_hash")).distinct())
+    if seen.exists():
+        fresh = materialize(unseen(seen, fresh, identity))
+    yield fresh
+    seen.append(fresh.select(*identity), batch)
+
+
+def table_by_sale(spark: SparkSession, path: str, description: str) -> Table:
+    """A table in which a stream looks up sales by their id."""
+    return Table(spark, path, description, "silver", [by_id_block("transaction_id")])
 
 
 @job
 def stream_validate_and_route(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Send each arriving sale to the valid table or the quarantine, and total both per day and list of failed rules."""
-    layers = open_layers(spark, source)
-    sales = entities.transactions()
-    silver = Silver(spark, target or new_folder(spark, "routing"))
-    accepted = Table(spark, f"{silver.folder}/valid_transactions", "Every valid version of every sale", "silver")
-    silver.route(layers.raw_stream(sales), sales, layers.parent_keys(sales), accepted.append)
+    """Send each arriving sale to the valid or the rejected table, and total both per day and list of failed rules."""
+    target = target or new_folder(spark, "routing")
+    sales, log = entities.transactions(), ExpectationLog(spark, target)
+    accepted = Table(spark, f"{target}/valid_transactions", "Every valid version of every sale", "silver")
+    rejected = Table(spark, f"{target}/rejected_transactions", "Rejected sales and why they failed", "quarantine")
 
-    # A source may spell its column names in any case, which matters in JSON.
-    delivered = F.from_json(F.lower("raw_record"), "totalprice string")
-    rejected = silver.quarantine.read().where(F.col("entity") == sales.name)
+    def handle(checked: DataFrame, batch: Batch) -> None:
+        verdicts = materialize(checked.select(*sales.stored_columns, *conform.VERDICT))
+        counts = conform.daily_outcomes(verdicts, sales).withColumn("dataset", F.lit(sales.name))
+        writes = {
+            accepted.append: conform.valid(verdicts, sales),
+            rejected.append: conform.rejected(verdicts, sales, carry=["total_price"]).hint("rebalance"),
+            log.record: counts,
+        }
+        concurrently(spark, [partial(write, rows, batch) for write, rows in writes.items()])
+
+    drain_checked_sales(open_layers(spark, source), target, "routing", handle)
     routes = {
-        "valid": accepted.read().select("_ingested_at", F.lit("").alias("dq_failed_rules"), "total_price"),
-        "rejected": rejected.withColumn("totalprice", delivered["totalprice"]).select(
-            "_ingested_at",
-            F.array_join("dq_failed_rules", ",").alias("dq_failed_rules"),
-            sales.columns["total_price"].alias("total_price"),
-        ),
+        "valid": accepted.read().withColumn("dq_failed_rules", F.lit("")),
+        "rejected": with_list_as_text(rejected.read(), "dq_failed_rules"),
     }
+    columns = ["_ingested_at", "dq_failed_rules", "total_price"]
     return (
-        tagged_union("route", routes)
+        tagged_union("route", {route: rows.select(*columns) for route, rows in routes.items()})
         .groupBy(utc_day("_ingested_at").alias("arrival_date"), "dq_failed_rules", "route")
         .agg(F.count("*").alias("row_count"), total("total_price").alias("amount"))
     )
@@ -80,13 +93,14 @@ def stream_drop_resends(spark: SparkSession, source: str, target: str | None = N
     """Pass each different raw sale on once, with its card masked, however much later a resend comes."""
     target = target or new_folder(spark, "distinct")
     sales = entities.transactions()
-    table = Table(spark, f"{target}/distinct_transactions", "The raw sales without exact resends", "bronze")
+    about = "The raw sales without exact resends"
+    table = Table(spark, f"{target}/distinct_transactions", about, "bronze", [by_id_block("transactionid")])
     identity = ["transactionid", "_row_hash"]
 
     def handle(raw: DataFrame, batch: Batch) -> None:
         rows = masked_copy(raw, sales.sensitive)
-        with cached(first_per_key(rows, identity, ["_ingested_at"]).drop("position")) as different:
-            table.append(unseen(table, different, identity), batch)
+        different = first_per_key(rows, identity, ["_ingested_at"]).drop("position")
+        table.append(unseen(table, materialize(different), identity) if table.exists() else different, batch)
 
     drain(open_layers(spark, source).raw_stream(sales), target, "distinct", handle)
     return table.read().select("_row_hash", "transactionid", "franchiseid", "datetime", "totalprice", "_ingested_at")
@@ -96,7 +110,7 @@ def stream_drop_resends(spark: SparkSession, source: str, target: str | None = N
 def stream_upsert_transactions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep the latest valid version of each sale from a stream, with how often and since when the sale was seen."""
     target = target or new_folder(spark, "upsert")
-    table = Table(spark, f"{target}/current_sales", "The current version of each sale and its sightings", "silver")
+    table = table_by_sale(spark, f"{target}/current_sales", "The current version of each sale and its sightings")
     sales = entities.transactions()
     details = ["franchise_id", "txn_ts", "product", "quantity", "total_price"]
 

@@ -1,25 +1,24 @@
-"""Streams that keep totals. Each batch adds only its own effect, so no job reads the history again."""
+"""Streams that keep totals. A batch reads only the stored days and blocks of ids that its own rows belong to."""
 
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.functions.amounts import money, percent
-from tierflow.functions.times import HOUR, period_start
+from tierflow.functions.times import DAY, HOUR, period_start, shifted, utc_day
 from tierflow.jobs import job
 from tierflow.operators import conform
 from tierflow.operators.joins import lookup
 from tierflow.operators.sessions import merge_sessions
 from tierflow.plans import entities
 from tierflow.plans.warehouse import open_layers
-from tierflow.session import cached, new_folder
-from tierflow.sources.merge import accumulate, merge, preview_upsert, upsert
-from tierflow.sources.tables import Batch, Table
-from tierflow.streaming.sales import drain_checked_sales, first_sightings
+from tierflow.session import materialize, new_folder
+from tierflow.sources.merge import accumulate, apply_upsert, in_partitions, merge, preview_upsert
+from tierflow.sources.tables import Batch, Table, by_value
+from tierflow.streaming.sales import drain_checked_sales, first_sightings, table_by_sale
 
 
 def _gross_measures() -> list[Column]:
@@ -44,19 +43,21 @@ def _contribution(sales: DataFrame, sign: int) -> DataFrame:
 def stream_franchise_daily(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep each shop's daily totals from a stream; a correction takes back what the replaced version had added."""
     target = target or new_folder(spark, "daily")
-    totals = Table(spark, f"{target}/live_franchise_daily", "Running totals per shop and day", "gold")
-    counted = Table(spark, f"{target}/counted_sales", "The version of each sale that the totals include", "silver")
+    about = "Running totals per shop and day"
+    totals = Table(spark, f"{target}/live_franchise_daily", about, "gold", [by_value("sales_date")])
+    counted = table_by_sale(spark, f"{target}/counted_sales", "The version of each sale that the totals include")
     sales = entities.transactions()
     columns = [*sales.key, *sales.sequence, "franchise_id", "txn_date", "quantity", "total_price"]
 
     def handle(checked: DataFrame, batch: Batch) -> None:
-        with cached(conform.current(checked.where("_is_valid").select(*columns), sales)) as winners:
-            changes = preview_upsert(counted, winners, sales.key, sales.sequence).where("_effect <> 'ignored'")
-            replaced = changes.where("_effect = 'replaced'").select("_stored.*")
-            # The totals go first: until `counted` has this batch, a retry still finds the same changes.
-            effect = _contribution(changes, +1).union(_contribution(replaced, -1))
-            accumulate(totals, effect, ["franchise_id", "sales_date"], batch)
-            upsert(counted, winners, sales.key, sales.sequence, batch)
+        winners = conform.current(checked.where("_is_valid").select(*columns), sales)
+        winners = materialize(winners.withColumn("_row_hash", F.unhex("_row_hash")))
+        changes = materialize(preview_upsert(counted, winners, sales.key, sales.sequence).where("_effect <> 'ignored'"))
+        replaced = changes.where("_effect = 'replaced'").select("_stored.*")
+        # The totals go first: until `counted` has this batch, a retry still finds the same changes.
+        effect = _contribution(changes, +1).union(_contribution(replaced, -1))
+        accumulate(totals, effect, ["franchise_id", "sales_date"], batch)
+        apply_upsert(counted, changes, sales.key, batch)
 
     drain_checked_sales(open_layers(spark, source), target, "daily", handle)
     return totals.read()
@@ -67,7 +68,7 @@ def stream_hourly_sales(spark: SparkSession, source: str, target: str | None = N
     """Keep gross takings per hour of sale and region: resends count once, but each version of a sale counts."""
     target = target or new_folder(spark, "hourly")
     totals = Table(spark, f"{target}/hourly_sales", "Gross takings per hour of sale and region", "gold")
-    seen = Table(spark, f"{target}/hourly_sales_seen", "The rows that the hourly takings include", "silver")
+    seen = table_by_sale(spark, f"{target}/hourly_sales_seen", "The rows that the hourly takings include")
     layers = open_layers(spark, source)
     regions = layers.reusable(layers.franchises.select("franchise_id", "region"))
     columns = ["transaction_id", "_row_hash", "franchise_id", "txn_ts", "quantity", "total_price"]
@@ -123,17 +124,25 @@ def stream_customer_visits(
 ) -> DataFrame:
     """Join a customer's sales at one shop into visits as they arrive; a late sale may join two visits into one."""
     target = target or new_folder(spark, "visits")
-    visits = Table(spark, f"{target}/customer_visits", "Sales joined into visits of a customer to a shop", "gold")
-    seen = Table(spark, f"{target}/customer_visits_seen", "The rows that the visits include", "silver")
-    key = ["customer_id", "franchise_id"]
+    about = "Sales joined into visits of a customer to a shop"
+    visits = Table(spark, f"{target}/customer_visits", about, "gold", [by_value("_day")])
+    seen = table_by_sale(spark, f"{target}/customer_visits_seen", "The rows that the visits include")
+    key, gap = ["customer_id", "franchise_id"], timedelta(minutes=gap_minutes)
     columns = ["transaction_id", "_row_hash", *key, "txn_ts", "quantity", "total_price"]
-    combine = partial(merge_sessions, key=key, start="visit_start", end="visit_end", gap=timedelta(minutes=gap_minutes))
+
+    def combine(spans: DataFrame) -> DataFrame:
+        # A visit is filed under its first day. The rare one that lasts longer than a day is filed under none.
+        day = F.when(F.col("visit_end") <= shifted("visit_start", DAY), utc_day("visit_start"))
+        return merge_sessions(spans.drop("_day"), key, "visit_start", "visit_end", gap).withColumn("_day", day)
 
     def handle(checked: DataFrame, batch: Batch) -> None:
         known = checked.where("_is_valid AND customer_id IS NOT NULL").select(*columns)
         with first_sightings(seen, known, batch) as fresh:
+            in_reach = F.sequence(utc_day(shifted("txn_ts", -gap - DAY)), utc_day(shifted("txn_ts", gap)))
+            nearby = in_partitions("_day", fresh.select(F.explode(in_reach))) | F.isnull("_day")
             instant = [F.col("txn_ts").alias("visit_start"), F.col("txn_ts").alias("visit_end")]
-            merge(visits, fresh.select(*key, *instant, *_gross_measures()), key, combine, batch)
+            spans = fresh.select(*key, *instant, *_gross_measures())
+            merge(visits, spans, key, combine, batch, among=nearby, identity=[*key, "visit_start"])
 
     drain_checked_sales(open_layers(spark, source), target, "visits", handle)
-    return visits.read()
+    return visits.read().drop("_day")
