@@ -48,7 +48,8 @@ def segmentations(vocabulary):
 
 def test_decoding_gives_back_every_text_exactly(spark, piece_model):
     texts = [*ODD_TEXTS, prose(1, 400_000), "ab" * 5_000, " " * 100]
-    rows = documents(spark, [*enumerate(texts), (None, "no id")]).withColumns({"piece_ids": F.lit(1), "decoded": F.lit(2)})
+    rows = documents(spark, [*enumerate(texts), (None, "no id")])
+    rows = rows.withColumns({"piece_ids": F.lit(1), "decoded": F.lit(2)})
     found = by_id(decode_pieces(encode_pieces(rows, piece_model), piece_model))
     assert [row["decoded"] for row in found.values()] == [row["text"] for row in found.values()]
     assert len(found) == len(texts) + 1 and (found[0]["piece_ids"], found[1]["piece_ids"]) == (None, [])

@@ -68,13 +68,16 @@ def test_empty_tables_pass_through_all_stages(spark, sample, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_schema(f"{sample}/{name}").empty_table(), tmp_path / name)
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"]
     assert packed.collect() == []
 
 
 @pytest.mark.parametrize(
     ("job", "is_right"),
-    [(queries.quality_rules, "base_failed OR kept = (quality = 1)"), (queries.quality_classifier, "predicted = quality")],
+    [
+        (queries.quality_rules, "base_failed OR kept = (quality = 1)"),
+        (queries.quality_classifier, "predicted = quality"),
+    ],
 )
 def test_filters_are_right_on_the_held_out_labels_of_the_sample(spark, sample, job, is_right):
     held_out = spark.read.parquet(f"{sample}/labels.parquet").where("crc32(string(doc_id)) % 5 = 0")

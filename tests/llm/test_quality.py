@@ -135,7 +135,8 @@ def test_the_classifier_tells_unseen_junk_from_prose_also_after_being_stored(spa
 def test_odd_rows_get_a_score_and_the_end_of_a_long_text_counts(spark, classifier):
     long_good = prose(5, 50_000)
     rows = [*enumerate(ODD_TEXTS), (None, long_good), (None, long_good), (99, f"{long_good} {junk(6, 300_000)}")]
-    scored = score_quality(documents(spark, rows).withColumn("score", F.lit("clash")), classifier, [queries.size_class()])
+    clashing = documents(spark, rows).withColumn("score", F.lit("clash"))
+    scored = score_quality(clashing, classifier, [queries.size_class()])
     first, second, null, empty, *_, spoilt = scores = [score for _, score in values(scored, "doc_id", "score")]
     assert len(scores) == len(rows) and all(0 <= score <= 1 for score in scores)
     assert first == second and null == empty and spoilt < 0.3 < first
@@ -146,4 +147,5 @@ def test_held_out_labels_have_no_influence(spark, labelled, tmp_path):
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)")
     labels = spark.read.parquet(f"{labelled}/labels.parquet")
     labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    assert values(queries.quality_classifier(spark, str(tmp_path))) == values(queries.quality_classifier(spark, labelled))
+    misled, informed = (values(queries.quality_classifier(spark, source)) for source in (str(tmp_path), labelled))
+    assert misled == informed

@@ -50,7 +50,8 @@ def test_no_link_is_missed_among_skewed_codes_whatever_the_parts(spark, max_dist
     draw = random.Random(max_distance)
     codes = [draw.getrandbits(64) >> 40 * (n % 2) for n in range(400)]
     while len(codes) < 900:
-        codes.append(draw.choice(codes) ^ sum(1 << bit for bit in draw.sample(range(64), max_distance + draw.randint(0, 1))))
+        flipped = draw.sample(range(64), max_distance + draw.randint(0, 1))
+        codes.append(draw.choice(codes) ^ sum(1 << bit for bit in flipped))
     signed = sorted({code - 2**64 * (code >> 63) for code in codes})
 
     table = frame(spark, [(code,) for code in signed], {"code": pa.int64()})
@@ -77,7 +78,8 @@ def test_correlated_bits_share_a_part_and_a_common_value_is_estimated_as_such():
 
 def test_exactly_one_row_of_each_class_stays_with_its_columns(spark):
     first, second, third = (prose(seed, 100) for seed in range(3))
-    rows = [(5, first), (5, first), (7, first), (None, first), (5, second), (None, third), (None, third), (8, None), (9, "")]
+    rows = [(5, first), (5, first), (7, first), (None, first), (5, second)]
+    rows += [(None, third), (None, third), (8, None), (9, "")]
     extra = {"_key": F.lit("a"), "_place": F.lit("b"), "kept": F.create_map(F.lit(1), F.lit(2))}
     kept = drop_near_duplicates(documents(spark, rows + [(n, second) for n in range(10, 2000)]).withColumns(extra))
     assert kept.columns == ["doc_id", "text", *extra]

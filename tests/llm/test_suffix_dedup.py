@@ -41,7 +41,9 @@ def assert_cut_exactly(spark, texts, size, within_documents=False, slice_size=25
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize(("size", "within_documents", "slice_size"), [(14, False, 10_000), (14, True, 40), (1, False, 3)])
+@pytest.mark.parametrize(
+    ("size", "within_documents", "slice_size"), [(14, False, 10_000), (14, True, 40), (1, False, 3)]
+)
 def test_texts_of_two_words_with_countless_near_matches_are_cut_exactly(spark, size, within_documents, slice_size):
     draw = random.Random(size)
     texts = [" ".join(draw.choices(["a", "b"], k=draw.randint(0, 90))) for _ in range(80)]

@@ -33,6 +33,8 @@ MIN_COSINE = 0.93
 
 _FAN_OUT = 32
 _LEAF_SIZE = 256
+# A block is one row to Spark, so blocks of long vectors hold fewer of them.
+_MOST_BLOCK_VALUES = 2**18
 # Boxes must be this much further apart than epsilon, so that rounding can never skip a link.
 _SLACK = 1e-6
 
@@ -64,11 +66,13 @@ def embedding_classes(
     values, group = F.col(vector), F.col(label) if label else F.lit(0)
     finite = F.forall(values, lambda value: F.coalesce(F.abs(value.cast("double")) < math.inf, F.lit(False)))
     usable = group.isNotNull() & finite & F.exists(values, lambda value: value != 0)
-    point = F.struct(F.struct(group.alias("label"), F.size(values).alias("width")).alias("group"), values.alias("vector"))
+    comparable = F.struct(group.alias("label"), F.size(values).alias("width"))
+    point = F.struct(comparable.alias("group"), values.alias("vector"))
     rows = embeddings.select(F.col(id_column).alias("id"), F.when(usable, point).alias("point"))
 
-    distinct = rows.dropna(subset="point").groupBy("point").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    nodes = materialize(materialize(distinct).withColumn("node", F.monotonically_increasing_id()))
+    copies = rows.dropna(subset="point").groupBy("point")
+    distinct = copies.agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     epsilon = math.sqrt(2 - 2 * min_cosine) + _SLACK
     blocks = materialize(_blocks(nodes, _principal_axes(nodes, n_axes, sample_size), epsilon, block_size))
 
@@ -118,7 +122,7 @@ def _record_type(n_axes: int, width: int) -> np.dtype:
 
 
 def _blocks(nodes: DataFrame, axes: np.ndarray, epsilon: float, block_size: int) -> DataFrame:
-    """The vectors in grid order, cut into blocks of one group, each with its bounding box and its place in the order."""
+    """The vectors in grid order, cut into blocks of one group, each with its bounding box and its place in line."""
 
     @F.arrow_udf("array<long>")
     def cell_of(vectors: pa.Array) -> pa.Array:
@@ -132,7 +136,8 @@ def _blocks(nodes: DataFrame, axes: np.ndarray, epsilon: float, block_size: int)
             records["unit"] = _unit_rows(rows["vector"], width)
             records["place"] = places = records["unit"][:, : len(axes)] @ axes[:width]
             place = {"group": rows["group"][:1], "part": [TaskContext.get().partitionId()], "number": [number]}
-            yield pa.record_batch(place | {"low": [places.min(0)], "high": [places.max(0)], "rows": [records.tobytes()]})
+            box = {"low": [places.min(axis=0)], "high": [places.max(axis=0)]}
+            yield pa.record_batch(place | box | {"rows": [records.tobytes()]})
 
     points = nodes.select("point.*", "node", "copies").withColumn("cell", cell_of("vector"))
     ordered = points.repartitionByRange("group", "cell", "node").sortWithinPartitions("group", "cell", "node")
@@ -145,7 +150,8 @@ def _runs_of_one_group(batches: Iterator[pa.RecordBatch], most_rows: int) -> Ite
     for batch in filter(len, batches):
         fields = (field.dictionary_encode().indices.to_numpy() for field in batch["group"].flatten())
         for start, stop in pairwise(arrays.run_offsets(*fields)):
-            for begin, end in pairwise(np.linspace(start, stop, math.ceil((stop - start) / most_rows) + 1, dtype=int)):
+            n_rows = min(most_rows, max(_MOST_BLOCK_VALUES // len(batch["vector"][start]), 1))
+            for begin, end in pairwise(np.linspace(start, stop, math.ceil((stop - start) / n_rows) + 1, dtype=int)):
                 yield batch[begin:end]
 
 
@@ -164,7 +170,8 @@ def _close_blocks(blocks: DataFrame, n_axes: int, epsilon: float) -> DataFrame:
     intervals = blocks.select("group", "interval", "low", "high")
     while _FAN_OUT ** len(levels) < (last_part + 1) * (last_number + 1):
         levels.append(intervals.withColumn("parent", parent))
-        intervals = intervals.groupBy("group", parent.alias("interval")).agg(corner("low", "min"), corner("high", "max"))
+        siblings = intervals.groupBy("group", parent.alias("interval"))
+        intervals = siblings.agg(corner("low", "min"), corner("high", "max"))
 
     gaps = (f"greatest(left_low[{a}] - right_high[{a}], right_low[{a}] - left_high[{a}], 0)" for a in range(n_axes))
     is_close = sum(F.pow(F.expr(gap), 2) for gap in gaps) <= epsilon**2

@@ -184,7 +184,8 @@ def _in_tiles(entries: DataFrame, size: int) -> DataFrame:
         own, every = F.array(F.pmod(F.xxhash64("code"), side)), F.sequence(F.lit(0), F.col(side) - 1)
         return F.explode(F.when(sides[side], own).otherwise(every))
 
-    tiled = placed.where("rows * columns > 0").withColumn("row", visited("rows")).withColumn("column", visited("columns"))
+    in_rows = placed.where("rows * columns > 0").withColumn("row", visited("rows"))
+    tiled = in_rows.withColumn("column", visited("columns"))
     return tiled.select("bucket", (F.col("row") * F.col("columns") + F.col("column")).alias("tile"), "code", "is_probe")
 
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tierflow.llm import arrays
 from tierflow.llm.frames import with_fields
 from tierflow.llm.tokenizing import ID_TYPE, id_count
-from tierflow.operators.joins import lookup
 from tierflow.session import materialize
 
 CAPACITY = 2048
@@ -125,7 +124,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     their row, so the result does not depend on partitioning. Every row is placed, repeats too, and columns named like
     the two new ones are replaced. A length that is null or outside 1 to ``capacity`` is refused.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    whole = pieces.drop("sequence_id", "offset").select("length", F.struct("*").alias("row"))
+    pieces = materialize(whole.withColumn("draw", F.xxhash64("row")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(pieces.groupBy(fitting).count().collect())
     if None in counts:
@@ -153,9 +153,8 @@ def sequences(placed: DataFrame) -> DataFrame:
 
 
 def _numbered(pieces: DataFrame) -> DataFrame:
-    """Each ``row`` with its ``length`` and a ``number`` from 0 among the rows of that length."""
-    salted = pieces.select("length", F.struct("*").alias("row")).withColumn("draw", F.xxhash64("row"))
-    salted = salted.withColumn("salt", F.pmod("draw", F.lit(_SALTS)))
+    """Give each piece a ``number`` from 0 among those of its length."""
+    salted = pieces.withColumn("salt", F.pmod("draw", F.lit(_SALTS)))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     groups = salted.groupBy("length", "salt").count().withColumn("before", before)
     in_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy("draw", "row")) - 1

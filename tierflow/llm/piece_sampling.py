@@ -61,7 +61,7 @@ def decode_pieces(rows: DataFrame, model: str, ids: str = "piece_ids") -> DataFr
 
 
 def _sample(lattice: PieceLattice, seeds: np.ndarray, alpha: float) -> pa.ListArray:
-    """Walk back through all pre-tokens side by side. A draw is a hash of the seed, the pre-token's place and the step."""
+    """Walk back through all pre-tokens side by side. A draw hashes the seed, the pre-token's place and the step."""
     total = lattice.forward(alpha * lattice.score)
     chance = np.exp(total[lattice.origin] + alpha * lattice.score - total[lattice.target])
     # Edges are tried from the longest down, and the shortest takes whatever rounding has left.

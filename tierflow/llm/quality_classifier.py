@@ -199,7 +199,9 @@ def _features(texts: pa.Array, tags: pa.Array) -> pa.StructArray:
     )
 
 
-def _gradient(model: FactorisationMachine, rows: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+def _gradient(
+    model: FactorisationMachine, rows: SparseRows, labels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
     """The slots that ``rows`` use, and the gradient of the mean logistic loss for their parameters and for the bias."""
     chances, terms, sums = model.forward(rows)
     errors, row = (chances - labels) / len(labels), arrays.owners(rows.offsets)

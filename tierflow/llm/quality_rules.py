@@ -81,9 +81,9 @@ def learn_quality_rules(
     null label are left out. If both labels do not occur, the list is empty and rejects nothing.
     """
     labelled = examples.select(text_of(text).alias("text"), F.col(label).cast("double").alias("label")).dropna()
-    measured = with_statistics(labelled).where(~_base_failed()).select(F.xxhash64("text").alias("draw"), "label", *RATIOS)
-    drawn = measured.orderBy("draw", "label").limit(max_examples).drop("draw").collect()
-    values = np.array(drawn, float).reshape(-1, 1 + len(RATIOS))
+    measured = with_statistics(labelled).where(~_base_failed()).withColumn("draw", F.xxhash64("text"))
+    drawn = measured.select("draw", "label", *RATIOS).orderBy("draw", "label").limit(max_examples)
+    values = np.array(drawn.drop("draw").collect(), float).reshape(-1, 1 + len(RATIOS))
     return learn_decision_list(list(RATIOS), values[:, 1:], values[:, 0] == 0, margin=SAFETY_MARGIN)
 
 

@@ -21,7 +21,8 @@ from tierflow.llm.token_counts import count_tokens
 from tierflow.llm.token_files import read_token_files, write_token_files
 from tierflow.llm.tokenizing import tokenizer_file, with_token_ids
 from tierflow.llm.url_filter import judge_urls, suspect_hosts
-from tierflow.session import apply_defaults, literal_rows, new_folder
+from tierflow.session import apply_defaults, literal_rows, new_folder, size_shuffles
+from tierflow.sources.files import size_of
 
 BPE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -40,8 +41,9 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The table ``name`` of the folder ``source``."""
+    """The table ``name`` of the folder ``source``, with shuffles sized to match unless the caller has done so."""
     apply_defaults(spark)
+    size_shuffles(spark, lambda: size_of(spark, source))
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
@@ -49,8 +51,8 @@ def sampled_segmentations(spark: SparkSession, source: str) -> DataFrame:
     """A sampled SentencePiece segmentation of every document, and whether it decodes to the text again."""
     model = tokenizer_file(PIECE_VOCABULARY)
     decoded = decode_pieces(encode_pieces(read_table(spark, source, "documents"), model), model)
-    lossless = F.col("decoded").eqNullSafe(F.col("text"))
-    return decoded.select("doc_id", "piece_ids", F.array_size("piece_ids").alias("n_tokens"), lossless.alias("lossless"))
+    lossless = F.col("decoded").eqNullSafe(F.col("text")).alias("lossless")
+    return decoded.select("doc_id", "piece_ids", F.array_size("piece_ids").alias("n_tokens"), lossless)
 
 
 def simhash_near_dedup(spark: SparkSession, source: str) -> DataFrame:
@@ -73,7 +75,7 @@ def binary_token_output(spark: SparkSession, source: str, target: str | None = N
 
 def best_fit_packing(spark: SparkSession, source: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 2,048 tokens."""
-    return packing_layout(read_table(spark, source, "documents"))
+    return pack(document_pieces(read_table(spark, source, "documents")).drop("ids"))
 
 
 def quality_rules(spark: SparkSession, source: str) -> DataFrame:
@@ -107,10 +109,10 @@ def embedding_near_dedup(spark: SparkSession, source: str) -> DataFrame:
     return embedding_classes(read_table(spark, source, "embeddings"))
 
 
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """The packed pieces of ``documents``, with a checksum in place of each piece's ids."""
+def document_pieces(documents: DataFrame) -> DataFrame:
+    """The pieces to pack, each with its ids and their checksum."""
     pieces = cut_pieces(with_token_ids(documents, tokenizer_file(BPE_VOCABULARY)))
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def learned_rules(spark: SparkSession, source: str) -> DecisionList:

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierflow.llm import arrays
+from tierflow.functions.records import named
 from tierflow.llm.frames import document_key, text_of, text_udf, unused_name, with_smallest_reachable
 from tierflow.llm.hamming import hamming_links
 from tierflow.operators.joins import lookup
@@ -81,7 +81,7 @@ def drop_near_duplicates(
     key, place = unused_name(documents, "_key"), unused_name(documents, "_place")
     firsts = classes.where("is_first").select(F.col("key").alias(key))
     kept = documents.withColumn(key, document_key(id_column, text)).join(firsts, key, "left_semi")
-    other_columns = F.struct(F.lit(0), *[documents[f"`{name}`"] for name in documents.columns if name != text])
+    other_columns = F.struct(F.lit(0), *[named(name) for name in documents.columns if name != text])
     among_repeats = Window.partitionBy(key).orderBy(F.xxhash64(other_columns.cast("string")))
     return kept.withColumn(place, F.row_number().over(among_repeats)).where(F.col(place) == 1).drop(key, place)
 

@@ -21,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.llm import arrays
@@ -74,7 +74,7 @@ def remove_repeated_passages(
     with configured(documents.sparkSession, _RELEASE_SHUFFLES):
         repeats = _repeated_ranges(keyed, min_words, within_documents, slice_size)
     key_name, found = unused_name(documents, "_key"), unused_name(documents, "_ranges")
-    by_document = repeats.groupBy(F.col("key").alias(key_name)).agg(F.collect_set(F.struct("start", "stop")).alias(found))
+    by_document = repeats.groupBy("key").agg(F.collect_set(F.struct("start", "stop"))).toDF(key_name, found)
     joined = lookup(documents.withColumn(key_name, key), by_document, key_name)
 
     result = f"struct<text: string, spans: {_SPANS}>"

@@ -122,7 +122,7 @@ def write_token_files(
 
 
 def token_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document ``doc_id``, ``start`` (the ids before it), ``n_tokens``, ``file``, ``block_offset``, ``in_block``."""
+    """Per document its ``start``, which counts the ids before it, ``n_tokens``, and what :func:`read_ids` needs."""
     shards = spark.read.parquet(f"{folder}/shards").select("shard", "start")
     placed = lookup(spark.read.parquet(f"{folder}/documents"), shards, "shard", "inner")
     start = (F.col("start") + F.col("in_shard")).alias("start")

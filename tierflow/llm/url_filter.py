@@ -25,9 +25,9 @@ _LISTED = "listed"
 
 
 def with_host_and_path(pages: DataFrame, url: str = "url") -> DataFrame:
-    """Add ``host``, from the first ``://`` to the next of ``/?#`` with A-Z lower-cased, and ``path``, up to ``?`` or ``#``.
+    """Add ``host``, from the first ``://`` to the next of ``/?#``, and ``path``, from there up to ``?`` or ``#``.
 
-    Both are empty if the url is null or has no ``://``.
+    A-Z are lower-cased in the host. Both are empty if the url is null or has no ``://``.
     """
     host, path = (F.regexp_extract(text_of(url), _URL, group) for group in (1, 2))
     return with_fields(pages, F.struct(_lower(host).alias("host"), path.alias("path")))
