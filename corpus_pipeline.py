@@ -14,9 +14,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierflow.llm.packing import pack
 from tierflow.llm.quality_classifier import score_quality
 from tierflow.llm.quality_rules import judge_quality
-from tierflow.llm.queries import learned_classifier, learned_rules, packing_layout, read_table, size_class
+from tierflow.llm.queries import document_pieces, learned_classifier, learned_rules, read_table, size_class
 from tierflow.llm.simhash import drop_near_duplicates
 from tierflow.llm.suffix_dedup import remove_repeated_passages
 from tierflow.session import materialize
@@ -50,8 +51,9 @@ def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sequence and offset of each piece of each document."""
-    return packing_layout(docs)
+    """Each piece of each document with its sequence, its offset and its ids, which ``packing.sequences`` can join."""
+    placed = pack(document_pieces(docs))
+    return placed.select(*placed.drop("ids").columns, "ids")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
