@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 # Working arrays take some tens of bytes per byte of text, so a batch is worked off in blocks of this size.
-BLOCK_BYTES = 2**21
+BLOCK_BYTES = 2**20
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 

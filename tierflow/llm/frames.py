@@ -21,12 +21,23 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def bound_text_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the caller has chosen a size.
+
+    What a worker makes of a batch is several times as large as the batch, and it keeps the memory of its largest.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 4 * arrays.BLOCK_BYTES)
+
+
 def text_udf(compute: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
     """An Arrow UDF of a text column and any others, which hands ``compute`` one bounded block of rows at a time."""
 
     def by_blocks(*columns: pa.Array) -> pa.Array:
         return arrays.by_blocks(compute, *columns)
 
+    bound_text_batches(SparkSession.active())
     return F.arrow_udf(by_blocks, result)
 
 

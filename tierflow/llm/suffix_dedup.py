@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierflow.llm import arrays
-from tierflow.llm.frames import document_key, text_of, text_udf, unused_name, with_fields
+from tierflow.llm.frames import bound_text_batches, document_key, text_of, text_udf, unused_name, with_fields
 from tierflow.operators.joins import lookup
 from tierflow.session import configured, materialize
 
@@ -69,6 +69,7 @@ def remove_repeated_passages(
     """
     if min_words < 1:
         raise ValueError("A passage must have at least one word")
+    bound_text_batches(documents.sparkSession)
     key = document_key(id_column, text)
     keyed = documents.select(key.alias("key"), text_of(text).alias("text"))
     with configured(documents.sparkSession, _RELEASE_SHUFFLES):

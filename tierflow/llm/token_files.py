@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierflow.llm import arrays
-from tierflow.llm.frames import text_of
+from tierflow.llm.frames import bound_text_batches, text_of
 from tierflow.llm.tokenizing import ID_TYPE, shared_encoder, vocabulary_size
 from tierflow.operators.joins import lookup
 
@@ -85,6 +85,7 @@ def write_token_files(
     Spark and by PyArrow on every executor. A null or empty text is stored as ``end_id`` alone. Null ids come first,
     rows that share an id are all stored, ordered by a hash of their text, and other columns are ignored.
     """
+    bound_text_batches(documents.sparkSession)
     encoder = shared_encoder(documents, tokenizer)
     width = max(vocabulary_size(tokenizer) - 1, end_id, 1).bit_length()
     folder = _absolute(folder)

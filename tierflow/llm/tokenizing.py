@@ -22,7 +22,7 @@ from tierflow.llm.frames import PerWorker, text_of, text_udf, with_fields
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 300_000
 _TEXTS_PER_CALL = 256
 _JOINED_BYTES = 1024
 # The last two UTF-8 bytes of every white-space character beyond ASCII.
@@ -70,6 +70,8 @@ class Encoder:
     """
 
     def __init__(self, definition: bytes):
+        # A task has one core, and each further thread would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
