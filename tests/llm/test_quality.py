@@ -85,7 +85,7 @@ def test_learned_rules_reject_unseen_junk_natively_and_say_why(spark, labelled):
         assert row["kept"] or row["rejected_by"] in rules.describe()
     plan = plan_of(judge_quality(spark.read.parquet(f"{labelled}/documents.parquet"), rules).where("kept"))
     assert not [step for step in ("Python", "Arrow", "Exchange") if step in plan]
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("makeValid") == 1, "The text should be measured once."
 
 
 def test_without_examples_nothing_is_rejected(spark):

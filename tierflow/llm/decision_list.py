@@ -63,8 +63,9 @@ def learn_decision_list(
     Learning ends with the first rule whose precision on the rows still uncovered, counted with one more hit and one
     more miss, is under ``min_precision``. Without examples of both kinds the list is empty.
 
-    Thresholds are chosen as if the unwanted rows lay ``margin`` of their standard deviations nearer to them. That
-    favours rules which stay clear of unwanted rows that the sample happens to lack.
+    A row counts as being on its side of a threshold only if it clears it by ``margin`` standard deviations of the
+    unwanted rows. That favours rules which also hold for rows that the sample happens to lack, and leaves narrowly
+    covered rows as examples for the next rule.
     """
     spreads = values[~wanted].std(axis=0) if not wanted.all() else np.zeros(len(statistics))
     margins = dict(zip(statistics, margin * spreads))
@@ -78,12 +79,21 @@ def learn_decision_list(
         if not rule or (examples["_wanted"][covered].sum() + 1) / (covered.sum() + 2) < min_precision:
             break
         rules.append(rule)
-        examples = examples[~covered]
+        examples = examples[~_covers(rule, examples, margins)]
     return DecisionList(tuple(rules))
 
 
-def _covers(rule: Rule, examples: np.ndarray) -> np.ndarray:
-    return reduce(operator.and_, (part.holds(examples[part.statistic]) for part in rule), np.ones(len(examples), bool))
+def _at_worst(examples: np.ndarray, statistic: str, comparison: str, margin: float) -> np.ndarray:
+    """The statistic with every example moved by ``margin`` towards the wrong side of the comparison."""
+    return examples[statistic] + np.where(examples["_wanted"] == (comparison == ">"), -margin, margin)
+
+
+def _covers(rule: Rule, examples: np.ndarray, margins: Mapping[str, float] | None = None) -> np.ndarray:
+    covered = np.ones(len(examples), bool)
+    for part in rule:
+        margin = margins[part.statistic] if margins else 0
+        covered &= part.holds(_at_worst(examples, part.statistic, part.comparison, margin))
+    return covered
 
 
 def _grown(examples: np.ndarray, margins: Mapping[str, float]) -> Rule:
@@ -95,7 +105,7 @@ def _grown(examples: np.ndarray, margins: Mapping[str, float]) -> Rule:
             break
         *_, condition = max(filter(None, found), key=lambda candidate: candidate[:2])
         rule += (condition,)
-        examples = examples[condition.holds(examples[condition.statistic])]
+        examples = examples[_covers((condition,), examples, margins)]
     return rule
 
 
@@ -103,8 +113,7 @@ def _best_threshold(
     examples: np.ndarray, statistic: str, comparison: str, margin: float
 ) -> tuple[float, float, Condition] | None:
     """The gain, the relative gap around the threshold, which settles ties, and the condition."""
-    nearer = np.where(examples["_wanted"], 0, margin if comparison == ">" else -margin)
-    levels, level = np.unique(examples[statistic] + nearer, return_inverse=True)
+    levels, level = np.unique(_at_worst(examples, statistic, comparison, margin), return_inverse=True)
     n_wanted, n_all = examples["_wanted"].sum(), len(examples)
     hits, covered = np.bincount(level, examples["_wanted"]).cumsum()[:-1], np.bincount(level).cumsum()[:-1]
     if comparison == ">":

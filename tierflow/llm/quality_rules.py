@@ -18,7 +18,7 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = "#*$%&|<>"
-# A learned threshold should lie this many standard deviations beyond the good examples.
+# Examples should clear a learned threshold by this many standard deviations of the good ones.
 SAFETY_MARGIN = 2.0
 
 _SPACES = " \t\n\x0b\x0c\r"
