@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -13,6 +14,7 @@ from tests.stopping import Stopped, stopping_after, with_a_stop_after_every_comm
 from tierflow.definitions import definition
 from tierflow.jobs import all_jobs
 from tierflow.plans import cleaning, entities, report_jobs, reports
+from tierflow.plans.publishing import publish
 from tierflow.plans.refresh import refresh, refresh_full, refresh_incremental
 from tierflow.plans.restating import restated, restatement_since
 from tierflow.plans.warehouse import Warehouse
@@ -118,6 +120,19 @@ def test_a_run_stopped_again_and_again_ends_like_an_undisturbed_one(spark, landi
     assert log.where("rule = 'reconciles'").count() == 2
 
 
+def test_a_move_restates_days_that_only_some_reports_had_when_a_run_was_stopped(spark, landing, target):
+    def all_but_the_shops_report(report, *arguments, **options):
+        if report is reports.FRANCHISE_DAILY:
+            raise Stopped
+        return publish(report, *arguments, **options)
+
+    refresh(spark, landing.deliver(*parents(), sale(1)), target, ARRIVAL)
+    with mock.patch("tierflow.plans.restating.publish", all_but_the_shops_report), pytest.raises(Stopped):
+        refresh(spark, landing.deliver(sale(2, datetime="2024-04-09")), target, ARRIVAL)
+    source = landing.deliver(shop(1, "2024-06-01", country="Japan"))
+    assert_reports_follow_from(refresh(spark, source, target, ARRIVAL), source)
+
+
 def test_a_rebuild_replaces_everything_but_only_when_it_is_complete(spark, landing, awkward, target):
     old = refresh(spark, awkward, target, ARRIVAL)
     source = landing.deliver(*parents(), sale(1))

@@ -41,11 +41,8 @@ def publish_reports(warehouse: Warehouse) -> None:
         concurrently(spark, [partial(bring_up_to_date, later) for later in reports.BUILT_ON.get(report.name, ())])
 
     def sales_reports() -> None:
-        # The daily reports stand at the same inputs unless a run was stopped between them.
-        starts = {report.name: tuple((made_from[report.name] or {}).items()) for report in reports.DAILY_REPORTS}
-        changed = {start: restatement_since(warehouse, dict(start)) for start in set(starts.values()) if start}
-        steps = [partial(bring_up_to_date, each, changed.get(starts[each.name])) for each in reports.DAILY_REPORTS]
-        concurrently(spark, steps)
+        restatement = _covering(warehouse, [made_from[report.name] for report in reports.DAILY_REPORTS])
+        concurrently(spark, [partial(bring_up_to_date, report, restatement) for report in reports.DAILY_REPORTS])
 
     concurrently(spark, [sales_reports, *[partial(bring_up_to_date, report) for report in reports.QUALITY_REPORTS]])
 
@@ -67,9 +64,8 @@ def restatement_since(warehouse: Warehouse, inputs: Inputs) -> Restatement | Non
         altered = changes.rows.join(before, "franchise_id").where(shown != F.col("before"))
         # Reports group by a shop's current country and region, so a move changes every day on which it has sold.
         moved = altered.where("country <> before.country").select("franchise_id")
-        if not (shop_days := warehouse.report_table(reports.FRANCHISE_DAILY)).exists():
-            return None
-        dated.append(lookup(shop_days.read(), moved, "franchise_id", "left_semi").select("sales_date"))
+        shop_days = warehouse.report(reports.FRANCHISE_DAILY)
+        dated.append(lookup(shop_days, moved, "franchise_id", "left_semi").select("sales_date"))
     # The calendar bounds the number of days.
     days = sorted(day for (day,) in union_all(dated).distinct().collect()) if dated else []
     return Restatement(days, None if altered is None else altered.select("franchise_id"))
@@ -89,3 +85,14 @@ def restated(
         relabelled = reports.with_shop_attributes(warehouse, lookup(other_days, shops, "franchise_id", "left_semi"))
         return rows.unionByName(relabelled), [*outdating, shops]
     return rows, outdating
+
+
+def _covering(warehouse: Warehouse, starts: list[Inputs | None]) -> Restatement | None:
+    """One restatement for all daily reports. They stand at the same inputs unless a run was stopped between them."""
+    if not all(starts):
+        return None
+    found = [restatement_since(warehouse, dict(start)) for start in {tuple(start.items()) for start in starts}]
+    if not all(found):
+        return None
+    shops = [each.shops for each in found if each.shops is not None]
+    return Restatement(sorted({day for each in found for day in each.days}), union_all(shops) if shops else None)
