@@ -114,8 +114,8 @@ def test_a_bad_update_is_quarantined_and_leaves_the_good_version(spark, landing,
     assert counts == [(1, 0, 1)] * 10 + [(2, 0, 1)] * 10 + [(3, 0, 2)] * 9 + [(3, 2, 0)]
 
 
-@pytest.mark.parametrize("commits", [12, 13], ids=["before the last merge", "after it"])
-def test_a_backlog_of_many_batches_costs_two_merges_even_if_stopped(spark, landing, target, configure, commits):
+@pytest.mark.parametrize("commits", [2, 5], ids=["while judging", "while passing the verdicts on"])
+def test_a_backlog_of_many_batches_costs_one_merge_even_if_stopped(spark, landing, target, configure, commits):
     configure(BATCH_BYTES_SETTING, 1)
     for day in (2, 3, 1):
         landing.deliver(supplier(0, f"2024-04-0{day}", name=f"Mill {day}"), supplier(day))
@@ -125,8 +125,8 @@ def test_a_backlog_of_many_batches_costs_two_merges_even_if_stopped(spark, landi
     clean = cleaning.clean_suppliers(spark, landing.path, target)
     assert values(clean, "supplier_id", "supplier_name") == [(0, "Mill 3"), (1, "Mill"), (2, "Mill"), (3, "Mill")]
     silver = Silver(spark, target)
-    assert silver.table(entities.suppliers()).version() == 2
-    assert silver.backlog(entities.suppliers()).read().isEmpty()
+    assert silver.table(entities.suppliers()).version() == 1
+    assert silver.verdicts(entities.suppliers()).read().count() == 6
 
 
 @pytest.mark.usefixtures("as_if_large")
