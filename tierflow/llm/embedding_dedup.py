@@ -44,7 +44,7 @@ def embedding_classes(
     min_cosine: float = MIN_COSINE,
     *,
     n_axes: int = 8,
-    block_size: int = 1024,
+    block_size: int = 4096,
     sample_size: int = 10_000,
     id_column: str = "vec_id",
     vector: str = "embedding",
@@ -74,17 +74,21 @@ def embedding_classes(
     distinct = copies.agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     epsilon = math.sqrt(2 - 2 * min_cosine) + _SLACK
-    blocks = materialize(_blocks(nodes, _principal_axes(nodes, n_axes, sample_size), epsilon, block_size))
+    axes = _principal_axes(nodes, n_axes, sample_size)
+    blocks = materialize(_blocks(nodes, axes, epsilon, block_size))
 
     pairs = _close_blocks(blocks, n_axes, epsilon)
-    compare = partial(_compare_blocks, n_axes=n_axes, min_cosine=min_cosine, epsilon=epsilon)
+    compare = partial(_compare_blocks, axes=axes, min_cosine=min_cosine, epsilon=epsilon)
     found = materialize(pairs.mapInArrow(compare, "node long, n_links long, linked long"))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     links = found.select(F.col("node").alias("a"), F.col("linked").alias("b"))
-    classes = with_smallest_reachable(nodes, links).join(degrees, "node", "left")
+    # Rows find their node again by 128 bits of hash, which spares shuffling the vectors once more.
+    digest = F.array(*[F.xxhash64(F.lit(seed), "point") for seed in (1, 2)]).alias("digest")
+    named = nodes.select(digest, "node", "first_id", "copies")
+    classes = with_smallest_reachable(named, links).join(degrees, "node", "left")
 
     component = F.coalesce("component_id", "id")
-    return lookup(rows, classes, "point").select(
+    return lookup(rows.select("id", digest), classes, "digest").select(
         F.col("id").alias(id_column),
         (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component.alias("component_id"),
@@ -117,8 +121,11 @@ def _principal_axes(nodes: DataFrame, n_axes: int, sample_size: int) -> np.ndarr
     return np.pad(leading, [(0, 0), (0, n_axes - leading.shape[1])])
 
 
-def _record_type(n_axes: int, width: int) -> np.dtype:
-    return np.dtype([("node", "<i8"), ("copies", "<i8"), ("place", "<f8", (n_axes,)), ("unit", "<f8", (width,))])
+def _as_bytes(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write(rows)
+    return sink.getvalue().to_pybytes()
 
 
 def _blocks(nodes: DataFrame, axes: np.ndarray, epsilon: float, block_size: int) -> DataFrame:
@@ -131,13 +138,10 @@ def _blocks(nodes: DataFrame, axes: np.ndarray, epsilon: float, block_size: int)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in enumerate(_runs_of_one_group(batches, block_size)):
-            records = np.empty(len(rows), _record_type(axes.shape[1], width := len(rows["vector"][0])))
-            records["node"], records["copies"] = rows["node"], rows["copies"]
-            records["unit"] = _unit_rows(rows["vector"], width)
-            records["place"] = places = records["unit"][:, : len(axes)] @ axes[:width]
+            places = _unit_rows(rows["vector"], len(axes)) @ axes
             place = {"group": rows["group"][:1], "part": [TaskContext.get().partitionId()], "number": [number]}
             box = {"low": [places.min(axis=0)], "high": [places.max(axis=0)]}
-            yield pa.record_batch(place | box | {"rows": [records.tobytes()]})
+            yield pa.record_batch(place | box | {"rows": [_as_bytes(rows.drop_columns("group"))]})
 
     points = nodes.select("point.*", "node", "copies").withColumn("cell", cell_of("vector"))
     ordered = points.repartitionByRange("group", "cell", "node").sortWithinPartitions("group", "cell", "node")
@@ -188,41 +192,48 @@ def _close_blocks(blocks: DataFrame, n_axes: int, epsilon: float) -> DataFrame:
     pairs = pairs.repartition(n_tasks, "left").join(stored.toDF("left", "left_rows"), "left")
     pairs = pairs.repartition(n_tasks, "right").join(stored.toDF("right", "right_rows"), "right")
     other = F.when(F.col("left") != F.col("right"), F.col("right_rows"))
-    return pairs.select("group.width", "left_rows", other.alias("right_rows"))
+    return pairs.select("left_rows", other.alias("right_rows"))
 
 
 def _compare_blocks(
-    batches: Iterator[pa.RecordBatch], n_axes: int, min_cosine: float, epsilon: float
+    batches: Iterator[pa.RecordBatch], axes: np.ndarray, min_cosine: float, epsilon: float
 ) -> Iterator[pa.RecordBatch]:
-    """Per pair of blocks one row for each linked vector: the rows that it links with, and a node that it leads to."""
-    for pair in (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch))):
-        kind = _record_type(n_axes, pair["width"])
-        records = np.frombuffer(pair["left_rows"] + (pair["right_rows"] or b""), kind)
-        left = range(len(pair["left_rows"]) // kind.itemsize)
-        right = range(left.stop, len(records)) or left
-        links = [np.zeros((2, 0), np.int64), *_join_intervals(records, left, right, min_cosine, epsilon)]
-        ends = np.hstack(links)
-        n_links = np.bincount(ends.ravel(), records["copies"][ends[::-1].ravel()], len(records)).astype(np.int64)
-        leaf, centre = arrays.star_links(*ends)
-        linked = records["node"].copy()
-        linked[leaf] = records["node"][centre]
-        yield pa.record_batch({"node": records["node"], "n_links": n_links, "linked": linked}).filter(n_links > 0)
-
-
-def _join_intervals(
-    records: np.ndarray, left: range, right: range, min_cosine: float, epsilon: float
-) -> Iterator[np.ndarray]:
-    """The links ``i < j`` from one interval of ``records`` to another, as arrays of two rows."""
-    ours, theirs = records[left.start : left.stop], records[right.start : right.stop]
-    gaps = np.maximum(ours["place"].min(0) - theirs["place"].max(0), theirs["place"].min(0) - ours["place"].max(0))
-    if left.start >= right.stop or np.linalg.norm(np.maximum(gaps, 0)) > epsilon:
+    """Per pair of blocks one row for each linked vector: the rows that it links with, and a node that it leads to.
+
+    Links are counted on the matrix of cosines. Only those that join two classes are ever listed.
+    """
+    for pair in (pair for batch in batches for pair in zip(*batch.columns)):
+        sides = [pa.ipc.open_stream(side.as_buffer()).read_next_batch() for side in pair if side.is_valid]
+        rows = pa.concat_batches(sides)
+        units, copies = _unit_rows(rows["vector"], width := len(rows["vector"][0])), rows["copies"].to_numpy()
+        places, everyone = units[:, : len(axes)] @ axes[:width], np.arange(len(rows))
+        n_links, root = np.zeros(len(rows), np.int64), everyone
+        for left, right in _close_intervals(places, everyone[: len(sides[0])], everyone[-len(sides[-1]) :], epsilon):
+            if (linked := (units[left] @ units[right].T >= min_cosine) & (left[:, None] < right)).any():
+                n_links[left] += linked @ copies[right]
+                n_links[right] += copies[left] @ linked
+                ours, theirs = np.nonzero(linked & (root[left, None] != root[right]))
+                merged, into = arrays.star_links(root[left[ours]], root[right[theirs]])
+                renamed = everyone.copy()
+                renamed[merged] = into
+                root = renamed[root]
+        found = {"node": rows["node"], "n_links": n_links, "linked": rows["node"].take(root)}
+        yield pa.record_batch(found).filter(n_links > 0)
+
+
+def _close_intervals(
+    places: np.ndarray, left: np.ndarray, right: np.ndarray, epsilon: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Halve two intervals of rows down to the short ones that may hold a link from an earlier row to a later."""
+    ours, theirs = places[left], places[right]
+    gaps = np.maximum(ours.min(axis=0) - theirs.max(axis=0), theirs.min(axis=0) - ours.max(axis=0))
+    if left[0] >= right[-1] or np.linalg.norm(np.maximum(gaps, 0)) > epsilon:
         return
     if max(len(left), len(right)) <= _LEAF_SIZE:
-        ends = np.argwhere(ours["unit"] @ theirs["unit"].T >= min_cosine).T + [[left.start], [right.start]]
-        yield ends[:, ends[0] < ends[1]]
+        yield left, right
     elif len(left) >= len(right):
-        for half in (left[: len(left) // 2], left[len(left) // 2 :]):
-            yield from _join_intervals(records, half, right, min_cosine, epsilon)
+        for half in np.array_split(left, 2):
+            yield from _close_intervals(places, half, right, epsilon)
     else:
-        for half in (right[: len(right) // 2], right[len(right) // 2 :]):
-            yield from _join_intervals(records, left, half, min_cosine, epsilon)
+        for half in np.array_split(right, 2):
+            yield from _close_intervals(places, left, half, epsilon)
