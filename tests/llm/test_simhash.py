@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.comparing import values
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, plan_of, prose, words_of
 from tests.llm.test_arrays import smallest_reachable
 from tierflow.llm.hamming import allocate_thresholds, fit_parts, hamming_links
 from tierflow.llm.simhash import drop_near_duplicates, near_duplicate_classes
@@ -87,5 +87,11 @@ def test_exactly_one_row_of_each_class_stays_with_its_columns(spark):
     assert values(kept, "_key", "_place") == [("a", "b")] * 4
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_dropping_shuffles_the_texts_once(spark, labelled):
+    kept = drop_near_duplicates(spark.read.parquet(f"{labelled}/documents.parquet"))
+    assert plan_of(kept).partition("FileScan")[0].count("Exchange") == 1
+
+
 def test_no_documents_give_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []

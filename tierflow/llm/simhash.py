@@ -80,7 +80,9 @@ def drop_near_duplicates(
     classes = _classes(documents, shingle_words, max_distance, id_column, text)
     key, place = unused_name(documents, "_key"), unused_name(documents, "_place")
     firsts = classes.where("is_first").select(F.col("key").alias(key))
-    kept = documents.withColumn(key, document_key(id_column, text)).join(firsts, key, "left_semi")
+    # With the very type of the stored key, the join needs no cast and its shuffle serves the window as well.
+    own_key = document_key(id_column, text).cast(firsts.schema[key].dataType)
+    kept = documents.withColumn(key, own_key).join(firsts, key, "left_semi")
     other_columns = F.struct(F.lit(0), *[named(name) for name in documents.columns if name != text])
     among_repeats = Window.partitionBy(key).orderBy(F.xxhash64(other_columns.cast("string")))
     return kept.withColumn(place, F.row_number().over(among_repeats)).where(F.col(place) == 1).drop(key, place)
