@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.operators.joins import lookup
@@ -15,8 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component``, and its ``size``, of each ``node`` that the undirected edges ``(a, b)`` link to another.
 
     A component is named after its smallest node. Each pass merges nodes into a neighbour chosen by a fresh hash, which
-    shrinks chains and stars alike by a steady factor, so passes are logarithmic in number and ever cheaper (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    shrinks a chain about fourfold and a star of any size to one node, so passes are logarithmic in number and ever
+    cheaper (after Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges: list[DataFrame] = []
     edges = materialize(_simple(edges))
@@ -44,13 +44,19 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    favourite = F.least(*[F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in "ab"])
-    choices = (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), favourite.alias("favourite"))
-        .groupBy("node")
-        .agg(F.min("favourite")["id"].alias("label"))
-    )
-    return _follow(_follow(choices, "label", choices), "label", choices)
+    """Walk three steps from each node, always to the neighbour of least hash, and take the lesser of the last two.
+
+    A walk may not stand still, so all leaves of a star pass its centre and end between the same two nodes.
+    """
+
+    def draw(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column)
+
+    both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    steps = both_ways.groupBy("node").agg(F.min_by("neighbour", draw("neighbour")).alias("label"))
+    walked = _follow(_follow(steps, "label", steps).withColumn("next", F.col("label")), "next", steps)
+    lesser = F.when(draw("next") < draw("label"), F.col("next")).otherwise(F.col("label"))
+    return walked.select("node", lesser.alias("label"))
 
 
 def _follow(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
