@@ -54,6 +54,22 @@ def test_distant_blocks_are_never_fetched(spark, monkeypatch):
     assert n_pairs[0] < 0.1 * math.comb(200, 2)
 
 
+def test_a_crowd_of_near_copies_is_fetched_once_per_tile_and_loses_no_link(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 2)
+    in_tiles, counts = embedding_dedup._in_tiles, {}
+
+    def counting(pairs, *arguments):
+        tiles = in_tiles(pairs, *arguments)
+        counts.update(pairs=pairs.count(), fetched=tiles.count())
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "_in_tiles", counting)
+    vectors = 1 + 0.02 * np.random.default_rng(0).normal(size=(1000, 16))
+    crowd = embeddings(spark, [(n, vector, 1) for n, vector in enumerate(vectors.tolist())])
+    assert values(embedding_classes(crowd, block_size=10), "n_links", "component_id") == [(999, 0)] * 1000
+    assert counts["pairs"] >= math.comb(101, 2) and counts["fetched"] < counts["pairs"] / 8
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]

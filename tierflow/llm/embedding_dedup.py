@@ -4,7 +4,7 @@ Unit vectors with a cosine of at least ``c`` lie within ``epsilon = sqrt(2 - 2c)
 projections on the leading principal axes. Vectors are sorted by their cell in a grid of that width on those axes.
 The sorted sequence is joined with itself by splitting intervals recursively, and a pair of intervals is skipped once
 their bounding boxes are more than epsilon apart. Spark descends from whole labels to blocks, one join per level, and
-tasks descend on from there.
+tasks descend on from there. Neighbouring pairs of blocks go to one task as a tile, which fetches each block only once.
 
 How much is skipped depends on the data. Vectors that fill many dimensions evenly leave nearly all pairs of blocks of a
 label to compare; that work is spread evenly, but it is quadratic.
@@ -13,7 +13,7 @@ label to compare; that work is spread evenly, but it is quadratic.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -33,6 +33,9 @@ MIN_COSINE = 0.93
 
 _FAN_OUT = 32
 _LEAF_SIZE = 256
+# A task holds the blocks along two sides of one tile.
+_MOST_TILE_SIDE = 32
+_TILE = ("left_tile", "right_tile")
 # A block is one row to Spark, so blocks of long vectors hold fewer of them.
 _MOST_BLOCK_VALUES = 2**18
 # Boxes must be this much further apart than epsilon, so that rounding can never skip a link.
@@ -75,11 +78,11 @@ def embedding_classes(
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     epsilon = math.sqrt(2 - 2 * min_cosine) + _SLACK
     axes = _principal_axes(nodes, n_axes, sample_size)
-    blocks = materialize(_blocks(nodes, axes, epsilon, block_size))
+    blocks, n_intervals, most_pairs = _numbered(materialize(_blocks(nodes, axes, epsilon, block_size)))
 
-    pairs = _close_blocks(blocks, n_axes, epsilon)
-    compare = partial(_compare_blocks, axes=axes, min_cosine=min_cosine, epsilon=epsilon)
-    found = materialize(pairs.mapInArrow(compare, "node long, n_links long, linked long"))
+    tiles = _in_tiles(_close_blocks(blocks, n_intervals, n_axes, epsilon), blocks, most_pairs)
+    compare = partial(_compare_tiles, axes=axes, min_cosine=min_cosine, epsilon=epsilon)
+    found = materialize(tiles.mapInArrow(compare, "node long, n_links long, linked long"))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     links = found.select(F.col("node").alias("a"), F.col("linked").alias("b"))
     # Rows find their node again by 128 bits of hash, which spares shuffling the vectors once more.
@@ -159,20 +162,27 @@ def _runs_of_one_group(batches: Iterator[pa.RecordBatch], most_rows: int) -> Ite
                 yield batch[begin:end]
 
 
-def _close_blocks(blocks: DataFrame, n_axes: int, epsilon: float) -> DataFrame:
-    """The ``left_rows`` and ``right_rows`` of the pairs of blocks that may hold a link; null for a block with itself.
+def _numbered(blocks: DataFrame) -> tuple[DataFrame, int, int]:
+    """The blocks with their place in line as one ``interval``, a bound on those, and the pairs within all groups."""
+    extents = F.max("part").alias("part"), F.max("number").alias("number"), F.count("*").alias("n")
+    totals = F.max("part"), F.max("number"), F.expr("sum(n * (n + 1) div 2)")
+    last_part, last_number, n_pairs = blocks.groupBy("group").agg(*extents).select(*map(F.zeroifnull, totals)).first()
+    interval = F.col("part") * (last_number + 1) + F.col("number")
+    return blocks.withColumn("interval", interval), (last_part + 1) * (last_number + 1), n_pairs
+
+
+def _close_blocks(blocks: DataFrame, n_intervals: int, n_axes: int, epsilon: float) -> DataFrame:
+    """The intervals ``left <= right`` of the pairs of blocks that may hold a link.
 
     At each level an interval is ``_FAN_OUT`` intervals of the level below, and only close pairs are split further.
     """
-    last_part, last_number = blocks.select(F.zeroifnull(F.max("part")), F.zeroifnull(F.max("number"))).first()
-    blocks = blocks.withColumn("interval", F.col("part") * (last_number + 1) + F.col("number"))
 
     def corner(name: str, extreme: str) -> Column:
         return F.array(*[F.expr(f"{extreme}({name}[{axis}])") for axis in range(n_axes)]).alias(name)
 
     levels, parent = [], F.expr(f"interval div {_FAN_OUT}")
     intervals = blocks.select("group", "interval", "low", "high")
-    while _FAN_OUT ** len(levels) < (last_part + 1) * (last_number + 1):
+    while _FAN_OUT ** len(levels) < n_intervals:
         levels.append(intervals.withColumn("parent", parent))
         siblings = intervals.groupBy("group", parent.alias("interval"))
         intervals = siblings.agg(corner("low", "min"), corner("high", "max"))
@@ -185,40 +195,71 @@ def _close_blocks(blocks: DataFrame, n_axes: int, epsilon: float) -> DataFrame:
             children = level.toDF("group", "child", f"{side}_low", f"{side}_high", side)
             pairs = lookup(pairs, children, ["group", side], "inner").drop(side).withColumnRenamed("child", side)
         pairs = pairs.where((F.col("left") <= F.col("right")) & is_close).select("group", "left", "right")
+    return pairs.drop("group")
+
 
+def _in_tiles(pairs: DataFrame, blocks: DataFrame, most_pairs: int) -> DataFrame:
+    """Per square tile of ``pairs`` its blocks in order, each with the ``partners`` on its right, a side's at most.
+
+    Tiles are as large as still leaves some for every task. A block travels once per tile rather than once per pair.
+    """
     # A pair is a few bytes but stands for much work, so the number of tasks is not left to the size of the shuffle.
     n_tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stored = blocks.select("interval", "rows")
-    pairs = pairs.repartition(n_tasks, "left").join(stored.toDF("left", "left_rows"), "left")
-    pairs = pairs.repartition(n_tasks, "right").join(stored.toDF("right", "right_rows"), "right")
-    other = F.when(F.col("left") != F.col("right"), F.col("right_rows"))
-    return pairs.select("left_rows", other.alias("right_rows"))
+    side = min(math.isqrt(most_pairs // (4 * n_tasks)) + 1, _MOST_TILE_SIDE)
+    tiled = pairs.withColumns({f"{end}_tile": F.expr(f"`{end}` div {side}") for end in ("left", "right")})
+    ends = tiled.withColumn("interval", F.explode(F.array("left", "right"))).repartition(n_tasks, "interval")
+    partner = F.when(F.col("interval") == F.col("left"), F.col("right"))
+    needed = ends.groupBy("interval", *_TILE).agg(F.collect_set(partner).alias("partners"))
+    fetched = needed.join(blocks.select("interval", "rows"), "interval")
+    return fetched.repartition(n_tasks, *_TILE).sortWithinPartitions(*_TILE, "interval")
 
 
-def _compare_blocks(
+def _compare_tiles(
     batches: Iterator[pa.RecordBatch], axes: np.ndarray, min_cosine: float, epsilon: float
 ) -> Iterator[pa.RecordBatch]:
-    """Per pair of blocks one row for each linked vector: the rows that it links with, and a node that it leads to.
+    """Per tile one row for each linked vector: the rows that it links with, and a node that it leads to.
 
     Links are counted on the matrix of cosines. Only those that join two classes are ever listed.
     """
-    for pair in (pair for batch in batches for pair in zip(*batch.columns)):
-        sides = [pa.ipc.open_stream(side.as_buffer()).read_next_batch() for side in pair if side.is_valid]
-        rows = pa.concat_batches(sides)
-        units, copies = _unit_rows(rows["vector"], width := len(rows["vector"][0])), rows["copies"].to_numpy()
-        places, everyone = units[:, : len(axes)] @ axes[:width], np.arange(len(rows))
-        n_links, root = np.zeros(len(rows), np.int64), everyone
-        for left, right in _close_intervals(places, everyone[: len(sides[0])], everyone[-len(sides[-1]) :], epsilon):
-            if (linked := (units[left] @ units[right].T >= min_cosine) & (left[:, None] < right)).any():
-                n_links[left] += linked @ copies[right]
-                n_links[right] += copies[left] @ linked
-                ours, theirs = np.nonzero(linked & (root[left, None] != root[right]))
-                merged, into = arrays.star_links(root[left[ours]], root[right[theirs]])
-                renamed = everyone.copy()
-                renamed[merged] = into
-                root = renamed[root]
-        found = {"node": rows["node"], "n_links": n_links, "linked": rows["node"].take(root)}
-        yield pa.record_batch(found).filter(n_links > 0)
+    for tile in arrays.whole_groups(batches, *_TILE, rows=1):
+        blocks = [pa.ipc.open_stream(rows.as_buffer()).read_next_batch() for rows in tile["rows"]]
+        partners = np.searchsorted(tile["interval"].to_numpy(), tile["partners"].flatten().to_numpy())
+        pairs = zip(pc.list_parent_indices(tile["partners"]).to_numpy(), partners)
+        nodes, copies = (np.concatenate([block[name].to_numpy() for block in blocks]) for name in ("node", "copies"))
+        n_links, parent = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+        for left, right, linked in _links_between(blocks, pairs, axes, min_cosine, epsilon):
+            n_links[left] += linked @ copies[right]
+            n_links[right] += copies[left] @ linked
+            our_roots, their_roots = _roots(parent, left), _roots(parent, right)
+            ours, theirs = np.nonzero(linked & (our_roots[:, None] != their_roots))
+            merged, into = arrays.star_links(our_roots[ours], their_roots[theirs])
+            parent[merged] = into
+        found = np.flatnonzero(n_links)
+        yield pa.record_batch({"node": nodes[found], "n_links": n_links[found], "linked": nodes[_roots(parent, found)]})
+
+
+def _links_between(
+    blocks: list[pa.RecordBatch], pairs: Iterable[tuple[int, int]], axes: np.ndarray, min_cosine: float, epsilon: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Short intervals of rows, counted through all ``blocks``, with the matrix of links from earlier to later rows."""
+    units = [_unit_rows(block["vector"], len(block["vector"][0])) for block in blocks]
+    places = np.concatenate([unit[:, : len(axes)] @ axes[: unit.shape[1]] for unit in units])
+    starts = arrays.offsets_of(np.fromiter(map(len, units), np.int64))
+    rows = [np.arange(start, stop) for start, stop in pairwise(starts)]
+    for ours, theirs in pairs:
+        for left, right in _close_intervals(places, rows[ours], rows[theirs], epsilon):
+            linked = units[ours][left - starts[ours]] @ units[theirs][right - starts[theirs]].T >= min_cosine
+            if linked.any():
+                yield left, right, linked & (left[:, None] < right)
+
+
+def _roots(parent: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """The roots of ``members`` in a forest, which then become their parents."""
+    roots = parent[members]
+    while not np.array_equal(higher := parent[roots], roots):
+        roots = higher
+    parent[members] = roots
+    return roots
 
 
 def _close_intervals(
