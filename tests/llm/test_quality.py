@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import unicodedata
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -56,6 +57,12 @@ def test_statistics_agree_with_plain_counting(spark):
         assert found[doc_id].items() >= (counted_plainly(text) | {"_fields": "kept"}).items()
 
 
+def test_windows_that_agree_only_in_their_hashes_are_not_repeats(spark):
+    alike = [word for n in range(10_000) if zlib.crc32((word := f"w{n}").encode()) % 128 == 0][:40]
+    rows = documents(spark, enumerate([" ".join(alike), " ".join(alike + alike[:8])]))
+    assert values(with_statistics(rows), "n_words", "n_repeat_words") == [(40, 0), (48, 16)]
+
+
 def test_the_fixed_rules_allow_exactly_twenty_words_and_thirty_percent(spark):
     def text(n_repeated: int, n_words: int) -> str:
         return " ".join(f"w{n}" for n in [*range(n_words - n_repeated), *range(n_repeated)])

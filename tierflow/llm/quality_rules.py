@@ -21,7 +21,6 @@ SYMBOLS = "#*$%&|<>"
 # Examples should clear a learned threshold by this many standard deviations of the good ones.
 SAFETY_MARGIN = 2.0
 
-_SPACES = " \t\n\x0b\x0c\r"
 _WORD = r"[^\x20\x09-\x0D]+"
 
 # What the learned rules may test: a count and what it is divided by.
@@ -52,8 +51,8 @@ def with_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
         stutters = F.filter(words, lambda word, place: word == F.get(words, place - 1))
         found = {
             "n_words": F.size(words),
-            "word_chars": F.length(content) - _count_of(_SPACES, content),
-            "n_symbols": _count_of(SYMBOLS, content),
+            "word_chars": F.length(F.concat_ws("", words)),
+            "n_symbols": F.regexp_count(content, F.lit(f"[{SYMBOLS}]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
             "n_distinct_words": F.size(F.array_distinct(words)),
@@ -109,16 +108,28 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _count_of(ascii_characters: str, content: Column) -> Column:
-    return sum(F.octet_length(content) - F.octet_length(F.replace(content, F.lit(one))) for one in ascii_characters)
+def _each_window(words: Column, describe: Callable[[Column], Column]) -> Column:
+    """``describe`` of the place, counted from 1, at which each window starts."""
+    return F.transform(F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1)), describe)
+
+
+def _may_repeat(words: Column) -> Column:
+    """Whether two windows agree in a hash of one byte per word. It shows cheaply that most texts repeat none."""
+
+    def has_equal_windows(sketch: Column) -> Column:
+        windows = _each_window(words, lambda at: F.substring(sketch, at, REPEAT_WINDOW).cast("string"))
+        return F.size(F.array_distinct(windows)) <= F.size(words) - REPEAT_WINDOW
+
+    codes = F.transform(words, lambda word: F.char(F.crc32(word).bitwiseAND(0x7F)))
+    return _let(F.concat_ws("", codes).cast("binary"), has_equal_windows)
 
 
 def _repeat_words(words: Column) -> Column:
-    """Hashes show cheaply that most texts repeat no window; in the others the windows themselves are sorted."""
-    n_windows = F.size(words) - (REPEAT_WINDOW - 1)
+    """The windows are sorted, which makes neighbours of equal ones, and the words that those cover are counted."""
 
-    def each_window(describe: Callable[[Column, Column], Column]) -> Column:
-        return F.transform(F.sequence(F.lit(1), n_windows), lambda at: describe(F.slice(words, at, REPEAT_WINDOW), at))
+    def window_at(at: Column) -> Column:
+        own = [F.get(words, at + step) for step in range(-1, REPEAT_WINDOW - 1)]
+        return F.struct(F.concat_ws(" ", *own).alias("words"), at.alias("at"))
 
     def repeated_places(ordered: Column) -> Column:
         def has_twin(window: Column, rank: Column) -> Column:
@@ -130,10 +141,5 @@ def _repeat_words(words: Column) -> Column:
         new_words = F.transform(places, lambda at, rank: F.least(at - F.get(places, rank - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(new_words, F.lit(0), lambda total, count: total + count)
 
-    hashes = each_window(lambda window, _: F.xxhash64(window))
-    windows = each_window(lambda window, at: F.struct(F.concat_ws(" ", window).alias("words"), at.alias("at")))
-    return (
-        F.when(n_windows < 2, 0)
-        .when(F.size(F.array_distinct(hashes)) == n_windows, 0)
-        .otherwise(_let(_let(F.sort_array(windows), repeated_places), covered))
-    )
+    exactly = _let(_let(F.sort_array(_each_window(words, window_at)), repeated_places), covered)
+    return F.when(F.size(words) <= REPEAT_WINDOW, 0).when(_may_repeat(words), exactly).otherwise(0)
