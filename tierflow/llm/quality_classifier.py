@@ -116,7 +116,8 @@ def fit_quality_classifier(
     """Fit a model to at most ``max_examples`` rows, drawn by a hash of their content.
 
     Executors turn the whole texts into features, and only those of the drawn rows are gathered. Rows with a null label
-    are left out, and repeated rows count once. Without examples every score is 0.5.
+    are left out, and repeated rows count once. Without examples every score is 0.5. ``examples`` is read twice, so it
+    should be stored or cheap.
     """
     columns = text_of(text).alias("text"), _tags(metadata).alias("tags"), F.col(label).cast("double").alias("label")
     labelled = examples.select(*columns).dropna().withColumn("draw", F.xxhash64("text", "tags", "label"))

@@ -21,7 +21,7 @@ from tierflow.llm.token_counts import count_tokens
 from tierflow.llm.token_files import read_token_files, write_token_files
 from tierflow.llm.tokenizing import tokenizer_file, with_token_ids
 from tierflow.llm.url_filter import judge_urls, suspect_hosts
-from tierflow.session import apply_defaults, literal_rows, new_folder, size_shuffles
+from tierflow.session import apply_defaults, literal_rows, materialize, new_folder, size_shuffles
 from tierflow.sources.files import size_of
 
 BPE_VOCABULARY = "byte_bpe_50k.json"
@@ -122,7 +122,8 @@ def learned_rules(spark: SparkSession, source: str) -> DecisionList:
 
 def learned_classifier(spark: SparkSession, source: str) -> FactorisationMachine:
     """The classifier that the labelled documents of ``source`` give, with :func:`size_class` as its metadata."""
-    return fit_quality_classifier(_examples(spark, source, CLASSIFIER_EXAMPLES), [size_class()], CLASSIFIER_EXAMPLES)
+    examples = materialize(_examples(spark, source, CLASSIFIER_EXAMPLES).select("text", "quality"))
+    return fit_quality_classifier(examples, [size_class()], CLASSIFIER_EXAMPLES)
 
 
 def size_class() -> Column:
