@@ -70,6 +70,17 @@ def test_a_crowd_of_near_copies_is_fetched_once_per_tile_and_loses_no_link(spark
     assert counts["pairs"] >= math.comb(101, 2) and counts["fetched"] < counts["pairs"] / 8
 
 
+def test_cosines_too_near_the_threshold_for_single_precision_are_decided_in_double(spark):
+    directions = np.linalg.qr(np.random.default_rng(0).normal(size=(80, 80))).Q.reshape(40, 2, 80)
+    rows = []
+    for pair, (along, across) in enumerate(directions):
+        angle = math.acos(0.93 + (1e-11 if pair % 2 else -1e-11))
+        turned = math.cos(angle) * along + math.sin(angle) * across
+        rows += [(2 * pair, along.tolist(), 1), (2 * pair + 1, turned.tolist(), 1)]
+    found = values(embedding_classes(embeddings(spark, rows)), "vec_id", "n_links")
+    assert found == [(n, n // 2 % 2) for n in range(80)]
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]

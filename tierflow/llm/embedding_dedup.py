@@ -15,7 +15,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,17 @@ _MOST_BLOCK_VALUES = 2**18
 _SLACK = 1e-6
 
 
+class Interval(NamedTuple):
+    """Neighbouring ``rows`` of a tile, their unit vectors in two precisions, their bounding box and their halves."""
+
+    rows: np.ndarray
+    units: np.ndarray
+    rough: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    halves: tuple[Interval, ...]
+
+
 def embedding_classes(
     embeddings: DataFrame,
     min_cosine: float = MIN_COSINE,
@@ -241,16 +253,24 @@ def _compare_tiles(
 def _links_between(
     blocks: list[pa.RecordBatch], pairs: Iterable[tuple[int, int]], axes: np.ndarray, min_cosine: float, epsilon: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Short intervals of rows, counted through all ``blocks``, with the matrix of links from earlier to later rows."""
-    units = [_unit_rows(block["vector"], len(block["vector"][0])) for block in blocks]
-    places = np.concatenate([unit[:, : len(axes)] @ axes[: unit.shape[1]] for unit in units])
-    starts = arrays.offsets_of(np.fromiter(map(len, units), np.int64))
-    rows = [np.arange(start, stop) for start, stop in pairwise(starts)]
-    for ours, theirs in pairs:
-        for left, right in _close_intervals(places, rows[ours], rows[theirs], epsilon):
-            linked = units[ours][left - starts[ours]] @ units[theirs][right - starts[theirs]].T >= min_cosine
-            if linked.any():
-                yield left, right, linked & (left[:, None] < right)
+    """Two lists of rows, counted through all ``blocks``, with the matrix of links from earlier to later rows.
+
+    Single precision, with room for its greatest error, rules out nearly all rows. Double precision decides the rest.
+    """
+    intervals, n_rows = [], 0
+    for block in blocks:
+        units = _unit_rows(block["vector"], len(block["vector"][0]))
+        places = units[:, : len(axes)] @ axes[: units.shape[1]]
+        intervals.append(_halved(n_rows + np.arange(len(block)), units, units.astype(np.float32), places))
+        n_rows += len(block)
+
+    for first, second in pairs:
+        for left, right in _close_intervals(intervals[first], intervals[second], epsilon):
+            possible = left.rough @ right.rough.T >= min_cosine - (left.rough.shape[1] + 3) * 2**-23
+            if possible.any():
+                ours, theirs = possible.any(axis=1), possible.any(axis=0)
+                linked = left.units[ours] @ right.units[theirs].T >= min_cosine
+                yield left.rows[ours], right.rows[theirs], linked & (left.rows[ours, None] < right.rows[theirs])
 
 
 def _roots(parent: np.ndarray, members: np.ndarray) -> np.ndarray:
@@ -262,19 +282,20 @@ def _roots(parent: np.ndarray, members: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _close_intervals(
-    places: np.ndarray, left: np.ndarray, right: np.ndarray, epsilon: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Halve two intervals of rows down to the short ones that may hold a link from an earlier row to a later."""
-    ours, theirs = places[left], places[right]
-    gaps = np.maximum(ours.min(axis=0) - theirs.max(axis=0), theirs.min(axis=0) - ours.max(axis=0))
-    if left[0] >= right[-1] or np.linalg.norm(np.maximum(gaps, 0)) > epsilon:
+def _halved(rows: np.ndarray, units: np.ndarray, rough: np.ndarray, places: np.ndarray) -> Interval:
+    """An interval halved down to short ones, so that each box is computed once however many others it meets."""
+    split = (np.array_split(column, 2) for column in (rows, units, rough, places))
+    halves = tuple(map(_halved, *split)) if len(rows) > _LEAF_SIZE else ()
+    return Interval(rows, units, rough, places.min(axis=0), places.max(axis=0), halves)
+
+
+def _close_intervals(left: Interval, right: Interval, epsilon: float) -> Iterator[tuple[Interval, Interval]]:
+    """Descend from two intervals to the short ones that may hold a link from an earlier row to a later."""
+    gaps = np.maximum(np.maximum(left.low - right.high, right.low - left.high), 0)
+    if left.rows[0] >= right.rows[-1] or gaps @ gaps > epsilon**2:
         return
-    if max(len(left), len(right)) <= _LEAF_SIZE:
-        yield left, right
-    elif len(left) >= len(right):
-        for half in np.array_split(left, 2):
-            yield from _close_intervals(places, half, right, epsilon)
+    if left.halves or right.halves:
+        for ours, theirs in product(left.halves or [left], right.halves or [right]):
+            yield from _close_intervals(ours, theirs, epsilon)
     else:
-        for half in np.array_split(right, 2):
-            yield from _close_intervals(places, left, half, epsilon)
+        yield left, right
