@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.landing import SCHEMAS, Landing
 from tests.odd_rows import ODD_ROWS
@@ -72,6 +73,24 @@ def plan_of(capsys: pytest.CaptureFixture, configure: Callable[[str, object], No
     return plan_of
 
 
+@pytest.fixture
+def shuffles_into(monkeypatch: pytest.MonkeyPatch, plan_of: Callable[[DataFrame], str]) -> Callable[[str], list[str]]:
+    """The kinds of shuffle, last first, behind the latest write to a folder with the given text in its path."""
+    written: list[tuple[str, DataFrame]] = []
+    parquet = DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str, **options: object) -> None:
+        written.append((path, writer._df))
+        parquet(writer, path, **options)
+
+    def shuffles_into(folder: str) -> list[str]:
+        latest = next(rows for path, rows in reversed(written) if folder in path)
+        return re.findall(r"Exchange (\w+)partition", plan_of(latest), re.IGNORECASE)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return shuffles_into
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""

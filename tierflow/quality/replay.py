@@ -35,13 +35,33 @@ def _with_known_at(rows: DataFrame, known: Mapping[Link, DataFrame]) -> DataFram
     return rows
 
 
+def _with_known_by(rows: DataFrame, known: Mapping[Link, DataFrame]) -> DataFrame:
+    """Add a time by which each parent was known, which is after the row's arrival only if the parent came later.
+
+    Joining all parents would shuffle the whole rows once per link. Only the references are shuffled instead, to find
+    the few parents that are missing or later than one of their rows, and only those are joined.
+    """
+
+    def overdue(link: Link) -> DataFrame:
+        needed = rows.dropna(subset=link.column).groupBy(link.column).agg(F.min("_ingested_at").alias("_needed_at"))
+        in_time = F.col(f"{link.column}_known_at") <= F.col("_needed_at")
+        late = needed.join(known[link], link.column, "left").where(~in_time.eqNullSafe(True))
+        return materialize(late.drop("_needed_at")).withColumn("_overdue", F.lit(True))
+
+    marked = rows
+    for link, late in zip(known, concurrently(rows.sparkSession, [partial(overdue, k) for k in known]), strict=True):
+        known_by = F.when(F.col("_overdue"), F.col(f"{link.column}_known_at")).otherwise(F.col("_ingested_at"))
+        marked = lookup(marked, late, link.column).withColumn(f"{link.column}_known_by", known_by).drop("_overdue")
+    return marked
+
+
 def _judged_on_arrival(entity: Entity, known: Mapping[Link, DataFrame]) -> Entity:
     """The same entity, but its optional references pass only if the parent came no later than the row."""
-    strict = replace(entity, enrich=partial(_with_known_at, known=known))
+    strict = replace(entity, enrich=partial(_with_known_by, known=known))
     for rule in entity.rules:
         if rule.link:
             column = rule.link.column
-            strict = strict.with_rule(Rule(rule.name, f"{column} IS NULL OR {column}_known_at <= _ingested_at"))
+            strict = strict.with_rule(Rule(rule.name, f"{column} IS NULL OR {column}_known_by <= _ingested_at"))
     return strict
 
 
