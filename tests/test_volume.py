@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.comparing import values
 from tests.landing import customer, parents, sale
 from tierflow.operators import sizing
+from tierflow.plans import entities
+from tierflow.plans.layers import Layers
+from tierflow.plans.refresh import load_sources
+from tierflow.plans.warehouse import Warehouse
+from tierflow.quality.reconciliation import raw_row_fates
 from tierflow.quality.replay import quarantine_replay
 from tierflow.sources.merge import upsert
 from tierflow.sources.tables import Table, by_id_block, by_value
@@ -33,3 +40,19 @@ def test_more_rows_get_more_tasks_and_a_hot_key_is_reduced_first(spark, events,
     upsert(events, spark.range(503).selectExpr("greatest(id, 500) AS id", "id AS n", "1 AS day"), ["id"], ["n"])
     assert values(events.read(), "id", "n") == [(500, 500), (501, 501), (502, 502)]
     assert shuffles_into("events/rows") == ["range", "hash"]
+
+
+def loaded(spark, source: str, target: str, *further) -> Warehouse:
+    warehouse = Warehouse(spark, target, [*entities.all_entities(), *further])
+    warehouse.make_current()
+    load_sources(warehouse, Layers(spark, source))
+    return warehouse
+
+
+def test_tracing_fates_shuffles_the_verdicts_and_the_winners_once_each(spark, landing, target, configure, plan_of):
+    loaded(spark, landing.deliver(*parents(), sale(1, "2024-04-03"), sale(1), sale(1), sale(None)), target)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    fates = raw_row_fates(spark, target).where("entity = 'transactions'")
+    assert len(re.findall("Exchange", plan_of(fates))) == 2
+    expected = [(None, "quarantined", 1), (1, "current", 2), (1, "resent", 1)]
+    assert values(fates, "record_id", "fate", "copies") == expected

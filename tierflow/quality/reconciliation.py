@@ -12,6 +12,7 @@ from tierflow.jobs import job
 from tierflow.operators.conform import Entity
 from tierflow.operators.joins import lookup
 from tierflow.operators.latest import changed_columns, then_and_now
+from tierflow.operators.sizing import size_by_key
 from tierflow.plans import entities
 from tierflow.plans.layers import Layers
 from tierflow.plans.refresh import warehouse_for
@@ -85,25 +86,35 @@ def raw_row_fates(spark: SparkSession, source: str) -> DataFrame:
     warehouse = warehouse_for(spark, source)
 
     def fates(entity: Entity) -> DataFrame:
-        first_verdict = F.min(F.struct(RUN, F.array_join("_dq_failed_rules", ",").alias("failed")))
-        versions = warehouse.checked(entity).groupBy(*entity.key, "_row_hash", "_ingested_at")
-        rows = versions.agg(F.count("*").alias("copies"), first_verdict.alias("verdict"))
-        winners = warehouse.clean(entity).select(*entity.key, F.struct("_row_hash", "_ingested_at").alias("winner"))
+        # As bytes the hashes, which are most of what is shuffled, are half as long.
+        version = [F.unhex("_row_hash").alias("_row_hash"), "_ingested_at"]
+        failed = F.array_join("_dq_failed_rules", ",").alias("failed")
+        verdicts = warehouse.checked(entity).select(*entity.key, *version, RUN, failed)
+        winners = warehouse.clean(entity).select(*entity.key, F.struct(*version).alias("winner"))
+        tasks, has_hot_key = size_by_key(verdicts, entity.key)
+        # Spark splits a hot key only in a shuffle of its own choosing.
+        dealt = verdicts if has_hot_key else verdicts.repartition(tasks, *entity.key)
+        # The join leaves the copies of a row in one task, so counting them afterwards takes no further shuffle.
+        rows = (
+            lookup(dealt, winners, entity.key)
+            .groupBy(*entity.key, "_row_hash", "_ingested_at", "winner")
+            .agg(F.count("*").alias("copies"), F.min(F.struct(RUN, "failed")).alias("verdict"))
+        )
         fate = (
             F.when(F.col("verdict.failed") != "", "quarantined")
             .when(F.struct("_row_hash", "_ingested_at") == F.col("winner"), "current")
             .when(F.col("_row_hash") == F.col("winner._row_hash"), "resent")
             .otherwise("replaced")
         )
-        return lookup(rows, winners, entity.key).select(
+        return rows.select(
             F.col(entity.key[0]).alias("record_id"),
-            "_row_hash",
+            F.lower(F.hex("_row_hash")).alias("_row_hash"),
             "_ingested_at",
             "copies",
             F.col("verdict")[RUN].alias("run_no"),
             F.col("verdict.failed").alias("dq_failed_rules"),
             fate.alias("fate"),
-            F.col("winner._row_hash").alias("current_hash"),
+            F.lower(F.hex("winner._row_hash")).alias("current_hash"),
         )
 
     return warehouse.per_entity(fates)
