@@ -12,6 +12,7 @@ from tierflow.operators import sizing
 from tierflow.plans import entities
 from tierflow.plans.layers import Layers
 from tierflow.plans.refresh import load_sources
+from tierflow.plans.upkeep import reprocess
 from tierflow.plans.warehouse import Warehouse
 from tierflow.quality.reconciliation import raw_row_fates
 from tierflow.quality.replay import quarantine_replay
@@ -56,3 +57,17 @@ def test_tracing_fates_shuffles_the_verdicts_and_the_winners_once_each(spark, la
     assert len(re.findall("Exchange", plan_of(fates))) == 2
     expected = [(None, "quarantined", 1), (1, "current", 2), (1, "resent", 1)]
     assert values(fates, "record_id", "fate", "copies") == expected
+
+
+@pytest.fixture
+def tiny_tasks(monkeypatch) -> None:
+    """Deal even a few rows to several tasks."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 2)
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_reprocessing_shuffles_the_sales_once(spark, landing, target, shuffles_into):
+    warehouse = loaded(spark, landing.deliver(*parents(), sale(1), sale(2, paymentmethod="cash")), target)
+    warehouse.adopt_rule("transactions", "payment_method_valid", "payment_method = 'CASH'")
+    assert values(reprocess(warehouse, "transactions").sales, "transaction_id") == [2]
+    assert shuffles_into("clean_transactions/rows") == ["range"]
