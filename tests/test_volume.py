@@ -10,6 +10,7 @@ from tests.comparing import values
 from tests.landing import customer, parents, sale
 from tierflow.operators import sizing
 from tierflow.plans import entities
+from tierflow.plans.erasure import erase
 from tierflow.plans.layers import Layers
 from tierflow.plans.refresh import load_sources
 from tierflow.plans.upkeep import reprocess
@@ -71,3 +72,15 @@ def test_reprocessing_shuffles_the_sales_once(spark, landing, target, shuffles_i
     warehouse.adopt_rule("transactions", "payment_method_valid", "payment_method = 'CASH'")
     assert values(reprocess(warehouse, "transactions").sales, "transaction_id") == [2]
     assert shuffles_into("clean_transactions/rows") == ["range"]
+
+
+def test_erasing_a_long_list_of_ids_shuffles_no_sales(spark, landing, target, configure, shuffles_into):
+    erased, kept = [-(2**63), -1, 63, 64, 2**63 - 1], [-65, -2, 0, 62, 2**63 - 2]
+    sales = [sale(number, customerid=key) for number, key in enumerate(erased + kept)]
+    warehouse = loaded(spark, landing.deliver(*parents(), *map(customer, erased + kept), *sales), target)
+    configure("spark.sql.autoBroadcastJoinThreshold", "32k")
+    warehouse = erase(warehouse, spark.range(65, 50_000).union(spark.sql(f"SELECT explode(array{tuple(erased)})")))
+    assert values(warehouse.customers, "customer_id") == sorted([1, *kept])
+    raw = warehouse.raw(entities.transactions())
+    assert values(warehouse.sales, "customer_id") == values(raw, "customerid") == [None] * len(erased) + kept
+    assert [shuffles_into(f"{layer}_transactions/rows") for layer in ("raw", "checked", "clean")] == [[], [], []]
