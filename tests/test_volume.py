@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 
 from tests.comparing import values
-from tests.landing import customer, parents, sale
+from tests.landing import customer, parents, sale, shipment
 from tierflow.operators import sizing
 from tierflow.plans import entities
 from tierflow.plans.erasure import erase
@@ -84,3 +85,11 @@ def test_erasing_a_long_list_of_ids_shuffles_no_sales(spark, landing, target, co
     raw = warehouse.raw(entities.transactions())
     assert values(warehouse.sales, "customer_id") == values(raw, "customerid") == [None] * len(erased) + kept
     assert [shuffles_into(f"{layer}_transactions/rows") for layer in ("raw", "checked", "clean")] == [[], [], []]
+
+
+def test_an_added_entity_takes_less_room_than_its_hashes_in_hex(spark, landing, target):
+    count, added = 5000, entities.shipments()
+    warehouse = loaded(spark, landing.deliver(*parents(), *map(shipment, range(count))), target, added)
+    for table in (warehouse.silver.verdicts(added), warehouse.silver.table(added)):
+        assert table.read().count() == count
+        assert sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet")) < 50 * count
