@@ -13,7 +13,7 @@ from tierflow.operators import sizing
 from tierflow.plans import entities
 from tierflow.plans.erasure import erase
 from tierflow.plans.layers import Layers
-from tierflow.plans.refresh import load_sources
+from tierflow.plans.refresh import load_sources, release_held_rows
 from tierflow.plans.upkeep import reprocess
 from tierflow.plans.warehouse import Warehouse
 from tierflow.quality.reconciliation import raw_row_fates
@@ -93,3 +93,13 @@ def test_an_added_entity_takes_less_room_than_its_hashes_in_hex(spark, landing,
     for table in (warehouse.silver.verdicts(added), warehouse.silver.table(added)):
         assert table.read().count() == count
         assert sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet")) < 50 * count
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_released_sales_are_shuffled_once(spark, landing, target, configure, shuffles_into):
+    loaded(spark, landing.deliver(*parents(), *[sale(n, "2024-04-03", customerid=2) for n in (1, 2)], sale(2)), target)
+    warehouse = loaded(spark, landing.deliver(customer(2)), target)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    release_held_rows(warehouse)
+    assert values(warehouse.sales, "transaction_id", "customer_id") == [(1, 2), (2, 1)]
+    assert shuffles_into("clean_transactions/rows") == ["range"]
