@@ -6,6 +6,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import values
 from tests.landing import customer, parents, sale, shipment
@@ -103,3 +104,16 @@ def test_released_sales_are_shuffled_once(spark, landing, target, configure, shu
     release_held_rows(warehouse)
     assert values(warehouse.sales, "transaction_id", "customer_id") == [(1, 2), (2, 1)]
     assert shuffles_into("clean_transactions/rows") == ["range"]
+
+
+@pytest.mark.usefixtures("as_if_large", "tiny_tasks")
+def test_a_later_load_is_shuffled_once_and_loses_ties(spark, events, shuffles_into):
+    def offer(day: int, versions: str) -> None:
+        rows = spark.sql(f"SELECT bigint(col1) AS id, bigint(col2) AS n FROM VALUES {versions}")
+        upsert(events, rows.withColumn("day", F.lit(day)), ["id"], ["n"])
+
+    offer(1, "(1, 1), (2, 5), (3, 9), (4, NULL), (5, NULL), (6, 1), (NULL, 1)")
+    offer(2, "(1, 5), (2, 5), (3, 5), (4, 5), (7, 5), (NULL, 5)")
+    assert shuffles_into("events/rows") == ["range"]
+    offer(3, "(5, NULL), (6, NULL), (7, 6)")
+    assert values(events.read(), "id", "day") == [(None, 2), (1, 2), (2, 1), (3, 1), (4, 2), (5, 1), (6, 1), (7, 3)]
