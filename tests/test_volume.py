@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import values
 from tests.landing import customer, parents, sale, shipment
+from tests.stopping import Stopped, stopping_after
 from tierflow.operators import sizing
 from tierflow.plans import entities
 from tierflow.plans.erasure import erase
@@ -117,3 +118,15 @@ def test_a_later_load_is_shuffled_once_and_loses_ties(spark, events, shuffles_in
     assert shuffles_into("events/rows") == ["range"]
     offer(3, "(5, NULL), (6, NULL), (7, 6)")
     assert values(events.read(), "id", "day") == [(None, 2), (1, 2), (2, 1), (3, 1), (4, 2), (5, 1), (6, 1), (7, 3)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_restarted_upsert_finds_what_it_replaces_from_the_keys_alone(spark, events, shuffles_into):
+    first, second = (spark.range(day, day + 2).selectExpr("id", f"{day} AS day") for day in (1, 2))
+    upsert(events, first, ["id"], ["day"])
+    with stopping_after(0), pytest.raises(Stopped):
+        upsert(events, second, ["id"], ["day"])
+    assert values(events.read()) == [(1, 1), (2, 1)]
+    upsert(events, second, ["id"], ["day"])
+    assert values(events.read()) == [(1, 1), (2, 2), (3, 2)]
+    assert shuffles_into("events/outdated") == ["hash", "hash"]
