@@ -130,3 +130,9 @@ def test_a_restarted_upsert_finds_what_it_replaces_from_the_keys_alone(spark, ev
     upsert(events, second, ["id"], ["day"])
     assert values(events.read()) == [(1, 1), (2, 2), (3, 2)]
     assert shuffles_into("events/outdated") == ["hash", "hash"]
+
+
+def test_rows_are_not_sorted_to_be_stored_by_their_verdict(spark):
+    spark.sql("CREATE TABLE by_verdict (id bigint, valid boolean) USING parquet PARTITIONED BY (valid)")
+    (plan,) = spark.sql("EXPLAIN INSERT INTO by_verdict SELECT id, id % 2 = 0 FROM range(9)").first()
+    assert "WriteFiles" in plan and "Sort" not in plan
