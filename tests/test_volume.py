@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,3 +137,9 @@ def test_rows_are_not_sorted_to_be_stored_by_their_verdict(spark):
     spark.sql("CREATE TABLE by_verdict (id bigint, valid boolean) USING parquet PARTITIONED BY (valid)")
     (plan,) = spark.sql("EXPLAIN INSERT INTO by_verdict SELECT id, id % 2 = 0 FROM range(9)").first()
     assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_rows_and_outdated_keys_are_stored_with_the_compact_codec(spark, events):
+    events.append(spark.range(3).selectExpr("id", "1 AS day"), outdating=[spark.range(1, numPartitions=1)])
+    footers = [pq.read_metadata(file) for file in Path(events.path).rglob("*.parquet")]
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
