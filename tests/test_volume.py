@@ -19,6 +19,7 @@ from tierflow.plans.layers import Layers
 from tierflow.plans.refresh import load_sources, release_held_rows
 from tierflow.plans.upkeep import reprocess
 from tierflow.plans.warehouse import Warehouse
+from tierflow.quality import profiles
 from tierflow.quality.reconciliation import raw_row_fates
 from tierflow.quality.replay import quarantine_replay
 from tierflow.sources.merge import upsert
@@ -143,3 +144,16 @@ def test_rows_and_outdated_keys_are_stored_with_the_compact_codec(spark, events)
     events.append(spark.range(3).selectExpr("id", "1 AS day"), outdating=[spark.range(1, numPartitions=1)])
     footers = [pq.read_metadata(file) for file in Path(events.path).rglob("*.parquet")]
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_a_larger_source_is_profiled_in_more_tasks(spark, sample, monkeypatch, plan_of):
+    materialize, partitions = profiles.materialize, []
+
+    def watched(rows):
+        partitions.extend(map(int, re.findall(r"Exchange hashpartitioning\(.*value#\d+, (\d+)\)", plan_of(rows))))
+        return materialize(rows)
+
+    monkeypatch.setattr(profiles, "materialize", watched)
+    monkeypatch.setattr(profiles, "BYTES_PER_TASK", profiles.source_bytes(spark, sample) // 10)
+    assert profiles.source_column_profile(spark, sample).count() == 43
+    assert partitions == [20] and spark.conf.get("spark.sql.shuffle.partitions") == "8"

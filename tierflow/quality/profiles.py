@@ -12,10 +12,14 @@ from tierflow.operators.profiling import cells
 from tierflow.plans import entities
 from tierflow.plans.layers import Layers
 from tierflow.plans.warehouse import open_layers
-from tierflow.session import literal_rows
+from tierflow.session import configured, literal_rows, materialize
+from tierflow.sources.landing import source_bytes
 
 COLUMN = ("source_table", "column_name")
 
+# Counting each value of each column takes some 25 times as much memory as the rows take in Parquet.
+BYTES_PER_TASK = 8 * 2**20
+
 
 def source_cells(layers: Layers, *carried: Column | str) -> DataFrame:
     """Every value of every source column as text, with the ``carried`` columns of its row."""
@@ -44,7 +48,7 @@ def source_column_profile(spark: SparkSession, source: str) -> DataFrame:
     has_content = F.trim(value) != ""
     readers = entities.READERS
     is_lost = F.coalesce(*[F.when(column_name == name, read("value").isNull()) for name, read in readers.items()])
-    return values.groupBy(*COLUMN).agg(
+    profile = values.groupBy(*COLUMN).agg(
         F.sum("count").alias("row_count"),
         rows_where(value.isNull()).alias("null_rows"),
         rows_where(~has_content).alias("blank_rows"),
@@ -53,3 +57,16 @@ def source_column_profile(spark: SparkSession, source: str) -> DataFrame:
         F.max(F.length(value)).alias("max_length"),
         F.when(column_name.isin(*readers), rows_where(has_content & is_lost)).alias("unreadable_rows"),
     )
+    with configured(spark, _small_tasks(spark, source_bytes(spark, source))):
+        return materialize(profile)
+
+
+def _small_tasks(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """Settings under which a task counts a bounded share of the values, both before and after the shuffle."""
+    # The shuffled counts are about twice as large as the files.
+    partitions = max(2 * input_bytes // BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(BYTES_PER_TASK),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(BYTES_PER_TASK),
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
