@@ -24,6 +24,7 @@ from tierflow.quality.reconciliation import raw_row_fates
 from tierflow.quality.replay import quarantine_replay
 from tierflow.sources.merge import upsert
 from tierflow.sources.tables import Table, by_id_block, by_value
+from tierflow.streaming.sales import stream_drop_resends
 
 
 @pytest.fixture
@@ -157,3 +158,11 @@ def test_a_larger_source_is_profiled_in_more_tasks(spark, sample, monkeypatch, p
     monkeypatch.setattr(profiles, "BYTES_PER_TASK", profiles.source_bytes(spark, sample) // 10)
     assert profiles.source_column_profile(spark, sample).count() == 43
     assert partitions == [20] and spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+@pytest.mark.usefixtures("as_if_large", "tiny_tasks")
+def test_resends_are_dropped_in_one_shuffle_per_batch(spark, landing, target, shuffles_into):
+    for delivery, expected in (((1, 1, None), [None, 1]), ((1, 2, 2, None), [None, 1, 2])):
+        passed = stream_drop_resends(spark, landing.deliver(*map(sale, delivery)), target)
+        assert values(passed, "transactionid") == expected
+        assert shuffles_into("distinct_transactions/rows") == ["range"]

@@ -15,7 +15,6 @@ from tierflow.functions.times import utc_day
 from tierflow.jobs import job
 from tierflow.operators import conform
 from tierflow.operators.joins import tagged_union
-from tierflow.operators.latest import first_per_key
 from tierflow.plans import entities
 from tierflow.plans.cleaning import with_list_as_text
 from tierflow.plans.layers import Layers
@@ -23,7 +22,7 @@ from tierflow.plans.publishing import ExpectationLog
 from tierflow.plans.warehouse import open_layers
 from tierflow.session import concurrently, materialize, new_folder
 from tierflow.sources.batches import Handler, drain
-from tierflow.sources.merge import merge, unseen
+from tierflow.sources.merge import append_unseen, merge, unseen
 from tierflow.sources.tables import Batch, Table, by_id_block
 
 
@@ -99,8 +98,7 @@ def stream_drop_resends(spark: SparkSession, source: str, target: str | None = N
 
     def handle(raw: DataFrame, batch: Batch) -> None:
         rows = masked_copy(raw, sales.sensitive)
-        different = first_per_key(rows, identity, ["_ingested_at"]).drop("position")
-        table.append(unseen(table, materialize(different), identity) if table.exists() else different, batch)
+        append_unseen(table, rows, identity, ["_ingested_at"], batch, digests=["_row_hash"])
 
     drain(open_layers(spark, source).raw_stream(sales), target, "distinct", handle)
     return table.read().select("_row_hash", "transactionid", "franchiseid", "datetime", "totalprice", "_ingested_at")
