@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparing import values
 from tests.landing import customer, parents, sale, shipment
 from tests.stopping import Stopped, stopping_after
-from tierflow.operators import sizing
+from tierflow.operators import repeats, sizing
 from tierflow.plans import entities
 from tierflow.plans.erasure import erase
 from tierflow.plans.layers import Layers
@@ -22,6 +22,7 @@ from tierflow.plans.warehouse import Warehouse
 from tierflow.quality import profiles
 from tierflow.quality.reconciliation import raw_row_fates
 from tierflow.quality.replay import quarantine_replay
+from tierflow.sources import merge
 from tierflow.sources.merge import upsert
 from tierflow.sources.tables import Table, by_id_block, by_value
 from tierflow.streaming.sales import stream_drop_resends
@@ -170,3 +171,51 @@ def test_resends_are_dropped_in_one_shuffle_per_batch(spark, landing, target, sh
         passed = stream_drop_resends(spark, landing.deliver(*map(sale, delivery)), target)
         assert values(passed, "transactionid") == expected
         assert shuffles_into("distinct_transactions/rows") == ["range"]
+
+
+@pytest.fixture
+def contested(monkeypatch) -> list[list]:
+    """Treat every load as large, and list for each the keys of the rows that are shuffled whole."""
+    winners, shuffled = merge._winners, []
+
+    def watched(table, rows, key, *further):
+        shuffled.append(values(rows, *key))
+        return winners(table, rows, key, *further)
+
+    monkeypatch.setattr(merge, "_winners", watched)
+    monkeypatch.setattr(merge, "LARGE_LOAD_BYTES", 0)
+    monkeypatch.setattr(merge, "FEWEST_ROWS_PER_FILE", 1)
+    return shuffled
+
+
+def test_reprocessing_shuffles_only_sales_with_several_versions(spark, landing, target, contested):
+    cash = [sale(number, "2024-05-02", paymentmethod="cash") for number in (2, 3, 4)]
+    cards = sale(1), sale(2, "2024-05-01"), sale(3, "2024-05-03")
+    warehouse = loaded(spark, landing.deliver(*parents(), *cards, *cash), target)
+    warehouse.adopt_rule("transactions", "payment_method_valid", "payment_method <> ''")
+    sales = reprocess(warehouse, "transactions").sales
+    assert values(sales, "transaction_id", "payment_method") == [(1, "VISA"), (2, "CASH"), (3, "VISA"), (4, "CASH")]
+    assert contested[-1] == [2, 2, 3, 3]
+
+
+def test_a_large_load_still_loses_to_stored_rows_that_are_as_new(spark, events, contested):
+    first = "(1, 1), (2, 5), (3, 9), (4, NULL), (NULL, 1), (NULL, 7)"
+    for day, versions in enumerate([first, "(1, 5), (2, 5), (3, 5), (4, 5), (5, 5), (NULL, 5)"]):
+        rows = spark.sql(f"SELECT bigint(col1) AS id, col2 AS n, {day} AS day FROM VALUES {versions}")
+        upsert(events, rows, ["id"], ["n"])
+    assert values(events.read()) == [(None, 7, 0), (1, 5, 1), (2, 5, 0), (3, 9, 0), (4, 5, 1), (5, 5, 1)]
+    assert contested == [[None, None], [None, None, 2, 2, 3, 3]]
+
+
+def test_a_scattered_load_is_shuffled_into_few_files(spark, events, contested, monkeypatch):
+    monkeypatch.setattr(merge, "FEWEST_ROWS_PER_FILE", 2)
+    upsert(events, spark.range(20, numPartitions=4).selectExpr("id", "int(id % 5) AS day"), ["id"], ["day"])
+    assert contested == [list(range(20))] and len(events.read().inputFiles()) == 5
+
+
+def test_a_crowded_filter_misses_no_repeated_key(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MOST_WORDS", 4)
+    rows = spark.range(1000).selectExpr("id % 900 - 50 AS a", "nullif(id % 2, 0) AS b")
+    only, other = (values(part, "a") for part in repeats.split_by_repeats(rows, ["a", "b"]))
+    assert sorted(only + other) == values(rows, "a")
+    assert min(only) >= 50 and len(other) > 200
