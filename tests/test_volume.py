@@ -219,3 +219,12 @@ def test_a_crowded_filter_misses_no_repeated_key(spark, monkeypatch):
     only, other = (values(part, "a") for part in repeats.split_by_repeats(rows, ["a", "b"]))
     assert sorted(only + other) == values(rows, "a")
     assert min(only) >= 50 and len(other) > 200
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_an_added_entity_shuffles_only_its_repeats_in_sized_tasks(spark, landing, target, contested, shuffles_into):
+    added, corrected = entities.shipments(), shipment(7, supplierid=9, arrived="2024-05-30")
+    warehouse = loaded(spark, landing.deliver(*parents(), *map(shipment, (6, 7, 8)), corrected), target, added)
+    assert values(warehouse.clean(added), "shipment_id", "supplier_id") == [(6, 1), (7, 9), (8, 1)]
+    assert [keys for keys in contested if keys] == [[7, 7]]
+    assert shuffles_into("clean_shipments/rows") == ["range"]
