@@ -13,7 +13,7 @@ from tests.comparing import values
 from tests.landing import customer, parents, sale, shipment
 from tests.stopping import Stopped, stopping_after
 from tierflow.operators import repeats, sizing
-from tierflow.plans import entities
+from tierflow.plans import entities, reports
 from tierflow.plans.erasure import erase
 from tierflow.plans.layers import Layers
 from tierflow.plans.refresh import load_sources, release_held_rows
@@ -228,3 +228,15 @@ def test_an_added_entity_shuffles_only_its_repeats_in_sized_tasks(spark, landing
     assert values(warehouse.clean(added), "shipment_id", "supplier_id") == [(6, 1), (7, 9), (8, 1)]
     assert [keys for keys in contested if keys] == [[7, 7]]
     assert shuffles_into("clean_shipments/rows") == ["range"]
+
+
+def test_shop_days_are_summed_in_one_shuffle_unless_one_is_hot(spark, landing, target, monkeypatch, plan_of):
+    sales = [sale(number, customerid=key) for number, key in enumerate([1, 1, 2, 2, None])]
+    guest = sale(9, customerid=None, datetime="2024-03-01 09:30:00")
+    warehouse = loaded(spark, landing.deliver(*parents(), customer(2), *sales, guest), target)
+    for rows_per_task, shuffles in ((100, 1), (1, 2)):
+        monkeypatch.setattr(sizing, "ROWS_PER_TASK", rows_per_task)
+        days = reports.shop_days(warehouse)
+        assert plan_of(days).count("Exchange hashpartitioning") == shuffles
+        assert values(days, "transactions", "customers") == [(1, 0), (5, 2)]
+        assert dict(days.dtypes)["customers"] == "bigint"
