@@ -240,3 +240,11 @@ def test_shop_days_are_summed_in_one_shuffle_unless_one_is_hot(spark, landing, t
         assert plan_of(days).count("Exchange hashpartitioning") == shuffles
         assert values(days, "transactions", "customers") == [(1, 0), (5, 2)]
         assert dict(days.dtypes)["customers"] == "bigint"
+
+
+def test_rejects_reach_the_quarantine_once_and_without_a_shuffle(spark, landing, target, shuffles_into):
+    cash = sale(2, paymentmethod="cash")
+    source = landing.deliver(*parents(), sale(1), cash, cash)
+    for _ in range(2):
+        assert values(loaded(spark, source, target).quarantine(), "record_key") == ["2", "2"]
+    assert shuffles_into("quarantine_records/rows") == []
