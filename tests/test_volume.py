@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import values
-from tests.landing import customer, parents, sale, shipment
+from tests.landing import customer, parents, sale, shipment, shop
 from tests.stopping import Stopped, stopping_after
 from tierflow.operators import repeats, sizing
 from tierflow.plans import entities, reports
@@ -248,3 +248,12 @@ def test_rejects_reach_the_quarantine_once_and_without_a_shuffle(spark, landing,
     for _ in range(2):
         assert values(loaded(spark, source, target).quarantine(), "record_key") == ["2", "2"]
     assert shuffles_into("quarantine_records/rows") == []
+
+
+def test_sales_are_not_shuffled_for_the_regions_of_many_shops(spark, landing, target, configure, plan_of):
+    warehouse = loaded(spark, landing.deliver(*parents(), *map(shop, range(2, 5000)), sale(1), sale(2)), target)
+    expected = values(warehouse.sales_with("country", "region"))
+    configure("spark.sql.autoBroadcastJoinThreshold", "28k")
+    labelled = warehouse.sales_with("country", "region")
+    assert "Exchange hashpartitioning" not in plan_of(labelled)
+    assert values(labelled) == expected and len(expected) == 2
