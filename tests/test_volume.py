@@ -257,3 +257,10 @@ def test_sales_are_not_shuffled_for_the_regions_of_many_shops(spark, landing, ta
     labelled = warehouse.sales_with("country", "region")
     assert "Exchange hashpartitioning" not in plan_of(labelled)
     assert values(labelled) == expected and len(expected) == 2
+
+
+def test_a_large_file_is_read_in_bounded_tasks_however_few_the_cores(spark, target, configure):
+    configure("spark.sql.files.minPartitionNum", 1)
+    rows = spark.range(1_500_000, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 256).alias("hash"))
+    per_task = values(Table(spark, f"{target}/hashes").store(rows).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 1_500_000 and max(per_task) < 1_100_000
