@@ -264,3 +264,9 @@ def test_a_large_file_is_read_in_bounded_tasks_however_few_the_cores(spark, targ
     rows = spark.range(1_500_000, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 256).alias("hash"))
     per_task = values(Table(spark, f"{target}/hashes").store(rows).groupBy(F.spark_partition_id()).count(), "count")
     assert sum(per_task) == 1_500_000 and max(per_task) < 1_100_000
+
+
+def test_neighbouring_ids_are_stored_as_differences(spark, events):
+    events.append(spark.range(200_000, numPartitions=1).selectExpr("id", "1 AS day"))
+    assert values(events.read().agg(F.count_distinct("id"), F.max("id"))) == [(200_000, 199_999)]
+    assert sum(file.stat().st_size for file in Path(events.path).rglob("*.parquet")) < 20_000
